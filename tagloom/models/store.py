@@ -123,6 +123,19 @@ def _list_rows(name: str, entries: pa.Array) -> pa.Table:
     )
 
 
+def _embedding_rows(model: Model) -> DataFrame:
+    """The word tables' rows in every slot. A row that was never trained gets zero moments."""
+    tables = model.word_tables
+    slots = F.explode(F.lit(list(model.slots))).alias("slot_name")
+    wanted = tables.words.select(slots, F.col("entry_no").alias("row_no"))
+    return wanted.join(tables.rows, ["slot_name", "row_no"], "left").selectExpr(
+        "slot_name",
+        f"'{EMBEDDING}' AS tensor_name",
+        "row_no",
+        f"nvl(vals, array_repeat(0F, {model.shape.embedding_dim})) AS vals",
+    )
+
+
 def to_tables(spark: SparkSession, model: Model) -> ModelTables:
     """A model in stored form. Its progress is repeated in the slot 'meta' for use from SQL."""
     progress = {"epoch": model.epoch, "step": model.step, "loss": model.loss}
@@ -135,7 +148,7 @@ def to_tables(spark: SparkSession, model: Model) -> ModelTables:
     tensors = spark.createDataFrame(pa.concat_tables(matrices))
     lists = spark.createDataFrame(pa.concat_tables(_list_rows(*item) for item in model.lists.items()))
     if model.word_tables is not None:
-        tensors = tensors.unionByName(model.word_tables.rows.withColumn("tensor_name", F.lit(EMBEDDING)))
+        tensors = tensors.unionByName(_embedding_rows(model))
         lists = lists.unionByName(model.word_tables.words.withColumn("list_name", F.lit("word")))
     described = {"lowercase": model.lowercase, "settings": model.settings, "history": model.history}
     return ModelTables(tensors, lists, {**progress, **described})

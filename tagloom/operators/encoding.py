@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.arrays import or_empty
 from tagloom.functions.tags import TAGSET, tag_id
 from tagloom.functions.text import UNK
 from tagloom.operators.lookup import lookup
@@ -106,8 +107,8 @@ def decode_ids(
     sizes = {f"_n_{column}": F.array_size(column) for column in lists}
     same = {column: column for column in lists}
     keep = [*key, *sizes]
-    tokens = per_token(sentences.withColumns(sizes), keep, keep_empty=True, **same)
-    tokens = tokens.withColumn("n_bad", F.lit(0))
+    sized = sentences.withColumns(sizes | {column: or_empty(column) for column in lists})
+    tokens = per_token(sized, keep, keep_empty=True, **same).withColumn("n_bad", F.lit(0))
     for column, entries in lists.items():
         found = lookup(tokens, entries.selectExpr(f"entry_no AS {column}", "entry_text"), column)
         decoded = {

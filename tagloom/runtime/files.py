@@ -12,9 +12,9 @@ def resolve(spark: SparkSession, path: str) -> tuple:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority spelled out."""
+    """The path as a URI, with its scheme and authority spelled out."""
     system, location = resolve(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -34,10 +34,12 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output = spark, OutputFolder(output_dir)
+        self._tables: list[KeyedTable] = []
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         """A table in the job's output folder."""
-        return KeyedTable(self.spark, self.output.path(name), schema, key)
+        self._tables.append(KeyedTable(self.spark, self.output.path(name), schema, key))
+        return self._tables[-1]
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs in the streaming query, such as stateful operators."""
@@ -47,19 +49,21 @@ class StreamJob(ABC):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of transformed rows to the job's tables."""
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(self.spark):
+            if any(batch_id < table.next_batch_id() for table in self._tables):
+                # A table will skip this replay, but Spark saves its state only if the batch runs.
+                batch = materialize(batch, "replayed-batch")
+            self.merge(batch, batch_id)
+
     def result(self) -> DataFrame:
         """The job's table as it stands."""
         return self.table.read()
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Read new files at an interval such as '1 minute' or, by default, until none is left."""
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            with short_lived_tables(self.spark):
-                self.merge(batch, batch_id)
-
         stream = self.spark.readStream.schema(SCHEMAS[self.input_layout]).parquet(inbox)
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(merge)
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._apply)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.start(checkpointLocation=self.output.path("progress"))
 
