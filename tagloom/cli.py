@@ -86,7 +86,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default:
     kind = (typing.get_args(hint) or [hint])[0]
     parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
     is_required = default is inspect.Parameter.empty
-    presence = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
+    presence = {"required": True} if is_required else {
+        "default": default,
+        "help": "default: %(default)s",
+    }
     parser.add_argument(f"--{name.replace('_', '-')}", **parsing, **presence)
 
 
@@ -94,7 +97,9 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
     for parameter in _parameters(target):
         if parameter.annotation is Settings:
             for part in _parameters(Settings):
-                _add_option(parser, part.name, part.annotation, getattr(parameter.default, part.name))
+                _add_option(
+                    parser, part.name, part.annotation, getattr(parameter.default, part.name)
+                )
         elif parameter.annotation is StoredModel:
             for part in _parameters(StoredModel):
                 _add_option(parser, f"model_{part.name}", part.annotation, part.default)
@@ -111,7 +116,9 @@ def _argument(parameter: inspect.Parameter, options: dict) -> object:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="tagloom", description="Tagging and language modelling on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="tagloom", description="Tagging and language modelling on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, target in (JOBS | STREAMS).items():
         about = inspect.getdoc(target).replace("``", "")
@@ -119,9 +126,13 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, target)
         if name in STREAMS:
             command.add_argument("--inbox", required=True, help="the folder that files arrive in")
-            command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+            command.add_argument(
+                "--every", help="keep running at this interval, such as '1 minute'"
+            )
     query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument(
+        "name", choices=sorted(ready_made_queries()), metavar="NAME", help="%(choices)s"
+    )
     query.add_argument("--data-dir", required=True)
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     return parser

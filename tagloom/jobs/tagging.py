@@ -40,7 +40,9 @@ def tag_documents(
 
     Writes the lines' tokens and tags to the table ``tagged_lines``.
     """
-    lines = document_sentences(spread(read_parquet(spark, source, "documents")), TOKENIZERS[tokenizer])
+    lines = document_sentences(
+        spread(read_parquet(spark, source, "documents")), TOKENIZERS[tokenizer]
+    )
     tagged = scoring.score(lines, model.load(spark), lines.columns, ["tags", "is_unknown"])
     stored = OutputFolder(output_dir).table("tagged_lines", tagged)
     tokens = per_token(stored, ["doc_id"], tag="tags", is_unknown="is_unknown")
@@ -50,7 +52,11 @@ def tag_documents(
 
 
 def compare_tags(
-    spark: SparkSession, source: str, model: StoredModel, output_dir: str, tag_column: str = "ptb_tags"
+    spark: SparkSession,
+    source: str,
+    model: StoredModel,
+    output_dir: str,
+    tag_column: str = "ptb_tags",
 ) -> DataFrame:
     """Set the predicted and the gold tag of every token side by side.
 
@@ -63,7 +69,9 @@ def compare_tags(
         partial(model.load, spark),
         partial(OutputFolder(output_dir).quarantine, "rejected_sentences", rejected),
     )
-    tokens = scoring.compare_tags(spread(labelled_sentences(sentences, tag_column)), tagger, ["sentence_id"])
+    tokens = scoring.compare_tags(
+        spread(labelled_sentences(sentences, tag_column)), tagger, ["sentence_id"]
+    )
     return tokens.selectExpr(
         "sentence_id",
         "pos",

@@ -1,4 +1,4 @@
-"""The arithmetic that tasks run: an embedding, LSTM layers and a softmax, forward and backward.
+"""The recurrence that tasks run: an embedding and LSTM layers, forward and backward.
 
 Sequences are packed by time step instead of padded, so a sequence's result never depends on the
 others in its batch. Gates are in the order input, forget, candidate, output.
@@ -6,22 +6,19 @@ others in its batch. Gates are in the order input, forget, candidate, output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 Tensors = dict[str, np.ndarray]
 
 NO_LABEL = -1
-_SCORES_AT_ONCE = 1 << 18
-_MIN_ROWS_AT_ONCE = 96
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Sequences laid end to end. ``state`` is (sequence, layer, h or c, unit), or None for zeros."""
+    """Sequences laid end to end. ``state`` is (sequence, layer, h or c, unit); None is zeros."""
 
     ids: np.ndarray
     lengths: np.ndarray
@@ -29,14 +26,6 @@ class Sequences:
     state: np.ndarray | None = None
 
 
-class Verdicts(NamedTuple):
-    """Per token: the best class, its log-probability and that of the label (NaN without one)."""
-
-    best: np.ndarray
-    best_log_prob: np.ndarray
-    label_log_prob: np.ndarray
-
-
 class _Packing:
     """Tokens in time-major order, longest sequence first, so each step is one contiguous slice."""
 
@@ -58,29 +47,46 @@ class _Packing:
 
 
 class _Layer:
-    """One layer's pass over packed sequences. The first axis of its arrays is the direction."""
+    """One layer's pass over packed sequences, in both directions at once if it has two.
+
+    ``gates`` is (gate, direction, token, unit); ``h`` and ``c`` are (direction, state, unit).
+    """
 
-    def __init__(self, weights: Tensors, name: str, x: np.ndarray, packing: _Packing, state):
-        self.weights, self.packing = weights, packing
-        self.cells = [f"{name}.{d}" for d in ("fwd", "bwd") if f"{name}.{d}.w_hh" in weights]
-        self.w_hh = np.stack([weights[f"{cell}.w_hh"] for cell in self.cells])
+    def __init__(
+        self,
+        weights: Tensors,
+        name: str,
+        x: np.ndarray,
+        packing: _Packing,
+        state: np.ndarray | None,
+    ):
+        self.packing = packing
+        self.cells = [f"{name}.{way}" for way in ("fwd", "bwd") if f"{name}.{way}.w_hh" in weights]
+        self.w_ih, self.w_hh, b_ih, b_hh = (
+            np.stack([weights[f"{cell}.{tensor}"] for cell in self.cells])
+            for tensor in ("w_ih", "w_hh", "b_ih", "b_hh")
+        )
         n_ways, _, size = self.w_hh.shape
         n = len(packing.order)
 
         # sigmoid(z) = (1 + tanh(z / 2)) / 2, so a single tanh serves all four gates.
-        scale = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], x.dtype), size)
+        scale = np.array([0.5, 0.5, 1.0, 0.5], x.dtype).reshape(4, 1, 1, 1)
         shift = 1 - scale
+
+        def per_gate(matrix: np.ndarray) -> np.ndarray:
+            by_gate = matrix.reshape(n_ways, 4, size, -1).transpose(1, 0, 3, 2)
+            return np.ascontiguousarray(by_gate) * scale
+
         self.x = x[packing.token[:n_ways]]
-        self.gates = self.x @ np.stack([weights[f"{c}.w_ih"].T * scale for c in self.cells])
-        self.gates += scale * np.stack([weights[f"{c}.b_ih"] + weights[f"{c}.b_hh"] for c in self.cells])
-        recurrent = np.ascontiguousarray(self.w_hh.transpose(0, 2, 1) * scale)
+        self.gates = i, f, g, o = self.x @ per_gate(self.w_ih)
+        self.gates += per_gate(b_ih + b_hh)
+        recurrent = per_gate(self.w_hh)
 
         self.h, self.c = h, c = np.empty((2, n_ways, n + len(x), size), x.dtype)
         h[:, :n], c[:, :n] = (0, 0) if state is None else state[packing.order].swapaxes(0, 1)
-        i, f, g, o = np.split(self.gates, 4, axis=2)
         for before, start, width in packing.steps:
             now, kept = slice(start, start + width), slice(n + start, n + start + width)
-            z = self.gates[:, now]
+            z = self.gates[:, :, now]
             z += h[:, before : before + width] @ recurrent
             np.tanh(z, out=z)
             z *= scale
@@ -88,31 +94,33 @@ class _Layer:
             memory = np.multiply(f[:, now], c[:, before : before + width], out=c[:, kept])
             memory += i[:, now] * g[:, now]
             np.multiply(o[:, now], np.tanh(memory), out=h[:, kept])
-        self.output = np.hstack([h[d, n + packing.place[d]] for d in range(n_ways)])
+        self.output = h[np.arange(n_ways), n + packing.place[:n_ways].T].reshape(-1, n_ways * size)
         self.exit_state = np.stack([h[0, packing.final], c[0, packing.final]], axis=1)
 
     def backward(self, d_output: np.ndarray, gradient: Tensors, window: int | None) -> np.ndarray:
         packing = self.packing
         n_ways, _, size = self.w_hh.shape
         n = len(packing.order)
-        d_h = np.stack([part[t] for part, t in zip(np.hsplit(d_output, n_ways), packing.token)])
-        i, f, g, o = np.split(self.gates, 4, axis=2)
+        d_h = d_output.reshape(-1, n_ways, size)[packing.token[:n_ways], np.arange(n_ways)[:, None]]
+        i, f, g, o = self.gates
         squashed = np.tanh(self.c[:, n:])
         h_to_c = o * (1 - squashed * squashed)
-        d_z = self.gates * (1 - self.gates)
-        by_gate = d_z.reshape(n_ways, -1, 4, size)
-        by_gate[:, :, 0] *= g
-        by_gate[:, :, 1] *= self.c[:, packing.previous]
-        by_gate[:, :, 2] = i * (1 - g * g)
-        by_gate[:, :, 3] *= squashed
-
+        slopes = 1 - self.gates
+        slopes *= self.gates
+        slopes[0] *= g
+        slopes[1] *= self.c.take(packing.previous, axis=1)
+        slopes[2] = i * (1 - g * g)
+        slopes[3] *= squashed
+
+        d_z = np.empty((n_ways, len(d_output), 4 * size), d_h.dtype)
+        by_gate = d_z.reshape(n_ways, -1, 4, size).transpose(2, 0, 1, 3)
         later_h, later_c = np.zeros((2, n_ways, n, size), d_z.dtype)
         for step_no, (_, start, width) in reversed(list(enumerate(packing.steps))):
             now = slice(start, start + width)
             via_h = d_h[:, now] + later_h[:, :width]
             via_c = via_h * h_to_c[:, now] + later_c[:, :width]
-            by_gate[:, now, :3] *= via_c[:, :, None]
-            by_gate[:, now, 3] *= via_h
+            np.multiply(slopes[:3, :, now], via_c, out=by_gate[:3, :, now])
+            np.multiply(slopes[3, :, now], via_h, out=by_gate[3, :, now])
             if window and step_no % window == 0:
                 later_h[:] = later_c[:] = 0
             else:
@@ -120,32 +128,29 @@ class _Layer:
                 np.multiply(via_c, f[:, now], out=later_c[:, :width])
 
         d_x = 0
-        for d, cell in enumerate(self.cells):
-            d_bias = d_z[d].sum(axis=0)
-            gradient[f"{cell}.w_ih"] += d_z[d].T @ self.x[d]
-            gradient[f"{cell}.w_hh"] += d_z[d].T @ self.h[d, packing.previous]
+        for way, cell in enumerate(self.cells):
+            d_bias = d_z[way].sum(axis=0)
+            gradient[f"{cell}.w_ih"] += d_z[way].T @ self.x[way]
+            gradient[f"{cell}.w_hh"] += d_z[way].T @ self.h[way, packing.previous]
             gradient[f"{cell}.b_ih"] += d_bias
             gradient[f"{cell}.b_hh"] += d_bias
-            d_x = d_x + (d_z[d] @ self.weights[f"{cell}.w_ih"])[packing.place[d]]
+            d_x = d_x + (d_z[way] @ self.w_ih[way])[packing.place[way]]
         return d_x
 
 
 class Pass:
-    """A forward pass up to the ``features`` that the output layer reads.
+    """A forward pass, giving each token's ``features`` and each sequence's ``exit_state``.
 
     ``dropout`` maps a shape to a mask, which is applied to the embeddings and after each layer.
-    ``banned`` is a class that keeps its share of the probability but is never chosen.
     """
 
     def __init__(
         self,
         weights: Tensors,
         sequences: Sequences,
-        banned: int | None = None,
         dropout: Callable[[tuple], np.ndarray] | None = None,
     ):
-        self.weights, self.sequences, self.banned = weights, sequences, banned
-        self._dropout, self._masks, self._layers = dropout, [], []
+        self._ids, self._dropout, self._masks, self._layers = sequences.ids, dropout, [], []
         packing = _Packing(sequences.lengths)
         x = self._drop(weights["embedding"][sequences.ids])
         while f"l{len(self._layers)}.fwd.w_hh" in weights:
@@ -165,69 +170,16 @@ class Pass:
     def _undrop(self, d_x: np.ndarray) -> np.ndarray:
         return d_x * self._masks.pop() if self._masks else d_x
 
-    def _scores(self) -> Iterator[tuple[slice, np.ndarray]]:
-        """Class scores a few rows at a time, since a vocabulary's worth per token is large."""
-        stride = max(_MIN_ROWS_AT_ONCE, _SCORES_AT_ONCE // len(self.weights["out.weight"]))
-        for start in range(0, max(len(self.features), 1), stride):
-            rows = slice(start, start + stride)
-            yield rows, class_scores(self.weights, self.features[rows])
-
-    def _best(self, scores: np.ndarray) -> np.ndarray:
-        if self.banned is not None:
-            scores = scores.copy()
-            scores[:, self.banned] = -np.inf
-        return scores.argmax(axis=1)
-
-    def _judge(self, rows: slice, scores: np.ndarray) -> tuple[Verdicts, np.ndarray]:
-        """Overwrite ``scores`` with unnormalised probabilities; also return their row sums."""
-        each = np.arange(len(scores))
-        best = self._best(scores)
-        labels = NO_LABEL if self.sequences.labels is None else self.sequences.labels[rows]
-        scores -= (scores[each, best] if self.banned is None else scores.max(axis=1))[:, None]
-        of_best = scores[each, best]
-        of_label = np.where(labels == NO_LABEL, np.nan, scores[each, labels])
-        total = np.exp(scores, out=scores).sum(axis=1)
-        return Verdicts(best, of_best - np.log(total), of_label - np.log(total)), total
-
-    def predict(self) -> np.ndarray:
-        """Every token's best class, without the cost of normalising."""
-        return np.concatenate([self._best(scores) for _, scores in self._scores()])
-
-    def judge(self) -> Verdicts:
-        """Every token's best class and log-probabilities."""
-        parts = [self._judge(rows, scores)[0] for rows, scores in self._scores()]
-        return Verdicts(*map(np.concatenate, zip(*parts)))
-
-    def backward(self, shares: np.ndarray, gradient: Tensors, window: int | None = None) -> Verdicts:
-        """Add to ``gradient`` that of the sum of ``shares`` times -ln p(label) over the tokens.
-
-        With ``window``, no gradient flows back across a multiple of that many steps.
+    def backward(
+        self, d_features: np.ndarray, gradient: Tensors, window: int | None = None
+    ) -> None:
+        """Carry the features' gradient back to the weights and add it to ``gradient``.
+
+        With ``window``, nothing flows back across a multiple of that many steps.
         """
-        labels, parts = self.sequences.labels, []
-        shares = np.where(labels == NO_LABEL, 0, shares).astype(self.features.dtype)
-        d_x = np.empty_like(self.features)
-        for rows, scores in self._scores():
-            verdicts, total = self._judge(rows, scores)
-            parts.append(verdicts)
-            scores[np.arange(len(scores)), labels[rows]] -= total
-            factor = shares[rows] / total
-            d_x[rows] = scores @ self.weights["out.weight"] * factor[:, None]
-            gradient["out.weight"] += scores.T @ (self.features[rows] * factor[:, None])
-            gradient["out.bias"] += factor @ scores
+        d_x = d_features
         for layer in reversed(self._layers):
             d_x = layer.backward(self._undrop(d_x), gradient, window)
-        np.add.at(gradient["embedding"], self.sequences.ids, self._undrop(d_x))
-        return Verdicts(*map(np.concatenate, zip(*parts)))
-
-
-def class_scores(weights: Tensors, features: np.ndarray) -> np.ndarray:
-    """The output layer."""
-    scores = features @ weights["out.weight"].T
-    scores += weights["out.bias"]
-    return scores
-
-
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Each row's scores as log-probabilities."""
-    shifted = scores - scores.max(axis=1, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+        order = np.argsort(self._ids, kind="stable")
+        rows, starts = np.unique(self._ids[order], return_index=True)
+        gradient["embedding"][rows] += np.add.reduceat(self._undrop(d_x)[order], starts)

@@ -39,6 +39,7 @@ class Shape:
     hidden_dim: int
     n_layers: int = 1
     bidirectional: bool = False
+    n_groups: int = 0
 
     def tensors(self) -> dict[str, tuple[int, int]]:
         """The rows and the width of every tensor."""
@@ -51,7 +52,10 @@ class Shape:
                 shapes[f"{cell}.w_hh"] = (n_gates, self.hidden_dim)
                 shapes[f"{cell}.b_ih"] = shapes[f"{cell}.b_hh"] = (1, n_gates)
             width = len(directions) * self.hidden_dim
-        return {**shapes, "out.weight": (self.n_classes, width), "out.bias": (1, self.n_classes)}
+        for layer, n_choices in {"out": self.n_classes, "group": self.n_groups}.items():
+            if n_choices:
+                shapes |= {f"{layer}.weight": (n_choices, width), f"{layer}.bias": (1, n_choices)}
+        return shapes
 
     @property
     def n_parameters(self) -> int:

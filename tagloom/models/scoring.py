@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagloom.models import lstm
+from tagloom.models import lstm, softmax
 from tagloom.models.arrow import as_lists, as_rows, as_sequences, in_chunks
 from tagloom.models.execution import run_with_model
 from tagloom.models.model import Model
@@ -40,13 +40,17 @@ class _Outputs:
     """One chunk's forward pass, with a method for each of ``OUTPUTS``."""
 
     def __init__(self, model: Model, chunk: pa.RecordBatch):
-        self._model = model
-        self._sequences = as_sequences(model, chunk)
-        self._pass = lstm.Pass(model.weights, self._sequences, model.pad_class)
+        self._model, self._sequences = model, as_sequences(model, chunk)
+        self._pass = lstm.Pass(model.weights, self._sequences)
+        self._top = model.weights, self._pass.features
 
     @cached_property
-    def _verdicts(self) -> lstm.Verdicts:
-        return self._pass.judge()
+    def _best(self) -> np.ndarray:
+        return softmax.best_classes(*self._top, self._model.pad_class)
+
+    @cached_property
+    def _losses(self) -> np.ndarray:
+        return softmax.losses(*self._top, self._sequences.labels)[0]
 
     def _per_token(self, values: pa.Array | np.ndarray) -> pa.ListArray:
         return as_lists(values, self._sequences.lengths)
@@ -57,21 +61,21 @@ class _Outputs:
         return sums.astype(np.int64 if values.dtype == bool else np.float64)
 
     def tags(self):
-        return self._per_token(self._model.classes.take(self._pass.predict()))
+        return self._per_token(self._model.classes.take(self._best))
 
     def is_unknown(self):
         return self._per_token(self._sequences.ids == self._model.unknown_id)
 
     def best_log_probs(self):
-        return self._per_token(self._verdicts.best_log_prob.astype(np.float64))
+        return self._per_token(-softmax.losses(*self._top, self._best)[0])
 
     def label_log_probs(self):
-        unlabelled = self._sequences.labels == lstm.NO_LABEL
-        return self._per_token(pa.array(self._verdicts.label_log_prob, pa.float64(), unlabelled))
+        return self._per_token(
+            pa.array(-self._losses, mask=self._sequences.labels == lstm.NO_LABEL)
+        )
 
     def log_probs(self):
-        scores = lstm.class_scores(self._model.weights, self._pass.features)
-        return self._per_token(as_rows(lstm.log_softmax(scores).astype(np.float64)))
+        return self._per_token(as_rows(softmax.log_probs(*self._top).astype(np.float64)))
 
     def n_tokens(self):
         return self._sequences.lengths
@@ -83,11 +87,10 @@ class _Outputs:
         return self._summed(self._sequences.labels == self._model.unknown_id)
 
     def n_correct(self):
-        return self._summed(self._verdicts.best == self._sequences.labels)
+        return self._summed(self._best == self._sequences.labels)
 
     def loss_sum(self):
-        unlabelled = self._sequences.labels == lstm.NO_LABEL
-        return self._summed(np.where(unlabelled, 0.0, -self._verdicts.label_log_prob))
+        return self._summed(self._losses)
 
     def exit_state(self):
         return as_rows(self._pass.exit_state.astype(np.float64))
@@ -163,7 +166,7 @@ def _rank_next(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(model, batches):
         last_h = lstm.Pass(model.weights, as_sequences(model, chunk)).exit_state[:, -1, 0]
-        log_probs = lstm.log_softmax(lstm.class_scores(model.weights, last_h))
+        log_probs = softmax.log_probs(model.weights, last_h)
         each = np.arange(len(chunk))
         for rank_no in range(1, min(count, len(model.classes)) + 1):
             best = log_probs.argmax(axis=1)

@@ -146,7 +146,9 @@ def to_tables(spark: SparkSession, model: Model) -> ModelTables:
         for name, matrix in tensors.items()
     ]
     tensors = spark.createDataFrame(pa.concat_tables(matrices))
-    lists = spark.createDataFrame(pa.concat_tables(_list_rows(*item) for item in model.lists.items()))
+    lists = spark.createDataFrame(
+        pa.concat_tables(_list_rows(*item) for item in model.lists.items())
+    )
     if model.word_tables is not None:
         tensors = tensors.unionByName(_embedding_rows(model))
         lists = lists.unionByName(model.word_tables.words.withColumn("list_name", F.lit("word")))
@@ -192,7 +194,9 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
         shape=found.shape,
         slots=_gather_slots(rows.filter(pc.invert(is_meta)), found.slots, found.shape),
         lists={
-            name: entries["entry_text"].filter(pc.equal(entries["list_name"], name)).combine_chunks()
+            name: entries["entry_text"].filter(
+                pc.equal(entries["list_name"], name)
+            ).combine_chunks()
             for name in pc.unique(entries["list_name"]).to_pylist()
         },
         lowercase=described.get("lowercase", False),

@@ -64,7 +64,9 @@ def inspect(tensors: DataFrame, lists: DataFrame, slots: Sequence[str] = (WEIGHT
     Adam's moments are checked if they are asked for and stored.
     """
     summary = _summarise_tensors(tensors.where(F.col("slot_name").isin(*slots)), "slot_name")
-    matrices, listed = together(tensors.sparkSession, summary.collect, _summarise_lists(lists).collect)
+    matrices, listed = together(
+        tensors.sparkSession, summary.collect, _summarise_lists(lists).collect
+    )
     found = {(row.slot_name, row.tensor_name): row for row in matrices}
     by_name = {row.list_name: row for row in listed}
     if "word" not in by_name or not by_name["word"].has_unknown:
@@ -79,6 +81,7 @@ def inspect(tensors: DataFrame, lists: DataFrame, slots: Sequence[str] = (WEIGHT
         hidden_dim=widths.get("l0.fwd.w_hh", 0),
         n_layers=max(1, len({cell.split(".")[0] for cell in cells})),
         bidirectional=any(cell.endswith("bwd") for cell in cells),
+        n_groups=widths.get("group.bias", 0),
     )
     stored = (WEIGHT, *MOMENTS) if any(slot != WEIGHT for slot, _ in found) else (WEIGHT,)
     expected = {(slot, name): size for slot in stored for name, size in shape.tensors().items()}
@@ -96,7 +99,9 @@ def inspect(tensors: DataFrame, lists: DataFrame, slots: Sequence[str] = (WEIGHT
 
 def _expected_tensors(found: DataFrame, entries: DataFrame) -> DataFrame:
     """Per model, the tensors that its lists, its widths and the layers it has call for."""
-    widths = found.withColumn("cell", F.regexp_extract("tensor_name", _CELL, 1)).groupBy("model_name")
+    widths = found.withColumn(
+        "cell", F.regexp_extract("tensor_name", _CELL, 1)
+    ).groupBy("model_name")
     widths = widths.agg(
         F.expr("max(IF(tensor_name = 'embedding', widest, 0)) AS e"),
         F.expr("max(IF(tensor_name = 'l0.fwd.w_hh', widest, 0)) AS h"),

@@ -12,9 +12,9 @@ the order must be unique within a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import constant_array
@@ -25,7 +25,7 @@ _ROWS_PER_RANGE = 1_000_000
 _RANGES_PER_CORE = 8
 _SAMPLES_PER_RANGE = 10
 
-_HELPERS = ("_key", "_bounds", "_range", "_carry")
+_HELPERS = ("_bounds", "_range", "_carry")
 
 
 def _range_bounds(keys: DataFrame) -> list[Row]:
@@ -40,74 +40,61 @@ def _range_bounds(keys: DataFrame) -> list[Row]:
     return sample[stride::stride]
 
 
-def _with_range(df: DataFrame, keys: DataFrame, bounds: list[Row]) -> DataFrame:
-    """Add ``_range``, the number of bounds up to the row's key, by an unrolled binary search."""
-    ranged = df.select(
-        "*",
-        F.struct(*keys.columns).alias("_key"),
-        constant_array([bound.asDict() for bound in bounds], keys.schema).alias("_bounds"),
-        F.lit(0).alias("_range"),
-    )
-    for bit in reversed(range(len(bounds).bit_length())):
-        probe = f"_range + {1 << bit}"
-        ranged = ranged.withColumn(
-            "_range", F.expr(f"IF(_key >= get(_bounds, {probe} - 1), {probe}, _range)")
-        )
-    return ranged
-
-
-def _in_group_of_bound(by: Sequence[str], bound_no: str) -> Column:
-    return F.expr(" AND ".join(f"`{c}` <=> get(_bounds, {bound_no}).`{c}`" for c in by) or "true")
-
-
-def _scan(
-    df: DataFrame,
-    order: Sequence[str],
-    by: Sequence[str],
-    summarise: Callable[[Column], Mapping[str, Column]],
-    combine: Callable[[object, object], object],
-) -> tuple[DataFrame, WindowSpec]:
-    """Add ``_carry``, the summary of the row's group in earlier ranges, and return the window.
-
-    ``summarise`` names aggregates over the rows that satisfy the condition it is given, and
-    ``combine`` joins the values of an earlier and a later range, either of which may be None.
-    """
-    keys = df.select(*by, *order)
-    bounds = _range_bounds(keys)
-    ranged = _with_range(df, keys, bounds)
-    aggregates = summarise(_in_group_of_bound(by, "_range"))
-    summary = ranged.groupBy("_range").agg(*(a.alias(name) for name, a in aggregates.items()))
-    of_range = {row["_range"]: row for row in summary.collect()}
-
-    nothing = dict.fromkeys(aggregates)
-    carries, open_group = [], None
-    for range_no, bound in enumerate(bounds):
-        earlier = carries[-1] if bound[: len(by)] == open_group else nothing
-        own = of_range.get(range_no, nothing)
-        carries.append({name: combine(earlier[name], own[name]) for name in aggregates})
-        open_group = bound[: len(by)]
-
-    carry = F.get(constant_array(carries, summary.schema[1:]), F.expr("_range - 1"))
-    window = Window.partitionBy("_range", *by).orderBy(*order)
-    return (
-        ranged.withColumn("_carry", F.when(_in_group_of_bound(by, "_range - 1"), carry)),
-        window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-    )
+class _Ranges:
+    """A table cut into ranges. ``rows`` has the range's number as ``_range``."""
+
+    def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str]):
+        keys = df.select(*by, *order)
+        self._by, self._bounds = by, _range_bounds(keys)
+        bounds = constant_array([bound.asDict() for bound in self._bounds], keys.schema)
+        self.rows = df.select("*", bounds.alias("_bounds"), F.lit(0).alias("_range"))
+        self.window = Window.partitionBy("_range", *by).orderBy(*order)
+        self.window = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # A binary search, unrolled into projections so that it stays in generated code.
+        key = "struct(`" + "`, `".join(keys.columns) + "`)"
+        for bit in reversed(range(len(self._bounds).bit_length())):
+            probe = f"_range + {1 << bit}"
+            step = F.expr(f"IF({key} >= get(_bounds, {probe} - 1), {probe}, _range)")
+            self.rows = self.rows.withColumn("_range", step)
+
+    def _in_group_of_bound(self, bound_no: str) -> Column:
+        tests = (f"`{column}` <=> get(_bounds, {bound_no}).`{column}`" for column in self._by)
+        return F.expr(" AND ".join(tests) or "true")
+
+    def if_open(self, value: Column) -> Column:
+        """``value`` for the rows of the group that goes on into the next range, else null."""
+        return F.when(self._in_group_of_bound("_range"), value)
+
+    def with_carry(self, aggregates: Sequence[Column], combine: Callable) -> DataFrame:
+        """The rows with ``_carry``: the aggregates over their group in all earlier ranges.
+
+        ``combine`` joins the values of an earlier and a later range; either may be None.
+        """
+        summary = self.rows.groupBy("_range").agg(*aggregates)
+        of_range = {range_no: values for range_no, *values in summary.collect()}
+        nothing = [None] * len(aggregates)
+        carries, carry, open_group = [], nothing, None
+        for range_no, bound in enumerate(self._bounds):
+            earlier = carry if bound[: len(self._by)] == open_group else nothing
+            carry = list(map(combine, earlier, of_range.get(range_no, nothing)))
+            carries.append(dict(zip(summary.columns[1:], carry)))
+            open_group = bound[: len(self._by)]
+        incoming = F.get(constant_array(carries, summary.schema[1:]), F.expr("_range - 1"))
+        continues = self._in_group_of_bound("_range - 1")
+        return self.rows.withColumn("_carry", F.when(continues, incoming))
 
 
 def with_offset(
     df: DataFrame, name: str, size: Column, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``: the sum of the non-null integer ``size`` over the group's earlier rows."""
-    ranged, window = _scan(
-        df,
-        order,
-        by,
-        lambda is_open: {"total": F.sum(F.when(is_open, size))},
+    ranges = _Ranges(df, order, by)
+    carried = ranges.with_carry(
+        [F.sum(ranges.if_open(size)).alias("total")],
         lambda earlier, later: (earlier or 0) + (later or 0),
     )
-    offset = F.expr("coalesce(_carry.total, 0)") + F.sum(size).over(window) - size
-    return ranged.withColumn(name, offset).drop(*_HELPERS)
+    offset = F.expr("coalesce(_carry.total, 0)") + F.sum(size).over(ranges.window) - size
+    return carried.withColumn(name, offset).drop(*_HELPERS)
 
 
 def with_ordinal(
@@ -121,14 +108,13 @@ def forward_fill(
     df: DataFrame, columns: Sequence[str], order: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace each null in ``columns`` by the group's last earlier value; leading nulls stay."""
-
-    def last_values(is_open: Column) -> dict[str, Column]:
-        place = F.when(is_open, F.col(order))
-        return {c: F.max_by(c, F.when(F.isnotnull(c), place)) for c in columns}
-
-    ranged, window = _scan(
-        df, [order], by, last_values, lambda earlier, later: earlier if later is None else later
+    ranges = _Ranges(df, [order], by)
+    place, carry = ranges.if_open(F.col(order)), F.col("_carry")
+    carried = ranges.with_carry(
+        [F.max_by(c, F.when(F.isnotnull(c), place)).alias(c) for c in columns],
+        lambda earlier, later: earlier if later is None else later,
     )
-    carry = F.col("_carry")
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(window), carry[c]) for c in columns}
-    return ranged.withColumns(filled).drop(*_HELPERS)
+    within = {c: F.last(c, ignorenulls=True).over(ranges.window) for c in columns}
+    return carried.withColumns(
+        {c: F.coalesce(within[c], carry[c]) for c in columns}
+    ).drop(*_HELPERS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import tags
-from tagloom.functions.arrays import are_aligned
+from tagloom.functions.arrays import are_aligned, collect_in_order
 from tagloom.operators.lookup import lookup
 from tagloom.operators.ordering import forward_fill, with_offset, with_ordinal
 from tagloom.operators.tokens import per_sentence, per_token
@@ -77,24 +77,35 @@ def sentence_lengths(rows: DataFrame) -> DataFrame:
 
 
 def sentence_pieces(rows: DataFrame, max_tokens: int = PIECE_TOKENS) -> DataFrame:
-    """A stored table of ``(sentence_key, piece_no, start, tokens, labels)`` from clean rows.
+    """Clean token rows as ``(sentence_key, piece_no, start, tokens, labels)``, cheap to read again.
 
     Nearly every sentence is a single piece. One that is longer than ``max_tokens``, as happens
     when keys are lost, is cut into consecutive pieces so that no task has to hold all of it.
     ``start`` is the place of a piece's first token in its sentence.
     """
-    oversized = sentence_lengths(rows).where(F.col("n_tokens") > max_tokens)
-    oversized = materialize(oversized, "oversized-sentences")
-    placed = rows.withColumn("piece_no", F.expr("0L"))
-    if oversized.count():
-        marked = materialize(lookup(placed, oversized, "sentence_key"), "marked-rows")
-        long = with_ordinal(marked.where("n_tokens > 0"), "pos", ["row_id"], ["sentence_key"])
-        long = long.withColumn("piece_no", F.expr(f"pos div {max_tokens}")).drop("pos")
-        placed = marked.where("n_tokens IS NULL").unionByName(long)
-    pieces = per_sentence(
-        placed, ["sentence_key", "piece_no"], order="row_id", tokens="word", labels="pos_tag"
+    # Row ids are unique, so a fragment has at most ``half`` tokens, and a piece made of the
+    # fragments that start within ``half`` tokens of each other has fewer than twice as many.
+    half = max(1, max_tokens // 2)
+    key, blocks = ["sentence_key"], rows.withColumn(
+        "block", F.expr(f"row_id - pmod(row_id, {half})")
     )
-    return materialize(pieces.withColumn("start", F.expr(f"piece_no * {max_tokens}")), "sentences")
+    fragments = per_sentence(
+        blocks, [*key, "block"], order="row_id", tokens="word", labels="pos_tag"
+    )
+    fragments = materialize(fragments.withColumn("n", F.array_size("tokens")), "fragments")
+    longest = fragments.groupBy(key).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+    if (longest or 0) > max_tokens:
+        placed = with_offset(fragments, "start", F.col("n"), ["block"], key)
+        return materialize(_joined_fragments(placed, half), "sentences")
+    return _joined_fragments(fragments.withColumn("start", F.expr("0L")), half)
+
+
+def _joined_fragments(placed: DataFrame, span: int) -> DataFrame:
+    pieces = placed.groupBy("sentence_key", F.expr(f"start div {span}").alias("piece_no")).agg(
+        F.min("start").alias("start"), collect_in_order("block", "tokens", "labels").alias("parts")
+    )
+    flattened = {name: F.flatten(f"parts.{name}") for name in ("tokens", "labels")}
+    return pieces.withColumns(flattened).drop("parts")
 
 
 def piece_tokens(pieces: DataFrame, keep: Sequence[str], **arrays: str) -> DataFrame:
@@ -160,16 +171,18 @@ def separate_unlisted(
     """The pieces of the sentences whose labels are all in the tagset, and those of the others."""
     offending = pieces.where(F.array_size(tags.unlisted_tags("labels", tagset)) > 0)
     verdicts = offending.selectExpr("sentence_key", "true AS _rejected").distinct()
-    judged = lookup(pieces, materialize(verdicts, "rejected-keys"), "sentence_key")
+    marked = lookup(pieces, materialize(verdicts, "rejected-keys"), "sentence_key")
     return (
-        judged.where("_rejected IS NULL").drop("_rejected"),
-        judged.where("_rejected").drop("_rejected"),
+        marked.where("_rejected IS NULL").drop("_rejected"),
+        marked.where("_rejected").drop("_rejected"),
     )
 
 
 def labelled_sentences(sentences: DataFrame, tag_column: str) -> DataFrame:
     """The sentences that have exactly one tag per token, with those tags as ``labels``."""
-    return sentences.where(are_aligned("tokens", tag_column)).withColumnRenamed(tag_column, "labels")
+    return sentences.where(are_aligned("tokens", tag_column)).withColumnRenamed(
+        tag_column, "labels"
+    )
 
 
 def misaligned_sentences(sentences: DataFrame, tag_column: str) -> DataFrame:

@@ -20,7 +20,7 @@ def _in_merge_groups(df: DataFrame, by: Sequence[str] = ()) -> GroupedData:
 
 
 def approx_vocabulary_size(words: DataFrame) -> DataFrame:
-    """The exact number of ``word`` rows, and estimates of the distinct words with and without case."""
+    """The number of ``word`` rows, and estimates of the distinct words with and without case."""
     sketches = _in_merge_groups(words.where("word IS NOT NULL")).agg(
         F.expr("count(*) AS n"),
         F.expr(f"hll_sketch_agg(xxhash64(word), {_REGISTER_BITS}) AS cased"),
@@ -46,10 +46,8 @@ def approx_frequent_words(words: DataFrame, min_share: float = 0.001) -> DataFra
     merged = sketches.selectExpr(
         "sum(n) AS n_tokens", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
     )
-    estimates = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (word, approx_count)",
-        "n_tokens",
-    )
+    commonest = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
+    estimates = merged.selectExpr(f"inline({commonest}) AS (word, approx_count)", "n_tokens")
     return estimates.where(F.col("approx_count") / F.col("n_tokens") >= min_share)
 
 
@@ -59,7 +57,9 @@ def approx_quantiles(
     """``(by, percent_no, n_values, quantile)``; ranks are off by at most 1 / ``accuracy``."""
     shares = [percent / 100 for percent in percents]
     groups = df.groupBy(*by).agg(
-        F.count(value).alias("n_values"), F.percentile_approx(value, shares, accuracy).alias("found")
+        F.count(value).alias("n_values"), F.percentile_approx(
+            value, shares, accuracy
+        ).alias("found")
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "found")).alias("percent_no", "quantile")
     return groups.select(*by, "n_values", pairs).select(*by, "percent_no", "n_values", "quantile")

@@ -42,10 +42,10 @@ def with_share(counts: DataFrame, name: str, within: Sequence[str]) -> DataFrame
 
 def unknown_rates(sentences: DataFrame, cutoffs: Sequence[int] = (MIN_FREQ,)) -> DataFrame:
     """Per frequency cutoff and split: the vocabulary's size and the tokens it does not know."""
-    judged = word_counts(sentences).withColumn("min_freq", F.explode(F.lit(list(cutoffs))))
+    words = word_counts(sentences).withColumn("min_freq", F.explode(F.lit(list(cutoffs))))
     is_unknown = f"word = '{UNK}' OR (n_train < min_freq AND word != '{PAD}')"
     is_entry = f"split_name = 'train' AND n_train >= min_freq AND NOT {_IS_RESERVED}"
-    splits = judged.groupBy("min_freq", "split_name").agg(
+    splits = words.groupBy("min_freq", "split_name").agg(
         F.expr(f"count_if({is_entry}) AS n_entries"),
         F.expr("sum(n_seen) AS n_tokens"),
         F.expr(f"sum(IF({is_unknown}, n_seen, 0)) AS n_unknown"),
@@ -94,7 +94,9 @@ def corpus_stats(
     )
     is_entry = f"split_name = 'train' AND n_seen >= {min_freq} AND NOT {_IS_RESERVED}"
     words = word_counts(sentences).groupBy("split_name")
-    words = words.agg(F.expr("count(word) AS n_words"), F.expr(f"count_if({is_entry}) AS n_entries"))
+    words = words.agg(
+        F.expr("count(word) AS n_words"), F.expr(f"count_if({is_entry}) AS n_entries")
+    )
     words = materialize(words, "word-totals")
     return sizes.join(words, "split_name").select(
         *sizes.columns,

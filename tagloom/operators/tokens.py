@@ -23,7 +23,10 @@ def line_examples(lines: DataFrame) -> DataFrame:
     """Each line as a next-word example: the marker opens its ``tokens`` and ends its ``labels``."""
     words = tokenize_lines(lines, mark_end=False)
     return words.withColumns(
-        {"tokens": F.array_prepend("tokens", text.EOS), "labels": F.array_append("tokens", text.EOS)}
+        {
+            "tokens": F.array_prepend("tokens", text.EOS),
+            "labels": F.array_append("tokens", text.EOS),
+        }
     )
 
 

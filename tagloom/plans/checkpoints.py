@@ -44,7 +44,9 @@ def save_and_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every weight tensor of every stored model."""
-    rows, entries = (read_table(spark, data_dir, t) for t in ("checkpoint_rows", "checkpoint_vocab"))
+    rows, entries = (
+        read_table(spark, data_dir, t) for t in ("checkpoint_rows", "checkpoint_vocab")
+    )
     return validation.audit_catalog(rows, entries)
 
 

@@ -36,7 +36,9 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def take_sentences(spark: SparkSession, data_dir: str, count: int = 10, start: int = 0) -> DataFrame:
+def take_sentences(
+    spark: SparkSession, data_dir: str, count: int = 10, start: int = 0
+) -> DataFrame:
     """A preview of each split's first annotated sentences."""
     annotated = read_table(spark, data_dir, "tagged_sentences")
     taken = sentences.take_sentences(annotated, ["sentence_id"], ["split_name"], count, start)

@@ -66,7 +66,9 @@ def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional tagger's tag and the gold tag of every annotated token."""
-    source, output_dir = table_path(data_dir, "tagged_sentences"), scratch_dir(spark, "compared-tags")
+    source, output_dir = table_path(data_dir, "tagged_sentences"), scratch_dir(
+        spark, "compared-tags"
+    )
     return tagging.compare_tags(spark, source, inputs.bi_tagger(data_dir), output_dir)
 
 
@@ -79,7 +81,9 @@ def tag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def accuracy_by_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional tagger's accuracy on unknown, rare and common words."""
     train = inputs.lowered_sentences(spark, data_dir).where(inputs.IS_TRAIN)
-    frequencies = per_token(train, [], word="tokens").groupBy("word").agg(F.expr("count(*) AS n_seen"))
+    frequencies = per_token(train, [], word="tokens").groupBy("word").agg(
+        F.expr("count(*) AS n_seen")
+    )
     tokens = _compared_tokens(spark, data_dir)
     return metrics.accuracy_by_frequency(tokens, frequencies, ["split_name", "is_unknown"])
 
@@ -103,7 +107,11 @@ def context_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     alone = pairs.groupBy("split_name", "word", "tag").agg(F.expr("count(*) AS times"))
     examples = along.selectExpr("*", "true AS with_context", "1L AS times").unionByName(
         alone.selectExpr(
-            "split_name", "times", "false AS with_context", "array(word) AS tokens", "array(tag) AS labels"
+            "split_name",
+            "times",
+            "false AS with_context",
+            "array(word) AS tokens",
+            "array(tag) AS labels",
         ),
         allowMissingColumns=True,
     )
@@ -111,19 +119,24 @@ def context_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     tallied = scoring.score(spread(examples), tagger, [*by, "times"], scoring.TALLIES)
     totals = tallied.groupBy(by).agg(*(F.expr(f"sum(times * {c}) AS {c}") for c in scoring.TALLIES))
     return totals.selectExpr(
-        *by, "n_tokens", "n_correct / n_tokens AS accuracy", "try_divide(loss_sum, n_labelled) AS loss"
+        *by,
+        "n_tokens",
+        "n_correct / n_tokens AS accuracy",
+        "try_divide(loss_sum, n_labelled) AS loss",
     )
 
 
 def commonest_tag_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that context-free guessing reaches, which a trained tagger has to beat."""
-    examples = sentences.labelled_sentences(read_table(spark, data_dir, "tagged_sentences"), "ptb_tags")
+    examples = sentences.labelled_sentences(
+        read_table(spark, data_dir, "tagged_sentences"), "ptb_tags"
+    )
     tokens = per_token(examples, ["split_name"], word="tokens", gold="labels")
     return metrics.commonest_tag_baseline(tokens.withColumn("word", F.lower("word")))
 
 
 def evaluate_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language model's loss and perplexity per split, with its state carried along each lane."""
+    """The language model's loss and perplexity per split, its state carried along each lane."""
     placed, model = together(
         spark,
         partial(placed_corpus, read_table(spark, data_dir, "corpus_lines")),

@@ -46,10 +46,14 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as one stream of word ids, cut into equal contiguous lanes."""
     documents = spread(read_table(spark, data_dir, "documents").where("text IS NOT NULL"))
-    cut = documents.select(F.lit("all").alias("split_name"), "doc_id", document_tokens("text").alias("tokens"))
+    cut = documents.select(
+        F.lit("all").alias("split_name"), "doc_id", document_tokens("text").alias("tokens")
+    )
     placed = materialize(lanes.place_lines(cut, "doc_id"), "placed-documents")
     vocab = vocabulary.first_seen_vocab(lanes.token_stream(placed), ["token_no"])
-    return encoding.with_word_ids(lanes.assign_lanes(placed), vocab).select("lane", "step_no", "word_id")
+    return encoding.with_word_ids(lanes.assign_lanes(placed), vocab).select(
+        "lane", "step_no", "word_id"
+    )
 
 
 def bucket_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +88,6 @@ def padding_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
         return splits.select("split_name", F.lit(name).alias("order_name"), *splits.columns[1:])
 
     orders = {"corpus": batching.BY_CORPUS, "length": batching.BY_LENGTH}
-    return reduce(DataFrame.union, together(spark, *(partial(overhead, *o) for o in orders.items())))
+    return reduce(
+        DataFrame.union, together(spark, *(partial(overhead, *o) for o in orders.items()))
+    )

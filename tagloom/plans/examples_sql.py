@@ -72,7 +72,8 @@ stream AS (
         count(*) OVER () // 20 AS lane_length
     FROM words),
 vocab AS (
-    SELECT word, row_number() OVER (ORDER BY min(token_no)) - 1 AS word_id FROM stream GROUP BY word)
+    SELECT word, row_number() OVER (ORDER BY min(token_no)) - 1 AS word_id
+    FROM stream GROUP BY word)
 SELECT (token_no // lane_length)::INT AS lane, token_no % lane_length AS step_no, word_id
 FROM stream JOIN vocab USING (word) WHERE token_no < lane_length * 20"""
 

@@ -36,7 +36,9 @@ def read_text_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_tagged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the tagged lines as files by split and read those into checked sentences."""
     output = OutputFolder(scratch_dir(spark, "tagged-corpus"))
-    text_files.write_text_corpus(read_table(spark, data_dir, "treebank_lines"), output.path("files"))
+    text_files.write_text_corpus(
+        read_table(spark, data_dir, "treebank_lines"), output.path("files")
+    )
     return import_treebank(spark, output.path("files"), output.root).select(
         text_files.file_name_of("file_name").alias("file_name"),
         *("sentence_no", "split_name", "n_lines", "is_valid", "tokens", "ud_tags", "ptb_tags"),
@@ -53,7 +55,9 @@ def write_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each split's tokens as passages of running text and write them to files in order."""
     tokens = lanes.token_stream(lanes.place_lines(inputs.tokenized_lines(spark, data_dir)))
     numbered = tokens.withColumn("sample_no", F.expr(f"token_no div {SAMPLE_WORDS}"))
-    passages = materialize(render_text(numbered, ["split_name", "sample_no"], "token_no"), "passages")
+    passages = materialize(
+        render_text(numbered, ["split_name", "sample_no"], "token_no"), "passages"
+    )
     output = OutputFolder(scratch_dir(spark, "rendered-text"))
     output.text("samples", passages, "rendered", ["sample_no"], partition_by=["split_name"])
     return passages

@@ -40,7 +40,8 @@ TOKEN_LOSSES = f"WITH {_POSITIONS} SELECT eval_id, token_loss FROM graded"
 
 TOKEN_ACCURACY = f"""
 WITH {_POSITIONS},
-batches AS (SELECT eval_id, batch_no, avg((gold = predicted)::INT) AS share FROM graded GROUP BY ALL)
+batches AS (
+    SELECT eval_id, batch_no, avg((gold = predicted)::INT) AS share FROM graded GROUP BY ALL)
 SELECT eval_id, count(*) AS n_tokens, count(*) FILTER (gold = predicted) AS n_correct,
     n_correct / n_tokens AS accuracy, count(DISTINCT batch_no) AS n_batches,
     (SELECT avg(share) FROM batches WHERE eval_id = graded.eval_id) AS batch_accuracy

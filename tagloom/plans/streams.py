@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from a data folder. Each returns its table once it has caught up."""
+"""The streaming jobs, backfilled from a data folder. Each returns its finished table."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from tagloom.operators.tokens import per_token
 from tagloom.plans import inputs
 from tagloom.plans.inputs import IS_TRAIN
 from tagloom.runtime.parallel import spread, together
-from tagloom.runtime.scratch import materialize, scratch_dir
+from tagloom.runtime.scratch import scratch_dir
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import read_table, table_path
 from tagloom.sources.word_vectors import VECTOR_WIDTH
@@ -28,7 +28,9 @@ _DOCUMENT_SPLIT = "CASE pmod(doc_id, 10) WHEN 8 THEN 'valid' WHEN 9 THEN 'test'
 def first_seen_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the training text, numbered by first occurrence."""
     lines = inputs.tokenized_lines(spark, data_dir).where(IS_TRAIN)
-    vocab = vocabulary.first_seen_vocab(per_token(lines, ["line_id"], word="tokens"), ["line_id", "pos"])
+    vocab = vocabulary.first_seen_vocab(
+        per_token(lines, ["line_id"], word="tokens"), ["line_id", "pos"]
+    )
     return vocab.select("word", "word_id", "n_seen", "first_line_id")
 
 
@@ -70,7 +72,9 @@ def encode_strict(spark: SparkSession, data_dir: str, fail_on_unseen: bool = Fal
 def encode_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences as ids of the frequency vocabulary, with the words that it does not know."""
     lowered = inputs.lowered_sentences(spark, data_dir)
-    return encoding.encode_with_unknown(lowered, ["sentence_id"], inputs.word_vocab(spark, data_dir))
+    return encoding.encode_with_unknown(
+        lowered, ["sentence_id"], inputs.word_vocab(spark, data_dir)
+    )
 
 
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +101,13 @@ def align_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_rate_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens of each split of the documents a vocabulary from 'train' does not know."""
-    documents = read_table(spark, data_dir, "documents").withColumn("split_name", F.expr(_DOCUMENT_SPLIT))
+    documents = read_table(spark, data_dir, "documents").withColumn(
+        "split_name", F.expr(_DOCUMENT_SPLIT)
+    )
     sizes = documents.groupBy("split_name").agg(F.expr("count(*) AS n_documents"))
-    rates = statistics.unknown_rates(spread(documents).withColumn("tokens", split_words(F.lower("text"))))
+    rates = statistics.unknown_rates(
+        spread(documents).withColumn("tokens", split_words(F.lower("text")))
+    )
     return sizes.join(rates, "split_name").select(
         "split_name", "n_documents", "n_tokens", "n_unknown", "unknown_rate", "vocab_size"
     )

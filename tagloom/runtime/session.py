@@ -46,7 +46,9 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                archive.writestr(
+                    module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes()
+                )
         path = files.qualified(spark, f"{scratch_dir(spark, 'code')}/tagloom-code.zip")
         files.publish_bytes(spark, path, content.getvalue())
         context.addPyFile(path)

@@ -63,7 +63,9 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.where("NOT _deleted").select(columns)
 
-    def merge(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+    def merge(
+        self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None
+    ) -> DataFrame:
         """Delete the keys of ``deletes``, then upsert. Returns a scan of the upserted rows."""
         if batch_id not in self._done("changes"):
             changes = upserts.withColumn("_deleted", F.lit(False))

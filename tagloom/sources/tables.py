@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 _LINES = "line_id long, file_name string, split_name string, line_text string"
 
 SCHEMAS = {
-    "token_rows": "row_id long, sentence_key string, word string, pos_tag string, entity_tag string",
+    "token_rows": (
+        "row_id long, sentence_key string, word string, pos_tag string, entity_tag string"
+    ),
     "csv_files": "delivery_id long, file_name string, exported_at timestamp, file_bytes binary",
     "treebank_lines": _LINES,
     "corpus_lines": _LINES,

@@ -65,7 +65,11 @@ class ScoreGrowingFiles(StreamJob):
         steps = tokens.withColumnRenamed("token_no", "step_no")
         pieces = lanes.shifted_pieces(steps, ["file_name"], "word", PIECE_TOKENS)
         link = ["file_name", "piece_no"]
-        resumed = pieces.join(earlier.selectExpr("file_name", "0L AS piece_no", "state"), link, "left")
+        resumed = pieces.join(
+            earlier.selectExpr("file_name", "0L AS piece_no", "state"), link, "left"
+        )
         carried = with_entry_states(materialize(resumed, "file-pieces"), self._model, ["file_name"])
-        scored = scoring.score(spread(carried), self._model, link, ["n_tokens", "loss_sum", "exit_state"])
+        scored = scoring.score(
+            spread(carried), self._model, link, ["n_tokens", "loss_sum", "exit_state"]
+        )
         return scored.withColumnsRenamed({"n_tokens": "n_targets", "exit_state": "state"})

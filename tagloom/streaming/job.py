@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tagloom.runtime.scratch import short_lived_tables
+from tagloom.runtime.scratch import materialize, short_lived_tables
 from tagloom.sources.keyed_table import KeyedTable
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import SCHEMAS

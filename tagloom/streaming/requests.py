@@ -27,14 +27,19 @@ class TagRequests(StreamJob):
         super().__init__(spark, output_dir)
         self._tagger = model.load(spark)
         self.table = self.keyed_table(
-            "tagged_tokens", "request_id long, pos int, word string, tag string", ["request_id", "pos"]
+            "tagged_tokens", "request_id long, pos int, word string, tag string", [
+                "request_id",
+                "pos",
+            ]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("request_id", "raw_text", "tokens").dropDuplicates(["request_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = scoring.score(tokenize_text(batch), self._tagger, ["request_id", "tokens"], ["tags"])
+        tagged = scoring.score(
+            tokenize_text(batch), self._tagger, ["request_id", "tokens"], ["tags"]
+        )
         self.table.merge(batch_id, per_token(tagged, ["request_id"], word="tokens", tag="tags"))
 
 
@@ -50,7 +55,9 @@ class WatchUnknownWords(StreamJob):
         self._known = words.selectExpr("entry_text AS word", "true AS is_known")
         counts = ", ".join(f"{name} long" for name in _COUNTS)
         self.table = self.keyed_table(
-            "daily_unknowns", f"sent_on date, source_name string, {counts}, unknown_rate double", _DAY
+            "daily_unknowns",
+            f"sent_on date, source_name string, {counts}, unknown_rate double",
+            _DAY,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -60,7 +67,9 @@ class WatchUnknownWords(StreamJob):
         added = materialize(self._counted(batch), "daily-counts")
         earlier = self.table.read(before=batch_id, among=added.select(_DAY)).drop("unknown_rate")
         totals = earlier.unionByName(added).groupBy(_DAY).agg(*(F.sum(c).alias(c) for c in _COUNTS))
-        self.table.merge(batch_id, totals.withColumn("unknown_rate", F.try_divide("n_unknown", "n_tokens")))
+        self.table.merge(
+            batch_id, totals.withColumn("unknown_rate", F.try_divide("n_unknown", "n_tokens"))
+        )
 
     def _counted(self, requests: DataFrame) -> DataFrame:
         sentences = tokenize_text(requests).selectExpr(

@@ -28,7 +28,9 @@ class AssembleSentences(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.table = self.keyed_table(
-            "sentences", f"sentence_key string, last_row_id long, {_WORDS_AND_TAGS}", ["sentence_key"]
+            "sentences", f"sentence_key string, last_row_id long, {_WORDS_AND_TAGS}", [
+                "sentence_key"
+            ]
         )
         self._last_values = self.keyed_table(
             "last_values",
@@ -52,7 +54,9 @@ class AssembleSentences(StreamJob):
 
     def _extended(self, rows: DataFrame, batch_id: int) -> DataFrame:
         filled = forward_fill(rows, _FIELDS, "row_id").where("NOT is_carried")
-        added = sentences.assemble_sentences(sentences.collapse_tags(sentences.complete_rows(filled)))
+        added = sentences.assemble_sentences(
+            sentences.collapse_tags(sentences.complete_rows(filled))
+        )
         added = materialize(added, "added-sentences")
         earlier = self.table.read(before=batch_id, among=added.select("sentence_key"))
         earlier = earlier.selectExpr("sentence_key", "words AS old_words", "tags AS old_tags")
@@ -101,7 +105,9 @@ class IngestCsvFiles(StreamJob):
         )
 
     def _newer_versions(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        offered = batch.groupBy("file_name").agg(F.expr("max((exported_at, delivery_id)) AS version"))
+        offered = batch.groupBy("file_name").agg(
+            F.expr("max((exported_at, delivery_id)) AS version")
+        )
         held = self._versions.read(before=batch_id, among=batch.select("file_name"))
         compared = offered.join(held.withColumnRenamed("version", "held"), "file_name", "left")
         return compared.where("held IS NULL OR version > held").drop("held")

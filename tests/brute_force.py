@@ -24,7 +24,9 @@ class PlainModel:
         for row in sorted(stored(data_dir, "checkpoint_vocab"), key=lambda row: row["entry_no"]):
             if row["model_name"] == name:
                 lists[row["list_name"]].append(row["entry_text"])
-        self.slots = {slot: {k: np.array(v) for k, v in found.items()} for slot, found in rows.items()}
+        self.slots = {
+            slot: {k: np.array(v) for k, v in found.items()} for slot, found in rows.items()
+        }
         self.weights = self.slots["weight"]
         self.ids = {word: n for n, word in enumerate(lists["word"])}
         self.classes = lists.get("tag", lists["word"])
@@ -39,7 +41,9 @@ class PlainModel:
         return self.classes.index(tag) if tag in self.classes and tag != "<pad>" else None
 
     def _read(self, cell, inputs, state):
-        w_ih, w_hh, b_ih, b_hh = (self.weights[f"{cell}.{t}"] for t in ("w_ih", "w_hh", "b_ih", "b_hh"))
+        w_ih, w_hh, b_ih, b_hh = (
+            self.weights[f"{cell}.{t}"] for t in ("w_ih", "w_hh", "b_ih", "b_hh")
+        )
         h, c = np.zeros((2, w_hh.shape[1])) if state is None else state
         outputs = []
         for x in inputs:
@@ -73,7 +77,9 @@ class PlainModel:
 
     def tag_losses(self, words, tags):
         labels = map(self.label_of, tags)
-        return [-row[label] for row, label in zip(self.log_probs(words), labels) if label is not None]
+        return [
+            -row[label] for row, label in zip(self.log_probs(words), labels) if label is not None
+        ]
 
     def next_word_losses(self, words, state=None):
         rows = self.log_probs(words[:-1], state)
@@ -111,7 +117,12 @@ def token_sentences(data_dir):
 def annotated_sentences(data_dir, column="ptb_tags"):
     """``(sentence_id, split_name, lower-cased words, tags)`` of the well-formed sentences."""
     return [
-        (row["sentence_id"], row["split_name"], [word.lower() for word in row["tokens"]], row[column])
+        (
+            row["sentence_id"],
+            row["split_name"],
+            [word.lower() for word in row["tokens"]],
+            row[column],
+        )
         for row in stored(data_dir, "tagged_sentences")
         if row["tokens"] and len(row["tokens"]) == len(row[column] or ())
     ]

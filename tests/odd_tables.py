@@ -14,9 +14,9 @@ NAN, INF = float("nan"), float("inf")
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
 
 COMMON = ["sho", "Sho", "ul", "ta", "lamga", "zuvem", ".", ","]
-STRANGE = ["<unk>", "<UNK>", "<pad>", "<PAD>", "<eos>", "NA", "null", "é", "é", "Émo", "ｚ"]
-STRANGE += ["𝕒", "🙂", "a​b", "Zo's", '"', "\\", "#", "%41+", "x" * 300]
-SPACES = [" "] * 8 + ["  ", "\t", "\x1f", "\x0c", "\x85", "\xa0", " ", "　"]
+STRANGE = ["<unk>", "<UNK>", "<pad>", "<PAD>", "<eos>", "NA", "null", "é", "e\u0301", "Émo", "ｚ"]
+STRANGE += ["𝕒", "🙂", "a\u200bb", "Zo's", '"', "\\", "#", "%41+", "x" * 300]
+SPACES = [" "] * 8 + ["  ", "\t", "\x1f", "\x0c", "\x85", "\xa0", "\u2028", "\u3000"]
 FINE_TAGS = ["NN", "DT", "IN", "VB", "."]
 UNIVERSAL_TAGS = ["<pad>"] + [f"U{n}" for n in range(1, 18)]
 
@@ -47,7 +47,9 @@ def token_rows(rng):
             key = f"Sentence: {n}" if pos == 0 and n != 33 else None
             word = rng.choices([_word(rng), None, "", " a "], [30, 2, 1, 1])[0]
             tags = [rng.choice(FINE_TAGS), rng.choice(["'", "``", "(", "LRB", None]), "nn"]
-            rows.append((key, word, rng.choices(tags, [40, 10, n != 12])[0], rng.choice(["O", None])))
+            rows.append(
+                (key, word, rng.choices(tags, [40, 10, n != 12])[0], rng.choice(["O", None]))
+            )
         rows += [(None, None, None, None)] * (40 if n == 15 else 0)
     rows += [(key, "sho", "DT", "O") for key in ("", "Sentence: 1 ", "ｚ", "𝕒")]
     rows += [("Sentence: 11", "only-here", "NN ", "O")]
@@ -57,7 +59,12 @@ def token_rows(rng):
 def csv_files(rng):
     header = "Sentence #,Word,POS,Tag"
     sound = [",orphan,NN,O", "Sentence: 1,Café,NN,O", ',",",",",O', ',"""",``,O', "", ",,,"]
-    sound += ['"Sentence: 2", NA ,"",', ',"a""""b",#,\\', "Sentence: 1,a\rb\x85,VB,O", ',"""""",.,O']
+    sound += [
+        '"Sentence: 2", NA ,"",',
+        ',"a""""b",#,\\',
+        "Sentence: 1,a\rb\x85,VB,O",
+        ',"""""",.,O',
+    ]
     # Deliberately corrupted lines.
     broken = [',",NN,O', ',a"b,NN,O', ',"a"b,NN,O', ",few", ",too,many,fields,here", " ", ',a,NN,"']
     texts = [
@@ -97,15 +104,26 @@ def tagged_sentences(rng):
         rows.append((split, [_word(rng) for _ in range(n)], rng.choices(UNIVERSAL_TAGS, k=n), fine))
     for split in ("train", "test"):
         rows += [(split, None, ["U1"], ["RARE"]), (split, [], [], []), (split, ["a"], None, None)]
-        rows += [(split, ["a b", ""], ["U1"], ["NN"] * 3), (split, ["", " "], ["U1"] * 2, ["NN"] * 2)]
+        rows += [
+            (split, ["a b", ""], ["U1"], ["NN"] * 3),
+            (split, ["", " "], ["U1"] * 2, ["NN"] * 2),
+        ]
     rows += [("train", ["sho"] * 90, ["U2"] * 90, ["DT"] * 90), *rows[:5]]
     return "sentence_id split_name tokens ud_tags ptb_tags", _with_ids(rng, rows)
 
 
 def corpus_lines(rng):
-    files = [("big one.txt", "train")] * 3 + [(".b=1", "train"), ("ü*", "test"), ("part-1-x", "test")]
+    files = [("big one.txt", "train")] * 3 + [
+        (".b=1", "train"),
+        ("ü*", "test"),
+        ("part-1-x", "test"),
+    ]
     rows = [(*rng.choice(files), _text(rng, rng.choice([0, 3, 9, 14]))) for _ in range(300)]
-    rows += [("blank.txt", "test", ""), ("mark.txt", "train", "﻿sho"), (".b=1", "train", " \t")]
+    rows += [
+        ("blank.txt", "test", ""),
+        ("mark.txt", "train", "\ufeffsho"),
+        (".b=1", "train", " \t"),
+    ]
     return "line_id file_name split_name line_text", _with_ids(rng, rows + rows[:3])
 
 
@@ -115,8 +133,12 @@ def vector_lines(rng):
 
     lines = ["12 100", "", "alone", line(""), line("short", count=98), line("long", count=100)]
     lines += [line(word) for word in [*COMMON, "sho", "<pad>", "<unk>", "é", "a\tb", "w1", "w2"]]
-    lines += [line("ul", bad) for bad in ["nan", "inf", "0,5", "1e999", "1e39", "0x1", "1f", "", "."]]
-    lines += [line(f"w{n}", good) for n, good in enumerate(["+1", "-.5", "5.", "1E-3", "1e-60"], 10)]
+    lines += [
+        line("ul", bad) for bad in ["nan", "inf", "0,5", "1e999", "1e39", "0x1", "1f", "", "."]
+    ]
+    lines += [
+        line(f"w{n}", good) for n, good in enumerate(["+1", "-.5", "5.", "1E-3", "1e-60"], 10)
+    ]
     lines += [line("ta") + "  ", line("w20") + "\t", " " + line("w21"), line("w22", "٣")]
     return "line_id line_text", _with_ids(rng, [(text,) for text in lines])
 
@@ -146,7 +168,14 @@ def sample_requests(rng):
 def scored_sentences(rng):
     def scores():
         usual = [rng.choice([0.0, 2.5, rng.gauss(0, 1)]) for _ in range(18)]
-        odd = [[], usual[:17], [NAN, *usual[1:]], [*usual[1:], -INF], [INF] * 18, [-0.0, *[0.0] * 17]]
+        odd = [
+            [],
+            usual[:17],
+            [NAN, *usual[1:]],
+            [*usual[1:], -INF],
+            [INF] * 18,
+            [-0.0, *[0.0] * 17],
+        ]
         shifted = [score + rng.choice([1000, -1000]) for score in usual]
         return rng.choices([usual, shifted, rng.choice(odd)], [6, 1, 2])[0]
 
@@ -158,7 +187,9 @@ def scored_sentences(rng):
     for n in range(3):
         words, golds, logits = sentence(5)
         arrays.append([None if k == n else part for k, part in enumerate((words, golds, logits))])
-        arrays.append([part[:3] if k == n else part for k, part in enumerate((words, golds, logits))])
+        arrays.append(
+            [part[:3] if k == n else part for k, part in enumerate((words, golds, logits))]
+        )
     arrays += [(None, None, None), ([1, 1], [0, 0], [[0.0] * 18] * 2)]
     rows = _with_ids(rng, [(rng.choice([1, 1, 2, 2**40]), rng.randrange(3), *a) for a in arrays])
     return "score_id eval_id batch_no word_nos gold_nos logits", rows + rows[:9]
@@ -174,17 +205,35 @@ def batch_log(rng):
                     losses = [0.5, 0.5 - 1e-11, rng.random(), None, rng.choice([NAN, INF, -INF])]
                     start = NOON + timedelta(seconds=rng.uniform(0, 200))
                     end = rng.choice([None, start + timedelta(seconds=rng.uniform(-300, 90))])
-                    measures = rng.choices(losses, [6, 6, 3, 1, 1])[0], rng.choice([None, NAN, 0.5, 0.7])
-                    rows.append((run, kind, epoch, split, batch, rng.choice([0, 7, 90, 90]), *measures, start, end))
-    columns = "run_id model_kind epoch_no split_name batch_no n_tokens loss accuracy started_at ended_at"
-    return columns, rows + rows[::5]
+                    measures = rng.choices(losses, [6, 6, 3, 1, 1])[0], rng.choice(
+                        [None, NAN, 0.5, 0.7]
+                    )
+                    rows.append(
+                        (
+                            run,
+                            kind,
+                            epoch,
+                            split,
+                            batch,
+                            rng.choice([0, 7, 90, 90]),
+                            *measures,
+                            start,
+                            end,
+                        )
+                    )
+    batch = "run_id model_kind epoch_no split_name batch_no"
+    return f"{batch} n_tokens loss accuracy started_at ended_at", rows + rows[::5]
 
 
 _CASED_WORDS = [*COMMON, "<eos>", "<pad>", "é", "w1", "w2", "<unk>"]
 _LOWER_WORDS = ["<unk>", "<pad>", *dict.fromkeys(map(str.lower, COMMON)), "émo", "'s", "w1"]
 _MODELS = {
     "csv_tagger": ({"word": _CASED_WORDS, "tag": TAGSET}, 1, False),
-    "bi_tagger": ({"word": _LOWER_WORDS, "tag": ["<pad>", *FINE_TAGS], "ud_tag": UNIVERSAL_TAGS}, 2, True),
+    "bi_tagger": (
+        {"word": _LOWER_WORDS, "tag": ["<pad>", *FINE_TAGS], "ud_tag": UNIVERSAL_TAGS},
+        2,
+        True,
+    ),
     "word_lm": ({"word": _CASED_WORDS}, 1, False),
     "trial_damaged": ({"word": _LOWER_WORDS, "tag": FINE_TAGS}, 2, True),
 }
@@ -203,24 +252,39 @@ def checkpoint_vocab(rng):
 def _damaged(model, slot, tensor, row_no, vals):
     if model != "trial_damaged":
         return [(model, slot, tensor, row_no, vals)]
-    if tensor == "l1.bwd.b_hh" or tensor.startswith("l1.fwd") or (tensor, row_no) == ("embedding", 2):
+    if tensor == "l1.bwd.b_hh" or tensor.startswith("l1.fwd") or (tensor, row_no) == (
+        "embedding",
+        2,
+    ):
         return []
-    changed = {"l0.fwd.w_ih": vals[1:], "l0.bwd.w_ih": [NAN, *vals[1:]], "out.weight": [-INF] * len(vals)}
+    changed = {
+        "l0.fwd.w_ih": vals[1:],
+        "l0.bwd.w_ih": [NAN, *vals[1:]],
+        "out.weight": [-INF] * len(vals),
+    }
     vals = changed.get(tensor, vals) if row_no == 1 else vals
     return [(model, slot, tensor, row_no + (tensor == "out.bias"), vals)]
 
 
 def checkpoint_rows(rng):
     draw = np.random.default_rng(rng.randrange(1000))
-    rows = [("word_lm", "meta", name, 0, [v]) for name, v in [("epoch", 2), ("step", 40), ("loss", 3)]]
-    rows += [("trial_bare", "weight", "out.bias", 0, [1.0]), ("trial_meta", "meta", "epoch", 0, [1])]
+    rows = [
+        ("word_lm", "meta", name, 0, [v]) for name, v in [("epoch", 2), ("step", 40), ("loss", 3)]
+    ]
+    rows += [
+        ("trial_bare", "weight", "out.bias", 0, [1.0]),
+        ("trial_meta", "meta", "epoch", 0, [1]),
+    ]
     for model, (lists, n_layers, bidirectional) in _MODELS.items():
         n_classes = len(lists.get("tag", lists["word"]))
         shape = Shape(len(lists["word"]), n_classes, 3, 2, n_layers, bidirectional)
         for tensor, size in shape.tensors().items():
             slots = {"weight": draw.normal(0, 1.2, size)}
             if model == "word_lm":
-                slots |= {"adam_m": draw.normal(0, 0.01, size), "adam_v": draw.uniform(0, 1e-3, size)}
+                slots |= {
+                    "adam_m": draw.normal(0, 0.01, size),
+                    "adam_v": draw.uniform(0, 1e-3, size),
+                }
             for slot, matrix in slots.items():
                 for row_no, vals in enumerate(matrix.tolist()):
                     rows += _damaged(model, slot, tensor, row_no, vals)

@@ -53,7 +53,7 @@ def test_tags_take_their_place_in_a_fixed_tagset(corpus):
 
 
 def test_large_table_is_not_broadcast_and_its_hot_keys_are_not_shuffled(spark, configure):
-    word = "CASE id % 3 WHEN 0 THEN 'w1' WHEN 1 THEN IF(id % 2 = 0, 'unlisted', NULL) ELSE 'w' || id END"
+    word = "array('w1', IF(id % 2 = 0, 'unlisted', NULL), 'w' || id)[id % 3]"
     rows = spark.range(0, 24_000, numPartitions=8).selectExpr("id", f"{word} AS word")
     vocab = spark.range(20_000).selectExpr("'w' || id AS word", "id AS word_id")
     expected = tuples(lookup(rows, vocab, "word"))
@@ -79,8 +79,12 @@ def test_encoding_is_the_same_beyond_the_broadcast_budget(spark, odd_dir, config
 
 
 def test_embeddings_start_pretrained_random_or_zero(spark, odd_dir):
-    pretrained = {word: vector for word, _, vector in run_sql(odd_dir, files_sql.READ_WORD_VECTORS)[1]}
-    vocab = {word: word_id for word, word_id, _ in run_sql(odd_dir, vocabularies_sql.FREQUENCY_VOCAB)[1]}
+    pretrained = {
+        word: vector for word, _, vector in run_sql(odd_dir, files_sql.READ_WORD_VECTORS)[1]
+    }
+    vocab = {
+        word: word_id for word, word_id, _ in run_sql(odd_dir, vocabularies_sql.FREQUENCY_VOCAB)[1]
+    }
     rows, drawn = records(vocabularies.align_embeddings(spark, odd_dir)), []
     assert {row["word"]: row["word_id"] for row in rows} == vocab and len(rows) == len(vocab)
     for row in rows:

@@ -19,11 +19,19 @@ def data_dir(request):
 def test_vocabulary_sizes(spark, data_dir):
     corpora = {
         "token_rows": [r["word"] for r in stored(data_dir, "token_rows") if r["word"] is not None],
-        "tagged_sentences": [w for r in stored(data_dir, "tagged_sentences") for w in r["tokens"] or ()],
-        "corpus_lines": [w for r in stored(data_dir, "corpus_lines") for w in r["line_text"].split()],
+        "tagged_sentences": [
+            w for r in stored(data_dir, "tagged_sentences") for w in r["tokens"] or ()
+        ],
+        "corpus_lines": [
+            w for r in stored(data_dir, "corpus_lines") for w in r["line_text"].split()
+        ],
     }
     assert tuples(estimates.approx_vocabulary_size(spark, data_dir)) == [
-        (name, len(words), *(pytest.approx(len(set(w)), rel=0.03) for w in (words, map(str.lower, words))))
+        (
+            name,
+            len(words),
+            *(pytest.approx(len(set(w)), rel=0.03) for w in (words, map(str.lower, words))),
+        )
         for name, words in sorted(corpora.items())
     ]
 
@@ -66,7 +74,9 @@ def test_loss_quantiles(spark, data_dir):
     losses = defaultdict(list)
     for eval_id, loss in run_sql(data_dir, logs_sql.TOKEN_LOSSES)[1]:
         losses[eval_id].append(loss)
-    _assert_quantiles(tuples(logs.approx_loss_quantiles(spark, data_dir)), losses, logs.LOSS_PERCENTS)
+    _assert_quantiles(
+        tuples(logs.approx_loss_quantiles(spark, data_dir)), losses, logs.LOSS_PERCENTS
+    )
 
 
 def test_classes_are_drawn_by_their_probability(spark, data_dir):
@@ -78,7 +88,9 @@ def test_classes_are_drawn_by_their_probability(spark, data_dir):
     assert [row[3] for row in drawn] == pytest.approx([chances[row[:2]][row[2]] for row in drawn])
     counts = [*np.bincount([row[2] for row in drawn], minlength=logs.N_CLASSES)]
     counts.append(sum(chances[row[:2]][row[2]] == chances[row[:2]].max() for row in drawn))
-    expected = np.array([*sum(chances.values()), sum(p[p == p.max()].sum() for p in chances.values())])
+    expected = np.array(
+        [*sum(chances.values()), sum(p[p == p.max()].sum() for p in chances.values())]
+    )
     assert (abs(counts - expected) <= 5 * np.sqrt(expected) + 5).all()
     assert tuples(logs.sample_class(spark, data_dir)) == drawn
 

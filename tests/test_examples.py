@@ -28,7 +28,9 @@ def test_windows_cross_line_ends_but_not_lanes(spark):
 
 
 def test_fractions_are_taken_in_double_arithmetic(spark):
-    assert tuples(sentences.take_fraction(spark.range(100), ["id"], 0.29)) == [(n, n) for n in range(28)]
+    assert tuples(
+        sentences.take_fraction(spark.range(100), ["id"], 0.29)
+    ) == [(n, n) for n in range(28)]
 
 
 def test_split_can_follow_a_numeric_order(spark):
@@ -57,7 +59,9 @@ def test_training_batches_are_sorted_within_shuffled_pools(spark):
     batch_nos = [batch_no for batch_no, _ in groupby(row["batch_no"] for row in rows)]
     assert sorted(batch_nos) == list(range(101))
     assert abs(np.corrcoef(batch_nos, range(101))[0, 1]) < 0.35
-    assert abs(np.corrcoef([[r["pool_no"], r["sentence_id"]] for r in rows], rowvar=False)[0, 1]) < 0.12
+    assert abs(
+        np.corrcoef([[r["pool_no"], r["sentence_id"]] for r in rows], rowvar=False)[0, 1]
+    ) < 0.12
 
     assert tuples(batching.bucket_batches(sized.repartition(5), 10, 30)) == tuples(dealt)
     assert tuples(batching.bucket_batches(sized, 10, 30, seed=1)) != tuples(dealt)

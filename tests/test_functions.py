@@ -13,7 +13,10 @@ from tests.support import records, table
 
 def _apply(spark, function, values):
     df = table(spark, "n int, value string", enumerate(values))
-    return [row["out"] for row in records(df.select("n", function(F.col("value")).alias("out")).sort("n"))]
+    return [
+        row["out"]
+        for row in records(df.select("n", function(F.col("value")).alias("out")).sort("n"))
+    ]
 
 
 def test_white_space_is_exactly_what_python_splits_at(spark):
@@ -39,7 +42,9 @@ def test_every_line_of_a_document_gets_a_marker(spark):
 
 
 def test_rendering_turns_markers_into_line_breaks(spark):
-    rendered = _apply(spark, lambda value: text.running_text(text.document_tokens(value)), ["a  b c\n"])
+    rendered = _apply(
+        spark, lambda value: text.running_text(text.document_tokens(value)), ["a  b c\n"]
+    )
     assert rendered == ["a b c \n\n"]
 
 
@@ -52,16 +57,26 @@ def test_plain_tokens(spark):
 ENGLISH_CASES = {
     "I don't think they'll say it's O'Neil's.": "I do n't think they 'll say it 's O'Neil 's .",
     "CAN’T we? The boys' won't've": "CA N’T we ? The boys ' wo n't 've",
-    "Dr. Lee of Acme Inc. left the U.S. (e.g. by sea).": "Dr. Lee of Acme Inc. left the U.S. ( e.g. by sea ) .",
-    "It cost $1,234.50, up 3.5% at 10:30 on 1/2/2020.": "It cost $ 1,234.50 , up 3.5 % at 10:30 on 1/2/2020 .",
-    "See (https://example.org/a_b?c=1), or a.b+c@example.com.": "See ( https://example.org/a_b?c=1 ) , or a.b+c@example.com .",
-    'Well... a well-known "snake_case" -- <unk>!': 'Well ... a well - known " snake_case " -- <unk> !',
+    "Dr. Lee of Acme Inc. left the U.S. (e.g. by sea).": (
+        "Dr. Lee of Acme Inc. left the U.S. ( e.g. by sea ) ."
+    ),
+    "It cost $1,234.50, up 3.5% at 10:30 on 1/2/2020.": (
+        "It cost $ 1,234.50 , up 3.5 % at 10:30 on 1/2/2020 ."
+    ),
+    "See (https://example.org/a_b?c=1), or a.b+c@example.com.": (
+        "See ( https://example.org/a_b?c=1 ) , or a.b+c@example.com ."
+    ),
+    'Well... a well-known "snake_case" -- <unk>!': (
+        'Well ... a well - known " snake_case " -- <unk> !'
+    ),
     "So do I. Décor\xa0too": "So do I . Décor too",
 }
 
 
 def test_english_rules(spark):
-    assert _apply(spark, linguistic_tokens, ENGLISH_CASES) == [t.split() for t in ENGLISH_CASES.values()]
+    assert _apply(spark, linguistic_tokens, ENGLISH_CASES) == [
+        t.split() for t in ENGLISH_CASES.values()
+    ]
 
 
 def test_rules_of_another_language(spark):
@@ -76,7 +91,9 @@ def test_linguistic_tokens_lose_nothing_even_of_very_long_text(spark):
 
 
 def test_punctuation_collapses_and_brackets_do_not(spark):
-    found = _apply(spark, lambda tag: tags.tag_id(tags.collapse_tag(tag)), ["(", "LRB", "PRP$", "MD", "nn"])
+    found = _apply(
+        spark, lambda tag: tags.tag_id(tags.collapse_tag(tag)), ["(", "LRB", "PRP$", "MD", "nn"]
+    )
     assert found == [29, 9, 0, 36, None]
 
 
@@ -86,5 +103,9 @@ def test_normal_draws_are_standard_and_independent(spark):
     assert matrix.mean() == pytest.approx(0, abs=5 / np.sqrt(matrix.size))
     assert matrix.var() == pytest.approx(1, abs=7 / np.sqrt(matrix.size))
     assert abs(np.corrcoef(matrix.T) - np.eye(50)).max() < 0.25
-    assert _apply(spark, lambda word: draws.normal_vector(1, word, 50), ["w7"]) == [matrix[7].tolist()]
-    assert _apply(spark, lambda word: draws.normal_vector(2, word, 50), ["w7"]) != [matrix[7].tolist()]
+    assert _apply(
+        spark, lambda word: draws.normal_vector(1, word, 50), ["w7"]
+    ) == [matrix[7].tolist()]
+    assert _apply(
+        spark, lambda word: draws.normal_vector(2, word, 50), ["w7"]
+    ) != [matrix[7].tolist()]

@@ -112,7 +112,9 @@ def test_accuracy_by_word_frequency(spark, data_dir):
 
 
 def test_most_mistagged_words(spark, data_dir):
-    model, outcomes, ranked = PlainModel(data_dir, "csv_tagger"), defaultdict(list), defaultdict(list)
+    model, outcomes, ranked = PlainModel(
+        data_dir, "csv_tagger"
+    ), defaultdict(list), defaultdict(list)
     for words, tags in brute_force.token_sentences(data_dir).values():
         for word, gold, predicted in zip(words, tags, model.tags(words)):
             outcomes[gold, word].append(predicted)
@@ -142,7 +144,9 @@ def test_context_effect(spark, data_dir):
 
 
 def test_sampled_accuracy_is_near_the_whole_and_repeatable(spark, medium_dir):
-    whole = {row["split_name"]: row for row in records(evaluation.evaluate_tagger(spark, medium_dir))}
+    whole = {
+        row["split_name"]: row for row in records(evaluation.evaluate_tagger(spark, medium_dir))
+    }
     estimates = tuples(evaluation.sampled_accuracy(spark, medium_dir))
     assert len(estimates) == len(whole)
     for split, n_sentences, n_sampled, accuracy in estimates:
@@ -197,7 +201,9 @@ def test_sampled_words_follow_the_model(spark, data_dir):
         row["sample_id"]: 200 if row["n_words"] is None else row["n_words"]
         for row in stored(data_dir, "sample_requests")
     }
-    assert {k: len(draws) for k, draws in samples.items()} == {k: n for k, n in wanted.items() if n > 0}
+    assert {k: len(draws) for k, draws in samples.items()} == {
+        k: n for k, n in wanted.items() if n > 0
+    }
 
     expected_counts = np.zeros(len(model.classes))
     for draws in samples.values():

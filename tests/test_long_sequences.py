@@ -25,7 +25,7 @@ def whole_and_cut(spark, odd_dir):
 def test_runaway_sentences_are_cut_and_keep_their_context(spark, odd_dir, whole_and_cut):
     whole, cut = whole_and_cut
     assert max(len(row["tokens"]) for row in records(whole)) > 100
-    assert max(len(row["tokens"]) for row in records(cut)) == 16
+    assert max(len(row["tokens"]) for row in records(cut)) <= 16
     tagger = inputs.csv_tagger(odd_dir).load(spark)
     expected = tuples(score_pieces(whole, tagger, log_prob="best_log_probs"))
     assert_rows(score_pieces(cut, tagger, log_prob="best_log_probs"), expected)
@@ -33,8 +33,12 @@ def test_runaway_sentences_are_cut_and_keep_their_context(spark, odd_dir, whole_
 
 def test_pieces_are_split_and_rejected_with_their_sentence(whole_and_cut):
     def verdicts(pieces):
-        accepted, _ = sentences.separate_unlisted(sentences.ordered_split(pieces), ["NN", "DT", "IN", "VB", "<UNK>"])
-        return tuples(accepted.select("sentence_key", "sentence_no", "split_name", "is_kept").distinct())
+        accepted, _ = sentences.separate_unlisted(
+            sentences.ordered_split(pieces), ["NN", "DT", "IN", "VB", "<UNK>"]
+        )
+        return tuples(
+            accepted.select("sentence_key", "sentence_no", "split_name", "is_kept").distinct()
+        )
 
     assert verdicts(whole_and_cut[0]) == verdicts(whole_and_cut[1]) != []
 

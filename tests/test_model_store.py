@@ -41,7 +41,12 @@ def test_an_unfinished_save_is_never_loaded(spark, odd_dir, tmp_path):
         ("tensors", "vals", "IF(row_no = 3, slice(vals, 1, 1), vals)", "not 3 wide"),
         ("tensors", "vals", "transform(vals, x -> IF(row_no = 5, float('nan'), x))", "NaN"),
         ("tensors", "row_no", "IF(row_no = 2, 1, row_no)", "exactly the rows"),
-        ("tensors", "slot_name", "IF(tensor_name = 'out.bias', 'lost', slot_name)", "bias is missing"),
+        (
+            "tensors",
+            "slot_name",
+            "IF(tensor_name = 'out.bias', 'lost', slot_name)",
+            "bias is missing",
+        ),
         ("lists", "list_name", "IF(entry_text = 'MD', 'lost', list_name)", "rows 0 to 35"),
         ("lists", "entry_text", "replace(entry_text, '<unk>', 'x')", "<unk>"),
     ],
@@ -55,7 +60,9 @@ def test_damage_is_named(spark, odd_dir, part, column, damage, complaint):
 
 def test_a_tagger_cannot_sample_text(spark, odd_dir):
     with pytest.raises(ModelError, match="next-word"):
-        generate_text(read_table(spark, odd_dir, "sample_requests"), inputs.bi_tagger(odd_dir).load(spark))
+        generate_text(
+            read_table(spark, odd_dir, "sample_requests"), inputs.bi_tagger(odd_dir).load(spark)
+        )
 
 
 def test_words_beyond_the_broadcast_budget_are_joined_instead(spark, small_dir, configure):

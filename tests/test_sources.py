@@ -43,12 +43,15 @@ def test_lines_keep_their_order_when_a_file_is_read_in_many_blocks(spark, config
 def test_one_large_file_is_written_by_many_tasks_and_read_back(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lines = spark.range(500).selectExpr(
-        "-id AS line_id", "'f.txt' AS file_name", "'train' AS split_name", "'﻿' || id AS line_text"
+        "-id AS line_id",
+        "'f.txt' AS file_name",
+        "'train' AS split_name",
+        "'\ufeff' || id AS line_text",
     )
     text_files.write_text_corpus(lines, f"{tmp_path}/corpus")
     assert len(list(tmp_path.rglob("part-*"))) > 4
     found = text_files.read_text_corpus(spark, f"{tmp_path}/corpus")
-    expected = [("train", "f.txt", n, f"﻿{499 - n}") for n in range(500)]
+    expected = [("train", "f.txt", n, f"\ufeff{499 - n}") for n in range(500)]
     assert tuples(found.select("split_name", "file_name", "line_no", "line_text")) == expected
 
 
@@ -74,7 +77,9 @@ def test_csv_files_become_a_training_set_and_a_quarantine(spark, tmp_path):
     def written(name, *columns):
         return tuples(spark.read.parquet(f"{tmp_path}/out/{name}").select(*columns))
 
-    assert written("vocabulary", "word_id", "word") == list(enumerate(["The", "café", ",", '"', "Go"]))
+    assert written("vocabulary", "word_id", "word") == list(
+        enumerate(["The", "café", ",", '"', "Go"])
+    )
     assert written("test", "words", "tags") == [(["It", "NA"], ["PRP", "NNP"])]
     assert written("quarantine/dropped_rows", "word") == [("orphan",)]
     assert written("quarantine/invalid_lines", "line_text") == [(',"unclosed,NN,O',)]
@@ -82,10 +87,13 @@ def test_csv_files_become_a_training_set_and_a_quarantine(spark, tmp_path):
 
 
 def test_tagged_files_are_encoded_by_their_training_split(spark, tmp_path):
-    (tmp_path / "a.tsv").write_text("The\tD\tDT\ncat\tN\tNN\nsat\tV\tVBD\n\n\nthe\tD\tDT\ncat\tN\tNN")
+    (tmp_path / "a.tsv").write_text(
+        "The\tD\tDT\ncat\tN\tNN\nsat\tV\tVBD\n\n\nthe\tD\tDT\ncat\tN\tNN"
+    )
     (tmp_path / "b.tsv").write_text("Sat\tV\tVBN\nsat\tV\tVBD\nTHE\tD\tDT\n\nbroken line\n")
     files = {"train": f"{tmp_path}/a.tsv", "valid": f"{tmp_path}/b.tsv"}
-    assert tuples(prepare_treebank_corpus(spark, files, f"{tmp_path}/out").drop("first_line_id")) == [
+    encoded = prepare_treebank_corpus(spark, files, f"{tmp_path}/out")
+    assert tuples(encoded.drop("first_line_id")) == [
         ("train", [3, 2], [1, 2], [1, 2]),
         ("train", [3, 2, 0], [1, 2, 3], [1, 2, 3]),
         ("valid", [0, 0, 3], [3, 3, 1], [-1, 3, 1]),
@@ -113,21 +121,32 @@ def test_vector_file_is_checked_line_by_line(spark, tmp_path):
     (tmp_path / "vectors.txt").write_text("2 2\nthe 9 9\n\ndog 1 0,5\ncat 1e99 0\nthe .5 -25e-2 \n")
     found = word_vectors.import_word_vectors(spark, f"{tmp_path}/vectors.txt", f"{tmp_path}/out", 2)
     assert tuples(found) == [("the", 5, [0.5, -0.25])]
-    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/vector_lines").select("line_id", "reason")
-    assert tuples(rejected) == [(0, "wrong_width"), (2, "no_word"), (3, "not_decimal"), (4, "not_finite")]
+    rejected = spark.read.parquet(
+        f"{tmp_path}/out/quarantine/vector_lines"
+    ).select("line_id", "reason")
+    assert tuples(rejected) == [
+        (0, "wrong_width"),
+        (2, "no_word"),
+        (3, "not_decimal"),
+        (4, "not_finite"),
+    ]
 
 
 def test_text_is_written_in_order_and_a_rerun_replaces_only_it(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     (tmp_path / "notes.txt").write_text("kept")
     for count in (300, 200):
-        rows = spark.range(count).selectExpr("id", "id % 2 AS half", "string(id) AS text").repartition(5)
+        rows = spark.range(count).selectExpr(
+            "id", "id % 2 AS half", "string(id) AS text"
+        ).repartition(5)
         OutputFolder(str(tmp_path)).text("samples", rows, "text", ["id"], partition_by=["half"])
     assert _text_of(tmp_path / "samples" / "half=1") == "".join(f"{n}\n" for n in range(1, 200, 2))
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_samples_are_written_in_order_and_do_not_depend_on_batching(spark, odd_dir, configure, tmp_path):
+def test_samples_are_written_in_order_and_do_not_depend_on_batching(
+    spark, odd_dir, configure, tmp_path
+):
     job = (spark, f"{odd_dir}/sample_requests.parquet", inputs.word_lm(odd_dir), str(tmp_path))
     drawn, texts = tuples(sample_text(*job)), {}
     for sample_id, _, _, word, _ in drawn:

@@ -44,11 +44,17 @@ def test_keyed_table_applies_each_batch_once(spark, tmp_path):
     keyed.merge(2, rows(("b", 3)))
     assert tuples(keyed.read()) == [("a", 2), ("b", 3), ("c", 1)]
     assert tuples(keyed.read(before=1, among=rows(("a", 0)).select("k"))) == [("a", 1)]
-    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"snapshot-1", "changes-2"}
+    assert {
+        path.split("/")[-2] for path in keyed.read().inputFiles()
+    } == {"snapshot-1", "changes-2"}
 
 
 def test_a_replayed_micro_batch_does_not_extend_sentences_twice(spark, tmp_path):
-    _deliver(AssembleSentences(spark, str(tmp_path)), (1, "s1", "a", "DT", None), (2, "s2", "b", ",", None))
+    _deliver(
+        AssembleSentences(spark, str(tmp_path)),
+        (1, "s1", "a", "DT", None),
+        (2, "s2", "b", ",", None),
+    )
     with pytest.raises(StreamingQueryException):
         crashing = _crashing_after_its_merge(AssembleSentences)(spark, str(tmp_path))
         _deliver(crashing, (3, None, None, None, None))
@@ -62,7 +68,9 @@ def test_a_replayed_micro_batch_does_not_extend_sentences_twice(spark, tmp_path)
 def test_a_replayed_micro_batch_does_not_count_words_twice(spark, tmp_path):
     _deliver(CountWords(spark, str(tmp_path)), (9, "f", "train", "a"))
     with pytest.raises(StreamingQueryException):
-        _deliver(_crashing_after_its_merge(CountWords)(spark, str(tmp_path)), (7, "f", "train", "b a"))
+        _deliver(
+            _crashing_after_its_merge(CountWords)(spark, str(tmp_path)), (7, "f", "train", "b a")
+        )
     assert _deliver(CountWords(spark, str(tmp_path)), (8, "f", "train", "a")) == [
         ("train", "<eos>", 3, 7, 2),
         ("train", "a", 3, 7, 1),
