@@ -42,7 +42,7 @@ def lower_each(tokens: Column | str) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """The text without outer white space of any kind."""
-    return F.regexp_replace(text, rf"\A[{SPACE}]+|(?<![{SPACE}])[{SPACE}]++\z", "")
+    return F.regexp_extract(text, rf"(?s)\A[{SPACE}]*+(.*[^{SPACE}])?", 1)
 
 
 def running_text(tokens: Column | str) -> Column:

@@ -59,17 +59,24 @@ def encode(model: Model, examples: pa.RecordBatch) -> pa.RecordBatch:
     return encoded.append_column("_labels", as_lists(labels, lengths))
 
 
+def _per_state(model: Model, encoded: pa.RecordBatch, column: str) -> np.ndarray | None:
+    if column not in encoded.schema.names:
+        return None
+    values = np.zeros((len(encoded), *model.state_shape))
+    given = encoded[column].is_valid().to_numpy(zero_copy_only=False)
+    values[given] = encoded[column].flatten().to_numpy().reshape(-1, *model.state_shape)
+    return values
+
+
 def as_sequences(model: Model, encoded: pa.RecordBatch) -> Sequences:
-    """The network's view of encoded examples. A missing or null ``state`` means zeros."""
-    names, labels, state = encoded.schema.names, None, None
-    if "_labels" in names:
-        labels = encoded["_labels"].flatten().to_numpy()
-    if "state" in names:
-        state = np.zeros((len(encoded), *model.state_shape))
-        given = encoded["state"].is_valid().to_numpy(zero_copy_only=False)
-        state[given] = encoded["state"].flatten().to_numpy().reshape(-1, *model.state_shape)
-    ids = encoded["_ids"]
-    return Sequences(ids.flatten().to_numpy(), lengths_of(ids), labels, state)
+    """The network's view of encoded examples. A null ``state`` or ``exit_slope`` means zeros."""
+    return Sequences(
+        encoded["_ids"].flatten().to_numpy(),
+        lengths_of(encoded["_ids"]),
+        encoded["_labels"].flatten().to_numpy() if "_labels" in encoded.schema.names else None,
+        _per_state(model, encoded, "state"),
+        _per_state(model, encoded, "exit_slope"),
+    )
 
 
 def in_chunks(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,12 +18,18 @@ NO_LABEL = -1
 
 @dataclass(frozen=True)
 class Sequences:
-    """Sequences laid end to end. ``state`` is (sequence, layer, h or c, unit); None is zeros."""
+    """Sequences laid end to end.
+
+    For pieces of longer sequences, ``state`` is where each starts, and ``exit_slope`` is the
+    gradient of all later loss with respect to the state it ends in. Both are indexed by
+    (sequence, layer, h or c, unit), and None means zeros.
+    """
 
     ids: np.ndarray
     lengths: np.ndarray
     labels: np.ndarray | None = None
     state: np.ndarray | None = None
+    exit_slope: np.ndarray | None = None
 
 
 class _Packing:
@@ -32,7 +38,7 @@ class _Packing:
     def __init__(self, lengths: np.ndarray):
         n = len(lengths)
         self.order = np.argsort(-lengths, kind="stable")
-        rank = np.argsort(self.order)
+        self.rank = rank = np.argsort(self.order)
         widths = n - np.cumsum(np.bincount(lengths))[:-1]
         # States are kept behind the n starting states: step t reads from starts[t] onwards.
         starts = np.concatenate([[0, n], n + np.cumsum(widths)])
@@ -97,7 +103,10 @@ class _Layer:
         self.output = h[np.arange(n_ways), n + packing.place[:n_ways].T].reshape(-1, n_ways * size)
         self.exit_state = np.stack([h[0, packing.final], c[0, packing.final]], axis=1)
 
-    def backward(self, d_output: np.ndarray, gradient: Tensors, window: int | None) -> np.ndarray:
+    def backward(
+        self, d_output: np.ndarray, d_exit: np.ndarray | None, gradient: Tensors, window: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add to the weights' ``gradient``; return those of the input and the entry state."""
         packing = self.packing
         n_ways, _, size = self.w_hh.shape
         n = len(packing.order)
@@ -114,7 +123,9 @@ class _Layer:
 
         d_z = np.empty((n_ways, len(d_output), 4 * size), d_h.dtype)
         by_gate = d_z.reshape(n_ways, -1, 4, size).transpose(2, 0, 1, 3)
-        later_h, later_c = np.zeros((2, n_ways, n, size), d_z.dtype)
+        later_h, later_c = later = np.zeros((2, n_ways, n, size), d_z.dtype)
+        if d_exit is not None:
+            later[:, 0] = d_exit[packing.order].swapaxes(0, 1)
         for step_no, (_, start, width) in reversed(list(enumerate(packing.steps))):
             now = slice(start, start + width)
             via_h = d_h[:, now] + later_h[:, :width]
@@ -135,7 +146,7 @@ class _Layer:
             gradient[f"{cell}.b_ih"] += d_bias
             gradient[f"{cell}.b_hh"] += d_bias
             d_x = d_x + (d_z[way] @ self.w_ih[way])[packing.place[way]]
-        return d_x
+        return d_x, later[:, 0].swapaxes(0, 1)[packing.rank]
 
 
 class Pass:
@@ -150,7 +161,7 @@ class Pass:
         sequences: Sequences,
         dropout: Callable[[tuple], np.ndarray] | None = None,
     ):
-        self._ids, self._dropout, self._masks, self._layers = sequences.ids, dropout, [], []
+        self._sequences, self._dropout, self._masks, self._layers = sequences, dropout, [], []
         packing = _Packing(sequences.lengths)
         x = self._drop(weights["embedding"][sequences.ids])
         while f"l{len(self._layers)}.fwd.w_hh" in weights:
@@ -172,14 +183,17 @@ class Pass:
 
     def backward(
         self, d_features: np.ndarray, gradient: Tensors, window: int | None = None
-    ) -> None:
-        """Carry the features' gradient back to the weights and add it to ``gradient``.
+    ) -> np.ndarray:
+        """Carry the features' gradient back, add it to ``gradient`` and return the entry state's.
 
         With ``window``, nothing flows back across a multiple of that many steps.
         """
-        d_x = d_features
-        for layer in reversed(self._layers):
-            d_x = layer.backward(self._undrop(d_x), gradient, window)
-        order = np.argsort(self._ids, kind="stable")
-        rows, starts = np.unique(self._ids[order], return_index=True)
+        ids, exit_slope = self._sequences.ids, self._sequences.exit_slope
+        d_x, entry_slope = d_features, np.empty_like(self.exit_state)
+        for depth, layer in reversed(list(enumerate(self._layers))):
+            d_exit = None if exit_slope is None else exit_slope[:, depth]
+            d_x, entry_slope[:, depth] = layer.backward(self._undrop(d_x), d_exit, gradient, window)
+        order = np.argsort(ids, kind="stable")
+        rows, starts = np.unique(ids[order], return_index=True)
         gradient["embedding"][rows] += np.add.reduceat(self._undrop(d_x)[order], starts)
+        return entry_slope

@@ -111,11 +111,17 @@ def _explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for block in batch.to_pylist():
             rows = _unpacked(block)
-            slot = pa.repeat(block["slot_name"], len(rows.row_nos))
-            vals = as_rows(rows.vals.astype(np.float32))
-            yield pa.record_batch({"slot_name": slot, "row_no": rows.row_nos, "vals": vals})
+            yield pa.record_batch(
+                {
+                    "slot_name": pa.repeat(block["slot_name"], len(rows.row_nos)),
+                    "row_no": rows.row_nos,
+                    "weight": rows.weights,
+                    "vals": as_rows(rows.vals.astype(np.float64)),
+                }
+            )
 
 
 def block_rows(merged: DataFrame) -> DataFrame:
-    """The merged blocks of one tensor as ``(slot_name, row_no, vals)``, still on the executors."""
-    return merged.mapInArrow(_explode_blocks, "slot_name string, row_no long, vals array<float>")
+    """The merged blocks of one tensor as one row per matrix row, still on the executors."""
+    schema = "slot_name string, row_no long, weight double, vals array<double>"
+    return merged.mapInArrow(_explode_blocks, schema)

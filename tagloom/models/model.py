@@ -146,6 +146,10 @@ class Model:
         """One sequence's recurrent state: (layer, h or c, unit)."""
         return self.shape.n_layers, 2, self.shape.hidden_dim
 
+    def word_row_nos(self, ids: np.ndarray) -> np.ndarray:
+        """The places in the whole word list of some of this model's embedding rows."""
+        return ids if self.row_nos is None else self.row_nos[ids]
+
     def without_moments(self) -> Model:
         """The model as needed for scoring."""
         tables = self.word_tables

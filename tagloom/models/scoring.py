@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagloom.models import lstm, softmax
+from tagloom.models import lstm, softmax, updates
 from tagloom.models.arrow import as_lists, as_rows, as_sequences, in_chunks
 from tagloom.models.execution import run_with_model
 from tagloom.models.model import Model
@@ -30,10 +30,11 @@ OUTPUTS = {
     "n_correct": "long",
     "loss_sum": "double",
     "exit_state": "array<double>",
+    "entry_slope": "array<double>",
 }
 TALLIES = ("n_tokens", "n_labelled", "n_correct", "loss_sum")
 
-_INPUTS = ("tokens", "labels", "state")
+_INPUTS = ("tokens", "labels", "state", "exit_slope")
 
 
 class _Outputs:
@@ -95,6 +96,11 @@ class _Outputs:
     def exit_state(self):
         return as_rows(self._pass.exit_state.astype(np.float64))
 
+    def entry_slope(self):
+        labels, unused = self._sequences.labels, updates.zeros_like(self._model.weights)
+        _, d_features = softmax.losses(*self._top, labels, np.ones(len(labels)), unused)
+        return as_rows(self._pass.backward(d_features, unused).astype(np.float64))
+
 
 def _score_batches(
     keep: list[str], outputs: list[str], model: Model, batches: Iterator[pa.RecordBatch]

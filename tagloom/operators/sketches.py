@@ -43,8 +43,9 @@ def approx_frequent_words(words: DataFrame, min_share: float = 0.001) -> DataFra
     sketches = _in_merge_groups(words.where("word IS NOT NULL")).agg(
         F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch")
     )
-    merged = sketches.selectExpr(
-        "sum(n) AS n_tokens", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # All groups share one key here. Spark's ungrouped merge fails on a partition without rows.
+    merged = sketches.groupBy(F.expr(f"_group div {_MERGE_GROUPS}")).agg(
+        F.expr("sum(n) AS n_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     commonest = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
     estimates = merged.selectExpr(f"inline({commonest}) AS (word, approx_count)", "n_tokens")

@@ -18,6 +18,11 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.forward_fill(rows, ["sentence_key", "word", "pos_tag", "entity_tag"], "row_id")
 
 
+def collapse_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token table, unfilled, with one tag for all punctuation."""
+    return sentences.collapse_tags(read_table(spark, data_dir, "token_rows"))
+
+
 def assemble_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token rows grouped into sentences, with parallel words and collapsed tags."""
     return sentences.assemble_sentences(inputs.clean_rows(spark, data_dir)).drop("last_row_id")
@@ -36,6 +41,12 @@ def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def take_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading fifth of the annotated training sentences, for a cheaper trial run."""
+    train = read_table(spark, data_dir, "tagged_sentences").where(inputs.IS_TRAIN)
+    return sentences.take_fraction(train.drop("split_name"), ["sentence_id"])
+
+
 def take_sentences(
     spark: SparkSession, data_dir: str, count: int = 10, start: int = 0
 ) -> DataFrame:
@@ -63,6 +74,11 @@ def linguistic_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("request_id", "tokens", lower_each("tokens").alias("lower_tokens"))
 
 
+def lowercase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotated sentences with their words in lower case and their tags as they are."""
+    return inputs.lowered_sentences(spark, data_dir)
+
+
 def tag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of every tag, per split and tagset."""
     annotated = read_table(spark, data_dir, "tagged_sentences")

@@ -2,6 +2,7 @@
 
 from tagloom.plans.inputs_sql import (
     CLEAN_ROWS,
+    COLLAPSED_TAG,
     REQUESTS,
     SPLIT_SENTENCES,
     STREAM,
@@ -12,6 +13,8 @@ from tagloom.plans.inputs_sql import (
 
 FORWARD_FILL = f"WITH {CLEAN_ROWS} FROM filled"
 
+COLLAPSE_TAGS = f"SELECT * REPLACE ({COLLAPSED_TAG} AS pos_tag) FROM token_rows"
+
 ASSEMBLE_SENTENCES = f"""
 WITH {CLEAN_ROWS}
 SELECT sentence_key, min(row_id) AS first_row_id, count(*)::INT AS n_tokens,
@@ -25,6 +28,11 @@ FROM clean GROUP BY tag"""
 
 ORDERED_SPLIT = f"WITH {SPLIT_SENTENCES} FROM split"
 
+TAKE_FRACTION = """
+SELECT * EXCLUDE split_name, row_number() OVER (ORDER BY sentence_id) - 1 AS sentence_no
+FROM tagged_sentences WHERE split_name = 'train'
+QUALIFY sentence_no < floor(count(*) OVER () * 0.2::DOUBLE)"""
+
 TAKE_SENTENCES = """
 SELECT split_name,
     row_number() OVER (PARTITION BY split_name ORDER BY sentence_id) - 1 AS sentence_no,
@@ -37,6 +45,9 @@ TOKENIZE_TEXT = f"""
 WITH {REQUESTS}
 SELECT request_id, tokens, [lower(token) FOR token IN tokens] AS lower_tokens FROM requests"""
 
+LOWERCASE_TOKENS = """
+SELECT * REPLACE ([lower(token) FOR token IN tokens] AS tokens) FROM tagged_sentences"""
+
 TAG_DISTRIBUTION = f"""
 WITH {TAG_VOCAB}
 SELECT split_name, tagset, tag, count(*) AS n_tokens,

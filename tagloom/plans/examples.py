@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.text import document_tokens
 from tagloom.jobs import csv_corpus, language_corpus, treebank_corpus
 from tagloom.operators import batching, encoding, lanes, vocabulary
+from tagloom.operators.lookup import lookup
 from tagloom.operators.sentences import labelled_sentences
 from tagloom.operators.tokens import lowercase_tokens
 from tagloom.plans import inputs
@@ -43,17 +44,22 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select("split_name", "token_no", "line_id", "pos", "word")
 
 
-def assign_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as one stream of word ids, cut into equal contiguous lanes."""
+def _document_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_table(spark, data_dir, "documents").where("text IS NOT NULL"))
-    cut = documents.select(
-        F.lit("all").alias("split_name"), "doc_id", document_tokens("text").alias("tokens")
-    )
+    cut = documents.withColumns({"split_name": F.lit("all"), "tokens": document_tokens("text")})
     placed = materialize(lanes.place_lines(cut, "doc_id"), "placed-documents")
     vocab = vocabulary.first_seen_vocab(lanes.token_stream(placed), ["token_no"])
-    return encoding.with_word_ids(lanes.assign_lanes(placed), vocab).select(
-        "lane", "step_no", "word_id"
-    )
+    return lookup(lanes.assign_lanes(placed), vocab.select("word", "word_id"), "word")
+
+
+def assign_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as one stream of word ids, cut into equal contiguous lanes."""
+    return _document_lanes(spark, data_dir).select("lane", "step_no", "word_id")
+
+
+def next_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' lanes as full windows of input ids, with targets one token later."""
+    return lanes.next_token_windows(_document_lanes(spark, data_dir)).drop("split_name")
 
 
 def bucket_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,14 @@ vocab AS (
 SELECT (token_no // lane_length)::INT AS lane, token_no % lane_length AS step_no, word_id
 FROM stream JOIN vocab USING (word) WHERE token_no < lane_length * 20"""
 
+NEXT_TOKEN_WINDOWS = f"""
+WITH paired AS (
+    SELECT *, lead(word_id) OVER (PARTITION BY lane ORDER BY step_no) AS next_id
+    FROM ({ASSIGN_LANES}))
+SELECT lane, step_no // 30 AS window_no, list(word_id ORDER BY step_no) AS input_ids,
+    list(next_id ORDER BY step_no) AS target_ids
+FROM paired GROUP BY ALL HAVING count(next_id) = 30"""
+
 PAD_EVALUATION_BATCHES = f"""
 WITH {WORD_VOCAB}, {TAG_VOCAB},
 batched AS (

@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.jobs.treebank_corpus import import_treebank
-from tagloom.models.generation import SAMPLE_WORDS
-from tagloom.operators import lanes
-from tagloom.operators.tokens import render_text
-from tagloom.plans import inputs
-from tagloom.runtime.scratch import materialize, scratch_dir
+from tagloom.runtime.scratch import scratch_dir
 from tagloom.sources import text_files, token_csv, word_vectors
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import read_table, table_path
@@ -39,25 +34,12 @@ def read_tagged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     text_files.write_text_corpus(
         read_table(spark, data_dir, "treebank_lines"), output.path("files")
     )
-    return import_treebank(spark, output.path("files"), output.root).select(
-        text_files.file_name_of("file_name").alias("file_name"),
-        *("sentence_no", "split_name", "n_lines", "is_valid", "tokens", "ud_tags", "ptb_tags"),
-    )
+    sentences = import_treebank(spark, output.path("files"), output.root)
+    place = ("file_name", "sentence_no", "split_name")
+    return sentences.select(*place, "n_lines", "is_valid", "tokens", "ud_tags", "ptb_tags")
 
 
 def read_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validated vector per word; among a word's usable lines the last wins."""
     source = table_path(data_dir, "vector_lines")
     return word_vectors.import_word_vectors(spark, source, scratch_dir(spark, "word-vectors"))
-
-
-def write_rendered_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each split's tokens as passages of running text and write them to files in order."""
-    tokens = lanes.token_stream(lanes.place_lines(inputs.tokenized_lines(spark, data_dir)))
-    numbered = tokens.withColumn("sample_no", F.expr(f"token_no div {SAMPLE_WORDS}"))
-    passages = materialize(
-        render_text(numbered, ["split_name", "sample_no"], "token_no"), "passages"
-    )
-    output = OutputFolder(scratch_dir(spark, "rendered-text"))
-    output.text("samples", passages, "rendered", ["sample_no"], partition_by=["split_name"])
-    return passages

@@ -1,6 +1,6 @@
 """What the queries of :mod:`tagloom.plans.files` return, in DuckDB SQL."""
 
-from tagloom.plans.inputs_sql import CSV_RECORDS, STREAM, TREEBANK, VECTORS
+from tagloom.plans.inputs_sql import CSV_RECORDS, TREEBANK, VECTORS
 
 READ_TOKEN_CSV = f"WITH {CSV_RECORDS} FROM csv_records"
 
@@ -20,9 +20,3 @@ SELECT file_name,
 FROM treebank"""
 
 READ_WORD_VECTORS = f"WITH {VECTORS} FROM vectors"
-
-WRITE_RENDERED_TEXT = f"""
-WITH {STREAM}
-SELECT split_name, token_no // 200 AS sample_no, count(*)::INT AS n_tokens,
-    string_agg(IF(word = '<eos>', chr(10), word || ' '), '' ORDER BY token_no) AS rendered
-FROM stream GROUP BY ALL"""

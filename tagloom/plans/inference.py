@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.jobs import csv_tagger, language_model, tagging
 from tagloom.models import scoring
-from tagloom.operators.tokens import line_examples
+from tagloom.operators.tokens import line_examples, per_token
 from tagloom.plans import inputs
 from tagloom.runtime.parallel import spread
 from tagloom.runtime.scratch import scratch_dir
@@ -21,6 +21,14 @@ def restore_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("log_probs")
 
 
+def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every annotated token with the bidirectional tagger's log-probabilities of all its tags."""
+    annotated = spread(read_table(spark, data_dir, "tagged_sentences"))
+    tagger = inputs.bi_tagger(data_dir).load(spark)
+    scored = scoring.score(annotated, tagger, ["sentence_id", "tokens"], ["log_probs"])
+    return per_token(scored, ["sentence_id"], word="tokens", log_probs="log_probs")
+
+
 def tag_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tagging request with its tokens, their tags and the words the tagger does not know."""
     source, output_dir = table_path(data_dir, "tag_requests"), scratch_dir(spark, "tagged-requests")

@@ -7,10 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.tags import unlisted_tags
 from tagloom.functions.text import split_words
 from tagloom.jobs import language_corpus
 from tagloom.operators import embeddings, encoding, statistics, vocabulary
-from tagloom.operators.tokens import per_token
+from tagloom.operators.sentences import assemble_sentences
+from tagloom.operators.tokens import lowercase_tokens, per_token, tokenize_text
 from tagloom.plans import inputs
 from tagloom.plans.inputs import IS_TRAIN
 from tagloom.runtime.parallel import spread, together
@@ -77,6 +79,19 @@ def encode_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed tagset's ids for every sentence of the token table that keeps to that tagset."""
+    sentences = assemble_sentences(inputs.clean_rows(spark, data_dir))
+    listed = sentences.where(F.array_size(unlisted_tags("tags")) == 0)
+    return encoding.encode_tags(listed, "tags").select("sentence_key", "tag_ids")
+
+
+def unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tagging request, the words that a tagger trained on the annotated corpus would miss."""
+    requests = lowercase_tokens(tokenize_text(inputs.distinct_requests(spark, data_dir)))
+    return encoding.unknown_tokens(requests, ["request_id"], inputs.word_vocab(spark, data_dir))
+
+
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged word and tag numbers as the words and tags they stand for."""
     logged = read_table(spark, data_dir, "scored_sentences").dropDuplicates(["score_id"])

@@ -1,7 +1,15 @@
 """What the queries of :mod:`tagloom.plans.vocabularies` return, in DuckDB SQL."""
 
 from tagloom.plans import inputs_sql
-from tagloom.plans.inputs_sql import STREAM, VECTORS, WORD_VOCAB, WORDS
+from tagloom.plans.inputs_sql import (
+    CLEAN_ROWS,
+    REQUESTS,
+    STREAM,
+    TAG_ID,
+    VECTORS,
+    WORD_VOCAB,
+    WORDS,
+)
 
 FIRST_SEEN_VOCAB = f"""
 WITH {STREAM}
@@ -49,6 +57,22 @@ encoded AS (
 SELECT sentence_id, coalesce(ids, []) AS word_ids, coalesce(words, []) AS unknowns
 FROM tagged_sentences LEFT JOIN encoded USING (sentence_id)"""
 
+ENCODE_TAGS = f"""
+WITH {CLEAN_ROWS}, encoded AS (SELECT *, {TAG_ID} AS tag_id FROM clean)
+SELECT sentence_key, list(tag_id ORDER BY row_id) AS tag_ids
+FROM encoded GROUP BY sentence_key HAVING count(tag_id) = count(*)"""
+
+UNKNOWN_TOKENS = f"""
+WITH {REQUESTS}, {WORD_VOCAB},
+words AS (
+    SELECT request_id, generate_subscripts(tokens, 1) AS pos, lower(unnest(tokens)) AS word
+    FROM requests),
+missed AS (
+    SELECT request_id, list(word ORDER BY pos) AS found
+    FROM words LEFT JOIN vocab USING (word) WHERE coalesce(word_id, 0) = 0 GROUP BY request_id)
+SELECT request_id, coalesce(found, []) AS unknowns
+FROM requests LEFT JOIN missed USING (request_id)"""
+
 DECODE_IDS = """
 WITH logged AS (SELECT DISTINCT score_id, word_nos, gold_nos FROM scored_sentences),
 numbers AS (

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -19,6 +20,7 @@ from tagloom.runtime import files
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_root = threading.Lock()
+_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
@@ -48,7 +50,19 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     if (made := _short_lived.get()) is not None:
         made.append(path)
     df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _paths[stored] = path
+    return stored
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, location = files.resolve(spark, own_path)
+    system.delete(location, True)
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned and that nothing will read again."""
+    _remove(stored.sparkSession, _paths.pop(stored))
 
 
 @contextmanager
@@ -61,5 +75,4 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for path in made:
-            system, location = files.resolve(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)

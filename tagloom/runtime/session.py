@@ -49,7 +49,7 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(
                     module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes()
                 )
-        path = files.qualified(spark, f"{scratch_dir(spark, 'code')}/tagloom-code.zip")
+        path = files.qualified(spark, f"{scratch_dir(spark, 'code')}.zip")
         files.publish_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _shipped_to.add(context)

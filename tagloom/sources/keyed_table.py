@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,20 +31,22 @@ class KeyedTable:
     key: Sequence[str]
     snapshot_every: int = 32
 
-    def _done(self, kind: str) -> list[int]:
+    def _done(self, kind: str) -> dict[int, str]:
+        """The folders of finished batches by number. Unfinished attempts are passed over."""
         markers = files.matching(self.spark, f"{self.path}/{kind}-*/{_DONE}")
-        return sorted(int(marker.split("/")[-2].split("-")[-1]) for marker in markers)
+        return {int(marker.split("-")[-2]): marker.removesuffix(_DONE) for marker in markers}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, _batch long, _deleted boolean"
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        folder = f"{self.path}/{kind}-{batch_id}"
-        rows.withColumn("_batch", F.expr(f"{batch_id}L")).write.parquet(folder, mode="overwrite")
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
+        folder = f"{self.path}/{kind}-{batch_id}-{uuid.uuid4().hex}"
+        rows.withColumn("_batch", F.expr(f"{batch_id}L")).write.parquet(folder)
         files.publish_bytes(self.spark, f"{folder}/{_DONE}", b"")
+        return folder
 
     def next_batch_id(self) -> int:
         """The number after that of the last finished batch."""
@@ -51,9 +54,10 @@ class KeyedTable:
 
     def read(self, before: float = float("inf"), among: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch; ``among`` narrows it by some key columns."""
-        base = max((n for n in self._done("snapshot") if n < before), default=-1)
-        folders = [f"snapshot-{base}"] if base >= 0 else []
-        folders += [f"changes-{n}" for n in self._done("changes") if base < n < before]
+        snapshots = self._done("snapshot")
+        base = max((n for n in snapshots if n < before), default=-1)
+        folders = [snapshots[base]] if base >= 0 else []
+        folders += [folder for n, folder in self._done("changes").items() if base < n < before]
         rows = self._scan(folders)
         columns = rows.columns[:-2]
         if among is not None:
@@ -67,12 +71,12 @@ class KeyedTable:
         self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None
     ) -> DataFrame:
         """Delete the keys of ``deletes``, then upsert. Returns a scan of the upserted rows."""
-        if batch_id not in self._done("changes"):
+        if (folder := self._done("changes").get(batch_id)) is None:
             changes = upserts.withColumn("_deleted", F.lit(False))
             if deletes is not None:
                 gone = deletes.select(*self.key, F.lit(True).alias("_deleted"))
                 changes = changes.unionByName(gone, allowMissingColumns=True)
-            self._write(changes, "changes", batch_id)
+            folder = self._write(changes, "changes", batch_id)
             if (batch_id + 1) % self.snapshot_every == 0:
                 self._write(self.read().withColumn("_deleted", F.lit(False)), "snapshot", batch_id)
-        return self._scan([f"changes-{batch_id}"]).where("NOT _deleted").drop("_batch", "_deleted")
+        return self._scan([folder]).where("NOT _deleted").drop("_batch", "_deleted")

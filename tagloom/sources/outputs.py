@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.runtime import files
 from tagloom.sources.text_files import ordered_text_writer
 
 
@@ -14,8 +15,8 @@ from tagloom.sources.text_files import ordered_text_writer
 class OutputFolder:
     """A folder with one subfolder per result.
 
-    Writing a result again replaces that result, so reruns add no duplicates. Whatever else is in
-    the folder is left alone.
+    Writing a result again replaces that result, so reruns add no duplicates. The folder keeps a
+    note of its results, and a write that would replace anything else is refused.
     """
 
     root: str
@@ -24,14 +25,23 @@ class OutputFolder:
         """The subfolder of the result ``name``."""
         return f"{str(self.root).rstrip('/')}/{name}"
 
+    def _claim(self, spark: SparkSession, name: str) -> str:
+        note = self.path(f"_results/{name}")
+        if not files.exists(spark, note):
+            if files.exists(spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is not an earlier result")
+            files.make_folder(spark, note)
+        return self.path(name)
+
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return a scan of it, so later steps do not redo the work."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name)).select(df.columns)
+        path = self._claim(df.sparkSession, name)
+        df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
     def quarantine(self, name: str, df: DataFrame) -> None:
         """Set rejected input aside for inspection."""
-        df.write.parquet(self.path(f"quarantine/{name}"), mode="overwrite")
+        df.write.parquet(self._claim(df.sparkSession, f"quarantine/{name}"), mode="overwrite")
 
     def text(
         self,
@@ -42,4 +52,5 @@ class OutputFolder:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Write ``column`` as UTF-8 files which, read in name order, follow ``order``."""
-        ordered_text_writer(df, column, order, partition_by).mode("overwrite").text(self.path(name))
+        path = self._claim(df.sparkSession, name)
+        ordered_text_writer(df, column, order, partition_by).mode("overwrite").text(path)

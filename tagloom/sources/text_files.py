@@ -6,20 +6,19 @@ second form lets many tasks write one large file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.ordering import with_offset
 from tagloom.runtime import files
-from tagloom.runtime.parallel import together
 from tagloom.runtime.scratch import materialize
 from tagloom.sources.tables import is_table, read_parquet
 
-SPLITS = ("train", "valid", "test")
-
+_NAMES_A_SPLIT = re.compile("split_name=(.+)|(train|valid|test).*")
 _PART_FILE = r"/part-(\d+)-[^/]*$"
 _PARTS_FOLDER = r"^file_name=(.*)\.parts$"
 
@@ -43,16 +42,26 @@ def _unescape(name: Column) -> Column:
     return F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
 
 
-def file_name_of(file_path: str) -> Column:
-    """The bare, unescaped name of the file at a ``file_path``."""
+def _file_name(file_path: str) -> Column:
     name = _unescape(F.substring_index(file_path, "/", -1))
     exported = F.url_decode(_unescape(F.regexp_extract(name, _PARTS_FOLDER, 1)))
     return F.when(name.rlike(_PARTS_FOLDER), exported).otherwise(name)
 
 
+def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    scan = spark.read.schema("value string").text(paths, lineSep="\n", recursiveFileLookup=True)
+    return scan.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS path_bytes",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS row_no",
+        "binary(value) AS raw",
+    )
+
+
 def _place_blocks(scanned: DataFrame) -> DataFrame:
     """One row per block that a task read, with the file and the line at which it starts."""
-    blocks = scanned.groupBy("path", "path_bytes", "block").agg(
+    blocks = scanned.groupBy("split_name", "path", "path_bytes", "block").agg(
         F.expr("min(row_no) AS first_row_no"),
         F.expr("count(*) AS n_lines"),
         F.expr("sum(octet_length(raw) + 1) AS n_bytes"),
@@ -63,76 +72,81 @@ def _place_blocks(scanned: DataFrame) -> DataFrame:
             "part_no": F.regexp_extract("path", _PART_FILE, 1).try_cast("long"),
         }
     )
-    order = ["file_path", "part_no", "path", "block"]
+    order = ["split_name", "file_path", "part_no", "path", "block"]
     placed = with_offset(materialize(located, "blocks"), "first_id", F.col("n_lines"), order)
+    in_file = "PARTITION BY split_name, file_path"
     # Spark drops U+FEFF from the start of a file. In a part it is text, and the size shows it.
-    unread_bytes = "path_bytes - sum(n_bytes) OVER (PARTITION BY file_path, path)"
-    return placed.withColumn("file_name", file_name_of("file_path")).selectExpr(
-        "path",
-        "block",
-        "file_path",
-        "file_name",
-        "first_row_no",
-        "first_id",
-        "min(first_id) OVER (PARTITION BY file_path) AS file_first_id",
-        f"block = 0 AND part_no IS NOT NULL AND {unread_bytes} = 3 AS lost_mark",
+    unread_bytes = f"path_bytes - sum(n_bytes) OVER ({in_file}, path)"
+    return placed.withColumns(
+        {
+            "file_name": _file_name("file_path"),
+            "file_id": F.expr(f"min(first_id) OVER ({in_file})"),
+            "lost_mark": F.expr(f"block = 0 AND part_no IS NOT NULL AND {unread_bytes} = 3"),
+        }
     )
 
 
-def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
-    """``(file_path, file_name, line_id, line_no, line_text)`` for all files under ``paths``.
-
-    ``line_no`` counts from 0 within a file and ``line_id`` across the files in path order. Lines
-    end in LF or CRLF, and blank ones are kept. Only a summary of each block is ordered; the text
-    itself is never sorted.
-    """
-    scan = spark.read.schema("value string").text(paths, lineSep="\n", recursiveFileLookup=True)
-    scanned = scan.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_size AS path_bytes",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS row_no",
-        "binary(value) AS raw",
-    )
-    scanned = materialize(scanned, "scanned-lines")
-    text = F.regexp_replace(F.decode("raw", encoding), r"\r\z", "")
+def _numbered_lines(scan: DataFrame, encoding: str) -> DataFrame:
+    """Only a summary of each block is put in order; the text itself is never sorted."""
+    scanned = materialize(scan, "scanned-lines")
+    blocks = materialize(_place_blocks(scanned), "placed-blocks")
+    text = F.expr("IF(endswith(text, '\\r'), left(text, length(text) - 1), text)")
     mark = F.when(F.expr("lost_mark AND row_no = first_row_no"), "\ufeff").otherwise("")
-    return scanned.join(_place_blocks(scanned), ["path", "block"]).select(
+    lines = scanned.join(blocks, ["split_name", "path", "block"])
+    return lines.withColumn("text", F.decode("raw", encoding)).select(
+        "split_name",
         "file_path",
+        "file_id",
         "file_name",
         F.expr("first_id + row_no - first_row_no AS line_id"),
-        F.expr("first_id + row_no - first_row_no - file_first_id AS line_no"),
+        F.expr("first_id + row_no - first_row_no - file_id AS line_no"),
         F.concat(mark, text).alias("line_text"),
     )
 
 
+def read_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """``(file_path, file_id, file_name, line_id, line_no, line_text)`` for the files at ``paths``.
+
+    ``line_no`` counts from 0 within a file and ``line_id`` across the files in path order; a
+    file's id is that of its first line. Lines end in LF or CRLF, and blank ones are kept.
+    """
+    unsplit = _scan(spark, paths).withColumn("split_name", F.lit(""))
+    return _numbered_lines(unsplit, encoding).drop("split_name")
+
+
 def _find_splits(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    found = {s: files.matching(spark, f"{folder}/{{{s}*,split_name={s}}}") for s in SPLITS}
-    if not any(found.values()):
-        raise FileNotFoundError(f"no file or folder in {folder} is named after one of {SPLITS}")
-    return {split: paths for split, paths in found.items() if paths}
+    entries = {path.rpartition("/")[2]: path for path in files.matching(spark, f"{folder}/*")}
+    if list(entries) == ["_SUCCESS"]:
+        return {"train": [folder]}
+    by_split = {}
+    for name, path in entries.items():
+        if match := _NAMES_A_SPLIT.fullmatch(name):
+            by_split.setdefault(match[1] or match[2], []).append(path)
+    if not by_split:
+        raise FileNotFoundError(f"nothing in {folder} is named after train, valid or test")
+    return by_split
 
 
 def read_text_corpus(spark: SparkSession, source: str | Mapping[str, str]) -> DataFrame:
-    """The lines of :func:`read_lines` with a ``split_name``; ``line_id`` is unique over all splits.
+    """The lines of UTF-8 files as in :func:`read_lines`, each with its ``split_name``.
 
     ``source`` maps each split to its files, or is a folder whose entries are named after their
     split, such as ``train.txt``, ``valid/`` or ``split_name=test/``.
     """
     by_split = source if isinstance(source, Mapping) else _find_splits(spark, source)
-    splits = together(spark, *(partial(read_lines, spark, paths) for paths in by_split.values()))
-    named = (
-        lines.withColumns(
-            {"split_name": F.lit(name), "line_id": F.expr(f"line_id * {len(splits)} + {split_no}")}
-        )
-        for split_no, (name, lines) in enumerate(zip(by_split, splits))
+    scans = (
+        _scan(spark, paths).withColumn("split_name", F.lit(name))
+        for name, paths in by_split.items()
     )
-    return reduce(DataFrame.union, named)
+    return _numbered_lines(reduce(DataFrame.union, scans), "UTF-8")
 
 
 def load_lines(spark: SparkSession, source: str | Mapping[str, str]) -> DataFrame:
-    """``(line_id, file_name, split_name, line_text)`` from a Parquet table or from text files."""
+    """``(line_id, file_name, split_name, line_text, file_id)`` from a Parquet table or text files.
+
+    ``file_id`` tells apart files that have the same name in different folders.
+    """
     if is_table(source):
-        return read_parquet(spark, source, "corpus_lines")
+        return read_parquet(spark, source, "corpus_lines").withColumn("file_id", F.expr("0L"))
     lines = read_text_corpus(spark, source)
-    return lines.selectExpr("line_id", "file_path AS file_name", "split_name", "line_text")
+    return lines.select("line_id", "file_name", "split_name", "line_text", "file_id")

@@ -53,6 +53,10 @@ def test_frequent_words_among_far_more_words_than_the_sketch_holds(spark):
     _assert_frequent(sketches.approx_frequent_words(rows), rows.toArrow()["word"].to_pylist())
 
 
+def test_no_words_have_no_frequent_words(spark):
+    assert tuples(sketches.approx_frequent_words(table(spark, "word string", [(None,)]))) == []
+
+
 def _assert_quantiles(found, values_of, percents):
     assert [row[:2] for row in found] == [(key, p) for key in sorted(values_of) for p in percents]
     for key, percent, count, quantile in found:

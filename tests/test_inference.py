@@ -43,6 +43,15 @@ def test_restored_tagger_scores_every_token(spark, data_dir):
     assert_rows(inference.restore_and_score_job(spark, data_dir), expected)
 
 
+def test_all_tags_are_scored(spark, odd_dir):
+    model, expected = PlainModel(odd_dir, "bi_tagger"), []
+    for row in stored(odd_dir, "tagged_sentences"):
+        words = [token.lower() for token in row["tokens"] or ()]
+        scores = zip(words, model.log_probs(words).tolist())
+        expected += [(row["sentence_id"], pos, *token) for pos, token in enumerate(scores)]
+    assert_rows(inference.score_tags(spark, odd_dir), expected)
+
+
 def test_requests_are_tagged_once_each(spark, data_dir):
     model = PlainModel(data_dir, "bi_tagger")
     expected = [

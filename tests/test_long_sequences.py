@@ -4,10 +4,12 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.jobs.csv_tagger import score_pieces
 from tagloom.models import scoring
-from tagloom.models.carry import with_entry_states
+from tagloom.models.carry import with_entry_states, with_exit_slopes
+from tagloom.models.gradients import corpus_gradient
 from tagloom.models.model import ModelError
 from tagloom.operators import sentences
 from tagloom.plans import inputs
@@ -43,16 +45,32 @@ def test_pieces_are_split_and_rejected_with_their_sentence(whole_and_cut):
     assert verdicts(whole_and_cut[0]) == verdicts(whole_and_cut[1]) != []
 
 
-def test_states_are_exact_even_for_a_model_that_never_forgets(spark, odd_dir):
+@pytest.fixture(scope="module")
+def never_forgets(spark, odd_dir):
     model = inputs.word_lm(odd_dir).load(spark)
-    open_forget_gates = np.repeat([0, 60, 0, 0], model.shape.hidden_dim)[None].astype(np.float32)
-    model = replace(model, slots={"weight": model.weights | {"l0.fwd.b_hh": open_forget_gates}})
+    open_forget_gates = np.repeat([-2, 60, 0, 0], model.shape.hidden_dim)[None].astype(np.float32)
+    return replace(model, slots={"weight": model.weights | {"l0.fwd.b_hh": open_forget_gates}})
+
+
+def _pieces_of(spark, size):
     words = "sho ul ta lamga zuvem . , w1 w2 sho sho ta".split()
-    pieces = table(spark, PIECES, [("a", n, words[3 * n : 3 * n + 3]) for n in range(4)])
-    carried = with_entry_states(pieces, model, ["name"], guess_tokens=1).where("piece_no = 3")
-    whole = table(spark, PIECES, [("a", 0, words)])
-    expected = tuples(scoring.score(whole, model, [], ["exit_state"]))
-    assert_rows(scoring.score(carried, model, [], ["exit_state"]), expected)
+    pieces = [("a", n // size, words[n : n + size]) for n in range(0, len(words), size)]
+    return table(spark, PIECES, [*pieces, ("b", 0, ["ul"])]).withColumn("labels", F.col("tokens"))
+
+
+def test_states_are_exact_even_for_a_model_that_never_forgets(spark, never_forgets):
+    carried = with_entry_states(_pieces_of(spark, 3), never_forgets, ["name"], guess_tokens=1)
+    last_pieces = carried.where("piece_no = 3 OR name = 'b'")
+    expected = tuples(scoring.score(_pieces_of(spark, 12), never_forgets, ["name"], ["exit_state"]))
+    assert_rows(scoring.score(last_pieces, never_forgets, ["name"], ["exit_state"]), expected)
+
+
+def test_gradients_cross_the_cuts(spark, never_forgets):
+    whole = corpus_gradient(_pieces_of(spark, 12), never_forgets)
+    carried = with_entry_states(_pieces_of(spark, 4), never_forgets, ["name"])
+    assert corpus_gradient(carried, never_forgets).dots != pytest.approx(whole.dots, rel=1e-3)
+    linked = with_exit_slopes(carried, never_forgets, ["name"], guess_tokens=1)
+    assert corpus_gradient(linked, never_forgets).dots == pytest.approx(whole.dots, rel=1e-9)
 
 
 def test_bidirectional_models_refuse_pieces(spark, odd_dir):

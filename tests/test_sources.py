@@ -35,7 +35,7 @@ def test_lines_keep_their_order_when_a_file_is_read_in_many_blocks(spark, config
     (tmp_path / "a b+c.txt").write_bytes("\n".join(lines).encode())
     (tmp_path / "windows.txt").write_bytes(b"one\r\n\r\ntwo\r\n")
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    found = tuples(text_files.read_lines(spark, str(tmp_path)).drop("file_path"))
+    found = tuples(text_files.read_lines(spark, str(tmp_path)).drop("file_path", "file_id"))
     assert found[:900] == [("a b+c.txt", n, n, line) for n, line in enumerate(lines)]
     assert found[900:] == [("windows.txt", 900 + n, n, t) for n, t in enumerate(["one", "", "two"])]
 
@@ -141,6 +141,8 @@ def test_text_is_written_in_order_and_a_rerun_replaces_only_it(spark, configure,
         ).repartition(5)
         OutputFolder(str(tmp_path)).text("samples", rows, "text", ["id"], partition_by=["half"])
     assert _text_of(tmp_path / "samples" / "half=1") == "".join(f"{n}\n" for n in range(1, 200, 2))
+    with pytest.raises(FileExistsError):
+        OutputFolder(str(tmp_path)).table("notes.txt", rows)
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 

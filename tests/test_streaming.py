@@ -39,14 +39,13 @@ def test_keyed_table_applies_each_batch_once(spark, tmp_path):
     keyed.merge(0, rows(("a", 1), ("b", 1), ("c", 1)))
     keyed.merge(1, rows(("a", 2)), deletes=rows(("a", 0), ("b", 0)))
     keyed.merge(1, rows(("a", 99)))
-    rows(("half-written", 0)).write.parquet(f"{tmp_path}/changes-2")
+    rows(("half-written", 0)).write.parquet(f"{tmp_path}/changes-2-abandoned")
     assert tuples(keyed.read()) == [("a", 2), ("c", 1)]
     keyed.merge(2, rows(("b", 3)))
     assert tuples(keyed.read()) == [("a", 2), ("b", 3), ("c", 1)]
     assert tuples(keyed.read(before=1, among=rows(("a", 0)).select("k"))) == [("a", 1)]
-    assert {
-        path.split("/")[-2] for path in keyed.read().inputFiles()
-    } == {"snapshot-1", "changes-2"}
+    scanned = {path.split("/")[-2].rpartition("-")[0] for path in keyed.read().inputFiles()}
+    assert scanned == {"snapshot-1", "changes-2"}
 
 
 def test_a_replayed_micro_batch_does_not_extend_sentences_twice(spark, tmp_path):
