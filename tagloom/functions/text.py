@@ -17,7 +17,7 @@ WORD = r"\p{L}\p{M}\p{N}"
 
 def split_words(text: Column | str) -> Column:
     """The runs of characters between white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
+    return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
 
 
 def line_tokens(line: Column | str) -> Column:

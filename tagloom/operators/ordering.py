@@ -20,17 +20,14 @@ from pyspark.sql import functions as F
 from tagloom.functions.arrays import constant_array
 from tagloom.runtime.parallel import core_count
 
-MAX_RANGES = 32_768
+MAX_RANGES = 16_384
 _ROWS_PER_RANGE = 1_000_000
 _RANGES_PER_CORE = 8
 _SAMPLES_PER_RANGE = 10
 
-_HELPERS = ("_bounds", "_range", "_carry")
 
-
-def _range_bounds(keys: DataFrame) -> list[Row]:
+def _range_bounds(keys: DataFrame, n_rows: int) -> list[Row]:
     """Sampled keys in rising order; each one starts a range."""
-    n_rows = keys.count()
     wanted = max(_RANGES_PER_CORE * core_count(keys.sparkSession), n_rows // _ROWS_PER_RANGE)
     n_ranges = min(wanted, MAX_RANGES)
     share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(n_rows, 1))
@@ -40,33 +37,42 @@ def _range_bounds(keys: DataFrame) -> list[Row]:
     return sample[stride::stride]
 
 
+def _reaches(columns: Sequence[str], bound_no: str) -> str:
+    """SQL for whether a row's key is at least a bound. Much cheaper than comparing structs."""
+    test = "true"
+    for column in reversed(columns):
+        own, bound = f"`{column}`", f"get(_bounds.`{column}`, {bound_no})"
+        test = f"IF({own} <=> {bound}, {test}, {bound} IS NULL OR {own} > {bound})"
+    return test
+
+
 class _Ranges:
     """A table cut into ranges. ``rows`` has the range's number as ``_range``."""
 
     def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str]):
         keys = df.select(*by, *order)
-        self._by, self._bounds = by, _range_bounds(keys)
+        self._by, self._n_rows = by, keys.count()
+        self._bounds = _range_bounds(keys, self._n_rows)
         bounds = constant_array([bound.asDict() for bound in self._bounds], keys.schema)
         self.rows = df.select("*", bounds.alias("_bounds"), F.lit(0).alias("_range"))
         self.window = Window.partitionBy("_range", *by).orderBy(*order)
         self.window = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         # A binary search, unrolled into projections so that it stays in generated code.
-        key = "struct(`" + "`, `".join(keys.columns) + "`)"
         for bit in reversed(range(len(self._bounds).bit_length())):
             probe = f"_range + {1 << bit}"
-            step = F.expr(f"IF({key} >= get(_bounds, {probe} - 1), {probe}, _range)")
-            self.rows = self.rows.withColumn("_range", step)
+            passes = f"{probe} <= {len(self._bounds)} AND {_reaches(keys.columns, probe + ' - 1')}"
+            self.rows = self.rows.withColumn("_range", F.expr(f"IF({passes}, {probe}, _range)"))
 
     def _in_group_of_bound(self, bound_no: str) -> Column:
-        tests = (f"`{column}` <=> get(_bounds, {bound_no}).`{column}`" for column in self._by)
+        tests = (f"`{column}` <=> get(_bounds.`{column}`, {bound_no})" for column in self._by)
         return F.expr(" AND ".join(tests) or "true")
 
     def if_open(self, value: Column) -> Column:
         """``value`` for the rows of the group that goes on into the next range, else null."""
         return F.when(self._in_group_of_bound("_range"), value)
 
-    def with_carry(self, aggregates: Sequence[Column], combine: Callable) -> DataFrame:
-        """The rows with ``_carry``: the aggregates over their group in all earlier ranges.
+    def carry(self, aggregates: Sequence[Column], combine: Callable) -> Column:
+        """For each row, a struct of the aggregates over its group in all earlier ranges.
 
         ``combine`` joins the values of an earlier and a later range; either may be None.
         """
@@ -80,8 +86,13 @@ class _Ranges:
             carries.append(dict(zip(summary.columns[1:], carry)))
             open_group = bound[: len(self._by)]
         incoming = F.get(constant_array(carries, summary.schema[1:]), F.expr("_range - 1"))
-        continues = self._in_group_of_bound("_range - 1")
-        return self.rows.withColumn("_carry", F.when(continues, incoming))
+        return F.when(self._in_group_of_bound("_range - 1"), incoming)
+
+    def with_columns(self, columns: dict[str, Column]) -> DataFrame:
+        """The table with columns computed over ``window``. Ranges are dealt to tasks in turn."""
+        wanted = max(core_count(self.rows.sparkSession), self._n_rows // _ROWS_PER_RANGE)
+        dealt = self.rows.repartitionById(min(wanted, MAX_RANGES), "_range")
+        return dealt.withColumns(columns).drop("_bounds", "_range")
 
 
 def with_offset(
@@ -89,12 +100,12 @@ def with_offset(
 ) -> DataFrame:
     """Add ``name``: the sum of the non-null integer ``size`` over the group's earlier rows."""
     ranges = _Ranges(df, order, by)
-    carried = ranges.with_carry(
+    carry = ranges.carry(
         [F.sum(ranges.if_open(size)).alias("total")],
         lambda earlier, later: (earlier or 0) + (later or 0),
     )
-    offset = F.expr("coalesce(_carry.total, 0)") + F.sum(size).over(ranges.window) - size
-    return carried.withColumn(name, offset).drop(*_HELPERS)
+    offset = F.coalesce(carry["total"], F.lit(0)) + F.sum(size).over(ranges.window) - size
+    return ranges.with_columns({name: offset})
 
 
 def with_ordinal(
@@ -109,12 +120,10 @@ def forward_fill(
 ) -> DataFrame:
     """Replace each null in ``columns`` by the group's last earlier value; leading nulls stay."""
     ranges = _Ranges(df, [order], by)
-    place, carry = ranges.if_open(F.col(order)), F.col("_carry")
-    carried = ranges.with_carry(
+    place = ranges.if_open(F.col(order))
+    carry = ranges.carry(
         [F.max_by(c, F.when(F.isnotnull(c), place)).alias(c) for c in columns],
         lambda earlier, later: earlier if later is None else later,
     )
     within = {c: F.last(c, ignorenulls=True).over(ranges.window) for c in columns}
-    return carried.withColumns(
-        {c: F.coalesce(within[c], carry[c]) for c in columns}
-    ).drop(*_HELPERS)
+    return ranges.with_columns({c: F.coalesce(within[c], carry[c]) for c in columns})

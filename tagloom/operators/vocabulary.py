@@ -21,8 +21,6 @@ UNK_ID = 0
 PAD_ID = 1
 TAG_PAD_ID = 0
 
-_POSITIONS = 1 << 31
-
 
 def _unseen(like: DataFrame, words: Sequence[str]) -> DataFrame:
     one_row = like.sparkSession.range(1, numPartitions=1)
@@ -31,18 +29,12 @@ def _unseen(like: DataFrame, words: Sequence[str]) -> DataFrame:
 
 
 def first_occurrences(tokens: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per ``word``: ``n_seen`` and, as ``first_<column>``, where in ``order`` it first occurs.
-
-    ``order`` is a token number, or a row's id and a position within that row.
-    """
-    row, *inner = order
-    aggregates = [F.expr("count(*) AS n_seen"), F.expr(f"min({row}) AS first_{row}")]
-    if inner:
-        # As one wide number the pair keeps Spark's hash aggregate; a struct would sort the tokens.
-        (pos,) = inner
-        earliest = f"min(CAST({row} AS decimal(19, 0)) * {_POSITIONS}BD + {pos})"
-        aggregates.append(F.expr(f"int(pmod({earliest}, {_POSITIONS}BD)) AS first_{pos}"))
-    return tokens.groupBy(*by, "word").agg(*aggregates)
+    """Per ``word``: ``n_seen`` and, as ``first_<column>``, where in ``order`` it first occurs."""
+    words, n_seen = tokens.groupBy(*by, "word"), F.expr("count(*) AS n_seen")
+    if len(order) == 1:
+        return words.agg(n_seen, F.expr(f"min({order[0]}) AS first_{order[0]}"))
+    earliest = words.agg(n_seen, F.min(F.struct(*order)).alias("_first"))
+    return earliest.selectExpr(*by, "word", "n_seen", *(f"_first.{c} AS first_{c}" for c in order))
 
 
 def first_seen_vocab(tokens: DataFrame, order: Sequence[str]) -> DataFrame:

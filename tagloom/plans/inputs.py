@@ -53,7 +53,8 @@ def fine_tagged_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency vocabulary of the annotated training sentences."""
-    return frequency_vocab(lowered_sentences(spark, data_dir).where(IS_TRAIN))
+    train = read_table(spark, data_dir, "tagged_sentences").where(IS_TRAIN)
+    return frequency_vocab(lowercase_tokens(spread(train)))
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tagloom.functions.text import split_words
 from tagloom.jobs import language_corpus
 from tagloom.operators import embeddings, encoding, statistics, vocabulary
 from tagloom.operators.sentences import assemble_sentences
-from tagloom.operators.tokens import lowercase_tokens, per_token, tokenize_text
+from tagloom.operators.tokens import lowercase_tokens, per_token, tokenize_lines, tokenize_text
 from tagloom.plans import inputs
 from tagloom.plans.inputs import IS_TRAIN
 from tagloom.runtime.parallel import spread, together
@@ -29,7 +29,7 @@ _DOCUMENT_SPLIT = "CASE pmod(doc_id, 10) WHEN 8 THEN 'valid' WHEN 9 THEN 'test'
 
 def first_seen_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the training text, numbered by first occurrence."""
-    lines = inputs.tokenized_lines(spark, data_dir).where(IS_TRAIN)
+    lines = tokenize_lines(spread(read_table(spark, data_dir, "corpus_lines").where(IS_TRAIN)))
     vocab = vocabulary.first_seen_vocab(
         per_token(lines, ["line_id"], word="tokens"), ["line_id", "pos"]
     )
@@ -61,7 +61,7 @@ def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_strict(spark: SparkSession, data_dir: str, fail_on_unseen: bool = False) -> DataFrame:
     """Sentences as ids of the training words. Those with any other word are quarantined."""
     annotated = read_table(spark, data_dir, "tagged_sentences")
-    seen = per_token(annotated.where(IS_TRAIN), ["sentence_id"], word="tokens")
+    seen = per_token(spread(annotated.where(IS_TRAIN)), ["sentence_id"], word="tokens")
     vocab = vocabulary.first_seen_vocab(seen, ["sentence_id", "pos"])
     output = OutputFolder(scratch_dir(spark, "strict-encoding"))
     encoded = encoding.encode_strict(spread(annotated), ["sentence_id"], vocab, fail_on_unseen)
@@ -73,7 +73,7 @@ def encode_strict(spark: SparkSession, data_dir: str, fail_on_unseen: bool = Fal
 
 def encode_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentences as ids of the frequency vocabulary, with the words that it does not know."""
-    lowered = inputs.lowered_sentences(spark, data_dir)
+    lowered = lowercase_tokens(spread(read_table(spark, data_dir, "tagged_sentences")))
     return encoding.encode_with_unknown(
         lowered, ["sentence_id"], inputs.word_vocab(spark, data_dir)
     )

@@ -23,6 +23,8 @@ class KeyedTable:
     it is marked done, and merging it again does nothing, so a restarted job neither loses nor
     doubles a change. Every ``snapshot_every`` batches the whole table is written out, which bounds
     what readers scan; folders older than a snapshot are then no longer read.
+
+    With an empty ``key`` the batches are simply appended, and reading needs no shuffle.
     """
 
     spark: SparkSession
@@ -62,7 +64,7 @@ class KeyedTable:
         columns = rows.columns[:-2]
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(folders) > 1:
+        if self.key and len(folders) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"), "_deleted")
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.where("NOT _deleted").select(columns)

@@ -27,10 +27,7 @@ class TagRequests(StreamJob):
         super().__init__(spark, output_dir)
         self._tagger = model.load(spark)
         self.table = self.keyed_table(
-            "tagged_tokens", "request_id long, pos int, word string, tag string", [
-                "request_id",
-                "pos",
-            ]
+            "tagged_tokens", "request_id long, pos int, word string, tag string", key=()
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
