@@ -7,7 +7,7 @@ still open at a range's end passes anything on, which makes the carry one value
 Range bounds and carries are fixed in the plan as constants, at most ``MAX_RANGES`` of each, so a
 retried task sees the same ranges. Finding them scans the needed columns up front: pass a stored
 table rather than the result of heavy work. Group and order columns hold integers or strings, and
-the order must be unique within a group.
+the order must be unique within a group and never null.
 """
 
 from __future__ import annotations
@@ -37,15 +37,6 @@ def _range_bounds(keys: DataFrame, n_rows: int) -> list[Row]:
     return sample[stride::stride]
 
 
-def _reaches(columns: Sequence[str], bound_no: str) -> str:
-    """SQL for whether a row's key is at least a bound. Much cheaper than comparing structs."""
-    test = "true"
-    for column in reversed(columns):
-        own, bound = f"`{column}`", f"get(_bounds.`{column}`, {bound_no})"
-        test = f"IF({own} <=> {bound}, {test}, {bound} IS NULL OR {own} > {bound})"
-    return test
-
-
 class _Ranges:
     """A table cut into ranges. ``rows`` has the range's number as ``_range``."""
 
@@ -57,11 +48,14 @@ class _Ranges:
         self.rows = df.select("*", bounds.alias("_bounds"), F.lit(0).alias("_range"))
         self.window = Window.partitionBy("_range", *by).orderBy(*order)
         self.window = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        key, listed = "struct(`" + "`, `".join(keys.columns) + "`)", "_bounds"
+        if len(keys.columns) == 1:
+            key, listed = f"`{order[0]}`", f"_bounds.`{order[0]}`"
         # A binary search, unrolled into projections so that it stays in generated code.
         for bit in reversed(range(len(self._bounds).bit_length())):
             probe = f"_range + {1 << bit}"
-            passes = f"{probe} <= {len(self._bounds)} AND {_reaches(keys.columns, probe + ' - 1')}"
-            self.rows = self.rows.withColumn("_range", F.expr(f"IF({passes}, {probe}, _range)"))
+            step = F.expr(f"IF({key} >= get({listed}, {probe} - 1), {probe}, _range)")
+            self.rows = self.rows.withColumn("_range", step)
 
     def _in_group_of_bound(self, bound_no: str) -> Column:
         tests = (f"`{column}` <=> get(_bounds.`{column}`, {bound_no})" for column in self._by)
