@@ -79,16 +79,20 @@ def as_sequences(model: Model, encoded: pa.RecordBatch) -> Sequences:
     )
 
 
-def in_chunks(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_length(model: Model, encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Encoded examples in groups of similar length whose activations fit a fixed budget."""
     shape = model.shape
     gates_per_token = 4 * shape.hidden_dim * shape.n_layers * (1 + shape.bidirectional)
+    lengths = lengths_of(encoded["_ids"])
+    waiting = np.argsort(lengths, kind="stable")
+    while len(waiting):
+        needed = np.cumsum(lengths[waiting[:_SEQUENCES_AT_ONCE]]) * gates_per_token
+        count = max(1, np.searchsorted(needed, _GATES_AT_ONCE, side="right"))
+        yield encoded.take(waiting[:count])
+        waiting = waiting[count:]
+
+
+def in_chunks(model: Model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's input, encoded and grouped by :func:`by_length`."""
     for batch in batches:
-        encoded = encode(model, batch)
-        lengths = lengths_of(encoded["_ids"])
-        waiting = np.argsort(lengths, kind="stable")
-        while len(waiting):
-            needed = np.cumsum(lengths[waiting[:_SEQUENCES_AT_ONCE]]) * gates_per_token
-            count = max(1, np.searchsorted(needed, _GATES_AT_ONCE, side="right"))
-            yield encoded.take(waiting[:count])
-            waiting = waiting[count:]
+        yield from by_length(model, encode(model, batch))

@@ -161,7 +161,10 @@ class Pass:
         sequences: Sequences,
         dropout: Callable[[tuple], np.ndarray] | None = None,
     ):
-        self._sequences, self._dropout, self._masks, self._layers = sequences, dropout, [], []
+        self._sequences = sequences
+        self._dropout = dropout
+        self._masks = []
+        self._layers = []
         packing = _Packing(sequences.lengths)
         x = self._drop(weights["embedding"][sequences.ids])
         while f"l{len(self._layers)}.fwd.w_hh" in weights:
@@ -188,8 +191,10 @@ class Pass:
 
         With ``window``, nothing flows back across a multiple of that many steps.
         """
-        ids, exit_slope = self._sequences.ids, self._sequences.exit_slope
-        d_x, entry_slope = d_features, np.empty_like(self.exit_state)
+        ids = self._sequences.ids
+        exit_slope = self._sequences.exit_slope
+        d_x = d_features
+        entry_slope = np.empty_like(self.exit_state)
         for depth, layer in reversed(list(enumerate(self._layers))):
             d_exit = None if exit_slope is None else exit_slope[:, depth]
             d_x, entry_slope[:, depth] = layer.backward(self._undrop(d_x), d_exit, gradient, window)

@@ -69,7 +69,7 @@ class Shape:
         if layer_bytes > budget:
             raise ModelError(
                 f"the layers need {layer_bytes} bytes in every task, more than {BROADCAST_SETTING}"
-                " allows: raise it, narrow the layers or, for a language model, set max_words"
+                " allows: raise it, narrow the layers or give a language model a shortlist"
             )
         return layer_bytes + n_embedding * bytes_per_value + word_bytes <= budget
 

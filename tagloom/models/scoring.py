@@ -41,7 +41,8 @@ class _Outputs:
     """One chunk's forward pass, with a method for each of ``OUTPUTS``."""
 
     def __init__(self, model: Model, chunk: pa.RecordBatch):
-        self._model, self._sequences = model, as_sequences(model, chunk)
+        self._model = model
+        self._sequences = as_sequences(model, chunk)
         self._pass = lstm.Pass(model.weights, self._sequences)
         self._top = model.weights, self._pass.features
 
@@ -97,7 +98,8 @@ class _Outputs:
         return as_rows(self._pass.exit_state.astype(np.float64))
 
     def entry_slope(self):
-        labels, unused = self._sequences.labels, updates.zeros_like(self._model.weights)
+        labels = self._sequences.labels
+        unused = updates.zeros_like(self._model.weights)
         _, d_features = softmax.losses(*self._top, labels, np.ones(len(labels)), unused)
         return as_rows(self._pass.backward(d_features, unused).astype(np.float64))
 

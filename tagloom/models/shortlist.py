@@ -1,0 +1,82 @@
+"""Next-word models over more words than a task can hold (after Schwenk, 2007).
+
+The network gets a shortlist of the commonest words and predicts all others as ``<unk>``. A table
+then divides that probability among them by their frequency. Every word of the vocabulary so keeps
+an exact probability, and losses stay comparable whatever the length of the shortlist.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagloom.functions.draws import shuffle_key
+from tagloom.functions.text import UNK
+from tagloom.operators.lookup import lookup
+from tagloom.operators.ordering import with_offset, with_ordinal
+from tagloom.runtime.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Shortlist:
+    """A vocabulary as ``(word, place, n_seen, tickets)``, by frequency after ``<unk>``.
+
+    The first ``size`` places are the network's words. ``tickets`` are a word's share of the
+    probability of ``<unk>``: none for a listed word, the count for a rare one, and for ``<unk>``
+    itself one per word seen once, the Good-Turing estimate of how often new text brings new words.
+    """
+
+    words: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, vocab: DataFrame, size: int) -> Shortlist:
+        """Choose from a ``(word, n_seen)`` table that includes ``<unk>``."""
+        keyed = vocab.selectExpr("word", f"int(word != '{UNK}') AS tier", "-n_seen AS rarity")
+        n_new = max(1, vocab.where("n_seen = 1").count())
+        words = with_ordinal(keyed, "place", ["tier", "rarity", "word"]).selectExpr(
+            "word",
+            "place",
+            "-rarity AS n_seen",
+            f"IF(place = 0, {n_new} - rarity, IF(place < {size}, 0, -rarity)) AS tickets",
+        )
+        return cls(materialize(words, "shortlist"), size)
+
+    def listed(self) -> DataFrame:
+        """The network's ``(word, word_id, n_seen)``. ``<unk>`` counts the rare words too."""
+        return self.words.groupBy(
+            F.expr(f"IF(place < {self.size}, word, '{UNK}')").alias("word"),
+            F.expr(f"IF(place < {self.size}, place, 0)").alias("word_id"),
+        ).agg(F.expr("sum(n_seen) AS n_seen"))
+
+    def _n_tickets(self) -> int:
+        return self.words.agg(F.sum("tickets")).first()[0]
+
+    def added_loss(self, targets: DataFrame) -> DataFrame:
+        """Per split of ``(split_name, word)`` targets, what the table adds to the mean loss."""
+        found = lookup(targets, self.words.select("word", "tickets"), "word")
+        tickets = F.coalesce("tickets", self.words.where("place = 0").select("tickets").scalar())
+        loss = F.when(tickets > 0, F.log(self._n_tickets() / tickets)).otherwise(0.0)
+        return found.groupBy("split_name").agg(F.avg(loss).alias("added_loss"))
+
+    def resolve(self, draws: DataFrame, seed: int) -> DataFrame:
+        """Finish sampled text: for each ``<unk>`` that the network drew, draw from the table."""
+        total = self._n_tickets()
+        rare = with_offset(self.words.where("tickets > 0"), "first", F.col("tickets"), ["place"])
+        holders = rare.selectExpr(
+            "explode(sequence(first, first + tickets - 1)) AS ticket",
+            "word AS holder",
+            f"ln(tickets / {total}) AS log_share",
+        )
+        ticket = F.when(F.col("word") == UNK, F.pmod(shuffle_key(seed, "sample_id", "pos"), total))
+        ticketed = materialize(draws.withColumn("ticket", ticket), "draws")
+        winners = holders.join(ticketed.select("ticket"), "ticket", "left_semi")
+        resolved = lookup(ticketed, materialize(winners, "rare-words"), "ticket").withColumns(
+            {
+                "word": F.expr("nvl(holder, word)"),
+                "log_prob": F.expr("log_prob + nvl(log_share, 0)"),
+            }
+        )
+        return resolved.select(draws.columns)

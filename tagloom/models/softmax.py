@@ -69,7 +69,8 @@ def best_classes(weights: Tensors, features: np.ndarray, banned: int | None = No
 
 def _choices(weights: Tensors, labels: np.ndarray) -> Iterator[tuple]:
     """The softmaxes on the way to the labels: layer, its classes, the tokens and their picks."""
-    labelled, size = np.flatnonzero(labels != NO_LABEL), group_size(weights)
+    labelled = np.flatnonzero(labels != NO_LABEL)
+    size = group_size(weights)
     if "group.weight" not in weights:
         yield "out", slice(0, size), labelled, labels[labelled]
         return
@@ -97,7 +98,8 @@ def losses(
     for layer, span, all_tokens, all_picks in _choices(weights, labels):
         for rows in _in_slices(len(all_tokens), span.stop - span.start):
             tokens = all_tokens[rows]
-            x, picked = features[tokens], (np.arange(len(tokens)), all_picks[rows])
+            x = features[tokens]
+            picked = (np.arange(len(tokens)), all_picks[rows])
             scores = _linear(weights, layer, x, span)
             scores -= scores.max(axis=1, keepdims=True)
             of_label = scores[picked]

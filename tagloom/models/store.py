@@ -168,6 +168,15 @@ def _gather_slots(rows: pa.Table, slots: Sequence[str], shape: Shape) -> dict:
     return gathered
 
 
+def _gather_lists(entries: pa.Table) -> dict[str, pa.Array]:
+    ordered = entries.sort_by("entry_no")
+    names, texts = ordered["list_name"], ordered["entry_text"]
+    return {
+        name: texts.filter(pc.equal(names, name)).combine_chunks()
+        for name in pc.unique(names).to_pylist()
+    }
+
+
 def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     """Validate a stored model and bring it into memory, as far as it fits the broadcast budget."""
     spark = tables.tensors.sparkSession
@@ -178,27 +187,23 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     if not found.shape.words_fit(broadcast_budget(spark), 8 * len(found.slots), found.text_bytes):
         if not found.is_tagger:
             raise ModelError("a next-word model must fit the broadcast budget with its words")
-        is_embedding, is_word = F.col("tensor_name") == EMBEDDING, F.col("list_name") == "word"
+        is_embedding = F.col("tensor_name") == EMBEDDING
+        is_word = F.col("list_name") == "word"
         word_tables = WordTables(
             lists.where(is_word).drop("list_name"), tensors.where(is_embedding).drop("tensor_name")
         )
-        tensors, lists = tensors.where(~is_embedding), lists.where(~is_word)
+        tensors = tensors.where(~is_embedding)
+        lists = lists.where(~is_word)
 
     rows, entries = together(spark, tensors.toArrow, lists.toArrow)
     rows = rows.sort_by([(key, "ascending") for key in ("slot_name", "tensor_name", "row_no")])
-    entries = entries.sort_by("entry_no")
     is_meta = pc.equal(rows["slot_name"], _META)
     meta = {row["tensor_name"]: row["vals"][0] for row in rows.filter(is_meta).to_pylist()}
     described = {**meta, **tables.manifest}
     return Model(
         shape=found.shape,
         slots=_gather_slots(rows.filter(pc.invert(is_meta)), found.slots, found.shape),
-        lists={
-            name: entries["entry_text"].filter(
-                pc.equal(entries["list_name"], name)
-            ).combine_chunks()
-            for name in pc.unique(entries["list_name"]).to_pylist()
-        },
+        lists=_gather_lists(entries),
         lowercase=described.get("lowercase", False),
         epoch=int(described.get("epoch", 0)),
         step=int(described.get("step", 0)),

@@ -99,10 +99,8 @@ def inspect(tensors: DataFrame, lists: DataFrame, slots: Sequence[str] = (WEIGHT
 
 def _expected_tensors(found: DataFrame, entries: DataFrame) -> DataFrame:
     """Per model, the tensors that its lists, its widths and the layers it has call for."""
-    widths = found.withColumn(
-        "cell", F.regexp_extract("tensor_name", _CELL, 1)
-    ).groupBy("model_name")
-    widths = widths.agg(
+    celled = found.withColumn("cell", F.regexp_extract("tensor_name", _CELL, 1))
+    widths = celled.groupBy("model_name").agg(
         F.expr("max(IF(tensor_name = 'embedding', widest, 0)) AS e"),
         F.expr("max(IF(tensor_name = 'l0.fwd.w_hh', widest, 0)) AS h"),
         F.expr("max(IF(cell LIKE '%bwd', 2, 1)) AS d"),

@@ -6,8 +6,8 @@ still open at a range's end passes anything on, which makes the carry one value
 
 Range bounds and carries are fixed in the plan as constants, at most ``MAX_RANGES`` of each, so a
 retried task sees the same ranges. Finding them scans the needed columns up front: pass a stored
-table rather than the result of heavy work. Group and order columns hold integers or strings, and
-the order must be unique within a group and never null.
+table rather than the result of heavy work. Group, order and filled columns hold integers or
+strings, and the order must be unique within a group and never null.
 """
 
 from __future__ import annotations
@@ -48,7 +48,8 @@ class _Ranges:
         self.rows = df.select("*", bounds.alias("_bounds"), F.lit(0).alias("_range"))
         self.window = Window.partitionBy("_range", *by).orderBy(*order)
         self.window = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        key, listed = "struct(`" + "`, `".join(keys.columns) + "`)", "_bounds"
+        key = "struct(`" + "`, `".join(keys.columns) + "`)"
+        listed = "_bounds"
         if len(keys.columns) == 1:
             key, listed = f"`{order[0]}`", f"_bounds.`{order[0]}`"
         # A binary search, unrolled into projections so that it stays in generated code.

@@ -86,9 +86,8 @@ def sentence_pieces(rows: DataFrame, max_tokens: int = PIECE_TOKENS) -> DataFram
     # Row ids are unique, so a fragment has at most ``half`` tokens, and a piece made of the
     # fragments that start within ``half`` tokens of each other has fewer than twice as many.
     half = max(1, max_tokens // 2)
-    key, blocks = ["sentence_key"], rows.withColumn(
-        "block", F.expr(f"row_id - pmod(row_id, {half})")
-    )
+    key = ["sentence_key"]
+    blocks = rows.withColumn("block", F.expr(f"row_id - pmod(row_id, {half})"))
     fragments = per_sentence(
         blocks, [*key, "block"], order="row_id", tokens="word", labels="pos_tag"
     )
@@ -156,9 +155,8 @@ def take_sentences(
     Near the front Spark keeps a top-k in every scan task, so hardly anything is shuffled.
     """
     if start + count <= _MAX_TOP_K:
-        ranked = sentences.withColumn(
-            "sentence_no", F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        ).where(f"sentence_no <= {start + count}")
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        ranked = sentences.withColumn("sentence_no", rank).where(f"sentence_no <= {start + count}")
         numbered = ranked.withColumn("sentence_no", F.expr("sentence_no - 1L"))
     else:
         numbered = with_ordinal(sentences, "sentence_no", order, by)
@@ -180,9 +178,8 @@ def separate_unlisted(
 
 def labelled_sentences(sentences: DataFrame, tag_column: str) -> DataFrame:
     """The sentences that have exactly one tag per token, with those tags as ``labels``."""
-    return sentences.where(are_aligned("tokens", tag_column)).withColumnRenamed(
-        tag_column, "labels"
-    )
+    aligned = sentences.where(are_aligned("tokens", tag_column))
+    return aligned.withColumnRenamed(tag_column, "labels")
 
 
 def misaligned_sentences(sentences: DataFrame, tag_column: str) -> DataFrame:

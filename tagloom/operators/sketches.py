@@ -58,9 +58,8 @@ def approx_quantiles(
     """``(by, percent_no, n_values, quantile)``; ranks are off by at most 1 / ``accuracy``."""
     shares = [percent / 100 for percent in percents]
     groups = df.groupBy(*by).agg(
-        F.count(value).alias("n_values"), F.percentile_approx(
-            value, shares, accuracy
-        ).alias("found")
+        F.count(value).alias("n_values"),
+        F.percentile_approx(value, shares, accuracy).alias("found"),
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "found")).alias("percent_no", "quantile")
     return groups.select(*by, "n_values", pairs).select(*by, "percent_no", "n_values", "quantile")

@@ -30,7 +30,8 @@ def _unseen(like: DataFrame, words: Sequence[str]) -> DataFrame:
 
 def first_occurrences(tokens: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per ``word``: ``n_seen`` and, as ``first_<column>``, where in ``order`` it first occurs."""
-    words, n_seen = tokens.groupBy(*by, "word"), F.expr("count(*) AS n_seen")
+    words = tokens.groupBy(*by, "word")
+    n_seen = F.expr("count(*) AS n_seen")
     if len(order) == 1:
         return words.agg(n_seen, F.expr(f"min({order[0]}) AS first_{order[0]}"))
     earliest = words.agg(n_seen, F.min(F.struct(*order)).alias("_first"))
@@ -50,21 +51,6 @@ def with_unknown_word(vocab: DataFrame) -> DataFrame:
     return vocab.select("word", "word_id", "n_seen").union(appended)
 
 
-def commonest_words(vocab: DataFrame, max_words: int | None) -> DataFrame:
-    """``<unk>`` and the commonest other words, ``max_words`` in all, numbered anew by frequency.
-
-    ``<unk>`` takes over the counts of the words it replaces. None leaves the vocabulary as it is.
-    """
-    if max_words is None:
-        return vocab
-    keyed = vocab.selectExpr("word", f"int(word != '{UNK}') AS tier", "-n_seen AS rarity")
-    ranked = with_ordinal(materialize(keyed, "words"), "place", ["tier", "rarity", "word"])
-    return ranked.groupBy(
-        F.expr(f"IF(place < {max_words}, word, '{UNK}')").alias("word"),
-        F.expr(f"IF(place < {max_words}, place, {UNK_ID})").alias("word_id"),
-    ).agg(F.expr("-sum(rarity) AS n_seen"))
-
-
 def frequency_vocab(
     sentences: DataFrame,
     column: str = "tokens",

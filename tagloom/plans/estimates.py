@@ -22,13 +22,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
         "tagged_sentences": F.explode("tokens"),
         "corpus_lines": F.explode(split_words("line_text")),
     }
-    estimates = (
-        sketches.approx_vocabulary_size(
-            read_table(spark, data_dir, name).select(words.alias("word"))
-        ).select(F.lit(name).alias("corpus_name"), "*")
-        for name, words in words_of.items()
-    )
-    return reduce(DataFrame.union, estimates)
+
+    def estimate(name: str) -> DataFrame:
+        words = read_table(spark, data_dir, name).select(words_of[name].alias("word"))
+        return sketches.approx_vocabulary_size(words).select(F.lit(name).alias("corpus_name"), "*")
+
+    return reduce(DataFrame.union, map(estimate, words_of))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

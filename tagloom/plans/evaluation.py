@@ -15,7 +15,7 @@ from tagloom.jobs.language_model import measure_lanes
 from tagloom.models import scoring
 from tagloom.models.carry import with_entry_states
 from tagloom.models.model import Model
-from tagloom.operators import lanes, metrics, sentences
+from tagloom.operators import batching, lanes, metrics, sentences
 from tagloom.operators.tokens import per_token
 from tagloom.plans import inputs
 from tagloom.runtime.parallel import spread, together
@@ -52,6 +52,24 @@ def evaluate_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_tagger_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and loss on listed tags as plain means over length-sorted batches.
+
+    This is the figure that a batched training loop prints; it gives short sentences more weight.
+    """
+    examples = sentences.labelled_sentences(
+        read_table(spark, data_dir, "tagged_sentences"), "ptb_tags"
+    )
+    batched = batching.sorted_batches(batching.with_lengths(examples))
+    tagger = inputs.bi_tagger(data_dir).load(spark)
+    batches = scoring.evaluate(batched, tagger, ["split_name", "batch_no"]).where("n_labelled > 0")
+    return batches.groupBy("split_name").agg(
+        F.expr("count(*) AS n_batches"),
+        F.expr("avg(n_correct / n_labelled) AS accuracy"),
+        F.expr("avg(loss) AS loss"),
+    )
+
+
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional tagger's accuracy per split, estimated from a tenth of the sentences."""
     annotated = read_table(spark, data_dir, "tagged_sentences")
@@ -66,9 +84,8 @@ def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional tagger's tag and the gold tag of every annotated token."""
-    source, output_dir = table_path(data_dir, "tagged_sentences"), scratch_dir(
-        spark, "compared-tags"
-    )
+    source = table_path(data_dir, "tagged_sentences")
+    output_dir = scratch_dir(spark, "compared-tags")
     return tagging.compare_tags(spark, source, inputs.bi_tagger(data_dir), output_dir)
 
 

@@ -16,7 +16,8 @@ from tagloom.sources.tables import read_table, table_path
 
 def restore_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the token table with its best tag and log-probabilities."""
-    source, output_dir = table_path(data_dir, "token_rows"), scratch_dir(spark, "token-scores")
+    source = table_path(data_dir, "token_rows")
+    output_dir = scratch_dir(spark, "token-scores")
     scores = csv_tagger.score_csv_corpus(spark, source, inputs.csv_tagger(data_dir), output_dir)
     return scores.drop("log_probs")
 
@@ -31,19 +32,22 @@ def score_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tagging request with its tokens, their tags and the words the tagger does not know."""
-    source, output_dir = table_path(data_dir, "tag_requests"), scratch_dir(spark, "tagged-requests")
+    source = table_path(data_dir, "tag_requests")
+    output_dir = scratch_dir(spark, "tagged-requests")
     return tagging.tag_requests(spark, source, inputs.bi_tagger(data_dir), output_dir)
 
 
 def tag_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's profile: how many of its tokens get each tag, and how many are unknown."""
-    source, output_dir = table_path(data_dir, "documents"), scratch_dir(spark, "tagged-documents")
+    source = table_path(data_dir, "documents")
+    output_dir = scratch_dir(spark, "tagged-documents")
     return tagging.tag_documents(spark, source, inputs.bi_tagger(data_dir), output_dir)
 
 
 def generate_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words sampled from the language model for every request."""
-    source, output_dir = table_path(data_dir, "sample_requests"), scratch_dir(spark, "sampled-text")
+    source = table_path(data_dir, "sample_requests")
+    output_dir = scratch_dir(spark, "sampled-text")
     return language_model.sample_text(spark, source, inputs.word_lm(data_dir), output_dir)
 
 

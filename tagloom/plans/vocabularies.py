@@ -54,7 +54,8 @@ def tag_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored language model's word list, merged with the words of the training text."""
-    source, output_dir = table_path(data_dir, "corpus_lines"), scratch_dir(spark, "extended-words")
+    source = table_path(data_dir, "corpus_lines")
+    output_dir = scratch_dir(spark, "extended-words")
     return language_corpus.extend_vocabulary(spark, source, inputs.word_lm(data_dir), output_dir)
 
 
@@ -103,7 +104,8 @@ def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedding table that training starts from, with the length of each pretrained vector."""
-    vocab, vectors = inputs.word_vocab(spark, data_dir), inputs.word_vectors(spark, data_dir)
+    vocab = inputs.word_vocab(spark, data_dir)
+    vectors = inputs.word_vectors(spark, data_dir)
     length = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     return embeddings.align_embeddings(vocab, vectors, VECTOR_WIDTH).selectExpr(
         "word_id",

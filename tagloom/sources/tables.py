@@ -67,4 +67,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few rows, such as one per epoch, as a DataFrame. Missing fields are null."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    listed = pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
+    return spark.createDataFrame(listed, struct).coalesce(1)

@@ -144,7 +144,7 @@ def vector_lines(rng):
 
 
 def documents(rng):
-    texts = ["\n".join(_text(rng, rng.randrange(7)) for _ in range(3)) for _ in range(30)]
+    texts = ["\n".join(_text(rng, rng.randrange(7)) for _ in range(3)) for _ in range(120)]
     texts += [None, "", "\n", " \n\n", "a\r\nb\n", texts[0]]
     return "doc_id text", _with_ids(rng, [(text,) for text in texts])
 

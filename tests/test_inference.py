@@ -101,6 +101,21 @@ def test_tagger_accuracy_and_loss(spark, data_dir):
     assert_rows(evaluation.evaluate_tagger(spark, data_dir), expected)
 
 
+def test_tagger_means_over_batches(spark, odd_dir):
+    model, means = PlainModel(odd_dir, "bi_tagger"), defaultdict(list)
+    ordered = sorted(
+        brute_force.annotated_sentences(odd_dir), key=lambda row: (len(row[2]), row[0])
+    )
+    for split in ("train", "valid", "test"):
+        sentences = [row[2:] for row in ordered if row[1] == split]
+        for batch in (sentences[start : start + 128] for start in range(0, len(sentences), 128)):
+            losses = [loss for sentence in batch for loss in model.tag_losses(*sentence)]
+            hits = [p == g for words, tags in batch for p, g in zip(model.tags(words), tags)]
+            means[split].append((sum(hits) / len(losses), _mean(losses)))
+    expected = [(split, len(found), *np.mean(found, axis=0)) for split, found in means.items()]
+    assert_rows(evaluation.evaluate_tagger_by_batch(spark, odd_dir), expected)
+
+
 def test_tag_confusion(spark, data_dir):
     tokens = _compared_tokens(data_dir)
     pairs = Counter((split, gold, predicted) for _, split, _, _, predicted, gold in tokens)
@@ -121,9 +136,9 @@ def test_accuracy_by_word_frequency(spark, data_dir):
 
 
 def test_most_mistagged_words(spark, data_dir):
-    model, outcomes, ranked = PlainModel(
-        data_dir, "csv_tagger"
-    ), defaultdict(list), defaultdict(list)
+    model = PlainModel(data_dir, "csv_tagger")
+    outcomes = defaultdict(list)
+    ranked = defaultdict(list)
     for words, tags in brute_force.token_sentences(data_dir).values():
         for word, gold, predicted in zip(words, tags, model.tags(words)):
             outcomes[gold, word].append(predicted)

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,12 +19,31 @@ def _queries_with_sql():
                     yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_agrees_with_its_sql(spark, request, folder, query, sql):
-    data_dir = request.getfixturevalue(folder)
+def _compare(spark, data_dir, query, sql):
     columns, expected = run_sql(data_dir, sql)
     result = query(spark, data_dir)
     assert expected
     assert result.columns == columns
     assert_rows(result, expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, run a few at a time since one alone leaves most cores idle."""
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["query"], case["folder"]): pool.submit(
+                _compare, spark, request.getfixturevalue(case["folder"]), case["query"], case["sql"]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_agrees_with_its_sql(comparisons, folder, query, sql):
+    comparisons[query, folder].result()
