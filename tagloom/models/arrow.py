@@ -76,6 +76,7 @@ def as_sequences(model: Model, encoded: pa.RecordBatch) -> Sequences:
         encoded["_labels"].flatten().to_numpy() if "_labels" in encoded.schema.names else None,
         _per_state(model, encoded, "state"),
         _per_state(model, encoded, "exit_slope"),
+        model.has_context,
     )
 
 

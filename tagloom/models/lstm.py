@@ -22,7 +22,8 @@ class Sequences:
 
     For pieces of longer sequences, ``state`` is where each starts, and ``exit_slope`` is the
     gradient of all later loss with respect to the state it ends in. Both are indexed by
-    (sequence, layer, h or c, unit), and None means zeros.
+    (sequence, layer, h or c, unit), and None means zeros. Without ``context`` every token is read
+    as a sequence of its own.
     """
 
     ids: np.ndarray
@@ -30,6 +31,7 @@ class Sequences:
     labels: np.ndarray | None = None
     state: np.ndarray | None = None
     exit_slope: np.ndarray | None = None
+    context: bool = True
 
 
 class _Packing:
@@ -165,7 +167,8 @@ class Pass:
         self._dropout = dropout
         self._masks = []
         self._layers = []
-        packing = _Packing(sequences.lengths)
+        lengths = sequences.lengths if sequences.context else np.ones(len(sequences.ids), np.int64)
+        packing = _Packing(lengths)
         x = self._drop(weights["embedding"][sequences.ids])
         while f"l{len(self._layers)}.fwd.w_hh" in weights:
             depth = len(self._layers)

@@ -121,6 +121,11 @@ class Model:
         """True for a tagger, false for a next-word model."""
         return "tag" in self.lists
 
+    @property
+    def has_context(self) -> bool:
+        """False for a tagger that reads every word on its own."""
+        return self.settings.get("context", True)
+
     @property
     def classes(self) -> pa.Array:
         """What the model chooses among."""

@@ -184,7 +184,10 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     found = validation.inspect(tables.tensors, tables.lists, wanted)
     tensors = tables.tensors.where(F.col("slot_name").isin(*found.slots, _META))
     lists, word_tables = tables.lists, None
-    if not found.shape.words_fit(broadcast_budget(spark), 8 * len(found.slots), found.text_bytes):
+    # Scoring holds the weights in double precision, and training holds all slots as stored.
+    stored_bytes = 8 if dict(tensors.dtypes)["vals"] == "array<double>" else 4
+    bytes_per_value = max(8, stored_bytes * len(found.slots))
+    if not found.shape.words_fit(broadcast_budget(spark), bytes_per_value, found.text_bytes):
         if not found.is_tagger:
             raise ModelError("a next-word model must fit the broadcast budget with its words")
         is_embedding = F.col("tensor_name") == EMBEDDING

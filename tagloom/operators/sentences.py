@@ -18,29 +18,30 @@ from tagloom.operators.ordering import forward_fill, with_offset, with_ordinal
 from tagloom.operators.tokens import per_sentence, per_token
 from tagloom.runtime.scratch import materialize
 
+FIELDS = ("sentence_key", "word", "pos_tag")
+
 TRAIN_FRACTION = 0.81
 KEPT_FRACTION = 0.2
 
 # No task is handed more than this many tokens of one sentence, lane or file at a time.
 PIECE_TOKENS = 15_360
 
-_FIELDS = ["sentence_key", "word", "pos_tag"]
 _MAX_TOP_K = 1000
 
 
 def fill_token_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill missing keys, words and tags from the rows before, within each group of ``by``."""
-    return forward_fill(rows.select(*by, "row_id", *_FIELDS), _FIELDS, "row_id", by)
+    return forward_fill(rows.select(*by, "row_id", *FIELDS), FIELDS, "row_id", by)
 
 
 def complete_rows(filled: DataFrame) -> DataFrame:
     """The filled rows that have a key, a word and a tag."""
-    return filled.dropna(subset=_FIELDS)
+    return filled.dropna(subset=FIELDS)
 
 
 def unfillable_rows(rows: DataFrame) -> DataFrame:
     """The raw rows that filling cannot complete, as they precede a field's first value."""
-    firsts = rows.selectExpr(*(f"min(row_id) FILTER (WHERE {c} IS NOT NULL)" for c in _FIELDS))
+    firsts = rows.selectExpr(*(f"min(row_id) FILTER (WHERE {c} IS NOT NULL)" for c in FIELDS))
     starts = firsts.first()
     return rows if None in tuple(starts) else rows.where(F.col("row_id") < max(starts))
 

@@ -7,11 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.tags import unlisted_tags
 from tagloom.functions.text import split_words
 from tagloom.jobs import language_corpus
-from tagloom.operators import embeddings, encoding, statistics, vocabulary
-from tagloom.operators.sentences import assemble_sentences
+from tagloom.operators import embeddings, encoding, sentences, statistics, vocabulary
 from tagloom.operators.tokens import lowercase_tokens, per_token, tokenize_lines, tokenize_text
 from tagloom.plans import inputs
 from tagloom.plans.inputs import IS_TRAIN
@@ -81,10 +79,12 @@ def encode_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed tagset's ids for every sentence of the token table that keeps to that tagset."""
-    sentences = assemble_sentences(inputs.clean_rows(spark, data_dir))
-    listed = sentences.where(F.array_size(unlisted_tags("tags")) == 0)
-    return encoding.encode_tags(listed, "tags").select("sentence_key", "tag_ids")
+    """Each token's id in the fixed tagset, for the sentences that keep to that tagset."""
+    listed, _ = sentences.separate_unlisted(
+        sentences.sentence_pieces(inputs.clean_rows(spark, data_dir))
+    )
+    encoded = encoding.encode_tags(listed, "labels")
+    return sentences.piece_tokens(encoded, ["sentence_key"], tag="labels", tag_id="tag_ids")
 
 
 def unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

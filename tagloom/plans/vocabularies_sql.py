@@ -58,9 +58,11 @@ SELECT sentence_id, coalesce(ids, []) AS word_ids, coalesce(words, []) AS unknow
 FROM tagged_sentences LEFT JOIN encoded USING (sentence_id)"""
 
 ENCODE_TAGS = f"""
-WITH {CLEAN_ROWS}, encoded AS (SELECT *, {TAG_ID} AS tag_id FROM clean)
-SELECT sentence_key, list(tag_id ORDER BY row_id) AS tag_ids
-FROM encoded GROUP BY sentence_key HAVING count(tag_id) = count(*)"""
+WITH {CLEAN_ROWS}
+SELECT sentence_key,
+    (row_number() OVER (PARTITION BY sentence_key ORDER BY row_id) - 1)::INT AS pos,
+    tag, {TAG_ID} AS tag_id
+FROM clean QUALIFY bool_and(tag_id IS NOT NULL) OVER (PARTITION BY sentence_key)"""
 
 UNKNOWN_TOKENS = f"""
 WITH {REQUESTS}, {WORD_VOCAB},

@@ -40,9 +40,9 @@ class TrackRuns(StreamJob):
         super().__init__(spark, output_dir)
         totals = "n_batches long, n_tokens long"
         self.table = self.keyed_table(
-            "runs", f"run_id long, last_epoch int, {totals}, best_epoch int, best_loss double", [
-                "run_id"
-            ]
+            "runs",
+            f"run_id long, last_epoch int, {totals}, best_epoch int, best_loss double",
+            ["run_id"],
         )
         self._epochs = self.keyed_table(
             "epochs", f"run_id long, epoch_no int, {totals}, valid_loss double", run_logs.EPOCH_KEY

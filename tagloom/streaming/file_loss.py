@@ -13,7 +13,7 @@ from tagloom.operators.sentences import PIECE_TOKENS
 from tagloom.operators.tokens import tokenize_lines
 from tagloom.runtime.parallel import spread
 from tagloom.runtime.scratch import materialize
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import StreamJob, checked_last
 
 
 class ScoreGrowingFiles(StreamJob):
@@ -47,11 +47,12 @@ class ScoreGrowingFiles(StreamJob):
         earlier = self.table.read(before=batch_id, among=batch.select("file_name").distinct())
         earlier = materialize(earlier, "open-files")
         arrived = batch.selectExpr("file_name", "line_id AS last_line_id", "1L AS n_lines")
+        # A file's row so far counts as the piece before this batch's first.
         parts = earlier.withColumn("piece_no", F.lit(-1))
         for part in (arrived, self._scored_pieces(batch, earlier)):
             parts = parts.unionByName(part, allowMissingColumns=True)
         totals = parts.groupBy("file_name").agg(
-            F.expr("max(last_line_id) AS last_line_id"),
+            checked_last("last_line_id", "piece_no <=> -1"),
             *(F.expr(f"nvl(sum({c}), 0) AS {c}") for c in ("n_lines", "n_targets", "loss_sum")),
             F.expr("max_by(state, piece_no) AS state"),
         )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.runtime.scratch import materialize, short_lived_tables
@@ -14,6 +15,14 @@ from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import SCHEMAS
 
 
+def checked_last(order: str, is_earlier: str) -> Column:
+    """Aggregate to the greatest ``order``; fail if a new row precedes one of an earlier batch."""
+    first_new = f"min({order}) FILTER (WHERE NOT {is_earlier})"
+    last_seen = f"max({order}) FILTER (WHERE {is_earlier})"
+    failure = f"raise_error('rows out of order: ' || {first_new} || ' after ' || {last_seen})"
+    return F.expr(f"IF({first_new} <= {last_seen}, {failure}, max({order})) AS {order}")
+
+
 class StreamJob(ABC):
     """A file stream whose micro-batches are merged into ``table``.
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import sentences
 from tagloom.operators.ordering import forward_fill
-from tagloom.runtime.parallel import together
+from tagloom.operators.sentences import FIELDS
+from tagloom.runtime.parallel import spread, together
 from tagloom.runtime.scratch import materialize
 from tagloom.sources.token_csv import delivery_lines, parse_records
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import StreamJob, checked_last
 
 _WORDS_AND_TAGS = "words array<string>, tags array<string>"
-_FIELDS = ["sentence_key", "word", "pos_tag"]
 
 
 class AssembleSentences(StreamJob):
@@ -28,9 +28,9 @@ class AssembleSentences(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.table = self.keyed_table(
-            "sentences", f"sentence_key string, last_row_id long, {_WORDS_AND_TAGS}", [
-                "sentence_key"
-            ]
+            "sentences",
+            f"sentence_key string, last_row_id long, {_WORDS_AND_TAGS}",
+            ["sentence_key"],
         )
         self._last_values = self.keyed_table(
             "last_values",
@@ -39,21 +39,18 @@ class AssembleSentences(StreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(F.lit(False).alias("is_carried"), "row_id", *_FIELDS)
+        arrived = batch.select(F.lit(False).alias("is_carried"), "row_id", *FIELDS)
         rows = self._last_values.read(before=batch_id).unionByName(arrived)
-        last_values = rows.selectExpr(
-            "true AS is_carried",
-            "max(row_id) AS row_id",
-            *(f"max_by({c}, row_id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _FIELDS),
-        )
-        together(
-            self.spark,
-            lambda: self._last_values.merge(batch_id, last_values.where("row_id IS NOT NULL")),
-            lambda: self.table.merge(batch_id, self._extended(rows, batch_id)),
+        last_values = rows.agg(
+            F.expr("true AS is_carried"),
+            checked_last("row_id", "is_carried"),
+            *(F.expr(f"max_by({c}, row_id) FILTER (WHERE {c} IS NOT NULL) AS {c}") for c in FIELDS),
         )
+        self._last_values.merge(batch_id, last_values.where("row_id IS NOT NULL"))
+        self.table.merge(batch_id, self._extended(rows, batch_id))
 
     def _extended(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        filled = forward_fill(rows, _FIELDS, "row_id").where("NOT is_carried")
+        filled = forward_fill(rows, FIELDS, "row_id").where("NOT is_carried")
         added = sentences.assemble_sentences(
             sentences.collapse_tags(sentences.complete_rows(filled))
         )
@@ -91,7 +88,7 @@ class IngestCsvFiles(StreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        lines = delivery_lines(batch.drop("exported_at"))
+        lines = delivery_lines(spread(batch.drop("exported_at")))
         records, winners = together(
             self.spark,
             lambda: materialize(parse_records(lines), "records"),

@@ -5,9 +5,11 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagloom.plans import inputs
 from tagloom.sources.keyed_table import KeyedTable
 from tagloom.sources.tables import SCHEMAS
 from tagloom.streaming.counts import CountWords, TrackRuns
+from tagloom.streaming.file_loss import ScoreGrowingFiles
 from tagloom.streaming.sentences import AssembleSentences, IngestCsvFiles
 from tests.odd_tables import NOON
 from tests.support import table, tuples
@@ -77,6 +79,16 @@ def test_a_replayed_micro_batch_does_not_count_words_twice(spark, tmp_path):
     ]
 
 
+def test_rows_out_of_order_stop_the_job_and_change_nothing(spark, odd_dir, tmp_path):
+    assembling = AssembleSentences(spark, f"{tmp_path}/sentences")
+    scoring = ScoreGrowingFiles(spark, f"{tmp_path}/losses", inputs.word_lm(odd_dir))
+    for job, fields in [(assembling, ("s1", "a", "DT", None)), (scoring, ("f", "train", "sho ul"))]:
+        before = _deliver(job, (5, *fields))
+        with pytest.raises(StreamingQueryException, match="out of order: 4 after 5"):
+            _deliver(job, (4, *fields), (6, *fields))
+        assert tuples(job.result()) == before
+
+
 def test_only_a_newer_version_replaces_a_file(spark, tmp_path):
     job = IngestCsvFiles(spark, str(tmp_path))
 
