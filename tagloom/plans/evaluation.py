@@ -26,7 +26,7 @@ SAMPLE_SHARE = 0.1
 
 
 def _compared_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = inputs.fine_tagged_examples(spark, data_dir)
+    examples = spread(inputs.fine_tagged_examples(spark, data_dir))
     return scoring.compare_tags(examples, inputs.bi_tagger(data_dir).load(spark), ["split_name"])
 
 
@@ -40,7 +40,7 @@ def _token_table_and_tagger(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 def evaluate_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional tagger's accuracy and loss per split. An unlisted gold tag is wrong."""
-    examples = inputs.fine_tagged_examples(spark, data_dir)
+    examples = spread(inputs.fine_tagged_examples(spark, data_dir))
     splits = scoring.evaluate(examples, inputs.bi_tagger(data_dir).load(spark), ["split_name"])
     return splits.selectExpr(
         "split_name",
@@ -57,9 +57,7 @@ def evaluate_tagger_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the figure that a batched training loop prints; it gives short sentences more weight.
     """
-    examples = sentences.labelled_sentences(
-        read_table(spark, data_dir, "tagged_sentences"), "ptb_tags"
-    )
+    examples = inputs.fine_tagged_examples(spark, data_dir)
     batched = batching.sorted_batches(batching.with_lengths(examples))
     tagger = inputs.bi_tagger(data_dir).load(spark)
     batches = scoring.evaluate(batched, tagger, ["split_name", "batch_no"]).where("n_labelled > 0")
@@ -72,8 +70,7 @@ def evaluate_tagger_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidirectional tagger's accuracy per split, estimated from a tenth of the sentences."""
-    annotated = read_table(spark, data_dir, "tagged_sentences")
-    examples = sentences.labelled_sentences(annotated, "ptb_tags")
+    examples = inputs.fine_tagged_examples(spark, data_dir)
     sample = spread(examples.where(uniform(DEFAULT_SEED, "sentence_id") < SAMPLE_SHARE))
     found = scoring.evaluate(sample, inputs.bi_tagger(data_dir).load(spark), ["split_name"])
     sizes = examples.groupBy("split_name").agg(F.expr("count(*) AS n_sentences"))
@@ -145,9 +142,7 @@ def context_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commonest_tag_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that context-free guessing reaches, which a trained tagger has to beat."""
-    examples = sentences.labelled_sentences(
-        read_table(spark, data_dir, "tagged_sentences"), "ptb_tags"
-    )
+    examples = inputs.fine_tagged_examples(spark, data_dir)
     tokens = per_token(examples, ["split_name"], word="tokens", gold="labels")
     return metrics.commonest_tag_baseline(tokens.withColumn("word", F.lower("word")))
 

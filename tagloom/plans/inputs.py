@@ -47,8 +47,8 @@ def lowered_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fine_tagged_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotated sentences that have one fine tag per token, ready for a model."""
-    return spread(labelled_sentences(read_table(spark, data_dir, "tagged_sentences"), "ptb_tags"))
+    """The annotated sentences that have one fine tag per token, with those tags as labels."""
+    return labelled_sentences(read_table(spark, data_dir, "tagged_sentences"), "ptb_tags")
 
 
 def word_vocab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.runtime import files
 
 _SETTING = "spark.checkpoint.dir"
+
+# Readers decode thousands of rows of a row group at once, and here a row may be a long sequence.
+_ROW_GROUP_BYTES = 16 << 20
+
 _choosing_root = threading.Lock()
 _paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
@@ -49,7 +53,8 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     path = scratch_dir(spark, label)
     if (made := _short_lived.get()) is not None:
         made.append(path)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    writer = df.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(df.schema).parquet(path)
     _paths[stored] = path
     return stored

@@ -75,13 +75,16 @@ def _place_blocks(scanned: DataFrame) -> DataFrame:
     order = ["split_name", "file_path", "part_no", "path", "block"]
     placed = with_offset(materialize(located, "blocks"), "first_id", F.col("n_lines"), order)
     in_file = "PARTITION BY split_name, file_path"
-    # Spark drops U+FEFF from the start of a file. In a part it is text, and the size shows it.
-    unread_bytes = f"path_bytes - sum(n_bytes) OVER ({in_file}, path)"
+    # A file's size shows what the scan hides: a missing last line end, and a leading U+FEFF,
+    # which Spark drops although in a part it is text.
+    unread = f"path_bytes - sum(n_bytes) OVER ({in_file}, path)"
+    last_id = f"max(first_id + n_lines - 1) OVER ({in_file}, path)"
     return placed.withColumns(
         {
             "file_name": _file_name("file_path"),
             "file_id": F.expr(f"min(first_id) OVER ({in_file})"),
-            "lost_mark": F.expr(f"block = 0 AND part_no IS NOT NULL AND {unread_bytes} = 3"),
+            "lost_mark": F.expr(f"block = 0 AND part_no IS NOT NULL AND {unread} = 3"),
+            "unended_id": F.expr(f"IF({unread} IN (-1, 2), {last_id}, -1)"),
         }
     )
 
@@ -90,16 +93,19 @@ def _numbered_lines(scan: DataFrame, encoding: str) -> DataFrame:
     """Only a summary of each block is put in order; the text itself is never sorted."""
     scanned = materialize(scan, "scanned-lines")
     blocks = materialize(_place_blocks(scanned), "placed-blocks")
-    text = F.expr("IF(endswith(text, '\\r'), left(text, length(text) - 1), text)")
-    mark = F.when(F.expr("lost_mark AND row_no = first_row_no"), "\ufeff").otherwise("")
-    lines = scanned.join(blocks, ["split_name", "path", "block"])
-    return lines.withColumn("text", F.decode("raw", encoding)).select(
+    lines = scanned.join(blocks, ["split_name", "path", "block"]).withColumns(
+        {"line_id": F.expr("first_id + row_no - first_row_no"), "text": F.decode("raw", encoding)}
+    )
+    ends_in_crlf = r"endswith(text, '\r') AND line_id != unended_id"
+    text = F.expr(f"IF({ends_in_crlf}, left(text, length(text) - 1), text)")
+    mark = F.when(F.expr("lost_mark AND line_id = first_id"), "\ufeff").otherwise("")
+    return lines.select(
         "split_name",
         "file_path",
         "file_id",
         "file_name",
-        F.expr("first_id + row_no - first_row_no AS line_id"),
-        F.expr("first_id + row_no - first_row_no - file_id AS line_no"),
+        "line_id",
+        F.expr("line_id - file_id AS line_no"),
         F.concat(mark, text).alias("line_text"),
     )
 

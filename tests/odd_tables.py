@@ -76,6 +76,7 @@ def csv_files(rng):
         ("c.csv", 5, header),
         ("d.csv", 0, ""),
         ("e.csv", 0, "\n".join(["", *sound, header])),
+        ("cut short.csv", 0, f"{header}\r\nSentence: 1,a,DT,O\r\n\r"),
         *(("f.csv", rng.randrange(3), f"{header}\nSentence: {n},v{n},NN,O\n") for n in range(6)),
     ]
     rows = [(name, NOON + timedelta(days), text.encode("latin-1")) for name, days, text in texts]
