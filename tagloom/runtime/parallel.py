@@ -28,13 +28,13 @@ def task_estimate(df: DataFrame) -> int:
     return max(core_count(df.sparkSession), _input_bytes(df) // _SPLIT_BYTES)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
     """Deal a small input out to all cores ahead of work that is heavy per row.
 
-    An input of at least one full scan split per core is already spread and is not shuffled.
+    An input of at least ``split_bytes`` per core is already spread and is not shuffled.
     """
     cores = core_count(df.sparkSession)
-    return df.repartition(cores) if _input_bytes(df) < cores * _SPLIT_BYTES else df
+    return df.repartition(cores) if _input_bytes(df) < cores * split_bytes else df
 
 
 def submit(pool: Executor, spark: SparkSession, action: Callable[[], object]) -> Future:
