@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 
@@ -31,9 +32,23 @@ _ENDED_BY = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
-_NAMING = frozenset({"class", "id", "role", "itemprop"})
+_NAMING = ("class", "id", "role", "itemprop")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Each pattern also ends where the page does, so a cut-off page is read in one pass and without error.
+_MARKUP = re.compile(
+    r"""<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)"""
+    r"""(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"|<!(?=--).*?(?:--!?>|\Z)|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Node:
@@ -46,16 +61,12 @@ class Node:
     link_chars: int = 0
 
 
-def _is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
-    return any(
-        name == "hidden" or name == "style" and _HIDING_STYLE.search(value or "")
-        for name, value in attributes
-    )
+def _is_hidden(attributes: Mapping[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, "html")]
         self._open, self._n_open = [0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
@@ -76,32 +87,32 @@ class _TreeBuilder(HTMLParser):
             self._skipped, self._skip_floor = "", 0
         return tag
 
-    def _open_block(self, tag: str, attributes: list) -> None:
+    def _open_block(self, tag: str, attributes: Mapping[str, str]) -> None:
         self.end_block()
         if not self._skipped or self._skipped in _BLOCKS:
             while self.nodes[self._open[-1]].tag in _ENDED_BY.get(tag, ("p",)):
                 self._close_innermost()
-        names = " ".join([value for name, value in attributes if value and name in _NAMING])
+        names = " ".join([attributes[name] for name in _NAMING if name in attributes])
         self.nodes.append(Node(self._open[-1], tag, names))
         self._open.append(len(self.nodes) - 1)
         self._n_open[tag] += 1
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _VOID:
+    def start(self, tag: str, attributes: Mapping[str, str]) -> None:
+        if tag in _VOID or tag in ("html", "body"):
             return
         if tag in _BREAKS:
             self.end_block()
             return
         if tag in _BLOCKS:
-            self._open_block(tag, attrs)
+            self._open_block(tag, attributes)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes
         if tag == self._skipped:
             self._skip_depth += 1
-        elif not self._skipped and (tag in _NOT_TEXT or tag != "body" and _is_hidden(attrs)):
+        elif not self._skipped and (tag in _NOT_TEXT or _is_hidden(attributes)):
             self._skipped, self._skip_floor, self._skip_depth = tag, len(self._open), 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
             while self._n_open[tag] and self._close_innermost() != tag:
@@ -114,10 +125,10 @@ class _TreeBuilder(HTMLParser):
             if not self._skip_depth:
                 self._skipped, self._skip_floor = "", 0
 
-    def handle_data(self, data: str) -> None:
-        if not self._skipped:
-            self._pieces.append(data)
-            self._link_chars += len(data) * self._in_link
+    def add_text(self, raw: str) -> None:
+        if raw and not self._skipped:
+            self._pieces.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
+            self._link_chars += len(self._pieces[-1]) * self._in_link
 
 
 def parse_page(html: str) -> list[Node]:
@@ -127,8 +138,19 @@ def parse_page(html: str) -> list[Node]:
     its white space is collapsed and trimmed. Comments, scripts, styles, controls, embedded objects
     and hidden elements give no text.
     """
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-    builder.close()
+    builder, place = _TreeBuilder(), int(html.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        place, (slash, tag, attributes) = markup.end(), markup.groups("")
+        tag = tag.lower()
+        if slash:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, {name.lower(): x for name, x in _ATTRIBUTE.findall(attributes)})
+            if tag in _NOT_TEXT and attributes.endswith("/"):
+                builder.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+    builder.add_text(html[place:])
     builder.end_block()
     return builder.nodes
