@@ -102,7 +102,7 @@ def drop_near_duplicates(
     wanted = groups.where("is_representative")
     wanted = wanted.select(F.struct(F.col("doc_id").alias("id"), "text_hash").alias(key))
     kept = docs.withColumn(key, document_key(id_col, text_col)).join(wanted, key, "left_semi")
-    others = [docs[no] for no, column in enumerate(docs.columns) if column != text_col]
+    others = (f"`{column.replace('`', '``')}`" for column in docs.drop(text_col).columns)
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     numbered = kept.withColumn(place, F.row_number().over(repeats))
     return numbered.where(F.col(place) == 1).drop(key, place)
