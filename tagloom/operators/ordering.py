@@ -7,34 +7,73 @@ still open at a range's end passes anything on, which makes the carry one value
 Range bounds and carries are fixed in the plan as constants, at most ``MAX_RANGES`` of each, so a
 retried task sees the same ranges. Finding them scans the needed columns up front: pass a stored
 table rather than the result of heavy work. Group, order and filled columns hold integers or
-strings, and the order must be unique within a group and never null.
+strings, and the order is never null. Rows that tie in it are numbered in any order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.arrays import constant_array
-from tagloom.runtime.parallel import core_count
+from tagloom.runtime.parallel import core_count, scan_tasks
 
 MAX_RANGES = 16_384
+RANGE_SETTING = "spark.tagloom.ordering.minRangeRows"
+_DEFAULT_MIN_RANGE_ROWS = 20_000
+_MAX_TASKS_FOR_ONE_PASS = 1000
 _ROWS_PER_RANGE = 1_000_000
 _RANGES_PER_CORE = 8
 _SAMPLES_PER_RANGE = 10
 
 
-def _range_bounds(keys: DataFrame, n_rows: int) -> list[Row]:
-    """Sampled keys in rising order; each one starts a range."""
-    wanted = max(_RANGES_PER_CORE * core_count(keys.sparkSession), n_rows // _ROWS_PER_RANGE)
-    n_ranges = min(wanted, MAX_RANGES)
-    share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(n_rows, 1))
-    sample = keys.sample(share, seed=0).collect()
-    sample.sort(key=lambda key: [(part is not None, part) for part in key])
-    stride = len(sample) // n_ranges + 1
-    return sample[stride::stride]
+def _n_ranges(keys: DataFrame, n_rows: int) -> int:
+    spark = keys.sparkSession
+    wanted = max(_RANGES_PER_CORE * core_count(spark), n_rows // _ROWS_PER_RANGE)
+    min_rows = int(spark.conf.get(RANGE_SETTING, str(_DEFAULT_MIN_RANGE_ROWS)))
+    # Wide rows get more ranges than their number calls for.
+    return min(max(min(wanted, n_rows // min_rows), scan_tasks(keys)), MAX_RANGES)
+
+
+def _sample(keys: DataFrame) -> tuple[list[tuple], int]:
+    """Enough random keys to choose bounds from, and about how many rows there are.
+
+    The rows with the smallest draws give both in one pass. Every task sends its own smallest,
+    so a table of very many tasks is counted first instead.
+    """
+    if scan_tasks(keys) <= _MAX_TASKS_FOR_ONE_PASS:
+        count = _SAMPLES_PER_RANGE * _RANGES_PER_CORE * min(core_count(keys.sparkSession), 16)
+        drawn = keys.select(F.rand(0).alias("_draw"), "*").orderBy("_draw").take(count)
+        n_rows = len(drawn) if len(drawn) < count else int(count / drawn[-1][0])
+        if min(n_rows, _n_ranges(keys, n_rows) * _SAMPLES_PER_RANGE) <= len(drawn):
+            return [row[1:] for row in drawn], n_rows
+    else:
+        n_rows = keys.count()
+    share = min(1.0, _n_ranges(keys, n_rows) * _SAMPLES_PER_RANGE / max(n_rows, 1))
+    return [row[:] for row in keys.sample(share, seed=0).collect()], n_rows
+
+
+def _bounds_column(keys: DataFrame, bounds: Sequence[tuple]) -> Column:
+    return constant_array([dict(zip(keys.columns, bound)) for bound in bounds], keys.schema)
+
+
+def with_range_no(
+    df: DataFrame, name: str, columns: Sequence[str], bounds: Sequence[tuple]
+) -> DataFrame:
+    """Add ``name``: how many of the rising ``bounds`` the row's ``columns`` have reached."""
+    listed = _bounds_column(df.select(*columns), bounds)
+    key = "struct(`" + "`, `".join(columns) + "`)"
+    if len(columns) == 1:
+        key, listed = f"`{columns[0]}`", listed[columns[0]]
+    rows = df.select("*", listed.alias("_listed"), F.lit(0).alias(name))
+    # A binary search, unrolled into projections so that it stays in generated code.
+    for bit in reversed(range(len(bounds).bit_length())):
+        probe = f"{name} + {1 << bit}"
+        step = F.expr(f"IF({key} >= get(_listed, {probe} - 1), {probe}, {name})")
+        rows = rows.withColumn(name, step)
+    return rows.drop("_listed")
 
 
 class _Ranges:
@@ -42,21 +81,14 @@ class _Ranges:
 
     def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str]):
         keys = df.select(*by, *order)
-        self._by, self._n_rows = by, keys.count()
-        self._bounds = _range_bounds(keys, self._n_rows)
-        bounds = constant_array([bound.asDict() for bound in self._bounds], keys.schema)
-        self.rows = df.select("*", bounds.alias("_bounds"), F.lit(0).alias("_range"))
+        self._by, (sample, self._n_rows) = by, _sample(keys)
+        sample.sort(key=lambda key: [(part is not None, part) for part in key])
+        stride = len(sample) // _n_ranges(keys, self._n_rows) + 1
+        self._bounds = sample[stride::stride]
+        self.rows = with_range_no(df, "_range", keys.columns, self._bounds)
+        self.rows = self.rows.withColumn("_bounds", _bounds_column(keys, self._bounds))
         self.window = Window.partitionBy("_range", *by).orderBy(*order)
         self.window = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        key = "struct(`" + "`, `".join(keys.columns) + "`)"
-        listed = "_bounds"
-        if len(keys.columns) == 1:
-            key, listed = f"`{order[0]}`", f"_bounds.`{order[0]}`"
-        # A binary search, unrolled into projections so that it stays in generated code.
-        for bit in reversed(range(len(self._bounds).bit_length())):
-            probe = f"_range + {1 << bit}"
-            step = F.expr(f"IF({key} >= get({listed}, {probe} - 1), {probe}, _range)")
-            self.rows = self.rows.withColumn("_range", step)
 
     def _in_group_of_bound(self, bound_no: str) -> Column:
         tests = (f"`{column}` <=> get(_bounds.`{column}`, {bound_no})" for column in self._by)
@@ -72,7 +104,7 @@ class _Ranges:
         ``combine`` joins the values of an earlier and a later range; either may be None.
         """
         summary = self.rows.groupBy("_range").agg(*aggregates)
-        of_range = {range_no: values for range_no, *values in summary.collect()}
+        of_range = {no: values for no, *values in (summary.collect() if self._bounds else ())}
         nothing = [None] * len(aggregates)
         carries, carry, open_group = [], nothing, None
         for range_no, bound in enumerate(self._bounds):
@@ -85,8 +117,9 @@ class _Ranges:
 
     def with_columns(self, columns: dict[str, Column]) -> DataFrame:
         """The table with columns computed over ``window``. Ranges are dealt to tasks in turn."""
-        wanted = max(core_count(self.rows.sparkSession), self._n_rows // _ROWS_PER_RANGE)
-        dealt = self.rows.repartitionById(min(wanted, MAX_RANGES), "_range")
+        cores = core_count(self.rows.sparkSession)
+        wanted = max(cores, self._n_rows // _ROWS_PER_RANGE, scan_tasks(self.rows))
+        dealt = self.rows.repartitionById(min(wanted, len(self._bounds) + 1), "_range")
         return dealt.withColumns(columns).drop("_bounds", "_range")
 
 

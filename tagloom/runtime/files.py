@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def unused_sibling(path: str) -> str:
+    """A new path beside ``path``, from which files can be moved there."""
+    return f"{path.rstrip('/')}-{uuid.uuid4().hex}"
+
+
+def move(spark: SparkSession, own_path: str, target: str) -> None:
+    """Put a file that this run wrote in its final place."""
+    system, location = resolve(spark, own_path)
+    if not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not publish {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = resolve(spark, path)
@@ -47,12 +67,10 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
-    system, location = resolve(spark, path)
-    draft = location.suffix(".draft")
+    system, draft = resolve(spark, f"{path}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not publish {path}")
+    move(spark, f"{path}.draft", path)

@@ -10,6 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SPLIT_BYTES = 128 << 20
+_BYTES_WORTH_A_CORE = 1 << 20
+# What Spark assumes of a source that it cannot measure.
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def core_count(spark: SparkSession) -> int:
@@ -23,9 +26,13 @@ def _input_bytes(df: DataFrame) -> int:
     return sum(int(str(source.computeStats().sizeInBytes())) for source in sources)
 
 
-def task_estimate(df: DataFrame) -> int:
-    """About how many tasks scan the files behind ``df``, at least one per core."""
-    return max(core_count(df.sparkSession), _input_bytes(df) // _SPLIT_BYTES)
+def scan_tasks(df: DataFrame) -> int:
+    """About how many tasks the files behind ``df`` give work to; the cores, if it has no files."""
+    cores, n_bytes = core_count(df.sparkSession), _input_bytes(df)
+    if n_bytes >= _UNKNOWN_BYTES:
+        return cores
+    split_bytes = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(n_bytes // split_bytes, min(cores, 1 + n_bytes // _BYTES_WORTH_A_CORE))
 
 
 def spread(df: DataFrame, split_bytes: int = _SPLIT_BYTES) -> DataFrame:

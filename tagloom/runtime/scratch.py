@@ -60,6 +60,12 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     return stored
 
 
+def read_together(stored: Sequence[DataFrame]) -> DataFrame:
+    """One scan of tables that :func:`materialize` returned, with the columns of the first."""
+    reader = stored[0].sparkSession.read.schema(stored[0].schema)
+    return reader.parquet(*(_paths[table] for table in stored))
+
+
 def _remove(spark: SparkSession, own_path: str) -> None:
     system, location = files.resolve(spark, own_path)
     system.delete(location, True)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tagloom.operators.ordering import RANGE_SETTING
 from tagloom.runtime.session import build_session
 from tests import odd_tables
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Small tables are cut into many ranges too, as large ones are.
+            RANGE_SETTING: "1",
         },
     )
     session.sparkContext.setLogLevel("OFF")
