@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.runtime.scratch import materialize
@@ -12,23 +12,23 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 48
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _entry_bytes(table: DataFrame) -> Column:
     widths = [
         f"coalesce(octet_length(`{name}`), 0)" if kind == "string" else "8"
         for name, kind in table.dtypes
     ]
-    return table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)})").first()[0] or 0
+    return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}")
 
 
-def _frequent_keys(rows: DataFrame, on: str, budget: int) -> DataFrame:
-    """The keys whose share of the rows is at least their share of ``budget`` bytes.
+def _frequent_entries(rows: DataFrame, table: DataFrame, on: str, budget: int) -> DataFrame:
+    """The entries whose key's share of the rows is at least their share of ``budget`` bytes.
 
-    Shares add up to one, so together these keys fit the budget.
+    Shares add up to one, so together these entries always fit the budget.
     """
-    counts = materialize(rows.groupBy(on).count(), "key-counts")
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    key_bytes = F.octet_length(F.col(on).cast("string")) + _ROW_OVERHEAD_BYTES
-    return counts.where(share * budget >= key_bytes).select(on)
+    counts = materialize(rows.groupBy(on).agg(F.count("*").alias("_count")), "key-counts")
+    share = F.col("_count") / counts.agg(F.sum("_count")).scalar()
+    likely = counts.where(share * budget >= _ROW_OVERHEAD_BYTES).join(table, on, "left")
+    return likely.where(share * budget >= _entry_bytes(table)).drop("_count")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
@@ -39,14 +39,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     keys is left with no hot key.
     """
     budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= budget:
+    if (table.agg(F.sum(_entry_bytes(table))).first()[0] or 0) <= budget:
         return rows.join(F.broadcast(table), on, "left")
 
-    head = _frequent_keys(rows, on, budget // 2).join(table, on, "left")
-    head = materialize(head.withColumn("_frequent", F.lit(True)), "frequent-entries")
-    if _size_in_bytes(head) > budget:
-        return rows.join(table, on, "left")
-    marked = rows.join(F.broadcast(head), on, "left")
+    head = _frequent_entries(rows, table, on, budget).withColumn("_frequent", F.lit(True))
+    marked = rows.join(F.broadcast(materialize(head, "frequent-entries")), on, "left")
     is_settled = F.isnotnull("_frequent") | F.isnull(on)
     rare = marked.where(~is_settled).select(*rows.columns).join(table, on, "left")
     return marked.where(is_settled).drop("_frequent").unionByName(rare)
