@@ -5,14 +5,25 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.runtime import files
 from tagloom.sources.tables import small_table
 
 _DONE = "_DONE"
+_N_BUCKETS = 1 << 16
+_MAX_WANTED_BUCKETS = 1 << 12
+
+
+class _Run(NamedTuple):
+    """A folder with the changes of consecutive batches."""
+
+    first: int
+    last: int
+    folder: str
 
 
 @dataclass(frozen=True)
@@ -21,64 +32,105 @@ class KeyedTable:
 
     A batch writes only its changes, and readers take each key's newest row. A batch counts once
     it is marked done, and merging it again does nothing, so a restarted job neither loses nor
-    doubles a change. Every ``snapshot_every`` batches the whole table is written out, which bounds
-    what readers scan; folders older than a snapshot are then no longer read.
+    doubles a change.
 
-    With an empty ``key`` the batches are simply appended, and reading needs no shuffle.
+    Recent batches are compacted into one run once they are ``growth`` times the size of the oldest
+    among them, so a row is rewritten only a logarithmic number of times. Rows are sorted by a hash
+    bucket of their first key column. In a table of over ``prune_bytes``, a read of few keys skips
+    the Parquet pages of all other buckets.
+
+    With an empty ``key`` the batches are simply appended. They are never rewritten, and reading
+    needs no shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    snapshot_every: int = 32
-
-    def _done(self, kind: str) -> dict[int, str]:
-        """The folders of finished batches by number. Unfinished attempts are passed over."""
-        markers = files.matching(self.spark, f"{self.path}/{kind}-*/{_DONE}")
-        return {int(marker.split("-")[-2]): marker.removesuffix(_DONE) for marker in markers}
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, _batch long, _deleted boolean"
-        if not folders:
+    growth: int = 8
+    prune_bytes: int = 64 << 20
+
+    def _runs(self, before: float = float("inf")) -> list[_Run]:
+        """The fewest finished runs that cover the batches, oldest first."""
+        found = []
+        for marker in files.matching(self.spark, f"{self.path}/batches-*/{_DONE}"):
+            first, last = map(int, marker.split("-")[-3:-1])
+            found.append(_Run(first, last, marker.removesuffix(_DONE)))
+        cover = []
+        for run in sorted(found, key=lambda run: (run.first, -run.last)):
+            if run.last < before and (not cover or run.first > cover[-1].last):
+                cover.append(run)
+        return cover
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(_N_BUCKETS)) if self.key else F.lit(0)
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        schema = f"{self.schema}, _batch long, _deleted boolean, _bucket int"
+        if not runs:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(run.folder for run in runs))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
-        folder = f"{self.path}/{kind}-{batch_id}-{uuid.uuid4().hex}"
-        rows.withColumn("_batch", F.expr(f"{batch_id}L")).write.parquet(folder)
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Run:
+        folder = f"{self.path}/batches-{first}-{last}-{uuid.uuid4().hex}"
+        (rows.sortWithinPartitions("_bucket") if self.key else rows).write.parquet(folder)
         files.publish_bytes(self.spark, f"{folder}/{_DONE}", b"")
-        return folder
+        return _Run(first, last, folder)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        by_age = Window.partitionBy("_bucket", *self.key).orderBy(F.desc("_batch"), "_deleted")
+        return rows.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age")
+
+    @staticmethod
+    def _live(rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").drop("_batch", "_deleted", "_bucket")
+
+    def _sizes(self, runs: Sequence[_Run]) -> list[int]:
+        return [files.size(self.spark, run.folder) for run in runs]
+
+    def _compact(self) -> None:
+        runs = self._runs()
+        sizes = self._sizes(runs)
+        for oldest, size in enumerate(sizes[:-1]):
+            if sum(sizes[oldest:]) >= self.growth * size:
+                rows = self._scan(runs[oldest:]).repartitionByRange("_bucket", *self.key)
+                self._write(self._newest(rows), runs[oldest].first, runs[-1].last)
+                return
+
+    def _pruned(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """Without the buckets that ``among`` lacks, unless it has some of nearly every page."""
+        wanted = among.select(self._bucket()).distinct().limit(_MAX_WANTED_BUCKETS + 1).collect()
+        if len(wanted) > _MAX_WANTED_BUCKETS:
+            return rows
+        return rows.where(F.col("_bucket").isin([bucket for (bucket,) in wanted]))
 
     def next_batch_id(self) -> int:
         """The number after that of the last finished batch."""
-        return max(self._done("changes"), default=-1) + 1
+        return max((run.last for run in self._runs()), default=-1) + 1
 
     def read(self, before: float = float("inf"), among: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a batch; ``among`` narrows it by some key columns."""
-        snapshots = self._done("snapshot")
-        base = max((n for n in snapshots if n < before), default=-1)
-        folders = [snapshots[base]] if base >= 0 else []
-        folders += [folder for n, folder in self._done("changes").items() if base < n < before]
-        rows = self._scan(folders)
-        columns = rows.columns[:-2]
+        """The table as it stood before a batch; ``among`` narrows it by its leading key columns."""
+        runs = self._runs(before)
+        rows = self._scan(runs)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if self.key and len(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"), "_deleted")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("NOT _deleted").select(columns)
+            if sum(self._sizes(runs)) > self.prune_bytes:
+                rows = self._pruned(rows, among)
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+        return self._live(self._newest(rows) if self.key and len(runs) > 1 else rows)
 
     def merge(
         self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None
     ) -> DataFrame:
         """Delete the keys of ``deletes``, then upsert. Returns a scan of the upserted rows."""
-        if (folder := self._done("changes").get(batch_id)) is None:
-            changes = upserts.withColumn("_deleted", F.lit(False))
-            if deletes is not None:
-                gone = deletes.select(*self.key, F.lit(True).alias("_deleted"))
-                changes = changes.unionByName(gone, allowMissingColumns=True)
-            folder = self._write(changes, "changes", batch_id)
-            if (batch_id + 1) % self.snapshot_every == 0:
-                self._write(self.read().withColumn("_deleted", F.lit(False)), "snapshot", batch_id)
-        return self._scan([folder]).where("NOT _deleted").drop("_batch", "_deleted")
+        marker = f"{self.path}/batches-{batch_id}-{batch_id}-*/{_DONE}"
+        if done := files.matching(self.spark, marker):
+            return self._live(self._scan([_Run(batch_id, batch_id, done[0].removesuffix(_DONE))]))
+        changes = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            gone = deletes.select(*self.key, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        changes = changes.withColumns({"_batch": F.expr(f"{batch_id}L"), "_bucket": self._bucket()})
+        run = self._write(changes, batch_id, batch_id)
+        if self.key:
+            self._compact()
+        return self._live(self._scan([run]))

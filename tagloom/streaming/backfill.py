@@ -1,42 +1,43 @@
 """Bringing a streaming job up to date with a stored table.
 
-The table is delivered in instalments, and the job stops after each one and restarts from its
-checkpoint for the next. That bounds the size of a micro-batch and the work that a failure costs.
+The table is cut once into instalments of about one micro-batch's size. The job stops after each
+and restarts from its checkpoint for the next, which bounds the work that a failure costs.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.operators.ordering import with_range_no
+from tagloom.runtime import files
 from tagloom.sources.tables import read_parquet
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import StreamJob, max_batch_bytes
 
-INSTALMENTS = 3
+MIN_INSTALMENTS = 3
 
 
-def _in_rising_ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
+def _with_instalment(rows: DataFrame, order: str | None, count: int) -> DataFrame:
+    if order is None:
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        return rows.withColumn("instalment", F.pmod(place, count))
     shares = [n / count for n in range(1, count)]
-    cuts = (rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []) if shares else []
-    below = [F.lit(False), *(F.col(order) < cut for cut in cuts), F.lit(True)]
-    return [~start & end for start, end in pairwise(below)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 30 * count)).first()[0]
+    return with_range_no(rows, "instalment", [order], [(cut,) for cut in cuts or ()])
 
 
-def _in_any_order(count: int) -> list[Column]:
-    instalment = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), count)
-    return [instalment == n for n in range(count)]
-
-
-def backfill(job: StreamJob, source: str, inbox: str, instalments: int = INSTALMENTS) -> DataFrame:
+def backfill(job: StreamJob, source: str, inbox: str) -> DataFrame:
     """Deliver the Parquet table ``source`` to the job's inbox, and return the job's result."""
-    rows = read_parquet(job.spark, source, job.input_layout)
-    if job.arrival_order is None:
-        conditions = _in_any_order(instalments)
-    else:
-        conditions = _in_rising_ranges(rows, job.arrival_order, instalments)
-    for condition in conditions:
-        rows.where(condition).write.parquet(inbox, mode="append")
-        job.catch_up(inbox)
+    spark = job.spark
+    count = max(MIN_INSTALMENTS, math.ceil(files.size(spark, source) / max_batch_bytes(spark)))
+    rows = read_parquet(spark, source, job.input_layout)
+    staged = files.unused_sibling(inbox)
+    _with_instalment(rows, job.arrival_order, count).write.parquet(staged, partitionBy="instalment")
+    files.make_folder(spark, inbox)
+    for instalment in range(count):
+        for part in files.matching(spark, f"{staged}/instalment={instalment}/part-*"):
+            files.move(spark, part, f"{inbox}/{instalment}-{part.rpartition('/')[2]}")
+        job.catch_up(inbox, at_once=True)
     return job.result()

@@ -14,6 +14,14 @@ from tagloom.sources.keyed_table import KeyedTable
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import SCHEMAS
 
+BATCH_SETTING = "spark.tagloom.stream.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 1 << 30
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of input files a micro-batch takes at most, unless one file is larger."""
+    return int(spark.conf.get(BATCH_SETTING, str(_DEFAULT_BATCH_BYTES)))
+
 
 def checked_last(order: str, is_earlier: str) -> Column:
     """Aggregate to the greatest ``order``; fail if a new row precedes one of an earlier batch."""
@@ -69,13 +77,19 @@ class StreamJob(ABC):
         """The job's table as it stands."""
         return self.table.read()
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Read new files at an interval such as '1 minute' or, by default, until none is left."""
-        stream = self.spark.readStream.schema(SCHEMAS[self.input_layout]).parquet(inbox)
+    def start(self, inbox: str, every: str | None = None, at_once: bool = False) -> StreamingQuery:
+        """Read new files at an interval such as '1 minute' or, by default, until none is left.
+
+        A backlog is worked off oldest file first, in micro-batches of :func:`max_batch_bytes`.
+        ``at_once`` is for a delivery that is already that small, but whose files are in no order.
+        """
+        limit = {} if at_once else {"maxBytesPerTrigger": max_batch_bytes(self.spark)}
+        reader = self.spark.readStream.schema(SCHEMAS[self.input_layout]).options(**limit)
+        stream = reader.parquet(inbox)
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._apply)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.start(checkpointLocation=self.output.path("progress"))
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, at_once: bool = False) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, at_once=at_once).awaitTermination()

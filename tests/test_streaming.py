@@ -4,12 +4,14 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tagloom.plans import inputs
 from tagloom.sources.keyed_table import KeyedTable
 from tagloom.sources.tables import SCHEMAS
 from tagloom.streaming.counts import CountWords, TrackRuns
 from tagloom.streaming.file_loss import ScoreGrowingFiles
+from tagloom.streaming.job import BATCH_SETTING
 from tagloom.streaming.sentences import AssembleSentences, IngestCsvFiles
 from tests.odd_tables import NOON
 from tests.support import table, tuples
@@ -32,7 +34,7 @@ def _crashing_after_its_merge(job_class):
 
 
 def test_keyed_table_applies_each_batch_once(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], snapshot_every=2)
+    keyed = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], growth=1)
 
     def rows(*pairs):
         return table(spark, keyed.schema, pairs)
@@ -41,13 +43,46 @@ def test_keyed_table_applies_each_batch_once(spark, tmp_path):
     keyed.merge(0, rows(("a", 1), ("b", 1), ("c", 1)))
     keyed.merge(1, rows(("a", 2)), deletes=rows(("a", 0), ("b", 0)))
     keyed.merge(1, rows(("a", 99)))
-    rows(("half-written", 0)).write.parquet(f"{tmp_path}/changes-2-abandoned")
+    rows(("half-written", 0)).write.parquet(f"{tmp_path}/batches-2-2-abandoned")
     assert tuples(keyed.read()) == [("a", 2), ("c", 1)]
     keyed.merge(2, rows(("b", 3)))
     assert tuples(keyed.read()) == [("a", 2), ("b", 3), ("c", 1)]
     assert tuples(keyed.read(before=1, among=rows(("a", 0)).select("k"))) == [("a", 1)]
     scanned = {path.split("/")[-2].rpartition("-")[0] for path in keyed.read().inputFiles()}
-    assert scanned == {"snapshot-1", "changes-2"}
+    assert scanned == {"batches-0-2"}
+
+
+def _runs(folder):
+    return sorted(path.name.split("-")[1:3] for path in folder.glob("batches-*"))
+
+
+def test_small_batches_never_rewrite_a_large_run_or_an_appended_table(spark, tmp_path):
+    for name, key in [("keyed", ["k"]), ("appended", [])]:
+        stored = KeyedTable(spark, f"{tmp_path}/{name}", "k long", key, growth=3)
+        for batch_id, n_rows in enumerate([100_000, 1, 50, 50]):
+            stored.merge(batch_id, spark.range(n_rows, numPartitions=1).toDF("k"))
+        assert stored.read().count() == (100_000 if key else 100_101)
+    assert _runs(tmp_path / "appended") == [[n, n] for n in "0123"]
+    assert _runs(tmp_path / "keyed") == sorted([*_runs(tmp_path / "appended"), ["1", "3"]])
+
+
+def test_reading_a_few_keys_skips_most_of_a_large_table(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    stored = KeyedTable(spark, str(tmp_path), "k long", ["k"], prune_bytes=0)
+    stored.merge(0, spark.range(500_000, numPartitions=1).toDF("k"))
+    found = stored.read(among=table(spark, "k long", [(5,), (77,)]))
+    assert sorted(found.collect()) == [(5,), (77,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path, configure):
+    configure(BATCH_SETTING, 1)
+    job = CountWords(spark, str(tmp_path))
+    lines = table(spark, SCHEMAS["corpus_lines"], [(n, "f", "train", "a") for n in range(2)])
+    lines.repartitionById(2, F.col("line_id").cast("int")).write.parquet(f"{tmp_path}/inbox")
+    assert _deliver(job, (2, "f", "train", "a"))[-1] == ("train", "a", 3, 0, 0)
+    assert job.table.next_batch_id() == 3
 
 
 def test_a_replayed_micro_batch_does_not_extend_sentences_twice(spark, tmp_path):
