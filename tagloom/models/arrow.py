@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tagloom.models.lstm import NO_LABEL, Sequences
-from tagloom.models.model import Model
+from tagloom.models.model import EMBEDDING, Model
 
 _SEQUENCES_AT_ONCE = 256
 _GATES_AT_ONCE = 1 << 23
@@ -54,7 +54,9 @@ def encode(model: Model, examples: pa.RecordBatch) -> pa.RecordBatch:
         raise ValueError("every example needs exactly one label per token")
     unlisted = NO_LABEL if model.is_tagger else model.unknown_id
     labels = _ids(examples["labels"], model.classes, unlisted)
-    if model.pad_class is not None:
+    if not model.is_tagger:
+        labels = model.whole_row_nos(EMBEDDING, labels)
+    elif model.pad_class is not None:
         labels = np.where(labels == model.pad_class, NO_LABEL, labels)
     return encoded.append_column("_labels", as_lists(labels, lengths))
 
@@ -80,15 +82,20 @@ def as_sequences(model: Model, encoded: pa.RecordBatch) -> Sequences:
     )
 
 
-def by_length(model: Model, encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Encoded examples in groups of similar length whose activations fit a fixed budget."""
+def block_tokens(model: Model) -> int:
+    """How many tokens' activations fit a fixed budget."""
     shape = model.shape
     gates_per_token = 4 * shape.hidden_dim * shape.n_layers * (1 + shape.bidirectional)
+    return max(1, _GATES_AT_ONCE // gates_per_token)
+
+
+def by_length(model: Model, encoded: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Encoded examples in groups of similar length, each within the budget or a single example."""
     lengths = lengths_of(encoded["_ids"])
     waiting = np.argsort(lengths, kind="stable")
     while len(waiting):
-        needed = np.cumsum(lengths[waiting[:_SEQUENCES_AT_ONCE]]) * gates_per_token
-        count = max(1, np.searchsorted(needed, _GATES_AT_ONCE, side="right"))
+        needed = np.cumsum(lengths[waiting[:_SEQUENCES_AT_ONCE]])
+        count = max(1, np.searchsorted(needed, block_tokens(model), side="right"))
         yield encoded.take(waiting[:count])
         waiting = waiting[count:]
 

@@ -2,18 +2,21 @@
 
 A model within the broadcast budget goes to the examples, which are not shuffled. Beyond it only
 the layers are broadcast: the examples are dealt into blocks, and each block is cogrouped with the
-embedding rows of just the words it uses. Tasks cannot tell the difference.
+embedding and output rows of just the words it uses. Tasks cannot tell the difference.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,36 +24,67 @@ from pyspark.sql.types import StructType
 from tagloom.functions.arrays import or_empty
 from tagloom.functions.text import UNK
 from tagloom.models.arrow import as_matrix
-from tagloom.models.model import EMBEDDING, WEIGHT, Model, WordTables
+from tagloom.models.model import EMBEDDING, Model
+from tagloom.models.word_tree import TREE
 from tagloom.runtime.scratch import materialize
 from tagloom.runtime.session import ship_package
 
 Task = Callable[[Model, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 SHARD = "shard"
-_TOKENS_PER_BLOCK = 500_000
+_TOKENS_PER_BLOCK = 100_000
+
+_short_lived: ContextVar[list[Broadcast] | None] = ContextVar("broadcasts", default=None)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast ``value``, until the end of the enclosing :func:`short_lived_broadcasts`."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(value)
+    if (made := _short_lived.get()) is not None:
+        made.append(shared)
+    return shared
+
+
+@contextmanager
+def short_lived_broadcasts() -> Iterator[None]:
+    """On leaving the block, destroy what was shared inside it. Store its results first."""
+    made: list[Broadcast] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for shared in made:
+            shared.destroy()
 
 
 def _with_words(layers: Model, rows: pa.Table) -> Model:
-    """Complete the broadcast layers with one block's words. Moments never stored are zero."""
-    width = layers.shape.embedding_dim
-    words = rows.filter(pc.equal(rows["slot_name"], WEIGHT)).sort_by("row_no")
-    row_nos = words["row_no"].to_numpy()
-    slots = {}
-    for slot, tensors in layers.slots.items():
-        stored = rows.filter(pc.equal(rows["slot_name"], slot))
-        embedding = np.zeros((len(row_nos), width), layers.dtype)
-        embedding[np.searchsorted(row_nos, stored["row_no"])] = as_matrix(stored["vals"], width)
-        slots[slot] = {**tensors, EMBEDDING: embedding}
-    lists = {**layers.lists, "word": words["entry_text"].combine_chunks()}
+    """Complete the broadcast layers with one block's rows."""
+    slots = {slot: dict(tensors) for slot, tensors in layers.slots.items()}
+    rows, row_nos = rows.sort_by("row_no"), {}
+    for name, (_, width) in layers.shape.word_tensors().items():
+        own = rows.filter(pc.equal(rows["tensor_name"], name))
+        row_nos[name] = own["row_no"].to_numpy()
+        for slot, tensors in slots.items():
+            tensors[name] = np.array(as_matrix(own[slot], width), layers.dtype)
+    lists = {**layers.lists, "word": rows["entry_text"].drop_null().combine_chunks()}
     return replace(layers, slots=slots, lists=lists, row_nos=row_nos)
 
 
-def _needed_rows(blocks: DataFrame, tables: WordTables) -> DataFrame:
-    """Each block's distinct words with their rows. A common word costs one row per block."""
-    words = F.explode(F.array_append(or_empty("tokens"), UNK)).alias("entry_text")
-    listed = blocks.select(SHARD, words).distinct().join(tables.words, "entry_text")
-    return listed.withColumnRenamed("entry_no", "row_no").join(tables.rows, "row_no")
+def _needed_rows(blocks: DataFrame, model: Model) -> DataFrame:
+    """The rows for each block's distinct words. A common word costs one row per block."""
+    predicts_words = model.shape.word_tree and "labels" in blocks.columns
+    used = F.concat(*map(or_empty, ["tokens", "labels"] if predicts_words else ["tokens"]))
+    words = blocks.select(SHARD, F.explode(F.array_append(used, UNK)).alias("entry_text"))
+    words = words.distinct().join(model.word_tables.words, "entry_text")
+    needed = words.withColumnRenamed("entry_no", "row_no")
+    needed = needed.withColumn("tensor_name", F.lit(EMBEDDING))
+    if predicts_words:
+        nodes = F.explode(model.output.path(F.col("entry_no"))).alias("row_no")
+        paths = words.select(SHARD, nodes, F.lit(TREE).alias("tensor_name")).distinct()
+        needed = needed.unionByName(paths, allowMissingColumns=True)
+    return needed.join(model.word_tables.rows, ["tensor_name", "row_no"])
 
 
 def _in_blocks(examples: DataFrame) -> DataFrame:
@@ -67,9 +101,7 @@ def run_with_model(
     With ``n_shards`` the examples have a ``shard`` column from 0, and each call of the task gets
     exactly one shard.
     """
-    spark = examples.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(replace(model, word_tables=None))
+    shared = share(examples.sparkSession, replace(model, word_tables=None))
     if model.word_tables is None:
         placed = examples.repartitionById(n_shards, SHARD) if n_shards else examples
         return placed.mapInArrow(lambda batches: task(shared.value, batches), schema)
@@ -81,5 +113,5 @@ def run_with_model(
         return pa.Table.from_batches(batches, result)
 
     blocks = examples if n_shards else _in_blocks(examples)
-    needed = _needed_rows(blocks, model.word_tables).withColumnRenamed(SHARD, "_block")
+    needed = _needed_rows(blocks, model).withColumnRenamed(SHARD, "_block")
     return blocks.groupBy(SHARD).cogroup(needed.groupBy("_block")).applyInArrow(run_block, schema)

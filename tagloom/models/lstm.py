@@ -6,8 +6,8 @@ others in its batch. Gates are in the order input, forget, candidate, output.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -22,8 +22,8 @@ class Sequences:
 
     For pieces of longer sequences, ``state`` is where each starts, and ``exit_slope`` is the
     gradient of all later loss with respect to the state it ends in. Both are indexed by
-    (sequence, layer, h or c, unit), and None means zeros. Without ``context`` every token is read
-    as a sequence of its own.
+    (sequence, layer, h or c, unit), with any backward units after the forward ones, and None means
+    zeros. Without ``context`` every token is read as a sequence of its own.
     """
 
     ids: np.ndarray
@@ -91,7 +91,7 @@ class _Layer:
         recurrent = per_gate(self.w_hh)
 
         self.h, self.c = h, c = np.empty((2, n_ways, n + len(x), size), x.dtype)
-        h[:, :n], c[:, :n] = (0, 0) if state is None else state[packing.order].swapaxes(0, 1)
+        h[:, :n], c[:, :n] = (0, 0) if state is None else self._by_direction(state)
         for before, start, width in packing.steps:
             now, kept = slice(start, start + width), slice(n + start, n + start + width)
             z = self.gates[:, :, now]
@@ -103,7 +103,16 @@ class _Layer:
             memory += i[:, now] * g[:, now]
             np.multiply(o[:, now], np.tanh(memory), out=h[:, kept])
         self.output = h[np.arange(n_ways), n + packing.place[:n_ways].T].reshape(-1, n_ways * size)
-        self.exit_state = np.stack([h[0, packing.final], c[0, packing.final]], axis=1)
+        self.exit_state = self._by_sequence(np.stack([h[:, packing.final], c[:, packing.final]]))
+
+    def _by_direction(self, states: np.ndarray) -> np.ndarray:
+        """(sequence, h or c, unit) as (h or c, direction, packed sequence, unit)."""
+        packed = states[self.packing.order]
+        return packed.reshape(len(packed), 2, len(self.cells), -1).transpose(1, 2, 0, 3)
+
+    @staticmethod
+    def _by_sequence(states: np.ndarray) -> np.ndarray:
+        return states.transpose(2, 0, 1, 3).reshape(states.shape[2], 2, -1)
 
     def backward(
         self, d_output: np.ndarray, d_exit: np.ndarray | None, gradient: Tensors, window: int | None
@@ -127,7 +136,7 @@ class _Layer:
         by_gate = d_z.reshape(n_ways, -1, 4, size).transpose(2, 0, 1, 3)
         later_h, later_c = later = np.zeros((2, n_ways, n, size), d_z.dtype)
         if d_exit is not None:
-            later[:, 0] = d_exit[packing.order].swapaxes(0, 1)
+            later[:] = self._by_direction(d_exit)
         for step_no, (_, start, width) in reversed(list(enumerate(packing.steps))):
             now = slice(start, start + width)
             via_h = d_h[:, now] + later_h[:, :width]
@@ -148,7 +157,7 @@ class _Layer:
             gradient[f"{cell}.b_ih"] += d_bias
             gradient[f"{cell}.b_hh"] += d_bias
             d_x = d_x + (d_z[way] @ self.w_ih[way])[packing.place[way]]
-        return d_x, later[:, 0].swapaxes(0, 1)[packing.rank]
+        return d_x, self._by_sequence(later[:, :, packing.rank])
 
 
 class Pass:
@@ -178,6 +187,11 @@ class Pass:
         self.features = x
         self.exit_state = np.stack([layer.exit_state for layer in self._layers], axis=1)
 
+    def forward_only(self) -> Pass:
+        """Let go of the activations that only :meth:`backward` needs."""
+        self._layers = []
+        return self
+
     def _drop(self, x: np.ndarray) -> np.ndarray:
         if self._dropout is None:
             return x
@@ -205,3 +219,38 @@ class Pass:
         rows, starts = np.unique(ids[order], return_index=True)
         gradient["embedding"][rows] += np.add.reduceat(self._undrop(d_x)[order], starts)
         return entry_slope
+
+
+def read_in_blocks(
+    weights: Tensors, sequences: Sequences, max_tokens: int
+) -> Iterator[tuple[Sequences, Pass]]:
+    """Forward passes that cover the tokens in order. A lone long sequence takes several.
+
+    Only the states at the cuts are kept from block to block. With two directions, each sweep over
+    the blocks settles one more layer's states, so the last sweep reads as one whole pass would.
+    """
+    if len(sequences.lengths) > 1 or len(sequences.ids) <= max_tokens:
+        yield sequences, Pass(weights, sequences).forward_only()
+        return
+    n_layers = sum(name.endswith("fwd.w_hh") for name in weights)
+    size, n_ways = weights["l0.fwd.w_hh"].shape[1], 1 + ("l0.bwd.w_hh" in weights)
+    n_blocks = -(-len(sequences.ids) // max_tokens)
+    # The spare entry takes what leaves the sequence at either end.
+    entries = np.zeros((n_blocks + 1, 1, n_layers, 2, n_ways * size))
+    entries[0] = 0 if sequences.state is None else sequences.state
+    for sweeps_left in reversed(range(1 + n_layers * (n_ways > 1 and sequences.context))):
+        way, units = (-1, slice(size, None)) if sweeps_left % 2 else (1, slice(size))
+        for block in range(n_blocks)[::way]:
+            span = slice(block * max_tokens, (block + 1) * max_tokens)
+            ids = sequences.ids[span]
+            part = replace(
+                sequences,
+                ids=ids,
+                lengths=np.array([len(ids)]),
+                labels=None if sequences.labels is None else sequences.labels[span],
+                state=entries[block] if sequences.context else None,
+            )
+            read = Pass(weights, part).forward_only()
+            entries[block + way, ..., units] = read.exit_state[-1:, ..., units]
+            if not sweeps_left:
+                yield part, read

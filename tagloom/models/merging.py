@@ -113,15 +113,15 @@ def _explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             rows = _unpacked(block)
             yield pa.record_batch(
                 {
-                    "slot_name": pa.repeat(block["slot_name"], len(rows.row_nos)),
+                    "tensor_name": pa.repeat(block["tensor_name"], len(rows.row_nos)),
                     "row_no": rows.row_nos,
-                    "weight": rows.weights,
+                    "mass": rows.weights,
                     "vals": as_rows(rows.vals.astype(np.float64)),
                 }
             )
 
 
 def block_rows(merged: DataFrame) -> DataFrame:
-    """The merged blocks of one tensor as one row per matrix row, still on the executors."""
-    schema = "slot_name string, row_no long, weight double, vals array<double>"
+    """Merged blocks as one row per matrix row, with its summed weight as ``mass``."""
+    schema = "tensor_name string, row_no long, mass double, vals array<double>"
     return merged.mapInArrow(_explode_blocks, schema)

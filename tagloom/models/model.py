@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.functions.text import PAD, UNK
+from tagloom.models import softmax
 from tagloom.models.lstm import Tensors
+from tagloom.models.word_tree import TREE, WordTree
 
 EMBEDDING = "embedding"
 WEIGHT = "weight"
 MOMENTS = ("adam_m", "adam_v")
 
 BROADCAST_SETTING = "spark.tagloom.model.maxBroadcastBytes"
+TRAINED_WORDS_SETTING = "spark.tagloom.training.maxWordBytes"
 _DEFAULT_BROADCAST_BYTES = 768 << 20
+_DEFAULT_TRAINED_WORD_BYTES = 32 << 20
 
 
 class ModelError(ValueError):
@@ -29,6 +35,11 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def trained_word_budget(spark: SparkSession) -> int:
+    """How many bytes of word rows may travel with the layers in every leg of training."""
+    return int(spark.conf.get(TRAINED_WORDS_SETTING, str(_DEFAULT_TRAINED_WORD_BYTES)))
+
+
 @dataclass(frozen=True)
 class Shape:
     """The sizes that determine all of a model's tensors."""
@@ -39,7 +50,7 @@ class Shape:
     hidden_dim: int
     n_layers: int = 1
     bidirectional: bool = False
-    n_groups: int = 0
+    word_tree: bool = False
 
     def tensors(self) -> dict[str, tuple[int, int]]:
         """The rows and the width of every tensor."""
@@ -52,33 +63,49 @@ class Shape:
                 shapes[f"{cell}.w_hh"] = (n_gates, self.hidden_dim)
                 shapes[f"{cell}.b_ih"] = shapes[f"{cell}.b_hh"] = (1, n_gates)
             width = len(directions) * self.hidden_dim
-        for layer, n_choices in {"out": self.n_classes, "group": self.n_groups}.items():
-            if n_choices:
-                shapes |= {f"{layer}.weight": (n_choices, width), f"{layer}.bias": (1, n_choices)}
-        return shapes
+        if self.word_tree:
+            return shapes | {TREE: (self.n_words, width + 1)}
+        return shapes | {"out.weight": (self.n_classes, width), "out.bias": (1, self.n_classes)}
+
+    def word_tensors(self) -> dict[str, tuple[int, int]]:
+        """The tensors that grow with the vocabulary and of which a token reads only a few rows."""
+        return {name: size for name, size in self.tensors().items() if name in (EMBEDDING, TREE)}
 
     @property
     def n_parameters(self) -> int:
         """The number of trainable values."""
         return sum(rows * width for rows, width in self.tensors().values())
 
-    def words_fit(self, budget: int, bytes_per_value: int, word_bytes: int) -> bool:
-        """Whether the words and their embeddings fit a broadcast, beside the layers that must."""
-        n_embedding = self.n_words * self.embedding_dim
-        layer_bytes = (self.n_parameters - n_embedding) * bytes_per_value
-        if layer_bytes > budget:
+    def words_fit(
+        self,
+        spark: SparkSession,
+        bytes_per_value: int,
+        text_bytes: int,
+        is_tagger: bool,
+        for_training: bool,
+    ) -> bool:
+        """Whether the words and their rows may be in memory, beside the layers that must be."""
+        budget = broadcast_budget(spark)
+        row_bytes = bytes_per_value * sum(map(math.prod, self.word_tensors().values()))
+        layer_bytes = bytes_per_value * self.n_parameters - row_bytes
+        word_bytes = row_bytes + text_bytes
+        needs_all_words = not (is_tagger or self.word_tree)
+        if (needed := layer_bytes + needs_all_words * word_bytes) > budget:
             raise ModelError(
-                f"the layers need {layer_bytes} bytes in every task, more than {BROADCAST_SETTING}"
-                " allows: raise it, narrow the layers or give a language model a shortlist"
+                f"the model needs {needed} bytes in every task, more than {BROADCAST_SETTING}"
+                " allows: raise it, narrow the layers or give a language model a word tree"
             )
-        return layer_bytes + n_embedding * bytes_per_value + word_bytes <= budget
+        if for_training:
+            budget = min(budget, layer_bytes + trained_word_budget(spark))
+        return needs_all_words or layer_bytes + word_bytes <= budget
 
 
 @dataclass(frozen=True)
 class WordTables:
     """A vocabulary that is too large to broadcast, left as tables.
 
-    ``words`` is ``(entry_no, entry_text)`` and ``rows`` is ``(slot_name, row_no, vals)``.
+    ``words`` is ``(entry_no, entry_text)``. ``rows`` is ``(tensor_name, row_no)`` with one array
+    column per slot.
     """
 
     words: DataFrame
@@ -90,8 +117,8 @@ class Model:
     """Weights, optimizer state, word and tag lists, and how far training has got.
 
     ``slots`` holds the weights and any Adam moments. With ``word_tables`` the word list and the
-    embeddings are not here: each task then gets a model with only the words it needs, and
-    ``row_nos`` gives their places in the whole list.
+    word tensors are not here: each task then gets a model with only the rows it needs, and
+    ``row_nos`` gives their numbers in each whole tensor.
     """
 
     shape: Shape
@@ -104,7 +131,7 @@ class Model:
     settings: dict = field(default_factory=dict)
     history: tuple[dict, ...] = ()
     word_tables: WordTables | None = None
-    row_nos: np.ndarray | None = None
+    row_nos: dict[str, np.ndarray] = field(default_factory=dict)
 
     @property
     def weights(self) -> Tensors:
@@ -114,13 +141,27 @@ class Model:
     @property
     def dtype(self) -> np.dtype:
         """The precision of the tensors."""
-        return self.weights["out.bias"].dtype
+        return self.weights["l0.fwd.w_hh"].dtype
 
     @property
     def is_tagger(self) -> bool:
         """True for a tagger, false for a next-word model."""
         return "tag" in self.lists
 
+    @property
+    def kind(self) -> str:
+        """'language', 'one_way' or 'bidirectional'."""
+        if not self.is_tagger:
+            return "language"
+        return "bidirectional" if self.shape.bidirectional else "one_way"
+
+    @property
+    def output(self):
+        """The output layer's arithmetic: its ``losses`` and ``class_scores``."""
+        if self.shape.word_tree:
+            return WordTree(self.shape.n_words, self.row_nos.get(TREE))
+        return softmax
+
     @property
     def has_context(self) -> bool:
         """False for a tagger that reads every word on its own."""
@@ -148,20 +189,31 @@ class Model:
 
     @property
     def state_shape(self) -> tuple[int, int, int]:
-        """One sequence's recurrent state: (layer, h or c, unit)."""
-        return self.shape.n_layers, 2, self.shape.hidden_dim
+        """One sequence's recurrent state: (layer, h or c, unit of any direction)."""
+        return self.shape.n_layers, 2, self.shape.hidden_dim * (1 + self.shape.bidirectional)
 
-    def word_row_nos(self, ids: np.ndarray) -> np.ndarray:
-        """The places in the whole word list of some of this model's embedding rows."""
-        return ids if self.row_nos is None else self.row_nos[ids]
+    def whole_row_nos(self, name: str, places: np.ndarray) -> np.ndarray:
+        """The numbers, in the whole tensor, of the rows at these places."""
+        return self.row_nos[name][places] if name in self.row_nos else places
 
     def without_moments(self) -> Model:
         """The model as needed for scoring."""
         tables = self.word_tables
         if tables is not None:
-            tables = replace(tables, rows=tables.rows.where(f"slot_name = '{WEIGHT}'"))
+            tables = replace(tables, rows=tables.rows.drop(*MOMENTS))
         return replace(self, slots={WEIGHT: self.weights}, word_tables=tables)
 
+    def with_moments(self) -> Model:
+        """The model as needed for Adam. Moments that it lacks start at zero."""
+        if len(self.slots) > 1:
+            return self
+        zeros = {name: np.zeros_like(matrix) for name, matrix in self.weights.items()}
+        tables = self.word_tables
+        if tables is not None:
+            blank = dict.fromkeys(MOMENTS, F.expr(f"array_repeat(0F, array_size({WEIGHT}))"))
+            tables = replace(tables, rows=tables.rows.withColumns(blank))
+        return replace(self, slots=self.slots | dict.fromkeys(MOMENTS, zeros), word_tables=tables)
+
     def astype(self, dtype: type) -> Model:
         """A copy with its own tensors in the given precision."""
         slots = {

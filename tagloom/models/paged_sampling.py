@@ -1,0 +1,126 @@
+"""Sampling text from a next-word model whose rows are tables.
+
+Drawing a word walks down the word tree, so the rows that a sample will need are not known in
+advance. The top of the tree and the earliest words, which are mostly the commonest, are broadcast.
+A sample runs until it needs another row, and then meets the page with that row in the next pass.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import ChainMap
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagloom.models import lstm
+from tagloom.models.execution import share, short_lived_broadcasts
+from tagloom.models.model import EMBEDDING, WEIGHT, Model, broadcast_budget
+from tagloom.models.word_tree import TREE, WordTree
+from tagloom.runtime.scratch import discard, materialize, read_together
+
+_PAGE_LEVELS = 10
+_HEAD_PAGES = 32
+_SAMPLES_PER_GROUP = 1000
+
+Rows = Mapping[int, tuple[np.ndarray, str | None]]
+
+
+def draw_stream(sample_id: int, draw_key: int) -> np.random.Generator:
+    """A sample's random numbers: first its start word, then one per word."""
+    key = np.array([sample_id, draw_key], np.int64).view(np.uint64)
+    return np.random.Generator(np.random.Philox(key=key))
+
+
+def _by_node(rows: pa.Table) -> Rows:
+    values = (row.values.to_numpy().astype(np.float64) for row in rows[WEIGHT])
+    return dict(zip(rows["node"].to_pylist(), zip(values, rows["entry_text"].to_pylist())))
+
+
+def _advance(sample: dict, layers: lstm.Tensors, tree: WordTree, rows: Rows) -> dict:
+    """The sample at the next node that is not at hand, with the words ``drawn`` on the way."""
+    stream = draw_stream(sample["sample_id"], sample["draw_key"])
+    start = tree.leaves(int(stream.integers(tree.n_words)))
+    node, pos, uniform, log_prob = (sample[key] for key in ("node", "pos", "uniform", "log_prob"))
+    stream.random(pos + 1)
+    hidden_dim = layers["l0.fwd.w_hh"].shape[1]
+    node, state, drawn = node or start, np.reshape(sample["state"], (1, -1, 2, hidden_dim)), []
+    while pos < sample["n_words"] and node in rows:
+        row, word = rows[node]
+        if word is None:
+            left = 0.5 - 0.5 * math.tanh((row[:-1] @ state[0, -1, 0] + row[-1]) / 2)
+            goes_right = uniform >= left and left < 1
+            chance = 1 - left if goes_right else left
+            node, uniform = 2 * node + goes_right, (uniform - goes_right * left) / chance
+            log_prob += math.log(chance)
+            continue
+        if pos < 0:
+            sample["start_word"] = word
+        else:
+            drawn.append({"pos": pos, "word": word, "log_prob": log_prob})
+        one_word = lstm.Sequences(np.zeros(1, int), np.ones(1, int), state=state)
+        state = lstm.Pass(layers | {EMBEDDING: row[None]}, one_word).exit_state
+        node, pos, uniform, log_prob = 1, pos + 1, stream.random(), 0.0
+    progress = {"node": node, "pos": pos, "uniform": uniform, "log_prob": log_prob}
+    return sample | progress | {"state": state.ravel(), "drawn": drawn}
+
+
+def _page(tree: WordTree) -> Column:
+    """The page of ``node``: that of the leftmost word below it."""
+    leftmost = f"shiftleft(node, {tree.depth + 1} - length(bin(node))) - {1 << tree.depth}"
+    return F.expr(f"shiftright({leftmost}, {_PAGE_LEVELS})")
+
+
+def _node_rows(model: Model) -> DataFrame:
+    """``(node, weight, entry_text, page)``; a leaf has its word and that word's embedding."""
+    rows, words = model.word_tables.rows, model.word_tables.words
+    inner = rows.where(F.col("tensor_name") == TREE).select(F.col("row_no").alias("node"), WEIGHT)
+    leaves = rows.where(F.col("tensor_name") == EMBEDDING).join(words, F.expr("row_no = entry_no"))
+    leaves = leaves.select(model.output.leaves(F.col("row_no")).alias("node"), WEIGHT, "entry_text")
+    nodes = leaves.unionByName(inner, allowMissingColumns=True)
+    return materialize(nodes.withColumn("page", _page(model.output)), "word-pages")
+
+
+@short_lived_broadcasts()
+def sample_by_pages(orders: DataFrame, model: Model) -> DataFrame:
+    """Serve ``(sample_id, draw_key, n_words)`` orders as the same model in memory would."""
+    spark, tree, nodes = orders.sparkSession, model.output, _node_rows(model)
+    page_bytes = 16 * (model.shape.embedding_dim + model.shape.hidden_dim + 64) << _PAGE_LEVELS
+    n_pages = min(_HEAD_PAGES, broadcast_budget(spark) // page_bytes)
+    head = nodes.where(f"page < {n_pages} OR node < {n_pages << _PAGE_LEVELS}")
+    shared = share(spark, (model.weights, _by_node(head.toArrow())))
+
+    def run_page(samples: pa.Table, page: pa.Table) -> pa.Table:
+        layers, common = shared.value
+        rows = ChainMap(common, _by_node(page))
+        advanced = [_advance(sample, layers, tree, rows) for sample in samples.to_pylist()]
+        return pa.Table.from_pylist(advanced, samples.schema)
+
+    waiting = materialize(
+        orders.selectExpr(
+            "*",
+            "0L AS node",
+            "-1 AS pos",
+            "0D AS uniform",
+            "0D AS log_prob",
+            f"array_repeat(0D, {math.prod(model.state_shape)}) AS state",
+            "string(NULL) AS start_word",
+            "CAST(NULL AS array<struct<pos: int, word: string, log_prob: double>>) AS drawn",
+        ),
+        "samples",
+    )
+    passes = [waiting]
+    while n_waiting := waiting.count():
+        salt = F.pmod(F.xxhash64("sample_id"), n_waiting // _SAMPLES_PER_GROUP + 1)
+        asking = waiting.withColumns({"page": _page(tree), "salt": salt})
+        pages = asking.select("page", "salt").distinct().join(nodes, "page")
+        pages = pages.withColumnsRenamed({"page": "_page", "salt": "_salt"})
+        met = asking.groupBy("page", "salt").cogroup(pages.groupBy("_page", "_salt"))
+        passes.append(materialize(met.applyInArrow(run_page, asking.schema), "samples"))
+        waiting = passes[-1].where("pos < n_words")
+    discard(nodes)
+    words = read_together(passes).select("sample_id", "start_word", F.inline("drawn"))
+    return words.select("sample_id", "pos", "start_word", "word", "log_prob")

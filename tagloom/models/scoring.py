@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagloom.models import lstm, softmax, updates
-from tagloom.models.arrow import as_lists, as_rows, as_sequences, in_chunks
+from tagloom.models.arrow import as_lists, as_rows, as_sequences, block_tokens, in_chunks
 from tagloom.models.execution import run_with_model
-from tagloom.models.model import Model
+from tagloom.models.model import EMBEDDING, Model, ModelError
 from tagloom.operators.tokens import lowercase_tokens, per_token
 
 # What can be asked of each example. Only what is asked for is computed and sent back.
@@ -26,6 +26,7 @@ OUTPUTS = {
     "log_probs": "array<array<double>>",
     "n_tokens": "long",
     "n_labelled": "long",
+    "n_unknown": "long",
     "n_unknown_labels": "long",
     "n_correct": "long",
     "loss_sum": "double",
@@ -34,16 +35,14 @@ OUTPUTS = {
 }
 TALLIES = ("n_tokens", "n_labelled", "n_correct", "loss_sum")
 
-_INPUTS = ("tokens", "labels", "state", "exit_slope")
+_INPUTS = ("tokens", "labels", "state", "exit_slope", "emphasis")
 
 
 class _Outputs:
-    """One chunk's forward pass, with a method for each of ``OUTPUTS``."""
+    """One forward pass, with a method for each of ``OUTPUTS``."""
 
-    def __init__(self, model: Model, chunk: pa.RecordBatch):
-        self._model = model
-        self._sequences = as_sequences(model, chunk)
-        self._pass = lstm.Pass(model.weights, self._sequences)
+    def __init__(self, model: Model, sequences: lstm.Sequences, read: lstm.Pass):
+        self._model, self._sequences, self._pass = model, sequences, read
         self._top = model.weights, self._pass.features
 
     @cached_property
@@ -52,7 +51,7 @@ class _Outputs:
 
     @cached_property
     def _losses(self) -> np.ndarray:
-        return softmax.losses(*self._top, self._sequences.labels)[0]
+        return self._model.output.losses(*self._top, self._sequences.labels)[0]
 
     def _per_token(self, values: pa.Array | np.ndarray) -> pa.ListArray:
         return as_lists(values, self._sequences.lengths)
@@ -77,7 +76,8 @@ class _Outputs:
         )
 
     def log_probs(self):
-        return self._per_token(as_rows(softmax.log_probs(*self._top).astype(np.float64)))
+        log_probs = softmax.normalised(self._model.output.class_scores(*self._top))
+        return self._per_token(as_rows(log_probs.astype(np.float64)))
 
     def n_tokens(self):
         return self._sequences.lengths
@@ -85,10 +85,16 @@ class _Outputs:
     def n_labelled(self):
         return self._summed(self._sequences.labels != lstm.NO_LABEL)
 
+    def n_unknown(self):
+        return self._summed(self._sequences.ids == self._model.unknown_id)
+
     def n_unknown_labels(self):
-        return self._summed(self._sequences.labels == self._model.unknown_id)
+        unknown = self._model.whole_row_nos(EMBEDDING, self._model.unknown_id)
+        return self._summed(self._sequences.labels == unknown)
 
     def n_correct(self):
+        if not self._model.is_tagger:
+            return np.zeros_like(self._sequences.lengths)
         return self._summed(self._best == self._sequences.labels)
 
     def loss_sum(self):
@@ -100,17 +106,35 @@ class _Outputs:
     def entry_slope(self):
         labels = self._sequences.labels
         unused = updates.zeros_like(self._model.weights)
-        _, d_features = softmax.losses(*self._top, labels, np.ones(len(labels)), unused)
+        _, d_features = self._model.output.losses(*self._top, labels, np.ones(len(labels)), unused)
         return as_rows(self._pass.backward(d_features, unused).astype(np.float64))
 
 
+def _of_whole(name: str, of_blocks: list):
+    """One sequence's output from those of its blocks."""
+    if len(of_blocks) == 1 or name == "exit_state":
+        return of_blocks[-1]
+    if isinstance(of_blocks[0], np.ndarray):
+        return np.sum(of_blocks, axis=0)
+    values = pa.concat_arrays([block.values for block in of_blocks])
+    return as_lists(values, [len(values)])
+
+
 def _score_batches(
     keep: list[str], outputs: list[str], model: Model, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(model, batches):
-        computed = _Outputs(model, chunk)
+        sequences, found = as_sequences(model, chunk), {name: [] for name in outputs}
+        if "entry_slope" in outputs:
+            blocks = [(sequences, lstm.Pass(model.weights, sequences))]
+        else:
+            blocks = lstm.read_in_blocks(model.weights, sequences, block_tokens(model))
+        for part, read in blocks:
+            computed = _Outputs(model, part, read)
+            for name in outputs:
+                found[name].append(getattr(computed, name)())
         columns = {name: chunk[name] for name in keep}
-        yield pa.record_batch(columns | {name: getattr(computed, name)() for name in outputs})
+        yield pa.record_batch(columns | {name: _of_whole(name, found[name]) for name in outputs})
 
 
 def model_inputs(examples: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
@@ -134,7 +158,8 @@ def score(
     """One row per example with the columns ``keep`` and the chosen ``OUTPUTS``.
 
     Each example is scored on its own, from its ``state`` if it has one. Tokens are lower-cased
-    first if the model was trained that way, and unlisted ones read as ``<unk>``.
+    first if the model was trained that way, and unlisted ones read as ``<unk>``. A long example is
+    read in blocks, so its activations take no more memory than a short one's.
     """
     narrow = model_inputs(examples, model, keep)
     schema = _result_schema(narrow, keep, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs))
@@ -173,8 +198,10 @@ def _rank_next(
     keep: list[str], count: int, model: Model, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(model, batches):
-        last_h = lstm.Pass(model.weights, as_sequences(model, chunk)).exit_state[:, -1, 0]
-        log_probs = softmax.log_probs(model.weights, last_h)
+        prompts = as_sequences(model, chunk)
+        for _, read in lstm.read_in_blocks(model.weights, prompts, block_tokens(model)):
+            last_h = read.exit_state[:, -1, 0]
+        log_probs = softmax.normalised(model.output.class_scores(model.weights, last_h))
         each = np.arange(len(chunk))
         for rank_no in range(1, min(count, len(model.classes)) + 1):
             best = log_probs.argmax(axis=1)
@@ -193,6 +220,8 @@ def predict_next_words(
     prompts: DataFrame, model: Model, keep: Sequence[str], count: int = 5
 ) -> DataFrame:
     """``(keep, rank_no, word, probability)`` for the likeliest words after each ``tokens``."""
+    if model.word_tables is not None:
+        raise ModelError("ranking all words needs a model within the broadcast budget")
     narrow = model_inputs(prompts, model, keep)
     schema = _result_schema(narrow, keep, "rank_no int, word string, probability double")
     task = partial(_rank_next, list(keep), count)

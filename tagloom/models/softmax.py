@@ -1,10 +1,4 @@
-"""The output layer: from a token's features to class probabilities, and back.
-
-It is either one softmax over all classes or, if the weights include ``group.weight``, two in a
-row: first over groups of consecutive classes, then within the group (Goodman, 2001). Both give
-exact probabilities, but the second finds a label's at the square root of the cost, which is what
-keeps a language model's training linear in the corpus while its vocabulary grows.
-"""
+"""The usual output layer: one softmax over all classes, from a token's features and back."""
 
 from __future__ import annotations
 
@@ -18,48 +12,28 @@ _SCORES_AT_ONCE = 1 << 16
 _MIN_ROWS_AT_ONCE = 64
 
 
-def _linear(weights: Tensors, layer: str, features: np.ndarray, span=slice(None)) -> np.ndarray:
-    scores = features @ weights[f"{layer}.weight"][span].T
-    scores += weights[f"{layer}.bias"][:, span]
+def class_scores(weights: Tensors, features: np.ndarray) -> np.ndarray:
+    """Every class's log-probability, up to a constant per row."""
+    scores = features @ weights["out.weight"].T
+    scores += weights["out.bias"]
     return scores
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
+def normalised(scores: np.ndarray) -> np.ndarray:
+    """Class scores as log-probabilities."""
     shifted = scores - scores.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def group_size(weights: Tensors) -> int:
-    """How many consecutive classes form a group; without groups, all of them."""
-    return -(-len(weights["out.weight"]) // len(weights.get("group.weight", [None])))
-
-
-def class_scores(weights: Tensors, features: np.ndarray) -> np.ndarray:
-    """Every class's log-probability, up to a constant per row."""
-    scores = _linear(weights, "out", features)
-    if "group.weight" not in weights:
-        return scores
-    starts = np.arange(0, scores.shape[1], group_size(weights))
-    group_of = np.arange(scores.shape[1]) // group_size(weights)
-    scores -= np.maximum.reduceat(scores, starts, axis=1)[:, group_of]
-    totals = np.add.reduceat(np.exp(scores), starts, axis=1)
-    return scores + (_linear(weights, "group", features) - np.log(totals))[:, group_of]
-
-
-def log_probs(weights: Tensors, features: np.ndarray) -> np.ndarray:
-    """Every class's log-probability."""
-    return _log_softmax(class_scores(weights, features))
-
-
-def _in_slices(n_rows: int, n_classes: int) -> Iterator[slice]:
-    stride = max(_MIN_ROWS_AT_ONCE, _SCORES_AT_ONCE // n_classes)
+def _in_slices(n_rows: int, weights: Tensors) -> Iterator[slice]:
+    stride = max(_MIN_ROWS_AT_ONCE, _SCORES_AT_ONCE // len(weights["out.weight"]))
     return (slice(start, start + stride) for start in range(0, n_rows, stride))
 
 
 def best_classes(weights: Tensors, features: np.ndarray, banned: int | None = None) -> np.ndarray:
     """Each token's likeliest class other than ``banned``; the first wins ties."""
     best = np.empty(len(features), np.int64)
-    for rows in _in_slices(len(features), len(weights["out.weight"])):
+    for rows in _in_slices(len(features), weights):
         scores = class_scores(weights, features[rows])
         if banned is not None:
             scores[:, banned] = -np.inf
@@ -67,20 +41,6 @@ def best_classes(weights: Tensors, features: np.ndarray, banned: int | None = No
     return best
 
 
-def _choices(weights: Tensors, labels: np.ndarray) -> Iterator[tuple]:
-    """The softmaxes on the way to the labels: layer, its classes, the tokens and their picks."""
-    labelled = np.flatnonzero(labels != NO_LABEL)
-    size = group_size(weights)
-    if "group.weight" not in weights:
-        yield "out", slice(0, size), labelled, labels[labelled]
-        return
-    groups, places = np.divmod(labels[labelled], size)
-    yield "group", slice(0, len(weights["group.weight"])), labelled, groups
-    for group in np.unique(groups).tolist():
-        within = groups == group
-        yield "out", slice(group * size, (group + 1) * size), labelled[within], places[within]
-
-
 def losses(
     weights: Tensors,
     features: np.ndarray,
@@ -95,20 +55,20 @@ def losses(
     """
     found = np.zeros(len(features))
     d_features = None if shares is None else np.zeros_like(features)
-    for layer, span, all_tokens, all_picks in _choices(weights, labels):
-        for rows in _in_slices(len(all_tokens), span.stop - span.start):
-            tokens = all_tokens[rows]
-            x = features[tokens]
-            picked = (np.arange(len(tokens)), all_picks[rows])
-            scores = _linear(weights, layer, x, span)
-            scores -= scores.max(axis=1, keepdims=True)
-            of_label = scores[picked]
-            total = np.exp(scores, out=scores).sum(axis=1)
-            found[tokens] += np.log(total) - of_label
-            if shares is not None:
-                scores[picked] -= total
-                factor = (shares[tokens] / total).astype(x.dtype)[:, None]
-                d_features[tokens] += scores @ weights[f"{layer}.weight"][span] * factor
-                gradient[f"{layer}.weight"][span] += scores.T @ (x * factor)
-                gradient[f"{layer}.bias"][:, span] += factor.T @ scores
+    labelled = np.flatnonzero(labels != NO_LABEL)
+    for rows in _in_slices(len(labelled), weights):
+        tokens = labelled[rows]
+        x = features[tokens]
+        picked = (np.arange(len(tokens)), labels[tokens])
+        scores = class_scores(weights, x)
+        scores -= scores.max(axis=1, keepdims=True)
+        of_label = scores[picked]
+        total = np.exp(scores, out=scores).sum(axis=1)
+        found[tokens] = np.log(total) - of_label
+        if shares is not None:
+            scores[picked] -= total
+            factor = (shares[tokens] / total).astype(x.dtype)[:, None]
+            d_features[tokens] = scores @ weights["out.weight"] * factor
+            gradient["out.weight"] += scores.T @ (x * factor)
+            gradient["out.bias"] += factor.T @ scores
     return found, d_features

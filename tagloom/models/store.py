@@ -16,6 +16,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +26,14 @@ from pyspark.sql import functions as F
 
 from tagloom.models import validation
 from tagloom.models.arrow import as_matrix, as_rows
-from tagloom.models.model import (
-    EMBEDDING,
-    MOMENTS,
-    WEIGHT,
-    Model,
-    ModelError,
-    Shape,
-    WordTables,
-    broadcast_budget,
-)
+from tagloom.models.model import MOMENTS, WEIGHT, Model, ModelError, Shape, WordTables
 from tagloom.runtime import files
 from tagloom.runtime.parallel import together
+from tagloom.runtime.scratch import materialize
 from tagloom.sources.tables import read_table
 
 _META = "meta"
+_EXPORTS_AT_ONCE = 8
 _MANIFEST = "manifest.json"
 _VERSIONS = "v" + "[0-9]" * 6
 _LIST_SCHEMA = "list_name string, entry_no long, entry_text string"
@@ -84,6 +78,23 @@ def write_tables(tables: ModelTables, folder: str) -> None:
     files.publish_bytes(tables.tensors.sparkSession, f"{version}/{_MANIFEST}", content)
 
 
+def export_catalog(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Save every model of the checkpoint tables, sound or not, under its URL-quoted name.
+
+    The tables do not say which models read lower case; the bidirectional ones are taken to.
+    """
+    weights = read_table(spark, data_dir, "checkpoint_rows").where(F.col("slot_name") == WEIGHT)
+    models = weights.groupBy("model_name").agg(F.expr("any(tensor_name LIKE '%.bwd.%')")).collect()
+
+    def export(name: str, lowercase: bool) -> None:
+        tables = replace(catalog_tables(spark, data_dir, name), manifest={"lowercase": lowercase})
+        write_tables(tables, f"{folder}/{quote(name, safe='')}")
+
+    for first in range(0, len(models), _EXPORTS_AT_ONCE):
+        some = models[first : first + _EXPORTS_AT_ONCE]
+        together(spark, *(partial(export, *model) for model in some))
+
+
 def has_model(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a complete version."""
     return bool(files.matching(spark, f"{folder}/{_VERSIONS}/{_MANIFEST}"))
@@ -123,17 +134,18 @@ def _list_rows(name: str, entries: pa.Array) -> pa.Table:
     )
 
 
-def _embedding_rows(model: Model) -> DataFrame:
-    """The word tables' rows in every slot. A row that was never trained gets zero moments."""
-    tables = model.word_tables
-    slots = F.explode(F.lit(list(model.slots))).alias("slot_name")
-    wanted = tables.words.select(slots, F.col("entry_no").alias("row_no"))
-    return wanted.join(tables.rows, ["slot_name", "row_no"], "left").selectExpr(
-        "slot_name",
-        f"'{EMBEDDING}' AS tensor_name",
-        "row_no",
-        f"nvl(vals, array_repeat(0F, {model.shape.embedding_dim})) AS vals",
-    )
+def _word_rows(model: Model, value_type: str) -> DataFrame:
+    """The word tables' rows, one per slot."""
+    slots = [F.col(slot).cast(value_type).alias(slot) for slot in model.slots]
+    return model.word_tables.rows.unpivot(["tensor_name", "row_no"], slots, "slot_name", "vals")
+
+
+def _side_by_side(rows: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """Stored rows with one column per slot."""
+    if len(slots) == 1:
+        return rows.select("tensor_name", "row_no", F.col("vals").alias(WEIGHT))
+    by_slot = rows.groupBy("tensor_name", "row_no").pivot("slot_name", list(slots))
+    return materialize(by_slot.agg(F.first("vals")), "words")
 
 
 def to_tables(spark: SparkSession, model: Model) -> ModelTables:
@@ -146,11 +158,10 @@ def to_tables(spark: SparkSession, model: Model) -> ModelTables:
         for name, matrix in tensors.items()
     ]
     tensors = spark.createDataFrame(pa.concat_tables(matrices))
-    lists = spark.createDataFrame(
-        pa.concat_tables(_list_rows(*item) for item in model.lists.items())
-    )
+    in_memory = {"word": pa.array([], pa.string())} | model.lists
+    lists = spark.createDataFrame(pa.concat_tables(_list_rows(*item) for item in in_memory.items()))
     if model.word_tables is not None:
-        tensors = tensors.unionByName(_embedding_rows(model))
+        tensors = tensors.unionByName(_word_rows(model, dict(tensors.dtypes)["vals"]))
         lists = lists.unionByName(model.word_tables.words.withColumn("list_name", F.lit("word")))
     described = {"lowercase": model.lowercase, "settings": model.settings, "history": model.history}
     return ModelTables(tensors, lists, {**progress, **described})
@@ -178,7 +189,10 @@ def _gather_lists(entries: pa.Table) -> dict[str, pa.Array]:
 
 
 def restore(tables: ModelTables, with_moments: bool = False) -> Model:
-    """Validate a stored model and bring it into memory, as far as it fits the broadcast budget."""
+    """Validate a stored model and bring it into memory, as far as it fits the broadcast budget.
+
+    ``with_moments`` restores it for training, which leaves far smaller vocabularies as tables.
+    """
     spark = tables.tensors.sparkSession
     wanted = (WEIGHT, *MOMENTS) if with_moments else (WEIGHT,)
     found = validation.inspect(tables.tensors, tables.lists, wanted)
@@ -186,16 +200,14 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     lists, word_tables = tables.lists, None
     # Scoring holds the weights in double precision, and training holds all slots as stored.
     stored_bytes = 8 if dict(tensors.dtypes)["vals"] == "array<double>" else 4
-    bytes_per_value = max(8, stored_bytes * len(found.slots))
-    if not found.shape.words_fit(broadcast_budget(spark), bytes_per_value, found.text_bytes):
-        if not found.is_tagger:
-            raise ModelError("a next-word model must fit the broadcast budget with its words")
-        is_embedding = F.col("tensor_name") == EMBEDDING
+    bytes_per_value = max(8, stored_bytes * len(wanted))
+    shape = found.shape
+    if not shape.words_fit(spark, bytes_per_value, found.text_bytes, found.is_tagger, with_moments):
+        is_word_row = F.col("tensor_name").isin(*shape.word_tensors())
         is_word = F.col("list_name") == "word"
-        word_tables = WordTables(
-            lists.where(is_word).drop("list_name"), tensors.where(is_embedding).drop("tensor_name")
-        )
-        tensors = tensors.where(~is_embedding)
+        word_rows = _side_by_side(tensors.where(is_word_row), found.slots)
+        word_tables = WordTables(lists.where(is_word).drop("list_name"), word_rows)
+        tensors = tensors.where(~is_word_row)
         lists = lists.where(~is_word)
 
     rows, entries = together(spark, tensors.toArrow, lists.toArrow)
@@ -204,8 +216,8 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     meta = {row["tensor_name"]: row["vals"][0] for row in rows.filter(is_meta).to_pylist()}
     described = {**meta, **tables.manifest}
     return Model(
-        shape=found.shape,
-        slots=_gather_slots(rows.filter(pc.invert(is_meta)), found.slots, found.shape),
+        shape=shape,
+        slots=_gather_slots(rows.filter(pc.invert(is_meta)), found.slots, shape),
         lists=_gather_lists(entries),
         lowercase=described.get("lowercase", False),
         epoch=int(described.get("epoch", 0)),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.scores import all_finite
 from tagloom.functions.text import UNK
 from tagloom.models.model import EMBEDDING, MOMENTS, WEIGHT, ModelError, Shape
+from tagloom.models.word_tree import TREE
 from tagloom.runtime.parallel import together
 
 _CELL = r"^(l[0-9]+[.](?:fwd|bwd))[.]"
@@ -81,7 +82,7 @@ def inspect(tensors: DataFrame, lists: DataFrame, slots: Sequence[str] = (WEIGHT
         hidden_dim=widths.get("l0.fwd.w_hh", 0),
         n_layers=max(1, len({cell.split(".")[0] for cell in cells})),
         bidirectional=any(cell.endswith("bwd") for cell in cells),
-        n_groups=widths.get("group.bias", 0),
+        word_tree=TREE in widths,
     )
     stored = (WEIGHT, *MOMENTS) if any(slot != WEIGHT for slot, _ in found) else (WEIGHT,)
     expected = {(slot, name): size for slot in stored for name, size in shape.tensors().items()}

@@ -78,34 +78,37 @@ def sentence_lengths(rows: DataFrame) -> DataFrame:
 
 
 def sentence_pieces(rows: DataFrame, max_tokens: int = PIECE_TOKENS) -> DataFrame:
-    """Clean token rows as ``(sentence_key, piece_no, start, tokens, labels)``, cheap to read again.
+    """Clean token rows as a stored table of ``(sentence_key, piece_no, start, tokens, labels)``.
 
-    Nearly every sentence is a single piece. One that is longer than ``max_tokens``, as happens
-    when keys are lost, is cut into consecutive pieces so that no task has to hold all of it.
-    ``start`` is the place of a piece's first token in its sentence.
+    A sentence of up to ``max_tokens`` is a single piece. A longer one, as happens when keys are
+    lost, is cut after every ``max_tokens`` so that no task has to hold all of it. ``start`` is the
+    place of a piece's first token in its sentence.
     """
-    # Row ids are unique, so a fragment has at most ``half`` tokens, and a piece made of the
-    # fragments that start within ``half`` tokens of each other has fewer than twice as many.
-    half = max(1, max_tokens // 2)
-    key = ["sentence_key"]
-    blocks = rows.withColumn("block", F.expr(f"row_id - pmod(row_id, {half})"))
-    fragments = per_sentence(
-        blocks, [*key, "block"], order="row_id", tokens="word", labels="pos_tag"
-    )
+    key, arrays = ["sentence_key"], {"tokens": "word", "labels": "pos_tag"}
+    # Row ids are unique, so a fragment has at most ``max_tokens``.
+    blocks = rows.withColumn("block", F.expr(f"row_id - pmod(row_id, {max_tokens})"))
+    fragments = per_sentence(blocks, [*key, "block"], order="row_id", **arrays)
     fragments = materialize(fragments.withColumn("n", F.array_size("tokens")), "fragments")
-    longest = fragments.groupBy(key).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
-    if (longest or 0) > max_tokens:
-        placed = with_offset(fragments, "start", F.col("n"), ["block"], key)
-        return materialize(_joined_fragments(placed, half), "sentences")
-    return _joined_fragments(fragments.withColumn("start", F.expr("0L")), half)
+    too_long = fragments.groupBy(key).agg(F.sum("n").alias("total")).where(f"total > {max_tokens}")
+    if too_long.isEmpty():
+        return materialize(_joined_fragments(fragments), "sentences")
+
+    marked = lookup(fragments, materialize(too_long, "long-sentences"), "sentence_key")
+    placed = with_offset(marked.where("total IS NOT NULL"), "start", F.col("n"), ["block"], key)
+    tokens = per_token(placed, [*key, "start"], word="tokens", pos_tag="labels").withColumns(
+        {"pos": F.expr("start + pos"), "piece_no": F.expr(f"(start + pos) div {max_tokens}")}
+    )
+    cut = per_sentence(tokens, [*key, "piece_no"], **arrays)
+    cut = cut.withColumn("start", F.col("piece_no") * max_tokens)
+    uncut = _joined_fragments(marked.where("total IS NULL"))
+    return materialize(uncut.unionByName(cut), "sentences")
 
 
-def _joined_fragments(placed: DataFrame, span: int) -> DataFrame:
-    pieces = placed.groupBy("sentence_key", F.expr(f"start div {span}").alias("piece_no")).agg(
-        F.min("start").alias("start"), collect_in_order("block", "tokens", "labels").alias("parts")
-    )
-    flattened = {name: F.flatten(f"parts.{name}") for name in ("tokens", "labels")}
-    return pieces.withColumns(flattened).drop("parts")
+def _joined_fragments(fragments: DataFrame) -> DataFrame:
+    parts = collect_in_order("block", "tokens", "labels").alias("parts")
+    flattened = (f"flatten(parts.{name}) AS {name}" for name in ("tokens", "labels"))
+    whole = fragments.groupBy("sentence_key").agg(parts)
+    return whole.selectExpr("sentence_key", "0L AS piece_no", "0L AS start", *flattened)
 
 
 def piece_tokens(pieces: DataFrame, keep: Sequence[str], **arrays: str) -> DataFrame:

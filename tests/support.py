@@ -40,6 +40,12 @@ def run_sql(data_dir, sql):
     return result.columns, result.fetchall()
 
 
+def latest_output(spark, label):
+    """The folder that a ready-made query last wrote its side results to."""
+    folders = Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/{label}-*")
+    return max(folders, key=lambda folder: folder.stat().st_mtime)
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -1,5 +1,6 @@
-"""A sequence cut into pieces scores exactly as it does whole."""
+"""A sequence cut into pieces scores and trains as it does whole."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -7,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.jobs.csv_tagger import score_pieces
-from tagloom.models import scoring
+from tagloom.models import arrow, epochs, lstm, scoring
 from tagloom.models.carry import with_entry_states, with_exit_slopes
 from tagloom.models.gradients import corpus_gradient
 from tagloom.models.model import ModelError
+from tagloom.models.settings import ONE_WAY_TAGGER
+from tagloom.models.training_set import TrainingSet
 from tagloom.operators import sentences
-from tagloom.plans import inputs
+from tagloom.plans import inference, inputs
 from tests.support import assert_rows, records, table, tuples
 
 PIECES = "name string, piece_no long, tokens array<string>"
@@ -33,6 +36,67 @@ def test_runaway_sentences_are_cut_and_keep_their_context(spark, odd_dir, whole_
     assert_rows(score_pieces(cut, tagger, log_prob="best_log_probs"), expected)
 
 
+def test_only_sentences_over_the_limit_are_cut(whole_and_cut):
+    whole, cut = whole_and_cut
+    expected = whole.selectExpr("sentence_key", "ceil(array_size(tokens) / 16)")
+    assert tuples(cut.groupBy("sentence_key").count()) == tuples(expected)
+
+
+def _trained(spark, odd_dir, pieces, settings, **limit):
+    keyed = pieces.withColumn("example_key", F.xxhash64("sentence_key"))
+    corpus = TrainingSet.of(keyed, settings.seed, **limit)
+    model, tally = epochs.tagger_epoch(inputs.csv_tagger(odd_dir).load(spark), corpus, settings)
+    return np.concatenate([matrix.ravel() for matrix in model.weights.values()]), tally, corpus
+
+
+def test_pieces_train_to_the_same_weights_as_whole_sentences(spark, odd_dir, whole_and_cut):
+    settings = replace(ONE_WAY_TAGGER, batch_size=2, learning_rate=0.05)
+    whole, cut = (_trained(spark, odd_dir, pieces, settings) for pieces in whole_and_cut)
+    assert np.array_equal(whole[0], cut[0]) and whole[1] == cut[1]
+
+
+def test_sentences_too_long_for_a_task_make_the_same_update(spark, odd_dir, whole_and_cut):
+    settings = replace(ONE_WAY_TAGGER, batch_size=1000, learning_rate=0.05)
+    in_one_task = _trained(spark, odd_dir, whole_and_cut[0], settings)
+    weights, tally, corpus = _trained(spark, odd_dir, whole_and_cut[1], settings, max_tokens=0)
+    assert corpus.n_sentences == 0 < corpus.n_runaways
+    assert np.allclose(weights, in_one_task[0], atol=1e-6)
+    assert tally.loss == pytest.approx(in_one_task[1].loss)
+
+
+@pytest.mark.parametrize("query", ["tag_sentences", "line_perplexity", "next_word_predictions"])
+def test_reading_in_blocks_changes_no_result(spark, odd_dir, monkeypatch, query):
+    expected, run = tuples(getattr(inference, query)(spark, odd_dir)), scoring.run_with_model
+
+    def in_tiny_blocks(examples, model, task, schema):
+        def patched(model, batches):
+            with pytest.MonkeyPatch.context() as in_worker:
+                in_worker.setattr(arrow, "_GATES_AT_ONCE", 60)
+                yield from task(model, batches)
+
+        return run(examples, model, patched, schema)
+
+    monkeypatch.setattr(scoring, "run_with_model", in_tiny_blocks)
+    assert_rows(getattr(inference, query)(spark, odd_dir), expected)
+
+
+def test_a_long_line_is_read_in_a_fraction_of_the_memory(spark, odd_dir):
+    weights = inputs.bi_tagger(odd_dir).load(spark).astype(np.float64).weights
+    line = lstm.Sequences(np.arange(4000) % 7, np.array([4000]))
+
+    def total_and_peak(max_tokens):
+        tracemalloc.start()
+        total = sum(
+            read.features.sum() for _, read in lstm.read_in_blocks(weights, line, max_tokens)
+        )
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return total, peak
+
+    whole, in_blocks = total_and_peak(4000), total_and_peak(100)
+    assert in_blocks[0] == pytest.approx(whole[0], rel=1e-12) and in_blocks[1] < whole[1] / 15
+
+
 def test_pieces_are_split_and_rejected_with_their_sentence(whole_and_cut):
     def verdicts(pieces):
         accepted, _ = sentences.separate_unlisted(

@@ -47,3 +47,14 @@ def test_a_partial_update_equals_the_full_one_where_it_reaches():
     for slot, matrix in start.items():
         assert np.allclose(partial[slot]["w"][reached], full[slot]["w"][reached], rtol=1e-12)
         assert np.array_equal(partial[slot]["w"][[0, 2, 4]], matrix[[0, 2, 4]])
+
+
+def test_coasting_equals_updates_without_gradient():
+    random, settings = np.random.default_rng(0), Settings()
+    coasted = {slot: random.random((3, 2)) for slot in ("weight", "adam_m", "adam_v")}
+    stepped, since = {slot: matrix.copy() for slot, matrix in coasted.items()}, np.array([2, 7, 40])
+    for step in range(3, 41):
+        rows = np.flatnonzero(since < step)
+        updates.descend(stepped, rows, np.zeros((len(rows), 2)), step, settings)
+    updates.Coasting(settings, 2, 50).apply(coasted, np.arange(3), since, 40)
+    assert all(np.allclose(coasted[slot], stepped[slot], atol=1e-9, rtol=0) for slot in stepped)
