@@ -17,6 +17,7 @@ from tagloom import plans
 from tagloom.jobs import (
     csv_corpus,
     csv_tagger,
+    evaluation,
     language_corpus,
     language_model,
     sentence_taggers,
@@ -50,6 +51,8 @@ JOBS = {
     "score-csv-corpus": csv_tagger.score_csv_corpus,
     "tag-requests": tagging.tag_requests,
     "tag-documents": tagging.tag_documents,
+    "tag-text-files": tagging.tag_text_files,
+    "evaluate-models": evaluation.evaluate_models,
     "compare-tags": tagging.compare_tags,
     "sample-text": language_model.sample_text,
 }

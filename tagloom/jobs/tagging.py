@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.language_rules import linguistic_tokens
 from tagloom.functions.text import words_and_symbols
+from tagloom.functions.token_rules import TokenRules
 from tagloom.models import scoring
+from tagloom.models.model import ModelError
 from tagloom.models.store import StoredModel
 from tagloom.operators.sentences import labelled_sentences, misaligned_sentences
 from tagloom.operators.tokens import document_sentences, per_token, tokenize_text
 from tagloom.runtime.parallel import spread, together
 from tagloom.sources.outputs import OutputFolder
 from tagloom.sources.tables import read_parquet
+from tagloom.sources.text_files import read_lines
 
 TOKENIZERS = {"plain": words_and_symbols, "english": linguistic_tokens}
 
@@ -51,6 +54,24 @@ def tag_documents(
     )
 
 
+def tag_text_files(
+    spark: SparkSession, source: str, model: StoredModel, output_dir: str, rules: str | None = None
+) -> DataFrame:
+    """Tag plain text files, each line as one sentence, and return one row per token.
+
+    ``rules`` is a table of the language's token rules; without it, words and symbols are the
+    tokens. Writes the returned table ``tagged_tokens``.
+    """
+    if not (tagger := model.load(spark)).is_tagger:
+        raise ModelError("tagging text needs a tagger, not a next-word model")
+    cut = TokenRules.of(read_parquet(spark, rules, "token_rules")) if rules else words_and_symbols
+    place = ["file_name", "line_no"]
+    lines = spread(read_lines(spark, source)).select(*place, cut("line_text").alias("tokens"))
+    tagged = scoring.score(lines, tagger, lines.columns, ["tags", "is_unknown"])
+    tokens = per_token(tagged, place, word="tokens", tag="tags", is_unknown="is_unknown")
+    return OutputFolder(output_dir).table("tagged_tokens", tokens)
+
+
 def compare_tags(
     spark: SparkSession,
     source: str,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.functions.language_rules import linguistic_tokens
 from tagloom.functions.text import lower_each
+from tagloom.functions.token_rules import TokenRules
 from tagloom.operators import ordering, sentences, statistics, tokens
 from tagloom.plans import inputs
 from tagloom.runtime.scratch import materialize
@@ -69,8 +69,9 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linguistic_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request cut by rules for abbreviations, contractions, numbers and addresses."""
-    cut = tokens.tokenize_text(inputs.distinct_requests(spark, data_dir), linguistic_tokens)
+    """Each request cut by the language's rules for abbreviations, contractions and addresses."""
+    rules = TokenRules.of(read_table(spark, data_dir, "token_rules"))
+    cut = tokens.tokenize_text(inputs.distinct_requests(spark, data_dir), rules)
     return cut.select("request_id", "tokens", lower_each("tokens").alias("lower_tokens"))
 
 

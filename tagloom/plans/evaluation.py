@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tagloom.functions.draws import DEFAULT_SEED, uniform
 from tagloom.jobs import tagging
 from tagloom.jobs.csv_tagger import score_pieces
+from tagloom.jobs.evaluation import evaluate_models
 from tagloom.jobs.language_corpus import placed_corpus
 from tagloom.jobs.language_model import measure_lanes
-from tagloom.models import scoring
+from tagloom.models import scoring, store
 from tagloom.models.carry import with_entry_states
 from tagloom.models.model import Model
 from tagloom.operators import batching, lanes, metrics, sentences
@@ -147,6 +148,15 @@ def commonest_tag_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.commonest_tag_baseline(tokens.withColumn("word", F.lower("word")))
 
 
+def evaluate_saved_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every stored model to a folder, and measure the sound ones on their test split."""
+    folder = scratch_dir(spark, "models")
+    store.export_catalog(spark, data_dir, folder)
+    corpora = (table_path(data_dir, t) for t in ("treebank_lines", "token_rows", "corpus_lines"))
+    found = evaluate_models(spark, f"{folder}/*", scratch_dir(spark, "evaluation"), *corpora)
+    return found.withColumn("model_name", F.url_decode("model_name"))
+
+
 def evaluate_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language model's loss and perplexity per split, its state carried along each lane."""
     placed, model = together(

@@ -12,6 +12,7 @@ from tagloom.plans import inputs
 from tagloom.runtime.parallel import spread
 from tagloom.runtime.scratch import scratch_dir
 from tagloom.sources.tables import read_table, table_path
+from tagloom.sources.text_files import write_text_corpus
 
 
 def restore_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,14 @@ def tag_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagging.tag_documents(spark, source, inputs.bi_tagger(data_dir), output_dir)
 
 
+def tag_text_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the plain text as files, cut their lines by the language's rules and tag them."""
+    folder, output_dir = scratch_dir(spark, "text-files"), scratch_dir(spark, "tagged-files")
+    write_text_corpus(read_table(spark, data_dir, "corpus_lines"), folder)
+    rules = table_path(data_dir, "token_rules")
+    return tagging.tag_text_files(spark, folder, inputs.bi_tagger(data_dir), output_dir, rules)
+
+
 def generate_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words sampled from the language model for every request."""
     source = table_path(data_dir, "sample_requests")

@@ -79,10 +79,13 @@ def encode_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each token's id in the fixed tagset, for the sentences that keep to that tagset."""
-    listed, _ = sentences.separate_unlisted(
-        sentences.sentence_pieces(inputs.clean_rows(spark, data_dir))
-    )
+    """Each token's id in the fixed tagset, for the sentences that keep to that tagset.
+
+    The other sentences are quarantined.
+    """
+    pieces = sentences.sentence_pieces(inputs.clean_rows(spark, data_dir))
+    listed, rejected = sentences.separate_unlisted(pieces)
+    OutputFolder(scratch_dir(spark, "tag-encoding")).quarantine("rejected_sentences", rejected)
     encoded = encoding.encode_tags(listed, "labels")
     return sentences.piece_tokens(encoded, ["sentence_key"], tag="labels", tag_id="tag_ids")
 

@@ -292,7 +292,21 @@ def checkpoint_rows(rng):
     return "model_name slot_name tensor_name row_no vals", rows
 
 
+def token_rules(rng):
+    forms = {
+        "prefix": "( \" '",
+        "suffix": ") \" ' . ... , 's n'k",
+        "unit": "klm m",
+        "address": "@ ://",
+        "infix": "- --",
+    }
+    rows = [(kind, text, None) for kind, texts in forms.items() for text in texts.split()]
+    pieces = (["Hr."], ["wo", "n'k"], ["'t", "itu"], ["'s"])
+    return "rule_kind rule_text pieces", rows + [("special", "".join(p), p) for p in pieces]
+
+
 _BUILDERS = (
+    token_rules,
     token_rows,
     csv_files,
     treebank_lines,

@@ -18,7 +18,7 @@ def test_every_command_explains_itself(capsys):
         assert stop.value.code == 0 and "--" in capsys.readouterr().out
 
 
-def test_a_model_trained_from_csv_files_tags_requests(spark, odd_dir, tmp_path):
+def test_a_model_trained_from_csv_files_is_evaluated_and_tags_text(spark, odd_dir, tmp_path):
     lines = ["Sentence #,Word,POS,Tag"]
     for n in range(20):
         lines += [f"Sentence: {n},sho,DT,O", ",lamga,NN,O", ",.,.,O"]
@@ -38,6 +38,20 @@ def test_a_model_trained_from_csv_files_tags_requests(spark, odd_dir, tmp_path):
     n_requests = len({row["request_id"] for row in stored(odd_dir, "tag_requests")})
     assert spark.read.parquet(f"{tmp_path}/tags/tagged_requests").count() == n_requests
 
+    corpus = f"--token-rows {tmp_path}/corpus.csv --output-dir {tmp_path}/measured"
+    (result,) = _run(spark, f"evaluate-models --models {tmp_path}/run/model {corpus}").collect()
+    assert result[:5] == ("model", "one_way", True, 4 * 3, 0) and result.loss > 0
+
+    (tmp_path / "story.txt").write_text("sho lamga.\n\nSho\n")
+    paths = f"--source {tmp_path}/story.txt --output-dir {tmp_path}/story"
+    tagged = _run(spark, f"tag-text-files --model-path {tmp_path}/run/model {paths}")
+    assert sorted(tagged.select("line_no", "pos", "word", "is_unknown").collect()) == [
+        (0, 0, "sho", False),
+        (0, 1, "lamga", False),
+        (0, 2, ".", False),
+        (2, 0, "Sho", True),
+    ]
+
 
 def test_a_stream_catches_up_with_its_inbox(spark, odd_dir, tmp_path):
     spark.read.parquet(f"{odd_dir}/batch_log.parquet").write.parquet(f"{tmp_path}/inbox")
