@@ -1,3 +1,3 @@
 """Sequence tagging and next-word modelling as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
