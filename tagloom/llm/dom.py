@@ -35,7 +35,7 @@ _ENDED_BY = {
 _NAMING = ("class", "id", "role", "itemprop")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Each pattern also ends where the page does, so a cut-off page is read in one pass and without error.
+# Each pattern also ends where the page does, so a cut-off page is still read in one pass.
 _MARKUP = re.compile(
     r"""<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)"""
     r"""(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""

@@ -25,7 +25,9 @@ def test_slots_hold_their_minimal_numbered_kmers_in_text_order(text, k, tuple_si
         numbered.append(_scrambled(kmer << 32 | seen[kmer]) >> 32)
         seen[kmer] += 1
     for slot, chosen in enumerate(sketch.select(sketch.kmers(text)).tolist()):
-        order = [(0, x) if x * 7 >> 32 == slot else (1, _scrambled(x << 32 | slot)) for x in numbered]
+        order = [
+            (0, x) if x * 7 >> 32 == slot else (1, _scrambled(x << 32 | slot)) for x in numbered
+        ]
         assert chosen == sorted(sorted(range(len(order)), key=order.__getitem__)[:tuple_size])
 
 
@@ -44,7 +46,9 @@ def test_likeness_falls_with_edits_repeats_and_moves(spark):
         "said twice": text * 2,
         "unrelated": prose(0, 1000),
     }
-    pairs = table(spark, "name string, a string, b string", [(n, text, t) for n, t in others.items()])
+    pairs = table(
+        spark, "name string, a string, b string", [(n, text, t) for n, t in others.items()]
+    )
     signed = with_fingerprint(with_fingerprint(pairs, "a", "a"), "b", "b")
     near = dict(signed.select("name", likeness("a", "b")).collect())
     assert 1 == near["same"] > near["few edits"] > near["many edits"] > near["unrelated"] == 0

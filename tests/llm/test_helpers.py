@@ -44,8 +44,11 @@ def test_salted_lookup_shares_a_hot_key_among_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(900).selectExpr("id", "IF(id < 800, 0, nullif(id, 899)) AS k", "7 AS salt")
-    joined = salted_lookup(rows, table(spark, "k long, v string", [(0, "a"), (850, "b")]), "k", "id")
-    assert tuples(joined.groupBy("v", "salt").count()) == [(None, 7, 99), ("a", 7, 800), ("b", 7, 1)]
+    joined = salted_lookup(
+        rows, table(spark, "k long, v string", [(0, "a"), (850, "b")]), "k", "id"
+    )
+    counts = joined.groupBy("v", "salt").count()
+    assert tuples(counts) == [(None, 7, 99), ("a", 7, 800), ("b", 7, 1)]
     per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in tuples(per_task)) < 500
 
@@ -63,4 +66,5 @@ def test_components_of_chains_and_a_hub_over_many_tasks(spark, configure):
 def test_neighbours_of_a_node_meet_across_lots(monkeypatch):
     monkeypatch.setattr(components, "_BATCHES_PER_CONTRACTION", 1)
     batches = (pa.record_batch({"node": [9], "parent": [parent]}) for parent in (1, 2))
-    assert {"node": 2, "parent": 1} in pa.Table.from_batches(components._contract(batches)).to_pylist()
+    stars = pa.Table.from_batches(components._contract(batches))
+    assert {"node": 2, "parent": 1} in stars.to_pylist()

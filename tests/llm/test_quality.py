@@ -65,7 +65,9 @@ def test_odd_rows_and_labels_give_the_same_model_for_any_partitioning(spark):
     texts = [(n, prose(n, 60).upper().replace(" ", "!! ")) for n in range(100, 130)]
     texts += [(n, prose(n, 60)) for n in range(130, 160)]
     marks = [(n, int(n >= 130)) for n, _ in texts if n % 3]
-    labels = table(spark, LABELS, [*marks, *marks[:4], (None, 0), (1, 1), (4, 1), (6, None), (999, 0)])
+    labels = table(
+        spark, LABELS, [*marks, *marks[:4], (None, 0), (1, 1), (4, 1), (6, None), (999, 0)]
+    )
     one, other = (
         quality.fit_quality_model(documents(spark, texts + ODD_ROWS, n), labels, max_examples=35)
         for n in (1, 4)

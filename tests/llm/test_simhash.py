@@ -83,7 +83,9 @@ def test_groups_of_odd_rows_and_copies(spark, rows_and_groups):
         ids = (doc_id for doc_id, other in rows if groups[other] == groups[text])
         return min((doc_id for doc_id in ids if doc_id is not None), default=None)
 
-    found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "simhash", "component_id")
+    found = near_duplicate_groups(documents(spark, rows)).select(
+        "doc_id", "simhash", "component_id"
+    )
     assert Counter(tuples(found)) == Counter((n, prints[text], first_id(text)) for n, text in rows)
 
 

@@ -15,7 +15,9 @@ from tagloom.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_ROWS, carries_other_columns, documents
 from tests.support import records, table
 
-FRAGMENTS = [*" \n\t\r.,'sA1é東🙂\x00\x1c\x85\xa0", "  ", "'ll", "the", "<|endoftext|>", "\N{EM SPACE}"]
+FRAGMENTS = [
+    *" \n\t\r.,'sA1é東🙂\x00\x1c\x85\xa0", "  ", "'ll", "the", "<|endoftext|>", "\N{EM SPACE}"
+]
 
 
 def _path(name):
@@ -67,7 +69,9 @@ def test_rules_agree_with_comparing_every_token_and_section(spark, tokenizer, ru
         claims = {no: strength(held) for no, held in enumerate(shared) if held}
         winners[max(claims, key=claims.get, default=None)] += 1
         n_crossing += len(claims) > 1
-    assert [s["n_tokens"] for s in with_parts["sections"]] == [winners[n] for n in range(len(spans))]
+    assert [s["n_tokens"] for s in with_parts["sections"]] == [
+        winners[n] for n in range(len(spans))
+    ]
     assert (with_parts["n_unassigned"], with_parts["n_crossing"]) == (winners[None], n_crossing)
     assert without["n_unassigned"] == without["n_tokens"] == winners.total()
 
