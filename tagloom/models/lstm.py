@@ -112,7 +112,8 @@ class _Layer:
 
     @staticmethod
     def _by_sequence(states: np.ndarray) -> np.ndarray:
-        return states.transpose(2, 0, 1, 3).reshape(states.shape[2], 2, -1)
+        _, n_ways, n, size = states.shape
+        return states.transpose(2, 0, 1, 3).reshape(n, 2, n_ways * size)
 
     def backward(
         self, d_output: np.ndarray, d_exit: np.ndarray | None, gradient: Tensors, window: int | None
