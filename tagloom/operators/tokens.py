@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions import text
@@ -73,6 +73,20 @@ def per_sentence(
     return grouped.selectExpr(*keep, *arrays)
 
 
+def render_lines(tokens: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The text of :func:`render_text` as ``(key, line_no, rendered)``, never gathering a sample."""
+    is_marker = F.col("word") == text.EOS
+    n_markers = F.count_if(is_marker).over(Window.partitionBy(*key).orderBy("pos"))
+    # A marker leaves an empty word in the line that it ends and in the one that it opens.
+    homes = F.sequence(F.col("n_markers") - is_marker.cast("long"), F.col("n_markers"))
+    part = F.when(is_marker, "").otherwise(F.concat("word", F.lit(" ")))
+    parts = tokens.withColumn("n_markers", n_markers).select(
+        *key, "pos", F.explode(homes).alias("line_no"), part.alias("part")
+    )
+    lines = per_sentence(parts, [*key, "line_no"], rendered="part")
+    return lines.withColumn("rendered", F.array_join("rendered", ""))
+
+
 def render_text(tokens: DataFrame, key: Sequence[str], order: str = "pos") -> DataFrame:
     """Join the ``word`` rows of each sample into ``(key, n_tokens, rendered)``."""
     samples = per_sentence(tokens, key, order=order, words="word")
