@@ -47,11 +47,16 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/tagloom-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once and return a scan of the stored result."""
+def materialize(
+    df: DataFrame, label: str, partition_by: Sequence[str] = (), lasting: bool = False
+) -> DataFrame:
+    """Compute ``df`` once and return a scan of the stored result.
+
+    A ``lasting`` table outlives the enclosing :func:`short_lived_tables`.
+    """
     spark = df.sparkSession
     path = scratch_dir(spark, label)
-    if (made := _short_lived.get()) is not None:
+    if not lasting and (made := _short_lived.get()) is not None:
         made.append(path)
     writer = df.write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(path, partitionBy=list(partition_by) or None)
