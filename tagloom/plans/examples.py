@@ -48,8 +48,12 @@ def _document_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_table(spark, data_dir, "documents").where("text IS NOT NULL"))
     cut = documents.withColumns({"split_name": F.lit("all"), "tokens": document_tokens("text")})
     placed = lanes.stored_places(cut, "doc_id")
-    vocab = vocabulary.first_seen_vocab(lanes.token_stream(placed), ["token_no"])
-    return lookup(lanes.assign_lanes(placed), vocab.select("word", "word_id"), "word")
+    vocab, laned = together(
+        spark,
+        lambda: vocabulary.first_seen_vocab(lanes.token_stream(placed), ["token_no"]),
+        lambda: lanes.assign_lanes(placed),
+    )
+    return lookup(laned, vocab.select("word", "word_id"), "word")
 
 
 def assign_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
