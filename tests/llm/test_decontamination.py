@@ -29,7 +29,7 @@ def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.text("abc", max_size=9), max_size=5), st.text("abcd"), st.integers(1, 5))
 def test_automaton_agrees_with_a_search_over_all_windows(items, text, window):
     longest, windows, item_ids = SuffixAutomaton(list(enumerate(items)), window).match(text)

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tagloom.llm.arrays import scramble
@@ -17,7 +17,6 @@ def _scrambled(value):
     return int(scramble(np.array([value], np.uint64))[0])
 
 
-@settings(deadline=None)
 @given(st.text("ab é", max_size=60), st.integers(1, 4), st.integers(1, 3))
 def test_slots_hold_their_minimal_numbered_kmers_in_text_order(text, k, tuple_size):
     sketch, seen, numbered = OrderMinHash(k, tuple_size, n_slots=7), Counter(), []

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tagloom.llm import arrays, components
@@ -14,7 +14,6 @@ from tagloom.llm.joins import salted_lookup
 from tests.support import table, tuples
 
 
-@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 2**63 - 1)), min_size=1))
 def test_packed_integers_come_back_from_any_slice(runs):
     values = np.array([value for run in runs for value in run], np.int64)
@@ -23,7 +22,6 @@ def test_packed_integers_come_back_from_any_slice(runs):
     assert [found[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == runs[1:]
 
 
-@settings(deadline=None)
 @given(st.lists(st.binary(max_size=30)), st.integers(1, 50))
 def test_portions_cover_all_texts_within_their_limit(texts, limit):
     parts = [texts[part] for part in arrays.portions(pa.array(texts, pa.binary()), limit)]

@@ -34,7 +34,7 @@ def _best_two_fit(lengths, capacity):
         yield Counter(chosen)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 9), max_size=8))
 def test_plan_from_the_histogram_equals_packing_piece_by_piece(histogram):
     planned = [layout for layout, repeats in plan_bins(histogram, 30) for _ in range(repeats)]

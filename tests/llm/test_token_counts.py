@@ -34,7 +34,7 @@ def tokenizer():
     return Tokenizer.from_file(_path("byte_bpe_50k"))
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
 def test_encoder_gives_the_ids_and_offsets_of_the_tokenizer(encoders, texts):
     encoder, plain = encoders
