@@ -100,8 +100,10 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     wanted = groups.where("is_representative")
-    wanted = wanted.select(F.struct(F.col("doc_id").alias("id"), "text_hash").alias(key))
-    kept = docs.withColumn(key, document_key(id_col, text_col)).join(wanted, key, "left_semi")
+    # With a plain key, the window below reuses the partitioning of the join.
+    wanted = wanted.select(F.struct("doc_id", "text_hash").cast("string").alias(key))
+    keyed = docs.withColumn(key, document_key(id_col, text_col).cast("string"))
+    kept = keyed.join(wanted, key, "left_semi")
     others = (f"`{column.replace('`', '``')}`" for column in docs.drop(text_col).columns)
     repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     numbered = kept.withColumn(place, F.row_number().over(repeats))
