@@ -38,6 +38,22 @@ def _chunk_starts(content: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _distinct_chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts' chunks end to end, and the offset of each text's first."""
+    content, _ = bytes_of(texts)
+    starts, chunks_per_text, n_read = [np.zeros(1, np.int32)], [], 0
+    for portion in portions(texts, _PORTION_BYTES):
+        part, offsets = bytes_of(texts[portion])
+        is_start = _chunk_starts(part)
+        is_start[offsets] = True
+        edges = np.flatnonzero(is_start)
+        starts.append((edges[1:] + n_read).astype(np.int32))
+        chunks_per_text.extend(np.diff(np.searchsorted(edges, offsets)))
+        n_read += len(part)
+    chunks = binary_array(content, np.concatenate(starts))
+    return chunks.dictionary_encode(), offsets_of(chunks_per_text)
+
+
 def _encodes_chunks_alike(definition: dict) -> bool:
     """Whether a text's tokens are those of its chunks, and spell out its bytes."""
     cutter = definition["pre_tokenizer"] or {}
@@ -100,17 +116,11 @@ class Encoder:
         if not self._by_chunk:
             yield from (np.array(self._encode(text).ids, np.uint32) for text in texts)
             return
-        cut, chunks_per_text = [], []
-        for portion in portions(texts, _PORTION_BYTES):
-            content, offsets = bytes_of(texts[portion])
-            is_start = _chunk_starts(content)
-            is_start[offsets] = True
-            starts = np.flatnonzero(is_start)
-            cut.append(binary_array(content, starts))
-            chunks_per_text.extend(np.diff(np.searchsorted(starts, offsets)))
-        chunks = pa.chunked_array(cut, pa.binary()).combine_chunks().dictionary_encode()
+        chunks, offsets = _distinct_chunks(texts)
+        # A worker lives on between tasks, and would keep the memory of the table of chunks.
+        pa.default_memory_pool().release_unused()
         ids_of_chunk, chunk_nos = self._ids_of_chunks(chunks.dictionary), chunks.indices
-        for first, stop in pairwise(offsets_of(chunks_per_text).tolist()):
+        for first, stop in pairwise(offsets.tolist()):
             yield ids_of_chunk.take(chunk_nos[first:stop]).values.to_numpy()
 
     def spans(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
