@@ -15,7 +15,15 @@ from tagloom.llm.decontamination import decontaminate
 from tagloom.llm.packing import pack_pieces
 from tagloom.llm.quality import score_quality
 from tagloom.llm.simhash import drop_near_duplicates
-from tagloom.runtime.scratch import discard, materialize
+from tagloom.runtime.scratch import discard, materialize, short_lived_tables
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The same Python workers serve all stages, so they get little text at a time by default."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -24,6 +32,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and blank ones among them."""
+    _use_small_batches(spark)
     score = unused_name(docs, "score")
     scored = score_quality(docs, queries.quality_model(docs, sf_dir), name=score)
     return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
@@ -64,7 +73,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs, earlier = queries.read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with short_lived_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), name, lasting=True)
         if earlier is not None:
             discard(earlier)
         earlier = docs
