@@ -99,7 +99,7 @@ def test_tagged_files_are_encoded_by_their_training_split(spark, tmp_path):
         ("valid", [0, 0, 3], [3, 3, 1], [-1, 3, 1]),
     ]
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine/rejected_sentences")
-    assert rejected.first().rejected_lines == ["broken line"]
+    assert tuples(rejected.select("line_text")) == [("broken line",)]
 
 
 def test_text_files_give_the_same_windows_as_their_table(spark, odd_dir, tmp_path):
