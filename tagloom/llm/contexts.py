@@ -21,7 +21,7 @@ import pyarrow as pa
 from tagloom.llm import arrays
 
 END = arrays.word_hashes([b""])
-PAIRS = "shard long, words binary, contexts binary"
+PAIRS = "shard int, words binary, contexts binary"
 
 _BLOCK_BYTES = 8 << 20
 
@@ -136,7 +136,7 @@ def pack_pairs(
     codes = arrays.to_gaps(nodes, runs) << 1
     codes[runs[:-1]] |= 1
     packed = {
-        "shard": shards[rows[:-1]],
+        "shard": shards[rows[:-1]].astype(np.int32),
         "words": arrays.binary_array(words[runs[:-1]], np.searchsorted(runs, rows)),
         "contexts": arrays.pack_integers(codes, rows),
     }

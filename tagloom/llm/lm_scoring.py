@@ -43,7 +43,7 @@ def _ask(
     for block_no, block in enumerate(blocks(batches), task << 32):
         nodes = states.longest_retained[tree.longest_suffixes(block)]
         rows, _, pair_nos = tree.route(block.tokens, nodes)
-        copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows)))
+        copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows))).tolist()
         rows = rows.set_column(0, "shard", pa.array(rows["shard"].to_numpy() * n_copies + copy))
         rows = rows.append_column("block", pa.repeat(block_no, len(rows)))
         yield rows.append_column("contents", _contents(block, pair_nos, len(rows), carrier))
@@ -137,7 +137,7 @@ def score_documents(
     copies = F.expr(f"explode(sequence(shard * {n_copies}, (shard + 1) * {n_copies} - 1))")
     counts = model.counts.withColumn("shard", copies)
 
-    schema = "shard long, block long, word_counts binary, n_pairs binary, gains binary"
+    schema = "shard int, block long, word_counts binary, n_pairs binary, gains binary"
     schema = StructType.fromDDL(schema).add("contents", contents)
     answers = by_shard(counts).cogroup(by_shard(questions)).applyInArrow(answer, schema)
     schema = StructType().add("kept", kept.schema).add("scores", StructType.fromDDL(_SCORES))

@@ -175,9 +175,9 @@ def _common_in_block(
             counts, parents = np.bincount(key_nos), np.empty_like(distinct)
             parents[key_nos] = shorter
             common = np.flatnonzero(counts >= len(keys) * settings.min_share / 2)
-            found = {"key": distinct[common], "parent": parents[common]}
-            found = {name: values.view(np.int64) for name, values in found.items()}
-            yield pa.record_batch(found | {"depth": np.full_like(common, depth), "n": counts[common]})
+            key, parent = distinct[common].view(np.int64), parents[common].view(np.int64)
+            found = [key, parent, np.full_like(common, depth), counts[common]]
+            yield pa.record_batch(found, ["key", "parent", "depth", "n"])
             shorter = keys
 
 
@@ -224,9 +224,9 @@ def _next_word_counts(texts: DataFrame, tree: Broadcast) -> DataFrame:
 
 
 def by_shard(rows: DataFrame) -> GroupedData:
-    """Rows grouped by shard. They are far smaller than their work, so tasks are not merged."""
+    """Rows grouped by shard, with the shards dealt to the tasks in turn."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, "shard").groupBy("shard")
+    return rows.repartitionById(n_tasks, "shard").groupBy("shard")
 
 
 def _sums_by_node(counts: DataFrame, tree: Broadcast, measure, n_measures: int) -> np.ndarray:
