@@ -8,6 +8,7 @@ from tagloom.operators import run_logs
 from tagloom.operators.tokens import per_token, tokenize_lines
 from tagloom.operators.vocabulary import first_occurrences
 from tagloom.streaming.job import StreamJob
+from tagloom.streaming.repeats import first_deliveries
 
 
 class CountWords(StreamJob):
@@ -49,7 +50,7 @@ class TrackRuns(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return run_logs.epoch_totals(run_logs.distinct_batches(stream))
+        return run_logs.epoch_totals(first_deliveries(stream, run_logs.BATCH_KEY))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         changed = self._epochs.merge(batch_id, batch)

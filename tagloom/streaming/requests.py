@@ -12,6 +12,7 @@ from tagloom.operators.lookup import lookup
 from tagloom.operators.tokens import lowercase_tokens, per_token, tokenize_text
 from tagloom.runtime.scratch import materialize
 from tagloom.streaming.job import StreamJob
+from tagloom.streaming.repeats import first_deliveries
 
 _DAY = ["sent_on", "source_name"]
 _COUNTS = ["n_requests", "n_tokens", "n_unknown"]
@@ -31,7 +32,7 @@ class TagRequests(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("request_id", "raw_text", "tokens").dropDuplicates(["request_id"])
+        return first_deliveries(stream.select("request_id", "raw_text", "tokens"), ["request_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         tagged = scoring.score(
@@ -58,7 +59,7 @@ class WatchUnknownWords(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where("sent_at IS NOT NULL").dropDuplicates(["request_id"])
+        return first_deliveries(stream.where("sent_at IS NOT NULL"), ["request_id"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         added = materialize(self._counted(batch), "daily-counts")

@@ -12,6 +12,7 @@ from tagloom.sources.tables import SCHEMAS
 from tagloom.streaming.counts import CountWords, TrackRuns
 from tagloom.streaming.file_loss import ScoreGrowingFiles
 from tagloom.streaming.job import BATCH_SETTING
+from tagloom.streaming.repeats import thin_repeats
 from tagloom.streaming.sentences import AssembleSentences, IngestCsvFiles
 from tests.odd_tables import NOON
 from tests.support import table, tuples
@@ -85,6 +86,12 @@ def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path, confi
     assert job.table.next_batch_id() == 3
 
 
+def test_a_flood_of_one_row_is_thinned_before_the_shuffle_and_no_key_is_lost(spark):
+    key = f"IF(id % 3 = 0, NULL, {2**62} + id) AS k"
+    thinned = thin_repeats(spark.range(9000, numPartitions=3).selectExpr(key), ["k"])
+    assert thinned.selectExpr("count_if(k IS NULL)", "count(DISTINCT k)").first() == (3, 6000)
+
+
 def test_a_replayed_micro_batch_does_not_extend_sentences_twice(spark, tmp_path):
     _deliver(
         AssembleSentences(spark, str(tmp_path)),
