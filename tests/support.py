@@ -1,10 +1,13 @@
 """Building inputs and comparing results."""
 
 import math
+import threading
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from tagloom.sources.tables import small_table
@@ -50,6 +53,37 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Take one task's output from each shuffle that the block finishes, as a lost executor would.
+
+    Yields the set of the shuffles that have suffered so far.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    first, lost, done = spark._jsc.sc().newShuffleId(), set(), threading.Event()
+
+    def lose():
+        while not done.wait(0.01):
+            known = set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+            for shuffle in (no for no in known - lost if no > first):
+                # Spark may clean a shuffle up at any moment.
+                with suppress(Py4JJavaError):
+                    missing = tracker.findMissingPartitions(shuffle)
+                    n_outputs = tracker.getNumAvailableOutputs(shuffle)
+                    if n_outputs and missing.isDefined() and missing.get().isEmpty():
+                        tracker.unregisterMapOutput(shuffle, shuffle % n_outputs, holder)
+                        lost.add(shuffle)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield lost
+    finally:
+        done.set()
+        thread.join()
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return 3, [_sort_key(part) for part in value]
