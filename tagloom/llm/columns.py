@@ -36,6 +36,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def as_json(rows: DataFrame) -> Column:
+    """All columns of ``rows`` as one string, which sorts and hashes whatever their types."""
+    return F.to_json(F.struct(*(f"`{name.replace('`', '``')}`" for name in rows.columns)))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct ``record`` as a column, computing the struct once."""
     name = unused_name(rows, "record")

@@ -7,7 +7,7 @@ non-ASCII characters, so case, spacing and punctuation hide nothing.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import offsets_of
-from tagloom.llm.columns import by_value, on_all_cores, unused_name, utf8, with_fields
+from tagloom.llm.columns import as_json, by_value, on_all_cores, unused_name, utf8, with_fields
+from tagloom.llm.joins import salted_lookup
 from tagloom.llm.suffix_automaton import SuffixAutomaton
 from tagloom.operators.ordering import with_offset
-from tagloom.runtime.scratch import materialize
+from tagloom.runtime.scratch import discard, materialize, read_together
 
 WINDOW = 13
 MAX_COVERAGE = 0.05
@@ -57,35 +58,56 @@ def _locate(normalised: bytes, ranges: Sequence[Sequence[int]]) -> list[tuple]:
     return [(first, stop, edges[2 * first], edges[2 * stop - 1]) for first, stop in ranges]
 
 
-def _scan(automaton: Broadcast, text: bytes, earlier: dict | None = None) -> tuple:
-    """One text's findings, joined with those of earlier automata."""
+def _scan(automaton: Broadcast, text: bytes, others: list[dict] | None = None) -> tuple:
+    """One text's findings, joined with those of other automata."""
     normalised = text.translate(_NORMALISE)
     words = normalised.split()
     longest, windows, item_ids = automaton.value.match(words)
-    if earlier:
-        longest = max(longest, earlier["longest_match"])
-        windows += [(span["first_word"], span["stop_word"]) for span in earlier["hit_spans"]]
-        item_ids.update(earlier["item_ids"])
+    for other in others or ():
+        longest = max(longest, other["longest_match"])
+        windows += [(span["first_word"], span["stop_word"]) for span in other["hit_spans"]]
+        item_ids.update(other["item_ids"])
     ranges = _union(windows)
     n_hit = sum(stop - first for first, stop in ranges)
     return len(words), n_hit, longest, sorted(item_ids - {None}), _locate(normalised, ranges)
 
 
-def _automata(items: DataFrame, window: int, max_item_bytes: int) -> Iterator[SuffixAutomaton]:
-    """Automata that hold all items between them, each ``max_item_bytes`` and one item at most."""
+def _shards(items: DataFrame, max_item_bytes: int) -> list[DataFrame]:
+    """The distinct items, in one or more lots of ``max_item_bytes`` and one item at most."""
     items = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")))
     items = items.toDF("item_id", "text").distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
     n_shards = (items.agg(F.sum(size)).first()[0] or 0) // max_item_bytes + 1
-    shards = [items]
-    if n_shards > 1:
-        ordered = materialize(items.withColumn("place", F.xxhash64("item_id", "text")), "items")
-        placed = materialize(with_offset(ordered, "offset", size, ["place"]), "item-shards")
-        shards = [placed.where(f"offset div {max_item_bytes} = {n}") for n in range(n_shards)]
+    if n_shards == 1:
+        return [items]
+    ordered = materialize(items.withColumn("place", F.xxhash64("item_id", "text")), "items")
+    placed = materialize(with_offset(ordered, "offset", size, ["place"]), "item-shards")
+    return [placed.where(f"offset div {max_item_bytes} = {n}") for n in range(n_shards)]
+
+
+def _shared_automaton(shard: DataFrame, window: int) -> Broadcast:
+    rows = shard.select("item_id", "text").collect()
+    words = [(item_id, text.encode().translate(_NORMALISE).split()) for item_id, text in rows]
+    return shard.sparkSession.sparkContext.broadcast(SuffixAutomaton(words, window))
+
+
+def _with_findings_by_shard(
+    docs: DataFrame, name: str, shards: Sequence[DataFrame], text_col: str, window: int
+) -> DataFrame:
+    """Add ``name``, a list of what the shards find. A pass stores its findings and no text."""
+    digest, spread_by = unused_name(docs, "digest"), unused_name(docs, "spread_by")
+    keys = {digest: F.unhex(F.sha2(utf8(text_col), 256)), spread_by: as_json(docs.drop(text_col))}
+    keyed, passes = docs.withColumns(keys), []
     for shard in shards:
-        rows = shard.select("item_id", "text").collect()
-        words = [(item_id, text.encode().translate(_NORMALISE).split()) for item_id, text in rows]
-        yield SuffixAutomaton(words, window)
+        automaton = _shared_automaton(shard, window)
+        findings = by_value(partial(_scan, automaton), _FINDINGS, utf8(text_col))
+        passes.append(materialize(keyed.select(digest, findings.alias(name)), "shard-findings"))
+        automaton.destroy()
+    found = read_together(passes).groupBy(digest).agg(F.collect_set(name).alias(name))
+    found = materialize(found, "findings")
+    for stored in passes:
+        discard(stored)
+    return salted_lookup(keyed, found, digest, spread_by).drop(*keys)
 
 
 def _with_findings(
@@ -93,16 +115,13 @@ def _with_findings(
 ) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
-    docs, shared = on_all_cores(docs), None
-    for automaton in _automata(items, window, max_item_bytes):
-        inputs = [utf8(text_col)]
-        if shared is not None:
-            docs = materialize(docs, "scanned")
-            shared.destroy()
-            inputs.append(F.col(name))
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        docs = docs.withColumn(name, by_value(partial(_scan, shared), _FINDINGS, *inputs))
-    return docs
+    docs, inputs = on_all_cores(docs), [utf8(text_col)]
+    *others, last = _shards(items, max_item_bytes)
+    if others:
+        docs = _with_findings_by_shard(docs, name, others, text_col, window)
+        inputs.append(F.col(name))
+    scan = partial(_scan, _shared_automaton(last, window))
+    return docs.withColumn(name, by_value(scan, _FINDINGS, *inputs))
 
 
 def _is_contaminated(findings: Column, max_coverage: float) -> Column:
@@ -135,8 +154,8 @@ def find_contamination(
     - ``hit_spans``: the runs of hit words, as word and code point ranges;
     - ``contaminated``: whether there are hits, on ``max_coverage`` of the words or more.
 
-    Documents are not shuffled. Items beyond ``max_item_bytes`` go into further automata, each of
-    which costs another pass and changes no result.
+    Up to ``max_item_bytes`` of items take one pass and no shuffle. More go into further automata,
+    which change no result: each reads the documents once more, and one join serves them all.
 
     Null and empty texts have no words, and without items nothing is hit. An item with a null id
     hits words but is not listed. Repeated items count once; repeated documents each get a row.

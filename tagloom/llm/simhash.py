@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.llm.columns import by_value, on_all_cores, unused_name, utf8, with_fields
+from tagloom.llm.columns import as_json, by_value, on_all_cores, unused_name, utf8, with_fields
 from tagloom.llm.components import connected_components
 from tagloom.llm.gray_index import PAGE_SIZE, spanning_links
 from tagloom.llm.joins import document_key, salted_lookup
@@ -104,7 +104,6 @@ def drop_near_duplicates(
     wanted = wanted.select(F.struct("doc_id", "text_hash").cast("string").alias(key))
     keyed = docs.withColumn(key, document_key(id_col, text_col).cast("string"))
     kept = keyed.join(wanted, key, "left_semi")
-    others = (f"`{column.replace('`', '``')}`" for column in docs.drop(text_col).columns)
-    repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    repeats = Window.partitionBy(key).orderBy(as_json(docs.drop(text_col)))
     numbered = kept.withColumn(place, F.row_number().over(repeats))
     return numbered.where(F.col(place) == 1).drop(key, place)

@@ -8,8 +8,9 @@ DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = (
-    "record findings bitmap key place salt added row kept id text_hash rank `odd.name`".split()
-)
+    "record findings bitmap key place salt added row kept id text_hash rank digest spread_by"
+    " `odd.name`"
+).split()
 
 
 def prose(seed, n_words, vocabulary=400):

@@ -1,7 +1,9 @@
 """Benchmark passages are found as a search over all windows finds them, and removed."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,20 @@ def test_spans_are_cut_below_the_coverage_limit_and_documents_dropped_at_it(spar
     assert tuples(kept.select("doc_id", "text")) == [(1, "é " * 38 + "() z"), (3, None)]
 
 
+@pytest.mark.parametrize("columns", [["text"], ["text", "map(1, doc_id) AS unhashable"]])
+def test_several_automata_store_no_copy_of_the_documents(spark, columns):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*.parquet"))
+    copies = [(n, f"{prose(0, 600)} {prose(1, 14)}") for n in range(30)]
+    docs = documents(spark, [*copies, (30, prose(2, 14))]).selectExpr(*columns)
+    items = table(spark, ITEMS, [(n, prose(n, 14)) for n in range(1, 5)])
+    kept = decontaminate(docs, items, max_item_bytes=150)
+    assert kept.dtypes == docs.dtypes and kept.count() == len(copies)
+    assert tuples(kept) == tuples(decontaminate(docs, items))
+    stored = [pq.read_schema(path).names for path in set(shared.rglob("*.parquet")) - earlier]
+    assert stored and all("item_id" in names for names in stored if "text" in names)
+
+
 def test_empty_tables(spark):
     no_items = table(spark, ITEMS, [])
     assert decontaminate(documents(spark, ODD_ROWS), no_items).count() == len(ODD_ROWS)
