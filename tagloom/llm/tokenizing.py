@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,9 +18,11 @@ from tokenizers import Tokenizer
 from tagloom.llm.arrays import binary_array, bytes_of, offsets_of, portions
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+CACHE_BYTES = 24 << 20
 
 _PORTION_BYTES = 2 << 20
 _CHUNKS_PER_CALL = 256
+_CACHE_ENTRY_BYTES = 12
 
 
 def _chunk_starts(content: np.ndarray) -> np.ndarray:
@@ -76,15 +79,42 @@ def _encodes_chunks_alike(definition: dict) -> bool:
     )
 
 
+class ChunkCache:
+    """The ids of the chunks that most batches asked for, in at most ``max_bytes``."""
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.zeros(0, np.float32)
+
+    def ids(self, chunks: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct ``chunks``; ``encode`` gets those that are not in the cache."""
+        places = np.array(pc.index_in(chunks, self._chunks).fill_null(-1))
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        listed = pa.concat_arrays([self._chunks, new])
+        ids = pa.concat_arrays([self._ids, encode(new)])
+        uses = np.pad(self._uses, (0, len(new)))
+        uses[places] += 1
+
+        sizes = _CACHE_ENTRY_BYTES + np.diff(bytes_of(listed)[1]) + 4 * np.diff(ids.offsets)
+        by_worth = np.argsort(sizes / uses)
+        kept = np.sort(by_worth[np.cumsum(sizes[by_worth]) <= self._max_bytes])
+        self._chunks, self._ids, self._uses = listed.take(kept), ids.take(kept), uses[kept]
+        return ids.take(places)
+
+
 class Encoder:
     """Gives the ids and offsets of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level BPE never merges across certain word boundaries. For such a tokenizer the
-    texts of a batch are cut there, and each distinct chunk is encoded only once. Any other
-    tokenizer encodes text by text. Truncation and padding are always off.
+    texts of a batch are cut there, each distinct chunk is encoded only once, and the common ones
+    are cached for later batches. Any other tokenizer encodes text by text. Truncation and padding
+    are always off.
     """
 
-    def __init__(self, path: str | os.PathLike):
+    def __init__(self, path: str | os.PathLike, cache_bytes: int = CACHE_BYTES):
+        self._cache = ChunkCache(cache_bytes)
         self._tokenizer = Tokenizer.from_file(os.fspath(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -117,9 +147,10 @@ class Encoder:
             yield from (np.array(self._encode(text).ids, np.uint32) for text in texts)
             return
         chunks, offsets = _distinct_chunks(texts)
-        # A worker lives on between tasks, and would keep the memory of the table of chunks.
+        ids_of_chunk = self._cache.ids(chunks.dictionary, self._ids_of_chunks)
+        # A worker lives on between tasks, and would keep the memory of the tables of chunks.
         pa.default_memory_pool().release_unused()
-        ids_of_chunk, chunk_nos = self._ids_of_chunks(chunks.dictionary), chunks.indices
+        chunk_nos = chunks.indices
         for first, stop in pairwise(offsets.tolist()):
             yield ids_of_chunk.take(chunk_nos[first:stop]).values.to_numpy()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagloom.llm.token_counts import LINES, SENTENCES, count_field_tokens, count_section_tokens
-from tagloom.llm.tokenizing import Encoder
+from tagloom.llm.tokenizing import ChunkCache, Encoder
 from tests.llm.corpus import ODD_ROWS, carries_other_columns, documents
 from tests.support import records, table
 
@@ -44,6 +44,18 @@ def test_encoder_gives_the_ids_and_offsets_of_the_tokenizer(encoders, texts):
     assert [list(zip(*spans)) for spans in encoder.spans(batch)] == [e.offsets for e in expected]
 
 
+def test_a_full_cache_keeps_the_common_chunks_and_encodes_the_others_again():
+    cache, encoded = ChunkCache(max_bytes=30), []
+
+    def encode(chunks):
+        encoded.extend(chunks.to_pylist())
+        return pa.array(map(list, chunks.to_pylist()), pa.list_(pa.uint32()))
+
+    for batch in ([b"rare", b"the"], [], [b"the", b"x" * 99], [b"odd", b"the", b"rare"]):
+        assert cache.ids(pa.array(batch, pa.binary()), encode).to_pylist() == list(map(list, batch))
+    assert encoded == [b"rare", b"the", b"x" * 99, b"odd", b"rare"]
+
+
 @given(st.text("ab .!?\n"))
 def test_ready_made_sections_cover_a_text(text):
     for pattern in (LINES, SENTENCES):
