@@ -117,6 +117,28 @@ def _argument(parameter: inspect.Parameter, options: dict) -> object:
     return kind(**{part.name: options[prefix + part.name] for part in _parameters(kind)})
 
 
+def add_job(commands: argparse.Action, name: str, target: Callable) -> argparse.ArgumentParser:
+    """Add a subcommand whose options are the parameters of ``target``."""
+    about = inspect.getdoc(target).replace("``", "")
+    command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    _add_options(command, target)
+    return command
+
+
+def call_job(target: Callable, spark: SparkSession, options: argparse.Namespace):
+    """Call ``target`` with the options that :func:`add_job` gave its subcommand."""
+    return target(spark, *(_argument(p, vars(options)) for p in _parameters(target)))
+
+
+def show_result(compute: Callable[[SparkSession], DataFrame]) -> None:
+    """Start a session, show the start of a result and remove its intermediate tables."""
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tagloom").setLevel(logging.INFO)
+    spark = build_session()
+    with short_lived_tables(spark):
+        compute(spark).show()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(
@@ -124,9 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, target in (JOBS | STREAMS).items():
-        about = inspect.getdoc(target).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        _add_options(command, target)
+        command = add_job(commands, name, target)
         if name in STREAMS:
             command.add_argument("--inbox", required=True, help="the folder that files arrive in")
             command.add_argument(
@@ -149,8 +169,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return result
         result.write.parquet(options.output)
         return spark.read.schema(result.schema).parquet(options.output)
-    target = (JOBS | STREAMS)[options.command]
-    outcome = target(spark, *(_argument(p, vars(options)) for p in _parameters(target)))
+    outcome = call_job((JOBS | STREAMS)[options.command], spark, options)
     if options.command in JOBS:
         return outcome
     outcome.start(options.inbox, options.every).awaitTermination()
@@ -158,10 +177,6 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, show the start of its result and remove its intermediate tables."""
+    """Run one command."""
     options = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tagloom").setLevel(logging.INFO)
-    spark = build_session()
-    with short_lived_tables(spark):
-        run(spark, options).show()
+    show_result(lambda spark: run(spark, options))
