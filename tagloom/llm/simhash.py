@@ -96,14 +96,17 @@ def drop_near_duplicates(
     """One row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
     Of several rows with that id and text, the one whose other columns come first as JSON stays.
+    The text is shuffled once, and sorted only if there are such rows.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    wanted = groups.where("is_representative")
-    # With a plain key, the window below reuses the partitioning of the join.
-    wanted = wanted.select(F.struct("doc_id", "text_hash").cast("string").alias(key))
+    # With a plain key, the join reuses the partitioning of the window.
+    own_key = F.struct("doc_id", "text_hash").cast("string").alias(key)
+    wanted = materialize(groups.where("is_representative").groupBy(own_key).count(), "kept-keys")
     keyed = docs.withColumn(key, document_key(id_col, text_col).cast("string"))
-    kept = keyed.join(wanted, key, "left_semi")
-    repeats = Window.partitionBy(key).orderBy(as_json(docs.drop(text_col)))
-    numbered = kept.withColumn(place, F.row_number().over(repeats))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    if not wanted.where("count > 1").isEmpty():
+        # Ahead of the join, the limit also runs before the shuffle and so thins a hot key.
+        repeats = Window.partitionBy(key).orderBy(as_json(docs.drop(text_col)))
+        numbered = keyed.withColumn(place, F.row_number().over(repeats))
+        keyed = numbered.where(F.col(place) == 1).drop(place)
+    return keyed.join(wanted.select(key).hint("shuffle_hash"), key, "left_semi").drop(key)

@@ -98,3 +98,11 @@ def test_exactly_one_row_of_each_group_stays(spark, rows_and_groups):
 
 def test_empty_table(spark):
     assert records(drop_near_duplicates(documents(spark, []))) == []
+
+
+def test_a_much_repeated_row_is_thinned_before_the_text_is_shuffled(spark):
+    others = [(n, prose(n, 30)) for n in range(2, 20)]
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1, 30))] * 200 + others))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
+    assert sorted(row["doc_id"] for row in records(kept)) == list(range(1, 20))
