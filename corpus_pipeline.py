@@ -6,6 +6,9 @@ the labels and the benchmark. All but the last return the columns that they were
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,16 @@ def _use_small_batches(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
 
 
+@contextmanager
+def _batch_size_restored(spark: SparkSession) -> Iterator[None]:
+    was_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
@@ -70,12 +83,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    The session's settings are left as they were found.
+    """
     docs, earlier = queries.read(spark, sf_dir, "documents"), None
-    for name, stage in STAGES:
-        with short_lived_tables(spark):
-            docs = materialize(stage(spark, docs, sf_dir), name, lasting=True)
-        if earlier is not None:
-            discard(earlier)
-        earlier = docs
+    with _batch_size_restored(spark):
+        for name, stage in STAGES:
+            with short_lived_tables(spark):
+                docs = materialize(stage(spark, docs, sf_dir), name, lasting=True)
+            if earlier is not None:
+                discard(earlier)
+            earlier = docs
     return docs
