@@ -2,7 +2,8 @@
 
 Unless a job says otherwise, its ``source`` has the columns ``doc_id`` and ``text``. Results go to
 subfolders of ``output_dir``, which a rerun replaces. A job that cleans a corpus writes
-``documents`` with all the source's columns, so that it can be the next job's source.
+``documents`` with all the source's columns, so that it can be the next job's source. Only ``text``
+changes; columns that were derived from it, such as a length, are not computed again.
 """
 
 from __future__ import annotations
