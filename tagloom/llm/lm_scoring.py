@@ -1,8 +1,9 @@
 """Scoring documents with a probabilistic suffix tree whose counts no machine holds whole.
 
-A block of documents finds each token's state, the longest retained suffix of its history, and asks
-the shards for its distinct (word, state) pairs. The answers meet again by block, along with the
-list that says which pairs each document is made of.
+A token's state is the longest retained suffix of its history. A block of documents finds the
+longest broadcast one, and asks the shards of the words for its distinct (word, node) pairs. Where a
+longer suffix may be retained, it asks the shards of the grams as well. The answers meet again by
+block, along with the list that says which pairs and grams each document is made of.
 """
 
 from __future__ import annotations
@@ -20,45 +21,56 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, unnest, utf8
-from tagloom.llm.contexts import PAIRS, Block, blocks, unpack_pairs
-from tagloom.llm.suffix_tree import TOKENS_PER_SHARD, Shard, States, SuffixTree, by_shard
+from tagloom.llm.contexts import Block, blocks, unpack_pairs
+from tagloom.llm.rare_contexts import GRAMS, GramLayout, longest_matches, sending_order
+from tagloom.llm.suffix_tree import TOKENS_PER_SHARD, Shard, States, SuffixTree, as_batch, by_shard
 
 _BYTES_PER_TOKEN = 8
+_ANSWERS = ("word_counts", "n_pairs", "gains", "n_levels", "matches")
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
-def _contents(block: Block, pair_nos: np.ndarray, n_rows: int, row: int) -> pa.ListArray:
-    """A column that lists the block's documents with their pairs in one row, and none elsewhere."""
+def _contents(
+    block: Block, pair_nos: np.ndarray, gram_shards: np.ndarray, n_rows: int, row: int
+) -> pa.ListArray:
+    """A column that lists the block's documents with their parts in one row, and none elsewhere."""
     offsets = arrays.offsets_of(block.sizes)
-    rising = np.sort(arrays.run_numbers(block.sizes) << 32 | pair_nos) & 0xFFFFFFFF
-    pairs = arrays.pack_integers(arrays.to_gaps(rising, offsets), offsets)
-    documents = pa.StructArray.from_arrays([block.rows["kept"], pairs], ["kept", "pairs"])
+    fields = {
+        "kept": block.rows["kept"],
+        "pairs": arrays.pack_integers(arrays.to_gaps(pair_nos, offsets), offsets),
+        "gram_shards": arrays.pack_integers(gram_shards, offsets),
+    }
+    documents = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays((np.arange(n_rows + 1) > row) * len(documents), documents)
 
 
 def _ask(
-    shared: Broadcast, n_copies: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, layout: Broadcast, n_copies: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     states, tree, task = shared.value, shared.value.tree, TaskContext.get().partitionId()
     for block_no, block in enumerate(blocks(batches), task << 32):
-        nodes = states.longest_retained[tree.longest_suffixes(block)]
-        rows, _, pair_nos = tree.route(block.tokens, nodes)
+        nodes = tree.longest_suffixes(block)
+        rows, _, pair_nos = tree.route(block.tokens, states.longest_retained[nodes])
+        rising = np.argsort(arrays.run_numbers(block.sizes) << 32 | pair_nos, kind="stable")
+        grams = layout.value.of_block(block, nodes)
+        # Only a retained node has retained extensions.
+        grams = grams._replace(lengths=grams.lengths * states.retained[nodes]).take(rising)
+        gram_rows, gram_shards = layout.value.route(grams)
+        rows = rows.append_column("codes", pa.nulls(len(rows), pa.binary()))
+        rows = pa.concat_batches([rows, gram_rows])
+
         copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows))).tolist()
         rows = rows.set_column(0, "shard", pa.array(rows["shard"].to_numpy() * n_copies + copy))
         rows = rows.append_column("block", pa.repeat(block_no, len(rows)))
-        yield rows.append_column("contents", _contents(block, pair_nos, len(rows), carrier))
+        contents = _contents(block, pair_nos[rising], gram_shards, len(rows), carrier)
+        yield rows.append_column("contents", contents)
 
 
-def _probabilities(
-    states: States, shard: Shard, word_nos: np.ndarray, nodes: np.ndarray, at_root: np.ndarray
-) -> np.ndarray:
-    deeper = np.flatnonzero(nodes)
-    if not len(deeper):
-        return at_root
-    word_nos, nodes, found = word_nos[deeper], nodes[deeper], at_root.copy()
-    in_parent = _probabilities(states, shard, word_nos, states.tree.parents[nodes], at_root[deeper])
-    found[deeper] = states.smooth(nodes, shard.count(word_nos, nodes), in_parent)
-    return found
+def _reply(questions: pa.RecordBatch, **answers: pa.Array) -> pa.RecordBatch:
+    blank = pa.nulls(len(questions), pa.binary())
+    columns = {name: questions[name] for name in ("shard", "block")}
+    columns |= {name: answers.get(name, blank) for name in _ANSWERS}
+    return pa.record_batch(columns | {"contents": questions["contents"]})
 
 
 def _answer(states: States, shard: Shard, questions: pa.RecordBatch) -> pa.RecordBatch:
@@ -66,30 +78,58 @@ def _answer(states: States, shard: Shard, questions: pa.RecordBatch) -> pa.Recor
     words, runs, nodes, offsets = unpack_pairs(questions)
     n_pairs, word_counts = np.diff(runs), shard.word_counts(words, states)
     at_root = np.repeat(states.root_probability(word_counts), n_pairs)
-    in_state = _probabilities(states, shard, np.repeat(shard.find(words), n_pairs), nodes, at_root)
+    in_state = shard.probabilities(states, np.repeat(shard.find(words), n_pairs), nodes, at_root)
     word_offsets = np.searchsorted(runs, offsets)
-    answers = {name: questions[name] for name in ("shard", "block")} | {
-        "word_counts": arrays.pack_integers(word_counts, word_offsets),
-        "n_pairs": arrays.pack_integers(n_pairs, word_offsets),
-        "gains": arrays.binary_array(np.log10(in_state / at_root).astype("<f4"), offsets),
-        "contents": questions["contents"],
-    }
-    return pa.record_batch(answers)
+    return _reply(
+        questions,
+        word_counts=arrays.pack_integers(word_counts, word_offsets),
+        n_pairs=arrays.pack_integers(n_pairs, word_offsets),
+        gains=arrays.binary_array(np.log10(in_state / at_root).astype("<f4"), offsets),
+    )
+
+
+def _answer_grams(layout: GramLayout, stored: pa.Table, questions: pa.Table) -> pa.RecordBatch:
+    """For each gram its number of retained levels, and the counts that smoothing needs of each."""
+    grams, questions = layout.unpack(questions), as_batch(questions)
+    n_levels, matches = longest_matches(layout.unpack(stored), grams, layout.tree)
+    _, offsets = arrays.unpack_integers(questions["contexts"])
+    return _reply(
+        questions,
+        n_levels=arrays.pack_integers(n_levels, offsets),
+        matches=arrays.pack_integers(matches.ravel(), 3 * arrays.offsets_of(n_levels)[offsets]),
+    )
+
+
+def _gains_over_nodes(states: States, answers: pa.RecordBatch, in_node: np.ndarray) -> np.ndarray:
+    """For each gram, how much its longest retained context adds to the log10 probability."""
+    n_levels, _ = arrays.unpack_integers(answers["n_levels"].drop_null())
+    matches = arrays.unpack_integers(answers["matches"].drop_null())[0].reshape(-1, 3)
+    firsts, found = arrays.offsets_of(n_levels), in_node.copy()
+    for level in range(n_levels.max(initial=0)):
+        at = np.flatnonzero(n_levels > level)
+        found[at] = states.settings.smooth(*matches[firsts[at] + level].T, found[at])
+    return np.log10(found / in_node)
 
 
 def _add_up(states: States, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard").combine_chunks().to_batches()[0]
-    word_counts, _ = arrays.unpack_integers(answers["word_counts"])
-    word_nos = arrays.run_numbers(arrays.unpack_integers(answers["n_pairs"])[0])
-    gains = arrays.bytes_of(answers["gains"])[0].copy().view("<f4")
+    word_counts, _ = arrays.unpack_integers(answers["word_counts"].drop_null())
+    word_nos = arrays.run_numbers(arrays.unpack_integers(answers["n_pairs"].drop_null())[0])
+    gains = arrays.bytes_of(answers["gains"].drop_null())[0].copy().view("<f4")
     documents = answers["contents"].flatten()
     gaps, offsets = arrays.unpack_integers(documents.field("pairs"))
     pair_nos = arrays.from_gaps(gaps, offsets)
 
-    def total(of_pairs: np.ndarray, kind: type) -> np.ndarray:
-        return np.add.reduceat(of_pairs[pair_nos].astype(kind), offsets[:-1])
+    word_nos, gains = word_nos[pair_nos], gains[pair_nos].astype(np.float64)
+    at_root = np.log10(states.root_probability(word_counts))[word_nos]
+    sent = sending_order(arrays.unpack_integers(documents.field("gram_shards"))[0])
+    if len(sent):
+        gains[sent] += _gains_over_nodes(states, answers, 10 ** (at_root + gains)[sent])
+
+    def total(of_tokens: np.ndarray, kind: type) -> np.ndarray:
+        return np.add.reduceat(of_tokens.astype(kind), offsets[:-1])
 
-    base_score = total(np.log10(states.root_probability(word_counts))[word_nos], np.float64)
+    base_score = total(at_root, np.float64)
     scores = {
         "n_tokens": np.diff(offsets),
         "n_known": total(word_counts[word_nos] > 0, np.int64),
@@ -120,26 +160,30 @@ def score_documents(
     shard_bytes = _BYTES_PER_TOKEN * TOKENS_PER_SHARD
     n_copies = math.ceil(n_bytes / shard_bytes / model.states.tree.n_shards)
     shared = docs.sparkSession.sparkContext.broadcast(model.states)
-    contents = ArrayType(StructType().add("kept", kept.schema).add("pairs", BinaryType()))
+    layout = docs.sparkSession.sparkContext.broadcast(model.layout)
+    document = StructType().add("kept", kept.schema).add("pairs", BinaryType())
+    contents = ArrayType(document.add("gram_shards", BinaryType()))
 
-    def answer(counts: pa.Table, questions: pa.Table) -> pa.Table:
-        shard = Shard(counts, shared.value.tree)
-        asked = pa.record_batch([column.combine_chunks() for column in questions], questions.schema)
-        return pa.table(_answer(shared.value, shard, asked))
+    def answer(key: tuple, stored: pa.Table, questions: pa.Table) -> pa.Table:
+        states = shared.value
+        if key[0].as_py() >= states.tree.n_shards * n_copies:
+            return pa.table(_answer_grams(layout.value, stored, questions))
+        return pa.table(_answer(states, Shard(stored, states.tree), as_batch(questions)))
 
     def add_up(answers: pa.Table) -> pa.Table:
         return _add_up(shared.value, answers)
 
     # In a fixed order, a task that runs again cuts the same blocks.
     ordered = on_all_cores(texts).sortWithinPartitions(F.xxhash64("text"), F.to_json("kept"))
-    schema = StructType.fromDDL(f"{PAIRS}, block long").add("contents", contents)
-    questions = ordered.mapInArrow(partial(_ask, shared, n_copies), schema)
+    schema = StructType.fromDDL(f"{GRAMS}, block long").add("contents", contents)
+    questions = ordered.mapInArrow(partial(_ask, shared, layout, n_copies), schema)
     copies = F.expr(f"explode(sequence(shard * {n_copies}, (shard + 1) * {n_copies} - 1))")
-    counts = model.counts.withColumn("shard", copies)
+    stored = model.counts.unionByName(model.grams, allowMissingColumns=True)
+    stored = stored.withColumn("shard", copies)
 
-    schema = "shard int, block long, word_counts binary, n_pairs binary, gains binary"
+    schema = ", ".join(["shard int, block long", *(f"{name} binary" for name in _ANSWERS)])
     schema = StructType.fromDDL(schema).add("contents", contents)
-    answers = by_shard(counts).cogroup(by_shard(questions)).applyInArrow(answer, schema)
+    answers = by_shard(stored).cogroup(by_shard(questions)).applyInArrow(answer, schema)
     schema = StructType().add("kept", kept.schema).add("scores", StructType.fromDDL(_SCORES))
     scored = answers.groupBy("block").applyInArrow(add_up, schema)
     return unnest(scored, "kept", F.col("scores"))

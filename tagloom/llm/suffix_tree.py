@@ -1,10 +1,11 @@
 """Learning a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-1. The candidates are the contexts that precede at least ``min_share`` of all tokens. Each depth
-   has at most ``1 / min_share`` of them, so the tree's shape is small enough to broadcast.
-2. The words that follow each candidate are counted exactly. These counts and the vocabulary grow
-   with the corpus and stay in a table, sharded by word.
-3. A candidate is retained if its next-word distribution diverges enough from its parent's.
+A context is retained if it occurs ``min_count`` times and its next-word distribution diverges
+enough from its parent's. All counts are exact. How common a context is decides only where it lies:
+
+1. The contexts that precede at least ``broadcast_share`` of all tokens are few enough to broadcast.
+   Their next-word counts and the vocabulary stay in a table, sharded by word.
+2. All others stay in a second table, sharded by context (see ``rare_contexts``).
 
 A word's probability at the root is its count plus one, over the sum of these for all known words
 and one unknown. Every other node discounts its own counts and gives the freed mass, plus a prior
@@ -22,31 +23,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, utf8
 from tagloom.llm.contexts import PAIRS, ContextTree, blocks, pack_pairs, unpack_pairs
+from tagloom.llm.rare_contexts import GRAMS, GramLayout, Grams, Level
 from tagloom.runtime.parallel import core_count
-from tagloom.runtime.scratch import discard, materialize
+from tagloom.runtime.scratch import discard, materialize, shuffles_released
 
 TOKENS_PER_SHARD = 1 << 21
 
 _COUNTS = f"{PAIRS}, counts binary"
 _MAX_NODES = 1 << 23
 _PAIRS_PER_ROW = 1 << 14
+_CODED_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Which contexts are tried and retained, and how their distributions are smoothed.
+    """Which contexts are retained, and how their distributions are smoothed.
 
-    ``min_divergence`` is in nats, summed over a context's occurrences.
+    ``min_divergence`` is in nats, summed over a context's occurrences. ``broadcast_share`` chooses
+    the plan and has no effect on the model.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-5
+    broadcast_share: float = 1e-5
     min_count: int = 5
     min_divergence: float = 2.0
     discount: float = 0.75
@@ -55,13 +59,30 @@ class TreeSettings:
     def __post_init__(self):
         if not (self.max_depth > 0 and 0 <= self.discount < 1 and self.strength > 0):
             raise ValueError("depth and strength must be positive, and the discount in [0, 1)")
-        if not 2 * self.max_depth <= _MAX_NODES * self.min_share:
-            raise ValueError(f"min_share allows more than {_MAX_NODES} contexts")
+        if not 2 * self.max_depth <= _MAX_NODES * self.broadcast_share:
+            raise ValueError(f"broadcast_share allows more than {_MAX_NODES} broadcast contexts")
+
+    def smooth(
+        self,
+        totals: np.ndarray,
+        distinct: np.ndarray,
+        counts: np.ndarray,
+        in_parent: np.ndarray,
+        left_out: int = 0,
+    ) -> np.ndarray:
+        """The probability of words after contexts with so many tokens and distinct words.
+
+        With ``left_out`` 1, it is what the other occurrences of the context would have predicted.
+        """
+        distinct = distinct - left_out * (counts == 1)
+        own = np.maximum(counts - left_out - self.discount, 0)
+        mass = own + (self.strength + self.discount * distinct) * in_parent
+        return mass / (totals - left_out + self.strength)
 
 
 @dataclass(frozen=True)
 class States:
-    """What is known per node: its tokens, their distinct words, and whether it is retained."""
+    """Per broadcast node: its tokens, their distinct words, and whether it is retained."""
 
     tree: ContextTree
     settings: TreeSettings
@@ -84,23 +105,22 @@ class States:
     def smooth(
         self, nodes: np.ndarray, counts: np.ndarray, in_parent: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
-        """The probability of words after ``nodes``, given their counts there.
-
-        With ``left_out`` 1, it is what the other occurrences of the context would have predicted.
-        """
-        discount, strength = self.settings.discount, self.settings.strength
-        distinct = self.distinct[nodes] - left_out * (counts == 1)
-        own = np.maximum(counts - left_out - discount, 0)
-        mass = own + (strength + discount * distinct) * in_parent
-        return mass / (self.totals[nodes] - left_out + strength)
+        """The probability of words after ``nodes``, given their counts there."""
+        totals, distinct = self.totals[nodes], self.distinct[nodes]
+        return self.settings.smooth(totals, distinct, counts, in_parent, left_out)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A learnt model: its states, and the stored table of next-word counts."""
+    """A learnt model: the broadcast states with their next-word counts, and the other contexts.
+
+    ``grams`` holds every occurrence of the retained contexts that are not broadcast.
+    """
 
     states: States
     counts: DataFrame
+    layout: GramLayout
+    grams: DataFrame
 
     @property
     def n_tokens(self) -> int:
@@ -114,11 +134,16 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
+def as_batch(rows: pa.Table) -> pa.RecordBatch:
+    """A table as one batch, also if it is empty."""
+    return pa.record_batch([column.combine_chunks() for column in rows], rows.schema)
+
+
 class Shard:
     """The summed counts of some rows of one shard, by (word, node)."""
 
     def __init__(self, rows: pa.Table, tree: ContextTree):
-        batch = pa.record_batch([column.combine_chunks() for column in rows], rows.schema)
+        batch = as_batch(rows)
         pairs = unpack_pairs(batch)
         self._tree = tree
         self.words, word_nos = np.unique(pairs.words, return_inverse=True)
@@ -164,6 +189,24 @@ class Shard:
         as_node = self._tree.nodes_of_words(words)
         return np.where(as_node > 0, states.totals[as_node], self.count(self.find(words), 0))
 
+    def probabilities(
+        self,
+        states: States,
+        word_nos: np.ndarray,
+        nodes: np.ndarray,
+        at_root: np.ndarray,
+        left_out: int = 0,
+    ) -> np.ndarray:
+        """The probability of each word after its node, given the one at the root."""
+        deeper = np.flatnonzero(nodes)
+        if not len(deeper):
+            return at_root
+        word_nos, nodes, found = word_nos[deeper], nodes[deeper], at_root.copy()
+        parents = self._tree.parents[nodes]
+        in_parent = self.probabilities(states, word_nos, parents, at_root[deeper], left_out)
+        found[deeper] = states.smooth(nodes, self.count(word_nos, nodes), in_parent, left_out)
+        return found
+
 
 def _common_in_block(
     settings: TreeSettings, batches: Iterator[pa.RecordBatch]
@@ -174,26 +217,26 @@ def _common_in_block(
             key_nos, distinct = pd.factorize(keys)
             counts, parents = np.bincount(key_nos), np.empty_like(distinct)
             parents[key_nos] = shorter
-            common = np.flatnonzero(counts >= len(keys) * settings.min_share / 2)
+            common = np.flatnonzero(counts >= len(keys) * settings.broadcast_share / 2)
             key, parent = distinct[common].view(np.int64), parents[common].view(np.int64)
             found = [key, parent, np.full_like(common, depth), counts[common]]
             yield pa.record_batch(found, ["key", "parent", "depth", "n"])
             shorter = keys
 
 
-def _candidates(texts: DataFrame, settings: TreeSettings) -> ContextTree:
-    """A superset of the frequent contexts, of at most ``2 / min_share`` per depth.
+def _frequent_contexts(texts: DataFrame, settings: TreeSettings) -> ContextTree:
+    """A superset of the frequent contexts, of at most ``2 / broadcast_share`` per depth.
 
-    A block reports the contexts that reach half of ``min_share`` in it. What goes unreported is
-    then under half of ``min_share`` of the corpus, and is given the benefit of the doubt.
+    A block reports the contexts that reach half of that share in it. What goes unreported is then
+    under half of that share of the corpus, and is given the benefit of the doubt.
     """
     schema = "key long, parent long, depth long, n long"
     reported = texts.mapInArrow(partial(_common_in_block, settings), schema)
     reported = reported.groupBy("key", "parent", "depth").agg(F.sum("n").alias("n"))
     reported = materialize(reported, "contexts")
     n_tokens = sum(row.n for row in reported.where("depth = 0").collect())
-    needed = max(settings.min_count, n_tokens * settings.min_share)
-    enough = F.col("n") >= needed - n_tokens * settings.min_share / 2
+    needed = max(settings.min_count, n_tokens * settings.broadcast_share)
+    enough = F.col("n") >= needed - n_tokens * settings.broadcast_share / 2
     found = reported.where(enough & (F.col("depth") > 0)).toArrow()
     discard(reported)
 
@@ -271,18 +314,111 @@ def _divergences(shared: Broadcast, shard: Shard) -> tuple[np.ndarray]:
     return (np.bincount(nodes, gains, len(tree)),)
 
 
-def fit_suffix_tree(
-    docs: DataFrame, text_col: str = "text", settings: TreeSettings = TreeSettings()
-) -> SuffixTree:
-    """Learn a model from all tokens of all ``docs``.
+def _common_words(counts: DataFrame, shared: Broadcast) -> np.ndarray:
+    """The words that are worth a short code, the commonest first."""
 
-    A context is retained if it passes the tests of ``settings``, or is a suffix of one that does.
-    A null or empty text is one end token, and repeated rows count each time. Without documents,
-    the model is a root that gives every word the probability 1.
+    def of_shard(rows: pa.Table) -> pa.Table:
+        states = shared.value
+        shard = Shard(rows, states.tree)
+        n = shard.word_counts(shard.words, states)
+        top = np.argsort(-n, kind="stable")[: math.ceil(_CODED_WORDS / states.tree.n_shards)]
+        return pa.table({"word": shard.words[top].view(np.int64), "n": n[top]})
+
+    found = by_shard(counts).applyInArrow(of_shard, "word long, n long").toArrow()
+    found = found.sort_by([("n", "descending"), ("word", "ascending")])
+    return pd.unique(found["word"].to_numpy()).view(np.uint64)
+
+
+def _divergent(states: States, grams: Grams, probability: np.ndarray) -> Grams:
+    """A shard's grams, each up to its longest retained context, by the test of ``_divergences``.
+
+    ``probability`` starts as that of each gram's word after its node, with the gram left out.
+    """
+    settings, tested = states.settings, []
+    for length, (at, keys) in enumerate(grams.levels(states.tree), 1):
+        level, in_parent = Level(keys, grams.words[at]), probability[at]
+        nos, counts = level.context_nos, level.counts[level.pair_nos]
+        in_own = settings.smooth(level.totals[nos], level.distinct[nos], counts, in_parent, 1)
+        passes = np.bincount(nos, np.log(in_own / in_parent)) >= settings.min_divergence
+        tested.append((length, at, nos, passes))
+        probability[at] = in_own
+
+    lengths = np.zeros_like(grams.lengths)
+    for length, at, nos, retained in reversed(tested):
+        # The suffix of a retained context stays too, with all its occurrences.
+        retained[nos[lengths[at] > 0]] = True
+        lengths[at] = np.maximum(lengths[at], length * retained[nos])
+    return grams.shortened(lengths)
+
+
+def _retained_grams(
+    texts: DataFrame, counts: DataFrame, shared: Broadcast, layout: Broadcast
+) -> DataFrame:
+    """Test every context beyond the broadcast tree, and store the grams of those retained.
+
+    A shard of grams has all that the test needs, except what the broadcast nodes predict for its
+    words. It asks the shards of the words for that.
     """
-    context = docs.sparkSession.sparkContext
-    texts = on_all_cores(docs.select(utf8(text_col).alias("text")))
-    tree = _candidates(texts, settings)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            grams = layout.value.of_block(block, shared.value.tree.longest_suffixes(block))
+            yield layout.value.route(grams)[0]
+
+    def candidates(rows: pa.Table) -> Grams:
+        states = shared.value
+        return layout.value.unpack(rows).seen_at_least(states.settings.min_count, states.tree)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        grams = candidates(rows)
+        asked = shared.value.tree.route(grams.words, grams.nodes).rows
+        return pa.table(asked.append_column("sender", pa.repeat(rows["shard"][0], len(asked))))
+
+    def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        states, asked = shared.value, as_batch(asked)
+        shard, (words, runs, nodes, offsets) = Shard(rows, states.tree), unpack_pairs(asked)
+        run_nos = arrays.run_numbers(np.diff(runs))
+        at_root = states.root_probability(shard.word_counts(words, states), 1)[run_nos]
+        found = shard.probabilities(states, shard.find(words)[run_nos], nodes, at_root, 1)
+        found = arrays.binary_array(found.astype("<f8"), offsets)
+        return pa.table({"shard": asked["sender"], "sender": asked["shard"], "found": found})
+
+    def retain(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        states, grams = shared.value, candidates(rows)
+        found, _ = arrays.bytes_of(answers.sort_by("sender")["found"].combine_chunks())
+        pair_nos = states.tree.route(grams.words, grams.nodes).pair_nos
+        grams = _divergent(states, grams, found.copy().view("<f8")[pair_nos])
+        # Side by side, the grams of a context compress well.
+        grams = grams.take(np.lexsort((grams.history[grams.starts], grams.nodes)))
+        numbers = np.full(len(grams.nodes), rows["shard"][0].as_py())
+        parts = np.arange(len(numbers)) // _PAIRS_PER_ROW
+        return pa.table(layout.value.pack(numbers, grams, parts))
+
+    sent = texts.mapInArrow(send, GRAMS)
+    questions = by_shard(sent).applyInArrow(ask, f"{PAIRS}, sender int")
+    schema = "shard int, sender int, found binary"
+    answers = by_shard(counts).cogroup(by_shard(questions)).applyInArrow(answer, schema)
+    # Fresh column ids, as these rows are on both sides.
+    again = by_shard(sent.toDF(*sent.columns))
+    return materialize(again.cogroup(by_shard(answers)).applyInArrow(retain, GRAMS), "grams")
+
+
+def _extended_nodes(grams: DataFrame, layout: Broadcast) -> np.ndarray:
+    """The broadcast nodes that any of these grams leads on from."""
+
+    def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        extended = np.zeros(len(layout.value.tree), bool)
+        for batch in batches:
+            for portion in arrays.portions(batch["codes"], TOKENS_PER_SHARD):
+                extended[layout.value.unpack(pa.table(batch[portion])).nodes] = True
+        yield pa.record_batch({"node": np.flatnonzero(extended)})
+
+    return grams.mapInArrow(nodes_of, "node long").distinct().toArrow()["node"].to_numpy()
+
+
+def _fit(texts: DataFrame, settings: TreeSettings) -> SuffixTree:
+    context = texts.sparkSession.sparkContext
+    tree = _frequent_contexts(texts, settings)
     shared_tree = context.broadcast(tree)
     counts = _next_word_counts(texts, shared_tree)
 
@@ -292,12 +428,29 @@ def fit_suffix_tree(
     states = States(tree, settings, totals, distinct)
     shared_states = context.broadcast(states)
     (divergence,) = _sums_by_node(counts, shared_tree, partial(_divergences, shared_states), 1)
-    shared_tree.destroy()
-    shared_states.destroy()
 
-    is_frequent = totals >= max(settings.min_count, totals[0] * settings.min_share)
-    retained = is_frequent & (divergence >= settings.min_divergence)
+    layout = GramLayout(tree, settings.max_depth, _common_words(counts, shared_states))
+    shared_layout = context.broadcast(layout)
+    grams = _retained_grams(texts, counts, shared_states, shared_layout)
+
+    retained = (totals >= settings.min_count) & (divergence >= settings.min_divergence)
     retained[0] = True
+    retained[_extended_nodes(grams, shared_layout)] = True
     for _ in range(settings.max_depth):
         retained[tree.parents[retained]] = True
-    return SuffixTree(replace(states, retained=retained), counts)
+    for shared in (shared_tree, shared_states, shared_layout):
+        shared.destroy()
+    return SuffixTree(replace(states, retained=retained), counts, layout, grams)
+
+
+def fit_suffix_tree(
+    docs: DataFrame, text_col: str = "text", settings: TreeSettings = TreeSettings()
+) -> SuffixTree:
+    """Learn a model from all tokens of all ``docs``.
+
+    A context is retained if it passes the tests of ``settings``, or is a suffix of one that does.
+    A null or empty text is one end token, and repeated rows count each time. Without documents,
+    the model is a root that gives every word the probability 1.
+    """
+    with shuffles_released(docs.sparkSession):
+        return _fit(on_all_cores(docs.select(utf8(text_col).alias("text"))), settings)

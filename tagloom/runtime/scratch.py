@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagloom.runtime import files
 
 _SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Readers decode thousands of rows of a row group at once, and here a row may be a long sequence.
 _ROW_GROUP_BYTES = 16 << 20
@@ -81,6 +82,18 @@ def discard(stored: DataFrame) -> None:
     _remove(stored.sparkSession, _paths.pop(stored))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle output when the step ends, not at a garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING, None)
+    spark.conf.set(_CLEANUP_SETTING, before or "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP_SETTING)
+
+
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that :func:`materialize` made inside it."""

@@ -12,7 +12,7 @@ from tagloom.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.corpus import CLASHING, ODD_ROWS, carries_other_columns, documents, prose
 from tests.support import records
 
-SETTINGS = TreeSettings(min_share=4e-4)
+SETTINGS = TreeSettings(broadcast_share=4e-4)
 
 
 class PlainTree:
@@ -24,9 +24,9 @@ class PlainTree:
             for depth in range(len(history) + 1):
                 self.after[history[:depth]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        least = max(SETTINGS.min_count, SETTINGS.min_share * self.totals[()])
-        frequent = (context for context, n in self.totals.items() if context and n >= least)
-        passed = [c for c in frequent if self.divergence(c) >= SETTINGS.min_divergence]
+        least = SETTINGS.min_count
+        self.candidates = [context for context, n in self.totals.items() if context and n >= least]
+        passed = [c for c in self.candidates if self.divergence(c) >= SETTINGS.min_divergence]
         self.retained = {()} | {c[:depth] for c in passed for depth in range(1, len(c) + 1)}
 
     @staticmethod
@@ -76,12 +76,41 @@ def trees(spark, corpus):
     return model, PlainTree(text for _, text in corpus)
 
 
+def retained_by_depth(model):
+    tree = model.states.tree
+    found = Counter(tree.depths[model.states.retained].tolist())
+    grams = model.layout.unpack(model.grams.toArrow())
+    for level, (at, keys) in enumerate(grams.levels(tree), 1):
+        depths = tree.depths[grams.nodes[at]] + level
+        found.update(dict(zip(keys.tolist(), depths.tolist())).values())
+    return found
+
+
 def test_only_divergent_contexts_are_retained(trees):
     model, plain = trees
-    depths = model.states.tree.depths[model.states.retained]
-    assert Counter(depths.tolist()) == Counter(map(len, plain.retained))
+    assert retained_by_depth(model) == Counter(map(len, plain.retained))
     assert (b"three", b"two", b"zero") in plain.retained
-    assert len(plain.retained) < len(model.states.tree) / 2
+    assert len(plain.retained) < len(plain.candidates) / 2
+
+
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    filler = [(n, "la " * 50_000) for n in range(40)]
+    rare = [(n, "la open sesame") for n in range(100, 100 + SETTINGS.min_count)]
+    too_rare = [(n, "la close barley") for n in range(200, 199 + SETTINGS.min_count)]
+    model = fit_suffix_tree(documents(spark, filler + rare + too_rare))
+    plain = PlainTree(text for _, text in filler + rare + too_rare)
+    assert (b"open",) in plain.retained and (b"close",) not in plain.retained
+    for row in records(score_documents(documents(spark, rare + too_rare), model, ["text"])):
+        assert row["score"] == pytest.approx(plain.scores(row["text"])[-1], 1e-6)
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.01, 1.0])
+def test_what_is_broadcast_changes_no_score(spark, corpus, trees, share):
+    docs, plain = documents(spark, corpus), trees[1]
+    model = fit_suffix_tree(docs, settings=TreeSettings(broadcast_share=share))
+    assert retained_by_depth(model) == Counter(map(len, plain.retained))
+    for row in records(score_documents(docs, model, ["text"])):
+        assert row["score"] == pytest.approx(plain.scores(row["text"])[-1], 1e-6)
 
 
 def test_distributions_sum_to_one(trees):
