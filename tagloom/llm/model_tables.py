@@ -1,6 +1,7 @@
 """The two classifiers as tables, so that they are fitted once and applied to any later corpus.
 
-A table has one row per array of the model. Neither model grows with its training data.
+A table has one row per array of the model. That of a quality model also has the sharded rows of
+its word vectors, which grow with the vocabulary and are never collected.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from dataclasses import fields
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tagloom.llm.quality import Network, QualityModel
+from tagloom.llm.random_indexing import SUMS, CommonVectors, WordVectors
 from tagloom.llm.tree_model import TreeModel
 from tagloom.sources.tables import small_table
 
@@ -39,13 +42,22 @@ def _arrays(table: DataFrame, names: Sequence[str], kind: str) -> dict[str, np.n
 
 def quality_table(spark: SparkSession, model: QualityModel) -> DataFrame:
     """A quality model's word vectors, network and temperature."""
-    return _as_table(spark, {"vectors": model.vectors, **vars(model.network)})
+    vectors = model.vectors
+    values = {"n_shards": vectors.n_shards, **vectors.common._asdict(), **vars(model.network)}
+    return _as_table(spark, values).unionByName(vectors.sums, allowMissingColumns=True)
 
 
 def restore_quality_model(table: DataFrame) -> QualityModel:
     """The model of a :func:`quality_table`, bit for bit. Any other table raises ``ValueError``."""
-    arrays = _arrays(table, ["vectors", *(field.name for field in fields(Network))], "quality")
-    vectors, temperature = arrays.pop("vectors"), float(arrays.pop("temperature"))
+    columns = StructType.fromDDL(SUMS).names
+    if not set(columns) <= set(table.columns):
+        raise ValueError("the table holds no quality model")
+    names = ["n_shards", *CommonVectors._fields, *(field.name for field in fields(Network))]
+    arrays = _arrays(table.where("shard IS NULL"), names, "quality")
+    common = CommonVectors(*map(arrays.pop, CommonVectors._fields))
+    sums = table.where("shard IS NOT NULL").select(*columns)
+    vectors = WordVectors(sums, int(arrays.pop("n_shards")), common)
+    temperature = float(arrays.pop("temperature"))
     return QualityModel(vectors, Network(**arrays, temperature=temperature))
 
 

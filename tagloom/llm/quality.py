@@ -6,13 +6,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.columns import by_value, on_all_cores, utf8
+from tagloom.llm.columns import unused_name, utf8
 from tagloom.llm.fitting import minimize
-from tagloom.llm.random_indexing import POOLED_SIZE, pool, word_vectors
+from tagloom.llm.random_indexing import POOLED_SIZE, WordVectors, map_pooled, word_vectors
+from tagloom.runtime.scratch import discard, materialize, shuffles_released
 
 MAX_EXAMPLES = 20_000
 
@@ -99,19 +99,14 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors and the network on top of them. Its size does not depend on the corpus."""
+    """Word vectors and the network on top of them."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
 
 
-def _pooled(vectors: Broadcast, text: bytes) -> tuple:
-    return (pool(vectors.value, text),)
-
-
-def _probability(model: Broadcast, text: bytes) -> tuple[float]:
-    features = pool(model.value.vectors, text)
-    return (0.0 if features is None else _sigmoid(model.value.network.logits(features)),)
+def _probability(network: Network, features: np.ndarray | None) -> float:
+    return 0.0 if features is None else _sigmoid(network.logits(features))
 
 
 def fit_quality_model(
@@ -130,18 +125,21 @@ def fit_quality_model(
     labels and one of its texts. Without any example, every text with words scores 0.5.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    vectors = word_vectors(texts, "text", seed)
+    with shuffles_released(docs.sparkSession):
+        vectors = word_vectors(texts, "text", seed)
 
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     marks = marks.groupBy("id").agg(F.avg("label").alias("label")).where("label IS NOT NULL")
     marks = marks.join(texts, "id", "left_semi").withColumn("draw", F.xxhash64("id", F.lit(seed)))
-    sample = on_all_cores(texts.join(F.broadcast(marks.orderBy("draw").limit(max_examples)), "id"))
-    shared = docs.sparkSession.sparkContext.broadcast(vectors)
-    pooled = by_value(partial(_pooled, shared), "features array<double>", utf8("text"))
-    examples = sample.select("draw", "label", pooled["features"].cast("array<float>").alias("x"))
+    sample = texts.join(F.broadcast(marks.orderBy("draw").limit(max_examples)), "id")
+    sample = sample.select(F.struct("draw", "label").alias("key"), utf8("text").alias("text"))
+    pooled = map_pooled(sample, vectors, lambda features: features, "x array<double>")
+    examples = pooled.select("key.*", F.col("x").cast("array<float>"))
     examples = examples.groupBy("draw", "label").agg(F.min("x").alias("x")).dropna()
-    examples = examples.toArrow().sort_by("draw")
-    shared.destroy()
+    with shuffles_released(docs.sparkSession):
+        stored = materialize(examples, "examples")
+    examples = stored.toArrow().sort_by("draw")
+    discard(stored)
 
     features = examples["x"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_SIZE)
     network = fit_network(features.astype(np.float64), examples["label"].to_numpy(), seed)
@@ -151,10 +149,16 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "score"
 ) -> DataFrame:
-    """Add ``name``, the probability of label 1 given the whole text alone, without a shuffle.
+    """Add ``name``, the probability of label 1 given the whole text alone.
 
-    A text without words, null included, scores 0. Repeated texts score alike.
+    A text without words, null included, scores 0. Repeated texts score alike. The scores are
+    computed at once and stored, and are joined to ``docs`` by the SHA-256 of the text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = by_value(partial(_probability, shared), "score double", utf8(text_col))
-    return on_all_cores(docs).withColumn(name, scored["score"])
+    key, score = unused_name(docs, "digest"), unused_name(docs, "probability")
+    digest = F.unhex(F.sha2(utf8(text_col), 256))
+    texts = docs.select(digest.alias("key"), utf8(text_col).alias("text"))
+    scores = map_pooled(texts, model.vectors, partial(_probability, model.network), "score double")
+    with shuffles_released(docs.sparkSession):
+        scores = materialize(scores.groupBy("key").agg(F.min("score")).toDF(key, score), "scores")
+    scored = docs.withColumn(key, digest).join(scores, key, "left")
+    return scored.withColumn(name, F.col(score)).drop(*{key, score} - {name})

@@ -3,29 +3,45 @@
 Every word has a fixed, sparse, random index vector. Its word vector is the sum of the index
 vectors of its neighbours over the whole corpus, so words with similar company point the same way.
 
-Words are hashed to a fixed number of rows, which bounds the model without leaving any word out.
+Each word, known by its 64-bit hash, has its own sum in a table that is sharded by word. The vectors
+of the commonest words are also broadcast, and a block of documents asks the shards for the others.
+
 A word's shape (its length and the kinds of its first and last byte) is indexed in the same way,
 and fills the second half of its vector. That half is well estimated even for a word seen once.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from tagloom.llm.arrays import scramble, word_hashes
+from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, utf8
+from tagloom.runtime.parallel import core_count
+from tagloom.runtime.scratch import materialize
 
 DIMENSIONS = 32
 POOLED_SIZE = 3 * 2 * DIMENSIONS + 1
+SUMS = "shard long, words binary, counts binary, sizes binary, entries binary"
 
-_WORD_ROWS = 1 << 16
+_ANSWERS = "address long, shard long, sizes binary, entries binary"
+_BROADCAST_WORDS = 1 << 17
+_BLOCK_BYTES = 8 << 20
+_TEXT_BYTES_PER_SHARD = 16 << 20
+_WORDS_PER_ROW = 1 << 12
 _SIGNS = (1, -1, 1, -1)
 _NEIGHBOURS = 1
 _WORDS_PER_STEP = 1 << 14
@@ -44,68 +60,184 @@ _KIND_OF_BYTE = np.array(
     [next((no for no, kind in enumerate(_KINDS, 1) if byte in kind), 0) for byte in range(256)]
 )
 _SHAPES = (len(_KINDS) + 1, len(_KINDS) + 1, 12)
-_ROWS = _WORD_ROWS + int(np.prod(_SHAPES))
+_N_SHAPES = int(np.prod(_SHAPES))
+
+
+class Tokens(NamedTuple):
+    """Texts as places in ``words``, end to end. ``shapes`` has the shape of each of ``words``."""
+
+    sizes: np.ndarray
+    word_nos: np.ndarray
+    words: np.ndarray
+    shapes: np.ndarray
+
+
+class CommonVectors(NamedTuple):
+    """The commonest words, and the unit vectors of all shapes followed by theirs."""
 
+    words: np.ndarray
+    vectors: np.ndarray
 
-def rows_of(text: bytes) -> np.ndarray:
-    """For each word between ASCII white space, the table rows of the word and of its shape."""
-    content = np.frombuffer(text, np.uint8)
+
+@dataclass(frozen=True)
+class WordVectors:
+    """The ``SUMS`` of all words and shapes in ``n_shards`` shards, and the part to broadcast."""
+
+    sums: DataFrame
+    n_shards: int
+    common: CommonVectors
+
+
+def tokenize(texts: Sequence[bytes]) -> Tokens:
+    """The words between ASCII white space."""
+    hashes = [arrays.word_hashes(text.split()) for text in texts]
+    word_nos, words = pd.factorize(np.concatenate(hashes))
+    examples = np.empty(len(words), np.int64)
+    examples[word_nos] = np.arange(len(word_nos))
+    content = np.frombuffer(b" ".join(texts), np.uint8)
     in_word = np.zeros(len(content) + 2, bool)
     in_word[1:-1] = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
-    starts, stops = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    starts, stops = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)[examples].T
     shape = _KIND_OF_BYTE[content[starts]], _KIND_OF_BYTE[content[stops - 1]], stops - starts - 1
-    rows = np.empty((len(starts), 2), np.intp)
-    rows[:, 0] = word_hashes(text.split()) % _WORD_ROWS
-    rows[:, 1] = _WORD_ROWS + np.ravel_multi_index(shape, _SHAPES, mode="clip")
-    return rows
+    shapes = np.ravel_multi_index(shape, _SHAPES, mode="clip")
+    return Tokens(np.fromiter(map(len, hashes), np.int64), word_nos, words, shapes)
 
 
-def index_places(seed: int) -> np.ndarray:
-    """For each row, the dimensions in which its index vector has +1, -1, +1 and -1."""
-    counters = np.arange(_ROWS * len(_SIGNS), dtype=np.uint64) + np.uint64(seed + 1 << 32)
-    return (scramble(counters) % DIMENSIONS).astype(np.uint8).reshape(_ROWS, len(_SIGNS))
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    for batch in batches:
+        for portion in arrays.portions(batch["text"], _BLOCK_BYTES):
+            yield batch[portion], tokenize(batch["text"][portion].to_pylist())
 
 
-def _sum_contexts(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places, sums = index_places(seed), np.zeros(_ROWS * DIMENSIONS, np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            rows = rows_of(text.as_py())
-            cells, indexed = rows * DIMENSIONS, places[rows]
+def index_places(words: np.ndarray, seed: int) -> np.ndarray:
+    """For each word hash or shape, the dimensions where its index vector has +1, -1, +1 and -1."""
+    counters = np.arange(len(_SIGNS), dtype=np.uint64) + np.uint64(seed + 1 << 32)
+    drawn = arrays.scramble(arrays.scramble(words)[:, None] + counters)
+    return (drawn % DIMENSIONS).astype(np.uint8)
+
+
+def _integers(rows: pa.Table, name: str) -> np.ndarray:
+    return arrays.unpack_integers(rows[name].combine_chunks())[0]
+
+
+def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    content, offsets = arrays.bytes_of(rows["words"].combine_chunks())
+    return content.copy().view(np.uint64), offsets // 8
+
+
+def _pack_sums(
+    shards: np.ndarray, words: np.ndarray, counts: np.ndarray, sums: np.ndarray
+) -> pa.RecordBatch:
+    """``SUMS`` rows. A sum is written as its non-zero entries: magnitude, sign and dimension."""
+    rows = arrays.run_offsets(shards, np.arange(len(words)) // _WORDS_PER_ROW)
+    filled = sums != 0
+    sizes, cells = filled.sum(axis=1), np.flatnonzero(filled)
+    values = sums.ravel()[cells]
+    entries = ((np.abs(values) - 1) * 2 + (values < 0)) * DIMENSIONS + cells % DIMENSIONS
+    packed = {
+        "shard": shards[rows[:-1]].astype(np.int64),
+        "words": arrays.binary_array(words, rows),
+        "counts": arrays.pack_integers(counts, rows),
+        "sizes": arrays.pack_integers(sizes, rows),
+        "entries": arrays.pack_integers(entries, arrays.offsets_of(sizes)[rows]),
+    }
+    return pa.record_batch(packed)
+
+
+def _add_entries(places: np.ndarray, entries: np.ndarray, n_sums: int) -> np.ndarray:
+    """The sums that result from adding each entry to the one at its place."""
+    codes, dimensions = np.divmod(entries, DIMENSIONS)
+    sums = np.zeros(n_sums * DIMENSIONS, np.int64)
+    np.add.at(sums, places * DIMENSIONS + dimensions, ((codes >> 1) + 1) * (1 - 2 * (codes & 1)))
+    return sums.reshape(n_sums, DIMENSIONS)
+
+
+def _unit_vectors(rows: pa.Table) -> np.ndarray:
+    sizes = _integers(rows, "sizes")
+    sums = _add_entries(arrays.run_numbers(sizes), _integers(rows, "entries"), len(sizes))
+    sums = sums.astype(np.float32)
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+
+
+def _sum_contexts(
+    seed: int, n_shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for _, tokens in _blocks(batches):
+        shape_nos, shapes = pd.factorize(tokens.shapes)
+        words = np.append(tokens.words, shapes.astype(np.uint64))
+        order = np.argsort(words % n_shards)
+        words, new_nos = words[order], np.argsort(order)
+        places, sums = index_places(words, seed), np.zeros(len(words) * DIMENSIONS, np.int64)
+        counts, text_nos = np.zeros(len(words), np.int64), arrays.run_numbers(tokens.sizes)
+        for of_words in (new_nos, new_nos[len(tokens.words) + shape_nos]):
+            nos = of_words[tokens.word_nos]
+            counts += np.bincount(nos, minlength=len(words))
             for distance in range(1, _NEIGHBOURS + 1):
-                earlier, later = slice(None, -distance), slice(distance, None)
+                in_one_text = text_nos[:-distance] == text_nos[distance:]
+                earlier, later = nos[:-distance][in_one_text], nos[distance:][in_one_text]
                 for own, other in ((earlier, later), (later, earlier)):
+                    cells, indexed = own * DIMENSIONS, places.take(other, axis=0)
                     for entry, sign in enumerate(_SIGNS):
-                        np.add.at(sums, (cells[own] + indexed[other, :, entry]).ravel(), sign)
-    sums = sums.reshape(_ROWS, DIMENSIONS)
-    touched = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"row": touched} | {f"d{d}": sums[touched, d] for d in range(DIMENSIONS)})
+                        np.add.at(sums, cells + indexed[:, entry], sign)
+        yield _pack_sums(words % n_shards, words, counts, sums.reshape(-1, DIMENSIONS))
 
 
-def word_vectors(docs: DataFrame, text_col: str = "text", seed: int = 0) -> np.ndarray:
-    """The table of unit word and shape vectors, from all texts. Its size is fixed, at 8.5 MB."""
-    dimensions = [f"d{d}" for d in range(DIMENSIONS)]
-    schema = ", ".join(f"{column} long" for column in ("row", *dimensions))
-    texts = on_all_cores(docs.select(utf8(text_col).alias("text")))
-    sums = texts.mapInArrow(partial(_sum_contexts, seed), schema)
-    sums = sums.groupBy("row").agg(*(F.sum(d).cast("float").alias(d) for d in dimensions)).toArrow()
-    table = np.zeros((_ROWS, DIMENSIONS), np.float32)
-    table[sums["row"].to_numpy()] = np.column_stack([sums[d].to_numpy() for d in dimensions])
-    return table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)
+def _merge(rows: pa.Table) -> pa.Table:
+    word_nos, words = pd.factorize(_words(rows)[0])
+    places = np.repeat(word_nos, _integers(rows, "sizes"))
+    sums = _add_entries(places, _integers(rows, "entries"), len(words))
+    counts = np.bincount(word_nos, _integers(rows, "counts")).astype(np.int64)
+    return pa.table(_pack_sums(np.full(len(words), rows["shard"][0].as_py()), words, counts, sums))
 
 
-def pool(table: np.ndarray, text: bytes) -> np.ndarray | None:
+def _common_vectors(sums: DataFrame, n_shards: int) -> CommonVectors:
+    n_words = math.ceil(_BROADCAST_WORDS / n_shards)
+
+    def of_shard(rows: pa.Table) -> pa.Table:
+        words, counts = _words(rows)[0], _integers(rows, "counts")
+        chosen = words < _N_SHAPES
+        chosen[np.argsort(-counts)[:n_words]] = True
+        vectors = _unit_vectors(rows)[chosen]
+        vectors = arrays.binary_array(vectors.ravel(), np.arange(len(vectors) + 1) * DIMENSIONS)
+        return pa.table({"word": words[chosen].view(np.int64), "n": counts[chosen], "v": vectors})
+
+    found = sums.groupBy("shard").applyInArrow(of_shard, "word long, n long, v binary").toArrow()
+    found = found.sort_by([("n", "descending"), ("word", "ascending")])
+    words = found["word"].to_numpy().view(np.uint64)
+    vectors = np.frombuffer(b"".join(found["v"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    is_shape, of_shapes = words < _N_SHAPES, np.zeros((_N_SHAPES, DIMENSIONS), np.float32)
+    of_shapes[words[is_shape]] = vectors[is_shape]
+    return CommonVectors(words[~is_shape], np.vstack((of_shapes, vectors[~is_shape])))
+
+
+def _shards_for(texts: DataFrame) -> int:
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    return math.ceil(n_bytes / _TEXT_BYTES_PER_SHARD)
+
+
+def word_vectors(docs: DataFrame, text_col: str = "text", seed: int = 0) -> WordVectors:
+    """The vector of every word and shape, from all texts."""
+    texts = docs.select(utf8(text_col).alias("text"))
+    n_shards = max(core_count(docs.sparkSession), _shards_for(texts))
+    sums = on_all_cores(texts).mapInArrow(partial(_sum_contexts, seed, n_shards), SUMS)
+    sums = materialize(sums.groupBy("shard").applyInArrow(_merge, SUMS), "word-vectors")
+    return WordVectors(sums, n_shards, _common_vectors(sums, n_shards))
+
+
+def pool(table: np.ndarray, rows: np.ndarray) -> np.ndarray | None:
     """All word vectors of a text pooled into ``POOLED_SIZE`` numbers; None without words.
 
-    Per dimension these are the mean, the standard deviation, and the root mean square change from
-    word to word, which shows repetition. The last number is the log of the pool's size.
+    ``rows`` has, for each word of the text, the rows of ``table`` for the word and for its shape.
+
+    Per dimension, the pool has the mean, the standard deviation, and the root mean square change
+    from word to word, which shows repetition. The last number is the log of the pool's size.
     """
-    rows = rows_of(text)
     if not len(rows):
         return None
     moments = np.zeros((3, 2 * DIMENSIONS))
     for first in range(0, len(rows), _WORDS_PER_STEP):
-        vectors = table[rows[first : first + _WORDS_PER_STEP + 1]].reshape(-1, 2 * DIMENSIONS)
+        vectors = table.take(rows[first : first + _WORDS_PER_STEP + 1], axis=0)
+        vectors = vectors.reshape(-1, 2 * DIMENSIONS)
         changes, vectors = vectors[1:] - vectors[:-1], vectors[:_WORDS_PER_STEP]
         moments[0] += vectors.sum(axis=0)
         moments[1] += np.einsum("wd,wd->d", vectors, vectors)
@@ -113,3 +245,93 @@ def pool(table: np.ndarray, text: bytes) -> np.ndarray | None:
     mean, square, change = moments / len(rows)
     deviation = np.sqrt(np.maximum(square - mean * mean, 0))
     return np.concatenate((mean, deviation, np.sqrt(change), [np.log(len(rows))]))
+
+
+def _send(
+    common: Broadcast, n_shards: int, n_copies: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block, a row of words for each shard, and a row of texts for the block's own address.
+
+    A text is written as places in the common words, which the asked ones follow in their order.
+    """
+    known, task = pd.Index(common.value.words), TaskContext.get().partitionId()
+    for block_no, (rows, tokens) in enumerate(_blocks(batches), task << 32):
+        codes = known.get_indexer(tokens.words)
+        asked = np.flatnonzero(codes < 0)
+        asked = asked[np.argsort(tokens.words[asked] % n_shards, kind="stable")]
+        codes[asked] = len(known) + np.arange(len(asked))
+        copy = np.random.default_rng(block_no).integers(n_copies)
+        shards = (tokens.words[asked] % n_shards).astype(np.int64) * n_copies + copy
+        offsets = arrays.run_offsets(shards)
+
+        texts = arrays.pack_integers(codes[tokens.word_nos], arrays.offsets_of(tokens.sizes))
+        texts = pa.StructArray.from_arrays([rows["key"], texts], ["key", "codes"])
+        in_last_row = (np.arange(len(offsets) + 1) == len(offsets)).astype(np.int64)
+        shapes = tokens.shapes[np.argsort(codes)]
+        sent = {
+            "address": np.append(shards[offsets[:-1]], ~block_no),
+            "sender": np.full(len(offsets), ~block_no),
+            "words": arrays.binary_array(tokens.words[asked], np.append(offsets, len(asked))),
+            "shapes": arrays.pack_integers(shapes, in_last_row * len(shapes)),
+            "texts": pa.ListArray.from_arrays(in_last_row * len(texts), texts),
+        }
+        yield pa.record_batch(sent)
+
+
+def _answer(sums: pa.Table, sent: pa.Table) -> pa.Table:
+    """The sums of the words that blocks ask of a shard. That of an unknown word has no entry."""
+    questions = sent.select(["address", "sender", "words"]).filter(sent["address"].to_numpy() >= 0)
+    words, rows = _words(questions)
+    at = pd.Index(_words(sums)[0]).get_indexer(words)
+    sizes = np.append(_integers(sums, "sizes"), 0)
+    starts, sizes = arrays.offsets_of(sizes)[at], sizes[at]
+    entries = _integers(sums, "entries")[np.repeat(starts, sizes) + arrays.places_in_runs(sizes)]
+    answers = {
+        "address": questions["sender"],
+        "shard": questions["address"],
+        "sizes": arrays.pack_integers(sizes, rows),
+        "entries": arrays.pack_integers(entries, arrays.offsets_of(sizes)[rows]),
+    }
+    return pa.table(answers)
+
+
+def _pools(common: CommonVectors, block: pa.Table, answers: pa.Table) -> Iterator:
+    texts = block["texts"].combine_chunks().flatten()
+    codes, offsets = arrays.unpack_integers(texts.field("codes"))
+    table = np.vstack((common.vectors, _unit_vectors(answers.sort_by("shard"))))
+    shapes = np.zeros(len(table), np.int64)
+    shapes[np.flatnonzero(np.bincount(codes))] = _integers(block, "shapes")
+    rows = np.column_stack((_N_SHAPES + codes, shapes[codes]))
+    return (pool(table, of_text) for of_text in np.split(rows, offsets[1:-1]))
+
+
+def map_pooled(
+    texts: DataFrame, vectors: WordVectors, compute: Callable[..., object], field: str
+) -> DataFrame:
+    """For each row of ``key`` and binary ``text``, the key and ``compute`` of the text's pool.
+
+    ``field`` gives the result's name and type. A word that ``vectors`` lacks has only its shape.
+    """
+    # For a corpus larger than the model's own, copies of the shards share the questions.
+    n_copies = math.ceil(_shards_for(texts) / vectors.n_shards)
+    common = texts.sparkSession.sparkContext.broadcast(vectors.common)
+    results = StructType([texts.schema["key"], *StructType.fromDDL(field)]).toNullable()
+    arrow_results = to_arrow_schema(results)
+
+    def finish(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        keys = sent["texts"].combine_chunks().flatten().field("key")
+        pools = _pools(common.value, sent, answers) if len(keys) else ()
+        found = pa.array(list(map(compute, pools)), arrow_results.types[1])
+        return pa.table([keys, found], arrow_results.names)
+
+    # In a fixed order, a task that runs again cuts the same blocks.
+    ordered = on_all_cores(texts).sortWithinPartitions("key", "text")
+    schema = StructType.fromDDL("address long, sender long, words binary, shapes binary")
+    schema.add("texts", ArrayType(StructType([results["key"]]).add("codes", BinaryType())))
+    sent = ordered.mapInArrow(partial(_send, common, vectors.n_shards, n_copies), schema)
+    copies = F.expr(f"explode(sequence(shard * {n_copies}, (shard + 1) * {n_copies} - 1))")
+    shards = vectors.sums.withColumn("shard", copies).groupBy("shard")
+    # Both steps read one shuffle of what was sent, and each passes over the rows for the other.
+    answers = shards.cogroup(sent.groupBy("address")).applyInArrow(_answer, _ANSWERS)
+    again = sent.toDF(*sent.columns).groupBy("address")
+    return again.cogroup(answers.groupBy("address")).applyInArrow(finish, results)

@@ -10,6 +10,7 @@ from tagloom.llm import cli, model_tables
 from tagloom.llm.fingerprints import OrderMinHash
 from tagloom.llm.license_templates import TEMPLATES
 from tagloom.llm.quality import Network, QualityModel
+from tagloom.llm.random_indexing import word_vectors
 from tagloom.llm.tree_model import TreeModel
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import records, table
@@ -110,9 +111,13 @@ def test_reports_on_a_file(stored, command, tokenizer):
 
 def test_a_model_table_restores_every_bit(spark):
     draws = np.random.default_rng(0)
-    model = QualityModel(draws.random((5, 3), np.float32), Network(*draws.random((3, 4)), 0.3))
+    vectors = word_vectors(table(spark, DOCUMENTS, [(1, prose(0, 50))]))
+    model = QualityModel(vectors, Network(*draws.random((3, 4)), 0.3))
     restored = model_tables.restore_quality_model(model_tables.quality_table(spark, model))
-    np.testing.assert_array_equal(restored.vectors, model.vectors, strict=True)
+    for found, expected in zip(restored.vectors.common, vectors.common):
+        np.testing.assert_array_equal(found, expected, strict=True)
+    assert sorted(restored.vectors.sums.collect()) == sorted(vectors.sums.collect())
+    assert restored.vectors.n_shards == vectors.n_shards
     np.testing.assert_equal(vars(restored.network), vars(model.network))
 
 

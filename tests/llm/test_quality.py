@@ -1,38 +1,70 @@
 """Word vectors are exact sums, and the classifier is right and calibrated on held-out rows."""
 
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tagloom.llm import quality, queries, random_indexing
+from tagloom.llm.arrays import word_hashes
+from tagloom.llm.columns import utf8
 from tests.llm.corpus import ODD_ROWS, carries_other_columns, documents, prose
 from tests.support import records, stored, table
 
 LABELS = "doc_id long, quality int"
 
 
-def test_word_vectors_sum_the_index_vectors_of_all_neighbours(spark):
-    texts = [prose(n, 40) for n in range(20)] + ["alone", None]
-    found = random_indexing.word_vectors(documents(spark, list(enumerate(texts))))
-    places, expected = random_indexing.index_places(0), np.zeros(found.shape)
-    for text in filter(None, texts):
-        rows = random_indexing.rows_of(text.encode())
-        for before, after in zip(rows[:-1].ravel(), rows[1:].ravel()):
-            np.add.at(expected[before], places[after], (1, -1, 1, -1))
-            np.add.at(expected[after], places[before], (1, -1, 1, -1))
-    lengths = np.linalg.norm(expected, axis=1, keepdims=True)
-    assert np.allclose(found * lengths, expected, atol=1e-4)
+def keys_of(text):
+    tokens = random_indexing.tokenize([text.encode()])
+    return np.column_stack((tokens.words, tokens.shapes.astype(np.uint64)))[tokens.word_nos]
+
+
+def pools(spark, vectors, texts):
+    rows = documents(spark, list(enumerate(texts))).select("doc_id", utf8("text"))
+    found = random_indexing.map_pooled(rows.toDF("key", "text"), vectors, list, "x array<double>")
+    return np.array([row.x for row in sorted(found.collect())])
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 40, 1 << 17])
+def test_word_vectors_sum_the_index_vectors_of_all_neighbours(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(random_indexing, "_BROADCAST_WORDS", n_broadcast)
+    texts = [prose(n, 40) for n in range(20)] + ["alone"]
+    vectors = random_indexing.word_vectors(documents(spark, list(enumerate([*texts, None]))))
+    sums = defaultdict(lambda: np.zeros(random_indexing.DIMENSIONS))
+    for keys in map(keys_of, texts):
+        for pair in np.column_stack((keys[:-1].ravel(), keys[1:].ravel())):
+            for own, places in zip(pair, random_indexing.index_places(pair[::-1], 0)):
+                np.add.at(sums[own], places, (1, -1, 1, -1))
+
+    # So little text per shard that the shards are copied.
+    monkeypatch.setattr(random_indexing, "_TEXT_BYTES_PER_SHARD", 100)
+    asked = [*sorted({word for text in texts for word in text.split()}), "unseen", *texts]
+    for text, found in zip(asked, pools(spark, vectors, asked), strict=True):
+        units = np.array([sums[key] for key in keys_of(text).ravel()])
+        units /= np.maximum(np.linalg.norm(units, axis=1, keepdims=True), 1)
+        rows = np.arange(len(units)).reshape(-1, 2)
+        mean, _, change = random_indexing.pool(units, rows)[:-1].reshape(3, -1)
+        assert np.allclose(found[:-1].reshape(3, -1)[::2], [mean, change], atol=1e-6)
+
+
+def test_words_with_similar_hashes_keep_their_own_vectors(spark):
+    words = np.array([f"w{n:04}" for n in range(2000)])
+    low_bits = word_hashes([word.encode() for word in words]).astype(np.uint16)
+    one, other = words[low_bits == np.bincount(low_bits).argmax()][:2].tolist()
+    texts = [(1, f"red {one} green"), (2, f"cold {other} warm")]
+    vectors = random_indexing.word_vectors(documents(spark, texts))
+    assert not np.allclose(*pools(spark, vectors, [one, other]), atol=0.01)
 
 
 def test_pooling_reads_a_long_text_to_its_end():
-    text = (prose(0, 20_000) + " SPAM!!" * 20_000).encode()
-    rows = random_indexing.rows_of(text)
+    tokens = random_indexing.tokenize([(prose(0, 20_000) + " SPAM!!" * 20_000).encode()])
+    rows = np.column_stack((tokens.word_nos, len(tokens.words) + tokens.shapes[tokens.word_nos]))
     vectors = np.random.default_rng(0).normal(size=(rows.max() + 1, random_indexing.DIMENSIONS))
     words = vectors[rows].reshape(len(rows), -1)
     change = np.sqrt((np.diff(words, axis=0) ** 2).sum(axis=0) / len(words))
     expected = np.hstack((words.mean(axis=0), words.std(axis=0), change, np.log(40_000)))
-    assert np.allclose(random_indexing.pool(vectors, text), expected)
+    assert np.allclose(random_indexing.pool(vectors, rows), expected)
 
 
 def test_network_gradient_matches_finite_differences():
