@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -58,6 +58,8 @@ def unnest(rows: DataFrame, carried: str, added: Column) -> DataFrame:
 
 def by_batch(compute: Callable[..., pa.StructArray], fields: str, *inputs: Column) -> Column:
     """A struct column of ``fields``, which ``compute`` makes from Arrow arrays of ``inputs``."""
+    # A function takes along only the archives that were sent before it was made.
+    ship_package(SparkSession.active())
 
     @F.arrow_udf(StructType.fromDDL(fields))
     def function(*arrays: pa.Array) -> pa.Array:
