@@ -23,6 +23,9 @@ JOBS = {
     "score-language": jobs.score_language,
     "fingerprint": jobs.fingerprint,
     "scan-licenses": jobs.scan_licenses,
+    "scan-secrets": jobs.scan_secrets,
+    "mine-negatives": jobs.mine_negatives,
+    "search": jobs.search,
 }
 
 

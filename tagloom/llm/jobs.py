@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagloom.llm import (
     decontamination,
     html_extraction,
+    lexical_search,
     licenses,
     line_dedup,
     model_tables,
@@ -26,12 +27,15 @@ from tagloom.llm import (
 )
 from tagloom.llm.columns import on_all_cores, unused_name
 from tagloom.llm.fingerprints import OrderMinHash, with_fingerprint
+from tagloom.llm.hard_negatives import Mining, mine_hard_negatives
 from tagloom.llm.lm_scoring import score_documents
 from tagloom.llm.queries import MIN_QUALITY
+from tagloom.llm.secret_scans import scan_history
 from tagloom.llm.suffix_tree import fit_suffix_tree
 from tagloom.runtime import files
 from tagloom.runtime.scratch import discard, materialize
 from tagloom.sources.outputs import OutputFolder
+from tagloom.sources.tables import small_table
 
 DOCUMENTS = "documents"
 MODEL = "model"
@@ -196,3 +200,47 @@ def scan_licenses(
     """Write the ``licenses`` of files with ``path`` and ``text``, their own or inherited."""
     found = licenses.scan_licenses(spark.read.parquet(source), min_similarity=min_similarity)
     return OutputFolder(output_dir).table("licenses", found)
+
+
+def scan_secrets(spark: SparkSession, source: str, ledger: str, output_dir: str) -> DataFrame:
+    """Write the ``secrets`` in all versions of some files, and return how much had to be scanned.
+
+    ``source`` has one row per version: its ``text`` and whatever identifies it, such as a path and
+    a revision. Keep the folder ``ledger`` from run to run, so that only new contents are scanned.
+    """
+    scan = scan_history(spark.read.parquet(source), ledger)
+    secrets = scan.versions.withColumn("secret", F.explode("secrets")).drop("secrets")
+    OutputFolder(output_dir).table("secrets", secrets)
+    effort = "n_blobs long, n_scanned_blobs long, n_scanned_pairs long"
+    return small_table(spark, [scan._asdict()], effort)
+
+
+def mine_negatives(
+    spark: SparkSession,
+    source: str,
+    anchors: str,
+    output_dir: str,
+    n_positives: int = Mining.n_positives,
+    n_negatives: int = Mining.n_negatives,
+    min_percent: int = Mining.min_percent,
+    max_percent: int = Mining.max_percent,
+) -> DataFrame:
+    """Write training ``triplets`` from rows with ``vec_id``, ``embedding`` and ``label``.
+
+    ``anchors`` is the SQL condition that marks the anchors among the rows.
+    """
+    mining = Mining(n_positives, n_negatives, min_percent, max_percent)
+    triplets = mine_hard_negatives(spark.read.parquet(source), F.expr(anchors), mining)
+    return OutputFolder(output_dir).table("triplets", triplets)
+
+
+def search(
+    spark: SparkSession,
+    source: str,
+    items: str,
+    output_dir: str,
+    count: int = lexical_search.N_RESULTS,
+) -> DataFrame:
+    """Write as ``results`` the documents that best match each item (``item_id``, ``text``)."""
+    found = lexical_search.search(spark.read.parquet(source), spark.read.parquet(items), count)
+    return OutputFolder(output_dir).table("results", found)

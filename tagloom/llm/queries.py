@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import line_dedup, packing
+from tagloom.llm import lexical_search, line_dedup, packing
 from tagloom.llm.columns import utf8
 from tagloom.llm.decontamination import find_contamination
 from tagloom.llm.lm_scoring import score_documents
 from tagloom.llm.quality import QualityModel, fit_quality_model, score_quality
+from tagloom.llm.secret_rules import BASE_RULES
+from tagloom.llm.secret_scans import scan_history
 from tagloom.llm.simhash import near_duplicate_groups
 from tagloom.llm.suffix_tree import fit_suffix_tree
 from tagloom.llm.token_counts import SENTENCES, count_section_tokens
+from tagloom.runtime.scratch import scratch_dir
 from tagloom.sources.tables import table_path
 
 MIN_QUALITY = 0.7
@@ -23,6 +26,7 @@ SCHEMAS = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
 
@@ -113,3 +117,30 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", fingerprint, "component_id")
+
+
+def _listed(secrets: Column) -> Column:
+    parts = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+    return F.array_join(parts, ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, from a new ledger, with counts and a digest of the base kinds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    kinds = [rule.kind for rule in BASE_RULES]
+    return scan_history(docs, scratch_dir(spark, "blob-ledger")).versions.select(
+        "doc_id",
+        *(F.array_size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(_of_kinds(*kinds)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, items)

@@ -57,3 +57,78 @@ SELECT
 FROM judged
 GROUP BY doc_id
 """
+
+# Both cases are spelled out, because DuckDB's own case folding goes beyond ASCII.
+_SECRET_NAMES = "".join(
+    f"[{letter}{letter.upper()}]" if letter.isalpha() else letter
+    for letter in "password|passwd|secret|token|api_?key"
+)
+_ASSIGNMENT = f"""({_SECRET_NAMES})["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)"""
+
+
+def _matches(place: int, kind: str, pattern: str, group: int, min_chars: int) -> str:
+    return f"""
+    SELECT doc_id, {place} AS place, '{kind}' AS kind, stop - length(secret) AS start, stop
+    FROM (
+        SELECT *, sum(length(gap || whole)) OVER (PARTITION BY doc_id ORDER BY match_no) AS stop
+        FROM (
+            SELECT
+                doc_id,
+                unnest(gaps) AS gap,
+                generate_subscripts(gaps, 1) AS match_no,
+                unnest(regexp_extract_all(text, '{pattern}')) AS whole,
+                unnest(regexp_extract_all(text, '{pattern}', {group})) AS secret
+            FROM (SELECT *, regexp_split_to_array(text, '{pattern}') AS gaps FROM documents)
+        )
+    )
+    WHERE length(secret) >= {min_chars}"""
+
+
+BASE_SECRETS = f"""
+WITH secrets AS (
+    {_matches(1, "assign", _ASSIGNMENT, 2, 6)}
+    UNION ALL {_matches(2, "access", "AKIA[A-Z0-9]+", 0, 20)}
+    UNION ALL {_matches(3, "hex", "[0-9a-f]+", 0, 24)}
+)
+SELECT
+    doc_id,
+    count(*) FILTER (kind = 'assign') AS n_assign,
+    count(*) FILTER (kind = 'access') AS n_access,
+    count(*) FILTER (kind = 'hex') AS n_hex,
+    sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, place), ''))
+        AS base_sha256
+FROM documents LEFT JOIN secrets USING (doc_id)
+GROUP BY doc_id
+"""
+
+BENCHMARK_SEARCH_RESULTS = f"""
+WITH frequencies AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_WORDS}) AS term FROM documents)
+    GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf)::BIGINT AS n FROM frequencies GROUP BY doc_id
+), corpus AS (
+    SELECT count(*) AS n_documents, sum(n)::BIGINT AS n_terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS w
+    FROM (SELECT term, count(*) AS df FROM frequencies GROUP BY term), corpus
+), dampings AS (
+    SELECT doc_id, 100 - 75 + (75 * n * n_documents) // n_terms AS m FROM lengths, corpus
+), scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM benchmark)
+    JOIN weights USING (term)
+    JOIN frequencies USING (term)
+    JOIN dampings USING (doc_id)
+    GROUP BY ALL
+)
+SELECT
+    item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+    doc_id,
+    score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -128,3 +128,26 @@ def test_a_damaged_model_or_one_of_another_kind_is_refused(spark):
     for other in (damaged, table(spark, DOCUMENTS, [(1, "text")])):
         with pytest.raises(ValueError, match="no quality model"):
             model_tables.restore_quality_model(other)
+
+
+def test_a_second_secret_scan_reads_nothing_and_reports_the_same(spark, stored, command, tmp_path):
+    # The password is made up for the test.
+    rows = [("a", "password=made-up"), ("b", "password=made-up"), ("c", "nothing")]
+    history = stored("history", "path string, text string", rows)
+    for n_scanned in (2, 0):
+        (effort,) = command("scan-secrets", source=history, ledger=tmp_path / "ledger")
+        assert (effort["n_blobs"], effort["n_scanned_blobs"]) == (2, n_scanned)
+        found = records(spark.read.parquet(f"{tmp_path}/scan-secrets/secrets"))
+        secret = {"kind": "assign", "start": 9, "stop": 16}
+        assert {row["path"]: row["secret"] for row in found} == {"a": secret, "b": secret}
+
+
+def test_mining_and_searching(stored, command):
+    rows = [(1, [1.0], 0), (2, [1.0], 0), (3, [0.5], 1), (4, [0.1], 1)]
+    vectors = stored("vectors", "vec_id long, embedding array<float>, label int", rows)
+    (triplet,) = command("mine-negatives", source=vectors, anchors="vec_id = 1")
+    assert list(triplet.values()) == [1, 2, 1, 3, 256 * 256, 256 * 128]
+
+    docs = stored("docs", DOCUMENTS, [(n, prose(n, 30)) for n in range(9)])
+    items = stored("items", "item_id long, text string", [(0, prose(4, 20))])
+    assert [row["doc_id"] for row in command("search", source=docs, items=items, count=1)] == [4]

@@ -11,10 +11,21 @@ from tests.support import assert_rows, run_sql
     [
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES),
+        (queries.benchmark_search_results, queries_sql.BENCHMARK_SEARCH_RESULTS),
     ],
-    ids=["contamination", "lines"],
+    ids=["contamination", "lines", "search"],
 )
 def test_query_agrees_with_its_sql(spark, medium_dir, query, sql):
     found, (columns, expected) = query(spark, medium_dir), run_sql(medium_dir, sql)
     assert found.columns == columns
     assert_rows(found, expected)
+
+
+def test_base_secrets_agree_with_their_sql_and_are_among_the_spans(spark, medium_dir):
+    found = queries.document_secrets(spark, medium_dir)
+    columns, expected = run_sql(medium_dir, queries_sql.BASE_SECRETS)
+    assert found.columns == [*columns, "spans"]
+    assert_rows(found.drop("spans"), expected)
+    base = "regexp_extract_all(spans, '(assign|access|hex):[0-9]+:[0-9]+', 0)"
+    assert found.where(f"sha2(array_join({base}, ','), 256) != base_sha256").isEmpty()
+    assert not found.where("n_assign > 0").isEmpty()
