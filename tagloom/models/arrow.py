@@ -61,6 +61,23 @@ def encode(model: Model, examples: pa.RecordBatch) -> pa.RecordBatch:
     return encoded.append_column("_labels", as_lists(labels, lengths))
 
 
+def in_order(model: Model, batches: Iterator[pa.RecordBatch], key: str) -> pa.RecordBatch | None:
+    """All of a task's labelled examples by ``key``, encoded; None if it has none.
+
+    Rows of one key are pieces and are joined by ``piece_no``. Only ids are kept, never the text.
+    """
+    received = [encode(model, batch).drop_columns(["tokens", "labels"]) for batch in batches]
+    if not received:
+        return None
+    pieces = pa.concat_batches(received).sort_by([(key, "ascending"), ("piece_no", "ascending")])
+    _, firsts = np.unique(pieces[key], return_index=True)
+    lengths = np.add.reduceat(lengths_of(pieces["_ids"]), firsts)
+    examples = pieces.drop_columns(["_ids", "_labels"]).take(firsts)
+    for name in ("_ids", "_labels"):
+        examples = examples.append_column(name, as_lists(pieces[name].flatten(), lengths))
+    return examples
+
+
 def _per_state(model: Model, encoded: pa.RecordBatch, column: str) -> np.ndarray | None:
     if column not in encoded.schema.names:
         return None

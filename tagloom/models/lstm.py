@@ -33,6 +33,18 @@ class Sequences:
     exit_slope: np.ndarray | None = None
     context: bool = True
 
+    def block(self, first: int, size: int) -> Sequences:
+        """Up to ``size`` tokens from ``first`` on, as one sequence without state or slope."""
+        ids = self.ids[first : first + size]
+        labels = None if self.labels is None else self.labels[first : first + size]
+        return Sequences(ids, np.array([len(ids)]), labels, context=self.context)
+
+
+def state_shape(weights: Tensors) -> tuple[int, int, int]:
+    """One sequence's recurrent state: (layer, h or c, unit of any direction)."""
+    n_layers = sum(name.endswith("fwd.w_hh") for name in weights)
+    return n_layers, 2, weights["l0.fwd.w_hh"].shape[1] * (1 + ("l0.bwd.w_hh" in weights))
+
 
 class _Packing:
     """Tokens in time-major order, longest sequence first, so each step is one contiguous slice."""
@@ -116,7 +128,11 @@ class _Layer:
         return states.transpose(2, 0, 1, 3).reshape(n, 2, n_ways * size)
 
     def backward(
-        self, d_output: np.ndarray, d_exit: np.ndarray | None, gradient: Tensors, window: int | None
+        self,
+        d_output: np.ndarray,
+        d_exit: np.ndarray | None,
+        gradient: Tensors | None,
+        window: int | None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Add to the weights' ``gradient``; return those of the input and the entry state."""
         packing = self.packing
@@ -152,12 +168,13 @@ class _Layer:
 
         d_x = 0
         for way, cell in enumerate(self.cells):
-            d_bias = d_z[way].sum(axis=0)
-            gradient[f"{cell}.w_ih"] += d_z[way].T @ self.x[way]
-            gradient[f"{cell}.w_hh"] += d_z[way].T @ self.h[way, packing.previous]
-            gradient[f"{cell}.b_ih"] += d_bias
-            gradient[f"{cell}.b_hh"] += d_bias
             d_x = d_x + (d_z[way] @ self.w_ih[way])[packing.place[way]]
+            if gradient is not None:
+                d_bias = d_z[way].sum(axis=0)
+                gradient[f"{cell}.w_ih"] += d_z[way].T @ self.x[way]
+                gradient[f"{cell}.w_hh"] += d_z[way].T @ self.h[way, packing.previous]
+                gradient[f"{cell}.b_ih"] += d_bias
+                gradient[f"{cell}.b_hh"] += d_bias
         return d_x, self._by_sequence(later[:, :, packing.rank])
 
 
@@ -165,6 +182,7 @@ class Pass:
     """A forward pass, giving each token's ``features`` and each sequence's ``exit_state``.
 
     ``dropout`` maps a shape to a mask, which is applied to the embeddings and after each layer.
+    With ``n_layers`` only that many of the lowest layers are run.
     """
 
     def __init__(
@@ -172,6 +190,7 @@ class Pass:
         weights: Tensors,
         sequences: Sequences,
         dropout: Callable[[tuple], np.ndarray] | None = None,
+        n_layers: int | None = None,
     ):
         self._sequences = sequences
         self._dropout = dropout
@@ -180,8 +199,7 @@ class Pass:
         lengths = sequences.lengths if sequences.context else np.ones(len(sequences.ids), np.int64)
         packing = _Packing(lengths)
         x = self._drop(weights["embedding"][sequences.ids])
-        while f"l{len(self._layers)}.fwd.w_hh" in weights:
-            depth = len(self._layers)
+        for depth in range(n_layers or state_shape(weights)[0]):
             state = None if sequences.state is None else sequences.state[:, depth]
             self._layers.append(_Layer(weights, f"l{depth}", x, packing, state))
             x = self._drop(self._layers[-1].output)
@@ -203,22 +221,28 @@ class Pass:
         return d_x * self._masks.pop() if self._masks else d_x
 
     def backward(
-        self, d_features: np.ndarray, gradient: Tensors, window: int | None = None
+        self,
+        d_features: np.ndarray,
+        gradient: Tensors | None,
+        window: int | None = None,
+        lowest: int = 0,
     ) -> np.ndarray:
-        """Carry the features' gradient back, add it to ``gradient`` and return the entry state's.
+        """Carry the features' gradient down to layer ``lowest`` and return the entry state's.
 
-        With ``window``, nothing flows back across a multiple of that many steps.
+        That of the weights is added to ``gradient``, if one is given. With ``window``, nothing
+        flows back across a multiple of that many steps.
         """
         ids = self._sequences.ids
         exit_slope = self._sequences.exit_slope
         d_x = d_features
-        entry_slope = np.empty_like(self.exit_state)
-        for depth, layer in reversed(list(enumerate(self._layers))):
+        entry_slope = np.zeros_like(self.exit_state)
+        for depth, layer in reversed(list(enumerate(self._layers))[lowest:]):
             d_exit = None if exit_slope is None else exit_slope[:, depth]
             d_x, entry_slope[:, depth] = layer.backward(self._undrop(d_x), d_exit, gradient, window)
-        order = np.argsort(ids, kind="stable")
-        rows, starts = np.unique(ids[order], return_index=True)
-        gradient["embedding"][rows] += np.add.reduceat(self._undrop(d_x)[order], starts)
+        if gradient is not None and not lowest:
+            order = np.argsort(ids, kind="stable")
+            rows, starts = np.unique(ids[order], return_index=True)
+            gradient["embedding"][rows] += np.add.reduceat(self._undrop(d_x)[order], starts)
         return entry_slope
 
 
@@ -233,7 +257,7 @@ def read_in_blocks(
     if len(sequences.lengths) > 1 or len(sequences.ids) <= max_tokens:
         yield sequences, Pass(weights, sequences).forward_only()
         return
-    n_layers = sum(name.endswith("fwd.w_hh") for name in weights)
+    n_layers = state_shape(weights)[0]
     size, n_ways = weights["l0.fwd.w_hh"].shape[1], 1 + ("l0.bwd.w_hh" in weights)
     n_blocks = -(-len(sequences.ids) // max_tokens)
     # The spare entry takes what leaves the sequence at either end.
@@ -242,15 +266,8 @@ def read_in_blocks(
     for sweeps_left in reversed(range(1 + n_layers * (n_ways > 1 and sequences.context))):
         way, units = (-1, slice(size, None)) if sweeps_left % 2 else (1, slice(size))
         for block in range(n_blocks)[::way]:
-            span = slice(block * max_tokens, (block + 1) * max_tokens)
-            ids = sequences.ids[span]
-            part = replace(
-                sequences,
-                ids=ids,
-                lengths=np.array([len(ids)]),
-                labels=None if sequences.labels is None else sequences.labels[span],
-                state=entries[block] if sequences.context else None,
-            )
+            part = sequences.block(block * max_tokens, max_tokens)
+            part = replace(part, state=entries[block]) if sequences.context else part
             read = Pass(weights, part).forward_only()
             entries[block + way, ..., units] = read.exit_state[-1:, ..., units]
             if not sweeps_left:

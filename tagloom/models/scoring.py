@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagloom.models import lstm, softmax, updates
+from tagloom.models import lstm, softmax
 from tagloom.models.arrow import as_lists, as_rows, as_sequences, block_tokens, in_chunks
+from tagloom.models.backward import LabelLoss, backpropagate
 from tagloom.models.execution import run_with_model
 from tagloom.models.model import EMBEDDING, Model, ModelError
 from tagloom.operators.tokens import lowercase_tokens, per_token
@@ -35,11 +36,11 @@ OUTPUTS = {
 }
 TALLIES = ("n_tokens", "n_labelled", "n_correct", "loss_sum")
 
-_INPUTS = ("tokens", "labels", "state", "exit_slope", "emphasis")
+_INPUTS = ("tokens", "labels", "state", "exit_slope")
 
 
 class _Outputs:
-    """One forward pass, with a method for each of ``OUTPUTS``."""
+    """One forward pass, with a method for each of ``OUTPUTS`` that needs no backward pass."""
 
     def __init__(self, model: Model, sequences: lstm.Sequences, read: lstm.Pass):
         self._model, self._sequences, self._pass = model, sequences, read
@@ -103,11 +104,11 @@ class _Outputs:
     def exit_state(self):
         return as_rows(self._pass.exit_state.astype(np.float64))
 
-    def entry_slope(self):
-        labels = self._sequences.labels
-        unused = updates.zeros_like(self._model.weights)
-        _, d_features = self._model.output.losses(*self._top, labels, np.ones(len(labels)), unused)
-        return as_rows(self._pass.backward(d_features, unused).astype(np.float64))
+
+def _entry_slopes(model: Model, sequences: lstm.Sequences) -> pa.ListArray:
+    loss = LabelLoss(model, np.ones(len(sequences.lengths)))
+    ends = backpropagate(model.weights, sequences, block_tokens(model), loss, None)
+    return as_rows(ends.entry_slope.astype(np.float64))
 
 
 def _of_whole(name: str, of_blocks: list):
@@ -123,16 +124,16 @@ def _of_whole(name: str, of_blocks: list):
 def _score_batches(
     keep: list[str], outputs: list[str], model: Model, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    forward = [name for name in outputs if name != "entry_slope"]
     for chunk in in_chunks(model, batches):
         sequences, found = as_sequences(model, chunk), {name: [] for name in outputs}
         if "entry_slope" in outputs:
-            blocks = [(sequences, lstm.Pass(model.weights, sequences))]
-        else:
-            blocks = lstm.read_in_blocks(model.weights, sequences, block_tokens(model))
-        for part, read in blocks:
-            computed = _Outputs(model, part, read)
-            for name in outputs:
-                found[name].append(getattr(computed, name)())
+            found["entry_slope"].append(_entry_slopes(model, sequences))
+        if forward:
+            for part, read in lstm.read_in_blocks(model.weights, sequences, block_tokens(model)):
+                computed = _Outputs(model, part, read)
+                for name in forward:
+                    found[name].append(getattr(computed, name)())
         columns = {name: chunk[name] for name in keep}
         yield pa.record_batch(columns | {name: _of_whole(name, found[name]) for name in outputs})
 

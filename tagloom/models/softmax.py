@@ -50,8 +50,8 @@ def losses(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Each token's -ln p(label), 0 without a label. Only a few rows of scores exist at a time.
 
-    Given ``shares``, the gradient of the sum of shares times losses is added to ``gradient``,
-    and its part with respect to the features is returned as well.
+    Given ``shares``, the gradient of the sum of shares times losses with respect to the features
+    is returned as well, and that of the weights is added to ``gradient`` if there is one.
     """
     found = np.zeros(len(features))
     d_features = None if shares is None else np.zeros_like(features)
@@ -69,6 +69,7 @@ def losses(
             scores[picked] -= total
             factor = (shares[tokens] / total).astype(x.dtype)[:, None]
             d_features[tokens] = scores @ weights["out.weight"] * factor
-            gradient["out.weight"] += scores.T @ (x * factor)
-            gradient["out.bias"] += factor.T @ scores
+            if gradient is not None:
+                gradient["out.weight"] += scores.T @ (x * factor)
+                gradient["out.bias"] += factor.T @ scores
     return found, d_features

@@ -91,6 +91,7 @@ class WordTree:
                 errors = is_choice * (0.5 + 0.5 * np.tanh(to_right / 2) - went_right)
                 errors *= shares[tokens, None].astype(x.dtype)
                 d_features[tokens] = np.einsum("td,tdh->th", errors, rows)[:, :-1]
+            if gradient is not None:
                 reached, row_of = np.unique(places, return_inverse=True)
                 by_row = np.zeros((len(reached), len(x)), x.dtype)
                 by_row[row_of.reshape(places.shape), np.arange(len(x))[:, None]] = errors

@@ -23,7 +23,7 @@ FIELDS = ("sentence_key", "word", "pos_tag")
 TRAIN_FRACTION = 0.81
 KEPT_FRACTION = 0.2
 
-# No task is handed more than this many tokens of one sentence, lane or file at a time.
+# No row holds more than this many tokens of one sentence, lane or file.
 PIECE_TOKENS = 15_360
 
 _MAX_TOP_K = 1000
@@ -81,7 +81,7 @@ def sentence_pieces(rows: DataFrame, max_tokens: int = PIECE_TOKENS) -> DataFram
     """Clean token rows as a stored table of ``(sentence_key, piece_no, start, tokens, labels)``.
 
     A sentence of up to ``max_tokens`` is a single piece. A longer one, as happens when keys are
-    lost, is cut after every ``max_tokens`` so that no task has to hold all of it. ``start`` is the
+    lost, is cut after every ``max_tokens`` so that no row has to hold all of it. ``start`` is the
     place of a piece's first token in its sentence.
     """
     key, arrays = ["sentence_key"], {"tokens": "word", "labels": "pos_tag"}

@@ -4,15 +4,18 @@ import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tagloom.jobs.csv_tagger import score_pieces
-from tagloom.models import arrow, epochs, lstm, scoring
+from tagloom.models import arrow, copies, epochs, gradients, lstm, scoring, updates
+from tagloom.models.backward import LabelLoss, backpropagate
 from tagloom.models.carry import with_entry_states, with_exit_slopes
+from tagloom.models.dropout import Dropout
 from tagloom.models.gradients import corpus_gradient
-from tagloom.models.model import ModelError
-from tagloom.models.settings import ONE_WAY_TAGGER
+from tagloom.models.model import Model, ModelError, Shape
+from tagloom.models.settings import ONE_WAY_TAGGER, Settings
 from tagloom.models.training_set import TrainingSet
 from tagloom.operators import sentences
 from tagloom.plans import inference, inputs
@@ -42,41 +45,136 @@ def test_only_sentences_over_the_limit_are_cut(whole_and_cut):
     assert tuples(cut.groupBy("sentence_key").count()) == tuples(expected)
 
 
-def _trained(spark, odd_dir, pieces, settings, **limit):
+def _trained(model, pieces, settings):
     keyed = pieces.withColumn("example_key", F.xxhash64("sentence_key"))
-    corpus = TrainingSet.of(keyed, settings.seed, **limit)
-    model, tally = epochs.tagger_epoch(inputs.csv_tagger(odd_dir).load(spark), corpus, settings)
-    return np.concatenate([matrix.ravel() for matrix in model.weights.values()]), tally, corpus
+    model, tally = epochs.tagger_epoch(model, TrainingSet.of(keyed, settings.seed), settings)
+    return np.concatenate([matrix.ravel() for matrix in model.weights.values()]), tally, model.step
 
 
-def test_pieces_train_to_the_same_weights_as_whole_sentences(spark, odd_dir, whole_and_cut):
-    settings = replace(ONE_WAY_TAGGER, batch_size=2, learning_rate=0.05)
-    whole, cut = (_trained(spark, odd_dir, pieces, settings) for pieces in whole_and_cut)
-    assert np.array_equal(whole[0], cut[0]) and whole[1] == cut[1]
+def _use_tiny_blocks(monkeypatch, module):
+    run = module.run_with_model
 
-
-def test_sentences_too_long_for_a_task_make_the_same_update(spark, odd_dir, whole_and_cut):
-    settings = replace(ONE_WAY_TAGGER, batch_size=1000, learning_rate=0.05)
-    in_one_task = _trained(spark, odd_dir, whole_and_cut[0], settings)
-    weights, tally, corpus = _trained(spark, odd_dir, whole_and_cut[1], settings, max_tokens=0)
-    assert corpus.n_sentences == 0 < corpus.n_runaways
-    assert np.allclose(weights, in_one_task[0], atol=1e-6)
-    assert tally.loss == pytest.approx(in_one_task[1].loss)
-
-
-@pytest.mark.parametrize("query", ["tag_sentences", "line_perplexity", "next_word_predictions"])
-def test_reading_in_blocks_changes_no_result(spark, odd_dir, monkeypatch, query):
-    expected, run = tuples(getattr(inference, query)(spark, odd_dir)), scoring.run_with_model
-
-    def in_tiny_blocks(examples, model, task, schema):
+    def in_tiny_blocks(examples, model, task, *others):
         def patched(model, batches):
             with pytest.MonkeyPatch.context() as in_worker:
                 in_worker.setattr(arrow, "_GATES_AT_ONCE", 60)
                 yield from task(model, batches)
 
-        return run(examples, model, patched, schema)
+        return run(examples, model, patched, *others)
+
+    monkeypatch.setattr(module, "run_with_model", in_tiny_blocks)
+
+
+ADAM_WITH_DROPOUT = Settings(dropout=0.3, learning_rate=0.01, batch_size=4, steps_per_merge=2)
+
+
+@pytest.mark.parametrize(
+    "settings", [replace(ONE_WAY_TAGGER, batch_size=2, learning_rate=0.05), ADAM_WITH_DROPOUT]
+)
+def test_pieces_train_to_the_same_weights_as_whole_sentences(
+    spark, odd_dir, whole_and_cut, settings
+):
+    start = inputs.csv_tagger(odd_dir).load(spark)
+    whole, cut = (_trained(start, pieces, settings) for pieces in whole_and_cut)
+    assert np.array_equal(whole[0], cut[0]) and whole[1:] == cut[1:]
+
+
+@pytest.mark.parametrize("stored", [inputs.csv_tagger, inputs.bi_tagger])
+def test_sentences_too_long_for_a_block_make_the_same_updates(
+    spark, odd_dir, whole_and_cut, monkeypatch, stored
+):
+    start = stored(odd_dir).load(spark).astype(np.float64)
+    settings = replace(ADAM_WITH_DROPOUT, shards=2, steps_per_merge=6)
+    expected, expected_tally, n_steps = _trained(start, whole_and_cut[0], settings)
+    _use_tiny_blocks(monkeypatch, epochs)
+    weights, tally, step = _trained(start, whole_and_cut[1], settings)
+    assert step == n_steps > start.step + 2
+    assert np.allclose(weights, expected, atol=1e-10, rtol=0)
+    assert vars(tally) == pytest.approx(vars(expected_tally), rel=1e-12)
+
+
+def test_a_corpus_gradient_is_the_same_in_blocks(spark, odd_dir, whole_and_cut, monkeypatch):
+    tagger = inputs.bi_tagger(odd_dir).load(spark)
+    expected = corpus_gradient(whole_and_cut[0], tagger)
+    _use_tiny_blocks(monkeypatch, gradients)
+    found = corpus_gradient(whole_and_cut[0], tagger)
+    assert found.n_tokens == expected.n_tokens
+    assert found.dots == pytest.approx(expected.dots, rel=1e-9)
+
+
+def _random_tagger(shape):
+    random = np.random.default_rng(0)
+    weights = {name: random.normal(size=size) for name, size in shape.tensors().items()}
+    for name in (name for name in weights if name.endswith("b_hh")):
+        weights[name][0, shape.hidden_dim : 2 * shape.hidden_dim] += 4
+    words = pa.array(["<unk>", *map(str, range(1, shape.n_words))])
+    return Model(shape, {"weight": weights}, {"word": words, "tag": words[: shape.n_classes]})
+
+
+@pytest.mark.parametrize("max_tokens", [1, 7, 22])
+@pytest.mark.parametrize(
+    ("n_layers", "bidirectional", "context", "window"),
+    [
+        (1, False, True, None),
+        (3, False, True, 3),
+        (1, True, True, None),
+        (2, True, True, None),
+        (3, True, True, None),
+        (2, True, False, None),
+    ],
+)
+def test_recomputing_blocks_gives_the_gradient_of_one_pass(
+    n_layers, bidirectional, context, window, max_tokens
+):
+    model = _random_tagger(Shape(6, 4, 3, 2, n_layers, bidirectional))
+    random = np.random.default_rng(1)
+    edges = random.normal(size=(2, 1, *model.state_shape)) if context else (None, None)
+    labels = random.integers(-1, 4, 23)
+    sentence = lstm.Sequences(random.integers(6, size=23), np.array([23]), labels, *edges, context)
+
+    def outcome(limit):
+        gradient, loss = updates.zeros_like(model.weights), LabelLoss(model, np.array([0.3]), True)
+        dropout = Dropout(0.25, (5,), 11)
+        ends = backpropagate(model.weights, sentence, limit, loss, gradient, dropout, window)
+        tallies = loss.n_labelled, loss.n_correct, loss.loss_sum
+        return np.concatenate([*gradient.values(), *tallies, *ends[: 2 * context]], axis=None)
+
+    assert np.allclose(outcome(max_tokens), outcome(100), atol=1e-12, rtol=1e-10)
+
+
+def test_dropout_keeps_the_mean_and_differs_by_layer_and_update():
+    masks = Dropout(0.25, (1, 2)).masks()
+    first, second, other = masks((400, 50)), masks((400, 50)), Dropout(0.25, (1, 3)).masks()
+    assert np.mean(first == 0) == pytest.approx(0.25, abs=0.01)
+    assert first.mean() == pytest.approx(1, abs=0.02)
+    for unrelated in (second, other((400, 50))):
+        assert np.mean((first == 0) & (unrelated == 0)) == pytest.approx(1 / 16, abs=0.01)
+
+
+def test_a_task_trains_on_a_long_sentence_in_the_memory_of_its_ids(monkeypatch):
+    monkeypatch.setattr(arrow, "_GATES_AT_ONCE", 50_000)
+    model = _random_tagger(Shape(9, 4, 16, 16, n_layers=2, bidirectional=True)).with_moments()
+
+    def peak(n_pieces):
+        tokens = [str(n % 9) for n in range(400)]
+        piece = {"shard": 0, "place": 0, "batch_no": 0, "tokens": tokens, "labels": ["1"] * 400}
+        batches = [pa.RecordBatch.from_pylist([piece | {"piece_no": n}]) for n in range(n_pieces)]
+        tracemalloc.start()
+        list(copies.train_on_sentences(ADAM_WITH_DROPOUT, model, iter(batches)))
+        _, n_bytes = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return n_bytes
+
+    _, short, long = peak(1), peak(1), peak(6)
+    assert (long - short) / 2000 < 64
+    monkeypatch.undo()
+    assert peak(6) > 8 * long
 
-    monkeypatch.setattr(scoring, "run_with_model", in_tiny_blocks)
+
+@pytest.mark.parametrize("query", ["tag_sentences", "line_perplexity", "next_word_predictions"])
+def test_reading_in_blocks_changes_no_result(spark, odd_dir, monkeypatch, query):
+    expected = tuples(getattr(inference, query)(spark, odd_dir))
+    _use_tiny_blocks(monkeypatch, scoring)
     assert_rows(getattr(inference, query)(spark, odd_dir), expected)
 
 
