@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tagloom.functions.arrays import or_empty
 from tagloom.functions.text import UNK
 from tagloom.models.arrow import as_matrix
-from tagloom.models.model import EMBEDDING, Model
+from tagloom.models.model import EMBEDDING, ROW_KEY, Model
 from tagloom.models.word_tree import TREE
 from tagloom.runtime.scratch import materialize
 from tagloom.runtime.session import ship_package
@@ -72,19 +72,32 @@ def _with_words(layers: Model, rows: pa.Table) -> Model:
     return replace(layers, slots=slots, lists=lists, row_nos=row_nos)
 
 
+def _has_next_words(examples: DataFrame, model: Model) -> bool:
+    return not model.is_tagger and "labels" in examples.columns
+
+
+def words_used(examples: DataFrame, model: Model, *by: str) -> DataFrame:
+    """Per group ``by``, each ``entry_text`` that the examples look up, ``<unk>`` included."""
+    columns = ["tokens", "labels"] if _has_next_words(examples, model) else ["tokens"]
+    used = F.array_append(F.concat(*map(or_empty, columns)), UNK)
+    return examples.select(*by, F.explode(used).alias("entry_text")).distinct()
+
+
+def row_keys(words: DataFrame, model: Model, *by: str, predicted: bool = True) -> DataFrame:
+    """Per group, the rows needed to read listed words and, if ``predicted``, to reach them."""
+    keys = words.withColumnRenamed("entry_no", "row_no").withColumn("tensor_name", F.lit(EMBEDDING))
+    if not (predicted and model.shape.word_tree):
+        return keys
+    nodes = F.explode(model.output.path(F.col("entry_no"))).alias("row_no")
+    paths = words.select(*by, nodes, F.lit(TREE).alias("tensor_name")).distinct()
+    return keys.unionByName(paths, allowMissingColumns=True)
+
+
 def _needed_rows(blocks: DataFrame, model: Model) -> DataFrame:
     """The rows for each block's distinct words. A common word costs one row per block."""
-    predicts_words = model.shape.word_tree and "labels" in blocks.columns
-    used = F.concat(*map(or_empty, ["tokens", "labels"] if predicts_words else ["tokens"]))
-    words = blocks.select(SHARD, F.explode(F.array_append(used, UNK)).alias("entry_text"))
-    words = words.distinct().join(model.word_tables.words, "entry_text")
-    needed = words.withColumnRenamed("entry_no", "row_no")
-    needed = needed.withColumn("tensor_name", F.lit(EMBEDDING))
-    if predicts_words:
-        nodes = F.explode(model.output.path(F.col("entry_no"))).alias("row_no")
-        paths = words.select(SHARD, nodes, F.lit(TREE).alias("tensor_name")).distinct()
-        needed = needed.unionByName(paths, allowMissingColumns=True)
-    return needed.join(model.word_tables.rows, ["tensor_name", "row_no"])
+    words = words_used(blocks, model, SHARD).join(model.word_tables.words, "entry_text")
+    keys = row_keys(words, model, SHARD, predicted=_has_next_words(blocks, model))
+    return keys.join(model.word_tables.rows, ROW_KEY)
 
 
 def _in_blocks(examples: DataFrame) -> DataFrame:

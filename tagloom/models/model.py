@@ -19,6 +19,7 @@ from tagloom.models.word_tree import TREE, WordTree
 EMBEDDING = "embedding"
 WEIGHT = "weight"
 MOMENTS = ("adam_m", "adam_v")
+ROW_KEY = ["tensor_name", "row_no"]
 
 BROADCAST_SETTING = "spark.tagloom.model.maxBroadcastBytes"
 TRAINED_WORDS_SETTING = "spark.tagloom.training.maxWordBytes"

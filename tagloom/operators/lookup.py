@@ -20,6 +20,14 @@ def _entry_bytes(table: DataFrame) -> Column:
     return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {' + '.join(widths)}")
 
 
+def _budget(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _fits(table: DataFrame) -> bool:
+    return (table.agg(F.sum(_entry_bytes(table))).first()[0] or 0) <= _budget(table)
+
+
 def _frequent_entries(rows: DataFrame, table: DataFrame, on: str, budget: int) -> DataFrame:
     """The entries whose key's share of the rows is at least their share of ``budget`` bytes.
 
@@ -38,12 +46,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     keys are broadcast. Their rows stay where they are, and the shuffle join that serves the rare
     keys is left with no hot key.
     """
-    budget = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if (table.agg(F.sum(_entry_bytes(table))).first()[0] or 0) <= budget:
+    if _fits(table):
         return rows.join(F.broadcast(table), on, "left")
 
-    head = _frequent_entries(rows, table, on, budget).withColumn("_frequent", F.lit(True))
+    head = _frequent_entries(rows, table, on, _budget(table)).withColumn("_frequent", F.lit(True))
     marked = rows.join(F.broadcast(materialize(head, "frequent-entries")), on, "left")
     is_settled = F.isnotnull("_frequent") | F.isnull(on)
     rare = marked.where(~is_settled).select(*rows.columns).join(table, on, "left")
     return marked.where(is_settled).drop("_frequent").unionByName(rare)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with one of ``keys``. If those fit the budget, no row is shuffled."""
+    return rows.join(F.broadcast(keys) if _fits(keys) else keys, keys.columns, "left_semi")

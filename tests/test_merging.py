@@ -56,5 +56,5 @@ def test_coasting_equals_updates_without_gradient():
     for step in range(3, 41):
         rows = np.flatnonzero(since < step)
         updates.descend(stepped, rows, np.zeros((len(rows), 2)), step, settings)
-    updates.Coasting(settings, 2, 50).apply(coasted, np.arange(3), since, 40)
+    updates.Coasting(settings).apply(coasted, np.arange(3), since, 40)
     assert all(np.allclose(coasted[slot], stepped[slot], atol=1e-9, rtol=0) for slot in stepped)
