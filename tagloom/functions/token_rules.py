@@ -4,6 +4,9 @@ Text is split at white space, and each chunk is then peeled from the outside. Un
 ``special`` form, it loses its longest ``prefix``, or else its longest ``suffix`` or ``unit`` after
 a digit; the suffix goes first if that leaves a special form. A special form becomes its pieces, a
 rest with an ``address`` mark stays whole, and any other is cut at each ``infix`` between letters.
+
+Peeling only moves two cursors over the chunk's bytes and looks at a few bytes beside each, and what
+they have passed is cut up once at the end. So time is linear even in a long run of punctuation.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ from tagloom.functions.text import split_words
 
 MAX_RULES = 100_000
 
+# Java looks back over a character beyond 16 bits only if the pattern itself holds such a one.
+_AFTER_LETTER = "(?<=[\\p{L}\\p{M}\N{MATHEMATICAL BOLD CAPITAL A}])"
+_AFTER_DIGIT = "(?<=[\\p{Nd}\N{MATHEMATICAL BOLD DIGIT ZERO}])"
+
 
 def _any_of(forms: Sequence[str]) -> str:
     return "|".join(map(re.escape, sorted(forms, key=len, reverse=True))) or "(?!)"
@@ -31,10 +38,14 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _chunk(before: Column, rest: Column, after: Column, is_done: bool = False) -> Column:
-    """A chunk being peeled. What has come off either side is spaced text."""
-    parts = {"before": before, "rest": rest, "after": after, "is_done": F.lit(is_done)}
-    return F.struct(*(value.alias(name) for name, value in parts.items()))
+def _cursors(start: Column, stop: Column, is_done: bool = False) -> Column:
+    """The bytes of a chunk that are not peeled yet."""
+    return F.struct(start.alias("start"), stop.alias("stop"), F.lit(is_done).alias("is_done"))
+
+
+def _between(content: Column, start: Column, stop: Column) -> Column:
+    """Some bytes as text. Unlike characters, bytes are found without counting from the front."""
+    return F.substring(content, start + 1, stop - start).cast("string")
 
 
 @dataclass(frozen=True)
@@ -56,51 +67,91 @@ class TokenRules:
             {r.rule_text: r.pieces or [r.rule_text] for r in rows if r.rule_kind == "special"},
         )
 
-    def _peel(self, chunk: Column) -> Column:
-        """The chunk with one more token taken off, or marked as done."""
-        before, rest, after, forms = chunk["before"], chunk["rest"], chunk["after"], self.forms
-        reach = 1 + max(map(len, [*forms["suffix"], *forms["unit"]]), default=0)
-        ending = rf"(?:{_any_of(forms['suffix'])}|(?<=\p{{Nd}})(?:{_any_of(forms['unit'])}))\z"
-        edges = F.struct(
-            F.regexp_extract(rest, rf"\A(?:{_any_of(forms['prefix'])})", 0).alias("prefix"),
-            F.regexp_extract(F.right(rest, F.lit(reach)), ending, 0).alias("suffix"),
-        )
+    @property
+    def _reach(self) -> int:
+        """Bytes enough for any rule, the character beside it and one that is cut in two."""
+        forms = (*self.forms["prefix"], *self.forms["suffix"], *self.forms["unit"], *self.pieces)
+        return max((len(form.encode()) for form in forms), default=0) + 8
+
+    @property
+    def _opening(self) -> str:
+        return rf"\A(?:{_any_of(self.forms['prefix'])})"
+
+    @property
+    def _ending(self) -> str:
+        suffix, unit = _any_of(self.forms["suffix"]), _any_of(self.forms["unit"])
+        return rf"(?:{suffix}|{_AFTER_DIGIT}(?:{unit}))\z"
 
-        def step(edges: Column) -> Column:
-            prefix, suffix = edges["prefix"], edges["suffix"]
-            start = F.left(rest, F.length(rest) - F.length(suffix))
-            end = F.substr(rest, F.length(prefix) + 1)
-            is_core = rest.isin(list(self.pieces)) | rest.isin(prefix, suffix)
-            is_bare = F.concat(prefix, suffix) == ""
-            takes_prefix = (prefix != "") & ~start.isin(list(self.pieces))
+    def _peel(self, content: Column, cursors: Column) -> Column:
+        """The cursors after one more token, or marked as done."""
+        start, stop = cursors["start"], cursors["stop"]
+
+        def front(until: Column) -> Column:
+            return _between(content, start, F.least(until, start + self._reach))
+
+        back = _between(content, F.greatest(start, stop - self._reach), stop)
+        prefix = F.regexp_extract(front(stop), self._opening, 0)
+        suffix = F.regexp_extract(back, self._ending, 0)
+
+        def step(sizes: Column) -> Column:
+            n_prefix, n_suffix, special = sizes[0], sizes[1], list(self.pieces)
+            is_core = front(stop).isin(special) | (stop - start).isin(n_prefix, n_suffix)
+            takes_prefix = (n_prefix > 0) & ~front(stop - n_suffix).isin(special)
             return (
-                F.when(is_core | is_bare, _chunk(before, rest, after, is_done=True))
-                .when(takes_prefix, _chunk(F.concat_ws(" ", before, prefix), end, after))
-                .otherwise(_chunk(before, start, F.concat_ws(" ", suffix, after)))
+                F.when((n_prefix + n_suffix == 0) | is_core, _cursors(start, stop, is_done=True))
+                .when(takes_prefix, _cursors(start + n_prefix, stop))
+                .otherwise(_cursors(start, stop - n_suffix))
             )
 
-        return F.when(chunk["is_done"], chunk).otherwise(_let(edges, step))
+        sizes = F.array(F.octet_length(prefix), F.octet_length(suffix))
+        return F.when(cursors["is_done"], cursors).otherwise(_let(sizes, step))
 
-    def _spaced(self, chunk: Column) -> Column:
-        """A peeled chunk with a space between its tokens."""
-        rest = chunk["rest"]
+    def _spaced_core(self, core: Column) -> Column:
+        """What is left of a chunk, with a space between its tokens."""
         listed = constant_array(list(self.pieces), StringType())
         pieces = constant_array(list(self.pieces.values()), ArrayType(StringType()))
-        infix = rf"(?<=[\p{{L}}\p{{M}}])({_any_of(self.forms['infix'])})(?=\p{{L}})"
-        special = F.array_join(F.get(pieces, F.array_position(listed, rest).cast("int") - 1), " ")
-        core = (
-            F.when(rest.isin(list(self.pieces)), special)
-            .when(rest.rlike(_any_of(self.forms["address"])), rest)
-            .otherwise(F.regexp_replace(rest, infix, " $1 "))
+        infix = rf"{_AFTER_LETTER}({_any_of(self.forms['infix'])})(?=\p{{L}})"
+        special = F.array_join(F.get(pieces, F.array_position(listed, core).cast("int") - 1), " ")
+        return (
+            F.when(core.isin(list(self.pieces)), special)
+            .when(core.rlike(_any_of(self.forms["address"])), core)
+            .otherwise(F.regexp_replace(core, infix, " $1 "))
         )
-        return F.concat_ws(" ", chunk["before"], core, chunk["after"])
+
+    def _spaced_endings(self, core: Column, endings: Column) -> Column:
+        """What came off after the core. It is read backwards, in the order that it was peeled."""
+        beside = dict.fromkeys(self.forms["unit"], r"\p{Nd}")
+        beside |= dict.fromkeys(self.forms["suffix"], "(?s:.)")
+        longest_first = sorted(beside, key=len, reverse=True)
+        pattern = "|".join(f"{re.escape(form[::-1])}(?={beside[form]})" for form in longest_first)
+        backwards = F.reverse(F.concat(F.right(core, F.lit(1)), endings))
+        found = F.regexp_extract_all(backwards, F.lit(pattern or "(?!)"), 0)
+        return F.reverse(F.array_join(found, " "))
+
+    def _peeled(self, content: Column) -> Column:
+        """A chunk's bytes as text with a space between its tokens."""
+        first, size = F.lit(0), F.length(content)
+
+        def spaced(cursors: Column) -> Column:
+            start, stop = cursors["start"], cursors["stop"]
+            openings, core = _between(content, first, start), _between(content, start, stop)
+            return F.concat_ws(
+                " ",
+                F.regexp_replace(openings, _any_of(self.forms["prefix"]), "$0 "),
+                self._spaced_core(core),
+                self._spaced_endings(core, _between(content, stop, size)),
+            )
+
+        steps, whole = F.array_repeat(first, size), _cursors(first, size)
+        return F.aggregate(steps, whole, lambda cursors, _: self._peel(content, cursors), spaced)
 
     def __call__(self, text: Column | str) -> Column:
         """The tokens of a text."""
 
         def cut(chunk: Column) -> Column:
-            whole = _chunk(F.lit(""), chunk, F.lit(""))
-            steps = F.sequence(F.lit(1), F.length(chunk))
-            return F.aggregate(steps, whole, lambda peeled, _: self._peel(peeled), self._spaced)
+            end = F.right(chunk, F.lit(self._reach))
+            has_edge = chunk.rlike(self._opening) | end.rlike(self._ending)
+            peeled = _let(chunk.cast("binary"), self._peeled)
+            return F.when(has_edge, peeled).otherwise(self._spaced_core(chunk))
 
         return split_words(F.array_join(F.transform(split_words(text), cut), " "))

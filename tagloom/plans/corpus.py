@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.functions.arrays import or_empty
 from tagloom.functions.text import lower_each
 from tagloom.functions.token_rules import TokenRules
 from tagloom.operators import ordering, sentences, statistics, tokens
 from tagloom.plans import inputs
+from tagloom.runtime.parallel import spread
 from tagloom.runtime.scratch import materialize
 from tagloom.sources.tables import read_table
 
@@ -75,6 +77,13 @@ def linguistic_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("request_id", "tokens", lower_each("tokens").alias("lower_tokens"))
 
 
+def tokenize_prose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request of running prose cut by the language's rules; a null text has no tokens."""
+    rules = TokenRules.of(read_table(spark, data_dir, "token_rules"))
+    requests = spread(read_table(spark, data_dir, "prose_requests").dropDuplicates(["request_id"]))
+    return requests.select("request_id", or_empty(rules("raw_text")).alias("tokens"))
+
+
 def lowercase_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotated sentences with their words in lower case and their tags as they are."""
     return inputs.lowered_sentences(spark, data_dir)

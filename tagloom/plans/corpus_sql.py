@@ -9,6 +9,7 @@ from tagloom.plans.inputs_sql import (
     TAG_ID,
     TAG_VOCAB,
     WORD_VOCAB,
+    WORDS,
 )
 
 FORWARD_FILL = f"WITH {CLEAN_ROWS} FROM filled"
@@ -74,3 +75,64 @@ SELECT split_name, count(DISTINCT line_id) AS n_lines, count(*) AS n_tokens,
     n_tokens // 20 AS lane_length, (n_tokens % 20)::INT AS n_dropped,
     IF(lane_length = 0, 0, (lane_length - 1) // 30) AS n_windows
 FROM stream GROUP BY split_name"""
+
+
+def _forms(kind: str) -> str:
+    return f"""coalesce(string_agg(regexp_escape(rule_text), '|' ORDER BY length(rule_text) DESC)
+        FILTER (rule_kind = '{kind}'), '[^\\s\\S]')"""
+
+
+TOKENIZE_PROSE = rf"""
+WITH RECURSIVE rules AS (
+    SELECT '^(?:' || {_forms("prefix")} || ')' AS opening,
+        '(?:' || {_forms("suffix")} || ')$' AS ending,
+        '\p{{Nd}}(' || {_forms("unit")} || ')$' AS unit,
+        {_forms("address")} AS address,
+        '^(.*?[\pL\pM])(' || {_forms("infix")} || ')(\pL.*)$' AS compound,
+        map_from_entries(
+            list((rule_text, IF(len(pieces) > 0, pieces, [rule_text])))
+            FILTER (rule_kind = 'special')) AS special
+    FROM token_rules WHERE rule_text != ''),
+requests AS (
+    SELECT DISTINCT request_id, regexp_extract_all(raw_text, {WORDS}) AS chunks
+    FROM prose_requests),
+peeling(chunk, before, rest, after, is_done) AS (
+    SELECT DISTINCT chunk, []::VARCHAR[], chunk, []::VARCHAR[], false
+    FROM (SELECT unnest(chunks) AS chunk FROM requests)
+    UNION ALL
+    SELECT chunk,
+        IF(step = 'prefix', before || [prefix], before),
+        CASE step WHEN 'prefix' THEN rest[length(prefix) + 1:]
+            WHEN 'suffix' THEN rest[:length(rest) - length(suffix)] ELSE rest END,
+        IF(step = 'suffix', [suffix] || after, after),
+        step = 'stop'
+    FROM (
+        SELECT peeling.*, regexp_extract(rest, opening) AS prefix,
+            right(rest, greatest(
+                length(regexp_extract(rest, ending)), length(regexp_extract(rest, unit, 1))
+            )) AS suffix,
+            CASE WHEN map_contains(special, rest) OR rest IN (prefix, suffix)
+                    OR prefix || suffix = '' THEN 'stop'
+                WHEN prefix = '' OR map_contains(special, rest[:length(rest) - length(suffix)])
+                    THEN 'suffix'
+                ELSE 'prefix' END AS step
+        FROM peeling, rules WHERE NOT is_done)),
+parting(chunk, before, rest, after) AS (
+    SELECT chunk,
+        before || coalesce(special[rest], IF(regexp_matches(rest, address), [rest], [])),
+        IF(map_contains(special, rest) OR regexp_matches(rest, address), '', rest),
+        after
+    FROM peeling, rules WHERE is_done
+    UNION ALL
+    SELECT chunk,
+        before || IF(regexp_matches(rest, compound),
+            [regexp_extract(rest, compound, 1), regexp_extract(rest, compound, 2)], [rest]),
+        regexp_extract(rest, compound, 3),
+        after
+    FROM parting, rules WHERE rest != ''),
+cut AS (
+    SELECT request_id, flatten(list(before || after ORDER BY place)) AS tokens
+    FROM (SELECT *, unnest(chunks) AS chunk, generate_subscripts(chunks, 1) AS place FROM requests)
+    JOIN parting USING (chunk)
+    WHERE rest = '' GROUP BY request_id)
+SELECT request_id, coalesce(tokens, []) AS tokens FROM requests LEFT JOIN cut USING (request_id)"""

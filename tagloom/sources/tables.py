@@ -28,6 +28,7 @@ SCHEMAS = {
         "request_id long, sent_at timestamp, source_name string, raw_text string,"
         " tokens array<string>"
     ),
+    "prose_requests": "request_id long, raw_text string",
     "token_rules": "rule_kind string, rule_text string, pieces array<string>",
     "sample_requests": "sample_id long, draw_key long, n_words int",
     "scored_sentences": (

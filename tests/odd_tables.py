@@ -160,6 +160,18 @@ def tag_requests(rng):
     return "request_id sent_at source_name raw_text tokens", rows + rows[:4] + [rows[5]] * 15
 
 
+def prose_requests(rng):
+    parts = """( " ' ) . ... , 's n'k klm m 12 𝟙 @ :// - -- Hr. won'k 'titu sho é 𝕒""".split()
+
+    def chunk():
+        return "".join(rng.choices(parts, k=rng.randint(1, 6))) + rng.choice(SPACES)
+
+    texts = ["".join(chunk() for _ in range(20)) for _ in range(60)]
+    texts += [None, "", " \n", "(" * 40 + "x" + ".,)" * 30]
+    rows = _with_ids(rng, [(text,) for text in texts])
+    return "request_id raw_text", rows + rows[:3]
+
+
 def sample_requests(rng):
     orders = [(rng.choice([None, 7, -7]), n) for n in [None, 0, -3, 1, 600, 40, 40, 40, 257]]
     rows = _with_ids(rng, orders)
@@ -315,6 +327,7 @@ _BUILDERS = (
     vector_lines,
     documents,
     tag_requests,
+    prose_requests,
     sample_requests,
     scored_sentences,
     batch_log,
