@@ -4,21 +4,25 @@ The rows are cut into ranges of about equal size along (group, order), so a grou
 of the table is spread over many ranges. A window runs inside each range. Only the group that is
 still open at a range's end passes anything on, which makes the carry one value per range.
 
-Range bounds and carries are fixed in the plan as constants, at most ``MAX_RANGES`` of each, so a
-retried task sees the same ranges. Finding them scans the needed columns up front: pass a stored
-table rather than the result of heavy work. Group, order and filled columns hold integers or
-strings, and the order is never null. Rows that tie in it are numbered in any order.
+Range bounds and carries are fixed before the plan runs, so a retried task sees the same ranges. Up
+to ``MAX_RANGES`` of each are constants of the plan. For a table so large that those ranges would
+outgrow a task, both are stored tables instead, and the carries are found by the same kind of scan
+over the ranges' summaries. Finding them reads the needed columns up front: pass a stored table
+rather than the result of heavy work. Group, order and filled columns hold integers or strings, and
+the order is never null. Rows that tie in it are numbered in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.arrays import constant_array
+from tagloom.functions.arrays import collect_in_order, constant_array
 from tagloom.runtime.parallel import core_count, scan_tasks
+from tagloom.runtime.scratch import materialize
 
 MAX_RANGES = 16_384
 RANGE_SETTING = "spark.tagloom.ordering.minRangeRows"
@@ -26,15 +30,47 @@ _DEFAULT_MIN_RANGE_ROWS = 20_000
 _MAX_TASKS_FOR_ONE_PASS = 1000
 _ROWS_PER_RANGE = 1_000_000
 _RANGES_PER_CORE = 8
+_MAX_RANGES_PER_TASK = 4
 _SAMPLES_PER_RANGE = 10
 
 
-def _n_ranges(keys: DataFrame, n_rows: int) -> int:
+class _Fold(NamedTuple):
+    """How values add up along the order; null or None stands for no value.
+
+    ``of_range`` aggregates values, given their order, and ``so_far`` is the window function.
+    ``join`` and ``join_values`` combine an earlier and a later result, as columns and as values.
+    """
+
+    of_range: Callable[[Column, Column], Column]
+    so_far: Callable[[Column], Column]
+    join: Callable[[Column, Column], Column]
+    join_values: Callable
+
+
+_SUM = _Fold(
+    lambda value, _: F.sum(value),
+    F.sum,
+    lambda earlier, later: F.coalesce(earlier, F.lit(0)) + later,
+    lambda earlier, later: (earlier or 0) + (later or 0),
+)
+_LAST = _Fold(
+    lambda value, order: F.max_by(value, F.when(value.isNotNull(), order)),
+    lambda value: F.last(value, ignorenulls=True),
+    lambda earlier, later: F.coalesce(later, earlier),
+    lambda earlier, later: earlier if later is None else later,
+)
+
+
+def _wanted_ranges(keys: DataFrame, n_rows: int) -> int:
     spark = keys.sparkSession
     wanted = max(_RANGES_PER_CORE * core_count(spark), n_rows // _ROWS_PER_RANGE)
     min_rows = int(spark.conf.get(RANGE_SETTING, str(_DEFAULT_MIN_RANGE_ROWS)))
     # Wide rows get more ranges than their number calls for.
-    return min(max(min(wanted, n_rows // min_rows), scan_tasks(keys)), MAX_RANGES)
+    return max(min(wanted, n_rows // min_rows), scan_tasks(keys))
+
+
+def _n_ranges(keys: DataFrame, n_rows: int) -> int:
+    return min(_wanted_ranges(keys, n_rows), MAX_RANGES)
 
 
 def _sample(keys: DataFrame) -> tuple[list[tuple], int]:
@@ -59,81 +95,157 @@ def _bounds_column(keys: DataFrame, bounds: Sequence[tuple]) -> Column:
     return constant_array([dict(zip(keys.columns, bound)) for bound in bounds], keys.schema)
 
 
+def _searched(rows: DataFrame, name: str, key: str, n_listed: int) -> DataFrame:
+    """Add ``name``: how many of the rising ``_listed``, at most ``n_listed``, ``key`` reaches."""
+    rows = rows.withColumn(name, F.lit(0))
+    # A binary search, unrolled into projections so that it stays in generated code.
+    for bit in reversed(range(n_listed.bit_length())):
+        probe = f"{name} + {1 << bit}"
+        step = F.expr(f"IF({key} >= get(_listed, {probe} - 1), {probe}, {name})")
+        rows = rows.withColumn(name, step)
+    return rows
+
+
+def _struct(columns: Sequence[str]) -> str:
+    return "struct(`" + "`, `".join(columns) + "`)"
+
+
 def with_range_no(
     df: DataFrame, name: str, columns: Sequence[str], bounds: Sequence[tuple]
 ) -> DataFrame:
     """Add ``name``: how many of the rising ``bounds`` the row's ``columns`` have reached."""
-    listed = _bounds_column(df.select(*columns), bounds)
-    key = "struct(`" + "`, `".join(columns) + "`)"
+    key, listed = _struct(columns), _bounds_column(df.select(*columns), bounds)
     if len(columns) == 1:
         key, listed = f"`{columns[0]}`", listed[columns[0]]
-    rows = df.select("*", listed.alias("_listed"), F.lit(0).alias(name))
-    # A binary search, unrolled into projections so that it stays in generated code.
-    for bit in reversed(range(len(bounds).bit_length())):
-        probe = f"{name} + {1 << bit}"
-        step = F.expr(f"IF({key} >= get(_listed, {probe} - 1), {probe}, {name})")
-        rows = rows.withColumn(name, step)
-    return rows.drop("_listed")
+    return _searched(df.withColumn("_listed", listed), name, key, len(bounds)).drop("_listed")
+
+
+def _in_group_of(bound: Column, by: Sequence[str]) -> Column:
+    is_in_group = F.lit(True)
+    for column in by:
+        is_in_group &= F.col(f"`{column}`").eqNullSafe(bound[column])
+    return is_in_group
 
 
 class _Ranges:
-    """A table cut into ranges. ``rows`` has the range's number as ``_range``."""
+    """A table cut at constant bounds. ``goes_on`` marks the group that is open at a range's end."""
 
-    def __init__(self, df: DataFrame, order: Sequence[str], by: Sequence[str]):
-        keys = df.select(*by, *order)
-        self._by, (sample, self._n_rows) = by, _sample(keys)
+    def __init__(
+        self, df: DataFrame, keys: DataFrame, by: Sequence[str], sample: list[tuple], n_rows: int
+    ):
         sample.sort(key=lambda key: [(part is not None, part) for part in key])
-        stride = len(sample) // _n_ranges(keys, self._n_rows) + 1
-        self._bounds = sample[stride::stride]
-        self.rows = with_range_no(df, "_range", keys.columns, self._bounds)
-        self.rows = self.rows.withColumn("_bounds", _bounds_column(keys, self._bounds))
-        self.window = Window.partitionBy("_range", *by).orderBy(*order)
-        self.window = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def _in_group_of_bound(self, bound_no: str) -> Column:
-        tests = (f"`{column}` <=> get(_bounds.`{column}`, {bound_no})" for column in self._by)
-        return F.expr(" AND ".join(tests) or "true")
-
-    def if_open(self, value: Column) -> Column:
-        """``value`` for the rows of the group that goes on into the next range, else null."""
-        return F.when(self._in_group_of_bound("_range"), value)
-
-    def carry(self, aggregates: Sequence[Column], combine: Callable) -> Column:
-        """For each row, a struct of the aggregates over its group in all earlier ranges.
-
-        ``combine`` joins the values of an earlier and a later range; either may be None.
-        """
-        summary = self.rows.groupBy("_range").agg(*aggregates)
+        stride = len(sample) // _n_ranges(keys, n_rows) + 1
+        self._by, self._n_rows, self._bounds = by, n_rows, sample[stride::stride]
+        self._rows = with_range_no(df, "_range", keys.columns, self._bounds)
+        self._listed = _bounds_column(keys, self._bounds)
+        self.goes_on = _in_group_of(F.get(self._listed, F.col("_range")), by)
+
+    def dealt(self, aggregates: Sequence[Column], fold: _Fold) -> tuple[DataFrame, Column]:
+        """The rows partitioned by ``_range``, and the aggregates over their group before it."""
+        summary = self._rows.groupBy("_range").agg(*aggregates)
         of_range = {no: values for no, *values in (summary.collect() if self._bounds else ())}
         nothing = [None] * len(aggregates)
         carries, carry, open_group = [], nothing, None
         for range_no, bound in enumerate(self._bounds):
             earlier = carry if bound[: len(self._by)] == open_group else nothing
-            carry = list(map(combine, earlier, of_range.get(range_no, nothing)))
+            carry = list(map(fold.join_values, earlier, of_range.get(range_no, nothing)))
             carries.append(dict(zip(summary.columns[1:], carry)))
             open_group = bound[: len(self._by)]
-        incoming = F.get(constant_array(carries, summary.schema[1:]), F.expr("_range - 1"))
-        return F.when(self._in_group_of_bound("_range - 1"), incoming)
+        before = F.expr("_range - 1")
+        incoming = F.get(constant_array(carries, summary.schema[1:]), before)
+
+        cores = core_count(self._rows.sparkSession)
+        wanted = max(cores, self._n_rows // _ROWS_PER_RANGE, scan_tasks(self._rows))
+        rows = self._rows.repartitionById(min(wanted, len(self._bounds) + 1), "_range")
+        return rows, F.when(_in_group_of(F.get(self._listed, before), self._by), incoming)
+
+
+class _StoredRanges:
+    """Like :class:`_Ranges`, for any number of ranges, at the price of one more shuffle.
 
-    def with_columns(self, columns: dict[str, Column]) -> DataFrame:
-        """The table with columns computed over ``window``. Ranges are dealt to tasks in turn."""
-        cores = core_count(self.rows.sparkSession)
-        wanted = max(cores, self._n_rows // _ROWS_PER_RANGE, scan_tasks(self.rows))
-        dealt = self.rows.repartitionById(min(wanted, len(self._bounds) + 1), "_range")
-        return dealt.withColumns(columns).drop("_bounds", "_range")
+    The bounds are a table of chapters. Constants lead a row to its chapter, and a salted join
+    brings it that chapter's bounds, from the one that opens it to the one that opens the next.
+    """
+
+    def __init__(self, df: DataFrame, keys: DataFrame, by: Sequence[str], n_rows: int):
+        n_ranges, key = _wanted_ranges(keys, n_rows), _struct(keys.columns)
+        self._by, self._n_tasks = by, n_ranges // _MAX_RANGES_PER_TASK + 1
+        share = min(0.5, n_ranges * _SAMPLES_PER_RANGE / n_rows)
+        sample = materialize(keys.sample(share, seed=0).distinct(), "range-sample")
+        bounds = with_ordinal(sample, "_no", keys.columns).where(f"_no % {_SAMPLES_PER_RANGE} = 0")
+        bounds = bounds.selectExpr(f"_no div {_SAMPLES_PER_RANGE} AS no", f"{key} AS bound")
+        bounds = materialize(bounds, "range-bounds")
+
+        size = bounds.count() // MAX_RANGES + 1
+        n_salts, own = size // _MAX_RANGES_PER_TASK + 1, f"no div {size}"
+        opens = f"no > 0 AND no % {size} = 0"
+        homes = F.expr(f"explode(IF({opens}, array({own} - 1, {own}), array({own})))")
+        listed = collect_in_order("no", "bound")["bound"].alias("_listed")
+        chapters = bounds.withColumn("chapter", homes).groupBy("chapter").agg(listed)
+        copies = f"explode(sequence(chapter * {n_salts}, (chapter + 1) * {n_salts} - 1)) AS _copy"
+        chapters = materialize(chapters, "range-chapters").selectExpr("_listed", copies)
+
+        openings = [bound[:] for _, bound in bounds.where(opens).orderBy("no").collect()]
+        salt = F.pmod(F.xxhash64(F.expr(key)), F.lit(n_salts))
+        rows = with_range_no(df, "_chapter", keys.columns, openings)
+        rows = rows.withColumn("_salted", F.col("_chapter").cast("long") * n_salts + salt)
+        rows = rows.repartition(self._n_tasks, "_salted")
+        rows = rows.join(chapters.hint("shuffle_hash"), F.expr("_salted = _copy"), "left")
+        placed = {
+            "_range": F.col("_chapter").cast("long") * size + F.col("_reached"),
+            "_goes_on": _in_group_of(F.expr("get(_listed, _reached)"), by),
+            "_came_in": _in_group_of(F.expr("get(_listed, _reached - 1)"), by),
+        }
+        rows = _searched(rows, "_reached", key, size).withColumns(placed)
+        self._rows = rows.drop("_chapter", "_salted", "_copy", "_listed", "_reached")
+        self.goes_on = F.col("_goes_on")
+
+    def dealt(self, aggregates: Sequence[Column], fold: _Fold) -> tuple[DataFrame, Column]:
+        """As :meth:`_Ranges.dealt`. Bounds are real keys, so no range is empty to break a carry."""
+        open_groups = self._rows.where("_goes_on").groupBy(F.expr("_range + 1 AS _into"), *self._by)
+        summary = materialize(open_groups.agg(*aggregates), "range-summaries")
+        names = summary.columns[1 + len(self._by) :]
+        totals = _running(summary, {name: F.col(name) for name in names}, fold, ["_into"], self._by)
+        carries = materialize(totals.select("_into", F.struct(*names).alias("_carry")), "carries")
+        rows = self._rows.repartition(self._n_tasks, "_range")
+        rows = rows.join(carries.hint("shuffle_hash"), F.expr("_range = _into"), "left")
+        return rows.drop("_into", "_goes_on"), F.when(F.col("_came_in"), F.col("_carry"))
+
+
+def _running(
+    df: DataFrame,
+    values: Mapping[str, Column],
+    fold: _Fold,
+    order: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
+    """Add a column per value, folded over the group's rows up to and including each row."""
+    keys = df.select(*by, *order)
+    sample, n_rows = _sample(keys)
+    if min(_wanted_ranges(keys, n_rows), n_rows) > MAX_RANGES * _MAX_RANGES_PER_TASK:
+        ranges = _StoredRanges(df, keys, by, n_rows)
+    else:
+        ranges = _Ranges(df, keys, by, sample, n_rows)
+    aggregates = [
+        fold.of_range(F.when(ranges.goes_on, value), F.col(order[0])).alias(name)
+        for name, value in values.items()
+    ]
+    rows, carry = ranges.dealt(aggregates, fold)
+    window = Window.partitionBy("_range", *by).orderBy(*order)
+    window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folded = {
+        name: fold.join(carry[name], fold.so_far(value).over(window))
+        for name, value in values.items()
+    }
+    return rows.withColumns(folded).drop("_range", "_came_in", "_carry")
 
 
 def with_offset(
     df: DataFrame, name: str, size: Column, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``: the sum of the non-null integer ``size`` over the group's earlier rows."""
-    ranges = _Ranges(df, order, by)
-    carry = ranges.carry(
-        [F.sum(ranges.if_open(size)).alias("total")],
-        lambda earlier, later: (earlier or 0) + (later or 0),
-    )
-    offset = F.coalesce(carry["total"], F.lit(0)) + F.sum(size).over(ranges.window) - size
-    return ranges.with_columns({name: offset})
+    totalled = _running(df, {"_total": size}, _SUM, order, by)
+    return totalled.withColumn(name, F.col("_total") - size).drop("_total")
 
 
 def with_ordinal(
@@ -147,11 +259,4 @@ def forward_fill(
     df: DataFrame, columns: Sequence[str], order: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace each null in ``columns`` by the group's last earlier value; leading nulls stay."""
-    ranges = _Ranges(df, [order], by)
-    place = ranges.if_open(F.col(order))
-    carry = ranges.carry(
-        [F.max_by(c, F.when(F.isnotnull(c), place)).alias(c) for c in columns],
-        lambda earlier, later: earlier if later is None else later,
-    )
-    within = {c: F.last(c, ignorenulls=True).over(ranges.window) for c in columns}
-    return ranges.with_columns({c: F.coalesce(within[c], carry[c]) for c in columns})
+    return _running(df, {column: F.col(column) for column in columns}, _LAST, [order], by)
