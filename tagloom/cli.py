@@ -48,6 +48,7 @@ JOBS = {
     "compare-tagger-variants": sentence_taggers.compare_tagger_variants,
     "train-language-model": language_model.train_language_model,
     "resume-language-model": language_model.resume_language_model,
+    "grow-language-model": language_model.grow_language_model,
     "score-csv-corpus": csv_tagger.score_csv_corpus,
     "tag-requests": tagging.tag_requests,
     "tag-documents": tagging.tag_documents,

@@ -59,8 +59,8 @@ def short_lived_broadcasts() -> Iterator[None]:
             shared.destroy()
 
 
-def _with_words(layers: Model, rows: pa.Table) -> Model:
-    """Complete the broadcast layers with one block's rows."""
+def with_words(layers: Model, rows: pa.Table) -> Model:
+    """The layers with some stored word rows. Those of the embedding come with ``entry_text``."""
     slots = {slot: dict(tensors) for slot, tensors in layers.slots.items()}
     rows, row_nos = rows.sort_by("row_no"), {}
     for name, (_, width) in layers.shape.word_tensors().items():
@@ -122,7 +122,7 @@ def run_with_model(
     result = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run_block(block: pa.Table, rows: pa.Table) -> pa.Table:
-        batches = task(_with_words(shared.value, rows), iter(block.to_batches()))
+        batches = task(with_words(shared.value, rows), iter(block.to_batches()))
         return pa.Table.from_batches(batches, result)
 
     blocks = examples if n_shards else _in_blocks(examples)

@@ -17,6 +17,8 @@ from tagloom.models.lstm import Tensors
 from tagloom.models.word_tree import TREE, WordTree
 
 EMBEDDING = "embedding"
+OUT_WEIGHT = "out.weight"
+OUT_BIAS = "out.bias"
 WEIGHT = "weight"
 MOMENTS = ("adam_m", "adam_v")
 ROW_KEY = ["tensor_name", "row_no"]
@@ -26,6 +28,11 @@ TRAINED_WORDS_SETTING = "spark.tagloom.training.maxWordBytes"
 _DEFAULT_BROADCAST_BYTES = 768 << 20
 _DEFAULT_TRAINED_WORD_BYTES = 32 << 20
 
+FLAT_COPIES = (
+    f"copies of a flat softmax must fit {BROADCAST_SETTING}: raise it, give the model a word tree,"
+    " or grow a smaller model by exact updates"
+)
+
 
 class ModelError(ValueError):
     """A model is missing, damaged, too large or of the wrong kind for the job."""
@@ -43,7 +50,10 @@ def trained_word_budget(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes that determine all of a model's tensors."""
+    """The sizes that determine all of a model's tensors.
+
+    A ``sharded_output`` is a flat softmax with one row per word, also for the bias.
+    """
 
     n_words: int
     n_classes: int
@@ -52,6 +62,7 @@ class Shape:
     n_layers: int = 1
     bidirectional: bool = False
     word_tree: bool = False
+    sharded_output: bool = False
 
     def tensors(self) -> dict[str, tuple[int, int]]:
         """The rows and the width of every tensor."""
@@ -66,11 +77,13 @@ class Shape:
             width = len(directions) * self.hidden_dim
         if self.word_tree:
             return shapes | {TREE: (self.n_words, width + 1)}
-        return shapes | {"out.weight": (self.n_classes, width), "out.bias": (1, self.n_classes)}
+        bias = (self.n_classes, 1) if self.sharded_output else (1, self.n_classes)
+        return shapes | {OUT_WEIGHT: (self.n_classes, width), OUT_BIAS: bias}
 
     def word_tensors(self) -> dict[str, tuple[int, int]]:
-        """The tensors that grow with the vocabulary and of which a token reads only a few rows."""
-        return {name: size for name, size in self.tensors().items() if name in (EMBEDDING, TREE)}
+        """The tensors that have a row per word, and that may be left as tables."""
+        names = (EMBEDDING, OUT_WEIGHT, OUT_BIAS) if self.sharded_output else (EMBEDDING, TREE)
+        return {name: size for name, size in self.tensors().items() if name in names}
 
     @property
     def n_parameters(self) -> int:
@@ -78,27 +91,21 @@ class Shape:
         return sum(rows * width for rows, width in self.tensors().values())
 
     def words_fit(
-        self,
-        spark: SparkSession,
-        bytes_per_value: int,
-        text_bytes: int,
-        is_tagger: bool,
-        for_training: bool,
+        self, spark: SparkSession, bytes_per_value: int, text_bytes: int, for_training: bool
     ) -> bool:
         """Whether the words and their rows may be in memory, beside the layers that must be."""
         budget = broadcast_budget(spark)
         row_bytes = bytes_per_value * sum(map(math.prod, self.word_tensors().values()))
         layer_bytes = bytes_per_value * self.n_parameters - row_bytes
-        word_bytes = row_bytes + text_bytes
-        needs_all_words = not (is_tagger or self.word_tree)
-        if (needed := layer_bytes + needs_all_words * word_bytes) > budget:
+        if layer_bytes > budget:
             raise ModelError(
-                f"the model needs {needed} bytes in every task, more than {BROADCAST_SETTING}"
-                " allows: raise it, narrow the layers or give a language model a word tree"
+                f"the model needs {layer_bytes} bytes in every task, more than {BROADCAST_SETTING}"
+                " allows: raise it or narrow the layers"
             )
-        if for_training:
+        # A flat softmax uses all its rows in every update, so tables would save training nothing.
+        if for_training and not self.sharded_output:
             budget = min(budget, layer_bytes + trained_word_budget(spark))
-        return needs_all_words or layer_bytes + word_bytes <= budget
+        return layer_bytes + row_bytes + text_bytes <= budget
 
 
 @dataclass(frozen=True)

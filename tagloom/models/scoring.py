@@ -9,14 +9,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tagloom.models import lstm, softmax
+from tagloom.functions.arrays import collect_in_order, or_empty
+from tagloom.models import lstm, sharded_softmax, softmax, tree_search
 from tagloom.models.arrow import as_lists, as_rows, as_sequences, block_tokens, in_chunks
 from tagloom.models.backward import LabelLoss, backpropagate
 from tagloom.models.execution import run_with_model
 from tagloom.models.model import EMBEDDING, Model, ModelError
+from tagloom.models.sharded_softmax import FIRST_POINT
+from tagloom.operators.lookup import lookup
+from tagloom.operators.ordering import with_ordinal
 from tagloom.operators.tokens import lowercase_tokens, per_token
+from tagloom.runtime.scratch import materialize
 
 # What can be asked of each example. Only what is asked for is computed and sent back.
 OUTPUTS = {
@@ -36,6 +41,7 @@ OUTPUTS = {
 }
 TALLIES = ("n_tokens", "n_labelled", "n_correct", "loss_sum")
 
+_LOSSES = ("label_log_probs", "loss_sum")
 _INPUTS = ("tokens", "labels", "state", "exit_slope")
 
 
@@ -145,8 +151,23 @@ def model_inputs(examples: DataFrame, model: Model, keep: Sequence[str] = ()) ->
     return lowercase_tokens(narrow) if model.lowercase else narrow
 
 
-def _result_schema(examples: DataFrame, keep: Sequence[str], added: str) -> StructType:
-    return StructType([examples.schema[name] for name in keep] + StructType.fromDDL(added).fields)
+def _scored(inputs: DataFrame, model: Model, keep: list[str], outputs: list[str]) -> DataFrame:
+    fields = [StructField(name, DataType.fromDDL(OUTPUTS[name])) for name in outputs]
+    schema = StructType([inputs.schema[name] for name in keep] + fields).toNullable()
+    return run_with_model(inputs, model, partial(_score_batches, keep, outputs), schema)
+
+
+def _scored_by_shards(
+    inputs: DataFrame, model: Model, keep: list[str], outputs: list[str]
+) -> DataFrame:
+    reading = sharded_softmax.Reading(inputs, model)
+    losses = reading.losses.withColumn("log_prob", -F.col("loss")).groupBy(FIRST_POINT)
+    losses = losses.agg(collect_in_order("point_no", "log_prob")["log_prob"].alias("_losses"))
+    others = [name for name in outputs if name not in _LOSSES]
+    scored = _scored(reading.examples, model, [*keep, FIRST_POINT], others)
+    total = F.aggregate(or_empty("_losses"), F.lit(0.0), lambda total, log_prob: total - log_prob)
+    found = {"label_log_probs": or_empty("_losses"), "loss_sum": total}
+    return scored.join(losses, FIRST_POINT, "left").withColumns(found).select(*keep, *outputs)
 
 
 def score(
@@ -162,10 +183,13 @@ def score(
     first if the model was trained that way, and unlisted ones read as ``<unk>``. A long example is
     read in blocks, so its activations take no more memory than a short one's.
     """
-    narrow = model_inputs(examples, model, keep)
-    schema = _result_schema(narrow, keep, ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs))
-    task = partial(_score_batches, list(keep), list(outputs))
-    return run_with_model(narrow, model.without_moments().astype(dtype), task, schema.toNullable())
+    if model.word_tables is not None and not model.is_tagger:
+        beyond_reach = {"log_probs", "entry_slope"} if model.shape.sharded_output else {"log_probs"}
+        if refused := beyond_reach & set(outputs):
+            raise ModelError(f"{min(refused)} needs a model within the broadcast budget")
+    by_shards = model.shape.sharded_output and set(_LOSSES) & set(outputs)
+    inputs, scorer = model_inputs(examples, model, keep), model.without_moments().astype(dtype)
+    return (_scored_by_shards if by_shards else _scored)(inputs, scorer, list(keep), list(outputs))
 
 
 def tag_sentences(sentences: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
@@ -203,27 +227,39 @@ def _rank_next(
         for _, read in lstm.read_in_blocks(model.weights, prompts, block_tokens(model)):
             last_h = read.exit_state[:, -1, 0]
         log_probs = softmax.normalised(model.output.class_scores(model.weights, last_h))
-        each = np.arange(len(chunk))
-        for rank_no in range(1, min(count, len(model.classes)) + 1):
-            best = log_probs.argmax(axis=1)
-            yield pa.record_batch(
-                {name: chunk[name] for name in keep}
-                | {
-                    "rank_no": np.full(len(chunk), rank_no, np.int32),
-                    "word": model.classes.take(best),
-                    "probability": np.exp(log_probs[each, best]),
-                }
-            )
-            log_probs[each, best] = -np.inf
+        best, of_best = softmax.leading_classes(log_probs, count)
+        words = as_lists(model.classes.take(best.ravel()), np.full(len(best), best.shape[1]))
+        ranked = {"words": words, "log_probs": as_rows(of_best)}
+        yield pa.record_batch({name: chunk[name] for name in keep} | ranked)
+
+
+def _ranked_from_tables(prompts: DataFrame, model: Model, keep: list[str], count: int) -> DataFrame:
+    size = model.shape.hidden_dim
+    read = _scored(prompts, model, keep, ["exit_state"]).selectExpr(
+        *keep, f"slice(exit_state, {-2 * size}, {size}) _x", "monotonically_increasing_id() _row"
+    )
+    read = materialize(with_ordinal(materialize(read, "prompts"), "point_no", ["_row"]), "points")
+    layer = tree_search if model.shape.word_tree else sharded_softmax
+    best = layer.likeliest_words(read.selectExpr("point_no", "_x AS x"), model, count)
+    ranked = per_token(read.join(best, "point_no"), keep, entry_no="word_ids", log_prob="log_probs")
+    words = model.word_tables.words.withColumnRenamed("entry_text", "word")
+    return lookup(ranked, words, "entry_no")
 
 
 def predict_next_words(
     prompts: DataFrame, model: Model, keep: Sequence[str], count: int = 5
 ) -> DataFrame:
-    """``(keep, rank_no, word, probability)`` for the likeliest words after each ``tokens``."""
-    if model.word_tables is not None:
-        raise ModelError("ranking all words needs a model within the broadcast budget")
-    narrow = model_inputs(prompts, model, keep)
-    schema = _result_schema(narrow, keep, "rank_no int, word string, probability double")
-    task = partial(_rank_next, list(keep), count)
-    return run_with_model(narrow, model.without_moments().astype(np.float64), task, schema)
+    """``(keep, rank_no, word, probability)`` for the likeliest words after each ``tokens``.
+
+    Earlier words win ties. Beyond the broadcast budget, a word tree is searched best first and a
+    flat softmax is ranked shard by shard, with the same rows.
+    """
+    inputs, scorer = model_inputs(prompts, model, keep), model.without_moments().astype(np.float64)
+    if model.word_tables is None or model.is_tagger:
+        added = StructType.fromDDL("words array<string>, log_probs array<double>")
+        schema = StructType([inputs.schema[name] for name in keep] + added.fields)
+        best = run_with_model(inputs, scorer, partial(_rank_next, list(keep), count), schema)
+        ranked = per_token(best, keep, word="words", log_prob="log_probs")
+    else:
+        ranked = _ranked_from_tables(inputs, scorer, list(keep), count)
+    return ranked.selectExpr(*keep, "pos + 1 AS rank_no", "word", "exp(log_prob) AS probability")

@@ -25,7 +25,8 @@ def normalised(scores: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def _in_slices(n_rows: int, weights: Tensors) -> Iterator[slice]:
+def in_slices(n_rows: int, weights: Tensors) -> Iterator[slice]:
+    """Runs of rows whose class scores take little memory."""
     stride = max(_MIN_ROWS_AT_ONCE, _SCORES_AT_ONCE // len(weights["out.weight"]))
     return (slice(start, start + stride) for start in range(0, n_rows, stride))
 
@@ -33,7 +34,7 @@ def _in_slices(n_rows: int, weights: Tensors) -> Iterator[slice]:
 def best_classes(weights: Tensors, features: np.ndarray, banned: int | None = None) -> np.ndarray:
     """Each token's likeliest class other than ``banned``; the first wins ties."""
     best = np.empty(len(features), np.int64)
-    for rows in _in_slices(len(features), weights):
+    for rows in in_slices(len(features), weights):
         scores = class_scores(weights, features[rows])
         if banned is not None:
             scores[:, banned] = -np.inf
@@ -41,6 +42,16 @@ def best_classes(weights: Tensors, features: np.ndarray, banned: int | None = No
     return best
 
 
+def leading_classes(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's best classes and their scores; the first wins ties. Spends ``scores``."""
+    each, best, of_best = np.arange(len(scores)), [], []
+    for _ in range(min(count, scores.shape[1])):
+        best.append(scores.argmax(axis=1))
+        of_best.append(scores[each, best[-1]])
+        scores[each, best[-1]] = -np.inf
+    return np.column_stack(best), np.column_stack(of_best)
+
+
 def losses(
     weights: Tensors,
     features: np.ndarray,
@@ -56,7 +67,7 @@ def losses(
     found = np.zeros(len(features))
     d_features = None if shares is None else np.zeros_like(features)
     labelled = np.flatnonzero(labels != NO_LABEL)
-    for rows in _in_slices(len(labelled), weights):
+    for rows in in_slices(len(labelled), weights):
         tokens = labelled[rows]
         x = features[tokens]
         picked = (np.arange(len(tokens)), labels[tokens])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tagloom.models import validation
 from tagloom.models.arrow import as_matrix, as_rows
-from tagloom.models.model import MOMENTS, WEIGHT, Model, ModelError, Shape, WordTables
+from tagloom.models.model import OUT_BIAS, WEIGHT, Model, ModelError, Shape, WordTables
 from tagloom.runtime import files
 from tagloom.runtime.parallel import together
 from tagloom.runtime.scratch import materialize
@@ -167,14 +167,25 @@ def to_tables(spark: SparkSession, model: Model) -> ModelTables:
     return ModelTables(tensors, lists, {**progress, **described})
 
 
-def _gather_slots(rows: pa.Table, slots: Sequence[str], shape: Shape) -> dict:
+def in_layout(tensors: DataFrame, stored: Shape, wanted: Shape) -> DataFrame:
+    """Stored rows with a flat softmax's bias as one row per word, if ``wanted`` has it so."""
+    if stored.sharded_output or not wanted.sharded_output:
+        return tensors
+    is_bias = F.col("tensor_name") == OUT_BIAS
+    values = tensors.where(is_bias).select("slot_name", "tensor_name", F.posexplode("vals"))
+    by_word = values.selectExpr("slot_name", "tensor_name", "bigint(pos) row_no", "array(col) vals")
+    return tensors.where(~is_bias).unionByName(by_word)
+
+
+def _gather_slots(rows: pa.Table, slots: Sequence[str], stored: Shape, wanted: Shape) -> dict:
     """Slice validated rows, sorted by slot, tensor and row, into matrices."""
     present = sorted(pc.unique(rows["tensor_name"]).to_pylist())
     gathered, start = {slot: {} for slot in slots}, 0
     for slot in sorted(slots):
         for name in present:
-            n_rows, width = shape.tensors()[name]
-            gathered[slot][name] = as_matrix(rows["vals"].slice(start, n_rows), width)
+            n_rows, width = stored.tensors()[name]
+            matrix = as_matrix(rows["vals"].slice(start, n_rows), width)
+            gathered[slot][name] = matrix.reshape(wanted.tensors()[name])
             start += n_rows
     return gathered
 
@@ -194,15 +205,18 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     ``with_moments`` restores it for training, which leaves far smaller vocabularies as tables.
     """
     spark = tables.tensors.sparkSession
-    wanted = (WEIGHT, *MOMENTS) if with_moments else (WEIGHT,)
+    wanted = validation.ALL_SLOTS if with_moments else (WEIGHT,)
     found = validation.inspect(tables.tensors, tables.lists, wanted)
     tensors = tables.tensors.where(F.col("slot_name").isin(*found.slots, _META))
     lists, word_tables = tables.lists, None
     # Scoring holds the weights in double precision, and training holds all slots as stored.
     stored_bytes = 8 if dict(tensors.dtypes)["vals"] == "array<double>" else 4
     bytes_per_value = max(8, stored_bytes * len(wanted))
-    shape = found.shape
-    if not shape.words_fit(spark, bytes_per_value, found.text_bytes, found.is_tagger, with_moments):
+    shape = replace(found.shape, sharded_output=not (found.is_tagger or found.shape.word_tree))
+    if shape.words_fit(spark, bytes_per_value, found.text_bytes, with_moments):
+        shape = replace(shape, sharded_output=False)
+    else:
+        tensors = in_layout(tensors, found.shape, shape)
         is_word_row = F.col("tensor_name").isin(*shape.word_tensors())
         is_word = F.col("list_name") == "word"
         word_rows = _side_by_side(tensors.where(is_word_row), found.slots)
@@ -217,7 +231,7 @@ def restore(tables: ModelTables, with_moments: bool = False) -> Model:
     described = {**meta, **tables.manifest}
     return Model(
         shape=shape,
-        slots=_gather_slots(rows.filter(pc.invert(is_meta)), found.slots, shape),
+        slots=_gather_slots(rows.filter(pc.invert(is_meta)), found.slots, found.shape, shape),
         lists=_gather_lists(entries),
         lowercase=described.get("lowercase", False),
         epoch=int(described.get("epoch", 0)),

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.scores import all_finite
 from tagloom.functions.text import UNK
-from tagloom.models.model import EMBEDDING, MOMENTS, WEIGHT, ModelError, Shape
+from tagloom.models.model import EMBEDDING, MOMENTS, OUT_BIAS, WEIGHT, ModelError, Shape
 from tagloom.models.word_tree import TREE
 from tagloom.runtime.parallel import together
 
+ALL_SLOTS = (WEIGHT, *MOMENTS)
+
 _CELL = r"^(l[0-9]+[.](?:fwd|bwd))[.]"
 
 
@@ -83,8 +85,9 @@ def inspect(tensors: DataFrame, lists: DataFrame, slots: Sequence[str] = (WEIGHT
         n_layers=max(1, len({cell.split(".")[0] for cell in cells})),
         bidirectional=any(cell.endswith("bwd") for cell in cells),
         word_tree=TREE in widths,
+        sharded_output="tag" not in by_name and widths.get(OUT_BIAS) == 1,
     )
-    stored = (WEIGHT, *MOMENTS) if any(slot != WEIGHT for slot, _ in found) else (WEIGHT,)
+    stored = ALL_SLOTS if any(slot != WEIGHT for slot, _ in found) else (WEIGHT,)
     expected = {(slot, name): size for slot in stored for name, size in shape.tensors().items()}
     faults = [f"list {row.list_name} has gaps" for row in listed if not row.is_dense]
     faults += [f"{slot} {name} is not expected" for slot, name in found.keys() - expected.keys()]

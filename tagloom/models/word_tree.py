@@ -42,6 +42,10 @@ class WordTree:
         """The nodes of words, given as a number, an array or a column."""
         return self.n_words + (word_ids + (1 << self.depth)) % self.n_words
 
+    def word_ids(self, leaves):
+        """The inverse of :meth:`leaves`."""
+        return (leaves + self.n_words - (1 << self.depth)) % self.n_words
+
     def path(self, word_id: Column) -> Column:
         """The array of a word's leaf and all its ancestors; a short path ends in 0."""
         leaf = self.leaves(word_id)

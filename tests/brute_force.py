@@ -102,6 +102,41 @@ def norm(tensors):
     return float(np.sqrt(sum((matrix**2).sum() for matrix in tensors.values())))
 
 
+def _windows_with_entry_states(model, lanes, size):
+    windows = []
+    for lane in lanes:
+        state = None
+        for start in range(0, len(lane) - 1, size):
+            windows.append((lane[start : start + size + 1], state))
+            model.next_word_losses(*windows[-1])
+            state = model.last_state
+    return windows
+
+
+def _adam_change(model, slopes, step):
+    change, firsts, seconds = {}, model.slots["adam_m"], model.slots["adam_v"]
+    for name, slope in slopes.items():
+        firsts[name] = 0.9 * firsts[name] + 0.1 * slope
+        seconds[name] = 0.999 * seconds[name] + 0.001 * slope**2
+        scale = np.sqrt(seconds[name] / (1 - 0.999**step)) + 1e-8
+        change[name] = -0.002 * firsts[name] / (1 - 0.9**step) / scale
+    return change
+
+
+def clipped_adam_update(model, lanes, window, step):
+    """Update the model once; return the targets, the loss and the gradient's and change's norm."""
+    windows = _windows_with_entry_states(model, lanes, window)
+
+    def objective():
+        return np.mean([model.next_word_losses(*window) for window in windows])
+
+    loss, slopes = objective(), model.gradient(objective)
+    factor = min(1, 0.5 / norm(slopes))
+    change = _adam_change(model, {name: slope * factor for name, slope in slopes.items()}, step)
+    model.weights.update({name: model.weights[name] + change[name] for name in change})
+    return window * len(windows), loss, norm(slopes), norm(change)
+
+
 def token_sentences(data_dir):
     """``{sentence_key: (words, tags)}`` from the token table."""
     last, sentences = {}, defaultdict(lambda: ([], []))
