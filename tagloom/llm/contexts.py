@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tagloom.llm import arrays
 
 END = arrays.word_hashes([b""])
 PAIRS = "shard int, words binary, contexts binary"
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 class Block(NamedTuple):
@@ -49,9 +50,14 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for portion in arrays.portions(batch["text"], _BLOCK_BYTES):
             rows = batch[portion]
-            tokens = [arrays.word_hashes(t.as_py().lower().split() + [b""]) for t in rows["text"]]
-            sizes = np.fromiter(map(len, tokens), np.int64)
-            yield Block(rows.drop_columns("text"), sizes, np.concatenate(tokens))
+            # After a closing space, the last word is the empty one that stands for the end.
+            closed = pc.binary_join_element_wise(rows["text"].cast(pa.binary()), b"", b" ")
+            lowered = pc.ascii_lower(pc.ascii_ltrim_whitespace(closed.view(pa.string())))
+            words = pc.ascii_split_whitespace(lowered)
+            coded = words.flatten().view(pa.binary()).dictionary_encode()
+            hashes = arrays.word_hashes(coded.dictionary.to_numpy(zero_copy_only=False))
+            sizes = np.diff(words.offsets).astype(np.int64)
+            yield Block(rows.drop_columns("text"), sizes, hashes[coded.indices.to_numpy()])
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,8 @@
 
 A token's state is the longest retained suffix of its history. A block of documents finds the
 longest broadcast one, and asks the shards of the words for its distinct (word, node) pairs. Where a
-longer suffix may be retained, it asks the shards of the grams as well. The answers meet again by
-block, along with the list that says which pairs and grams each document is made of.
+screen shows that a longer suffix may be retained, it asks the shards of the grams as well. The
+answers meet again by block, along with the list of the pairs and grams that make up each document.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tagloom.llm.columns import on_all_cores, unnest, utf8
 from tagloom.llm.contexts import Block, blocks, unpack_pairs
 from tagloom.llm.rare_contexts import GRAMS, GramLayout, longest_matches, sending_order
 from tagloom.llm.suffix_tree import TOKENS_PER_SHARD, Shard, States, SuffixTree, as_batch, by_shard
+from tagloom.llm.waves import in_waves
+from tagloom.models.execution import share
 
 _BYTES_PER_TOKEN = 8
 _ANSWERS = ("word_counts", "n_pairs", "gains", "n_levels", "matches")
@@ -56,7 +58,8 @@ def _ask(
         # Only a retained node has retained extensions.
         grams = grams._replace(lengths=grams.lengths * states.retained[nodes]).take(rising)
         gram_rows, gram_shards = layout.value.route(grams)
-        rows = rows.append_column("codes", pa.nulls(len(rows), pa.binary()))
+        for name in ("codes", "counts"):
+            rows = rows.append_column(name, pa.nulls(len(rows), pa.binary()))
         rows = pa.concat_batches([rows, gram_rows])
 
         copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows))).tolist()
@@ -141,27 +144,12 @@ def _add_up(states: States, answers: pa.Table) -> pa.Table:
     )
 
 
-def score_documents(
-    docs: DataFrame, model: SuffixTree, keep: Sequence[str] = ("doc_id",), text_col: str = "text"
-) -> DataFrame:
-    """One row per row of ``docs``, with its ``keep`` columns and its scores.
-
-    ``n_tokens`` counts the words and the end, and ``n_known`` those that the model has seen.
-    ``score`` is the text's log10 probability, to about seven digits, and ``base_score`` the same
-    under the root alone. A null or empty text is one end token. Null ids and repeated rows are
-    scored like any other.
-
-    For a corpus larger than the model's own, the shards are copied, so that a task's share of the
-    questions stays bounded.
-    """
-    kept = docs.select(*keep)
-    texts = docs.select(F.struct(*keep).alias("kept"), utf8(text_col).alias("text"))
-    n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+def _score_wave(model: SuffixTree, texts: DataFrame, n_bytes: int) -> DataFrame:
+    kept, tree = texts.schema["kept"].dataType, model.states.tree
     shard_bytes = _BYTES_PER_TOKEN * TOKENS_PER_SHARD
-    n_copies = math.ceil(n_bytes / shard_bytes / model.states.tree.n_shards)
-    shared = docs.sparkSession.sparkContext.broadcast(model.states)
-    layout = docs.sparkSession.sparkContext.broadcast(model.layout)
-    document = StructType().add("kept", kept.schema).add("pairs", BinaryType())
+    n_copies = math.ceil(n_bytes / shard_bytes / tree.n_shards)
+    shared, layout = (share(texts.sparkSession, part) for part in (model.states, model.layout))
+    document = StructType().add("kept", kept).add("pairs", BinaryType())
     contents = ArrayType(document.add("gram_shards", BinaryType()))
 
     def answer(key: tuple, stored: pa.Table, questions: pa.Table) -> pa.Table:
@@ -183,7 +171,23 @@ def score_documents(
 
     schema = ", ".join(["shard int, block long", *(f"{name} binary" for name in _ANSWERS)])
     schema = StructType.fromDDL(schema).add("contents", contents)
-    answers = by_shard(stored).cogroup(by_shard(questions)).applyInArrow(answer, schema)
-    schema = StructType().add("kept", kept.schema).add("scores", StructType.fromDDL(_SCORES))
-    scored = answers.groupBy("block").applyInArrow(add_up, schema)
-    return unnest(scored, "kept", F.col("scores"))
+    answers = by_shard(stored, tree).cogroup(by_shard(questions, tree)).applyInArrow(answer, schema)
+    schema = StructType().add("kept", kept).add("scores", StructType.fromDDL(_SCORES))
+    return answers.groupBy("block").applyInArrow(add_up, schema)
+
+
+def score_documents(
+    docs: DataFrame, model: SuffixTree, keep: Sequence[str] = ("doc_id",), text_col: str = "text"
+) -> DataFrame:
+    """One row per row of ``docs``, with its ``keep`` columns and its scores.
+
+    ``n_tokens`` counts the words and the end, and ``n_known`` those that the model has seen.
+    ``score`` is the text's log10 probability, to about seven digits, and ``base_score`` the same
+    under the root alone. A null or empty text is one end token. Null ids and repeated rows are
+    scored like any other.
+
+    The scores are computed at once and stored. For a corpus larger than the model's own, the shards
+    are copied, so that a task's share of the questions stays bounded.
+    """
+    texts = docs.select(F.struct(*keep).alias("kept"), utf8(text_col).alias("text"))
+    return unnest(in_waves(texts, partial(_score_wave, model)), "kept", F.col("scores"))

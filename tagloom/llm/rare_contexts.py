@@ -3,7 +3,7 @@
 A gram is a token, the deepest broadcast node that is a suffix of its history, and the earlier
 tokens that lead on from that node, one per level. Grams are sharded by their context of the first
 level. So a context lies with all its occurrences and all its extensions, and because it is rare,
-it overloads no shard.
+it overloads no shard. Within a shard, equal grams are combined and counted.
 """
 
 from __future__ import annotations
@@ -20,19 +20,22 @@ import pyarrow as pa
 from tagloom.llm import arrays
 from tagloom.llm.contexts import END, PAIRS, Block, ContextTree
 
-GRAMS = f"{PAIRS}, codes binary"
+GRAMS = f"{PAIRS}, codes binary, counts binary"
 
 # A gram takes more memory than a pair.
 _SHARDS_PER_WORD_SHARD = 3
+_SCREEN_BYTES_PER_SHARD = 32 << 10
+_MAX_SCREEN_BYTES = 64 << 20
 
 
 class Grams(NamedTuple):
-    """Gram ``i`` has the ``lengths[i]`` earlier tokens from ``history[starts[i]]`` on."""
+    """Gram ``i``, seen ``counts[i]`` times, goes on with ``history[starts[i]:][:lengths[i]]``."""
 
     nodes: np.ndarray
     words: np.ndarray
     lengths: np.ndarray
     starts: np.ndarray
+    counts: np.ndarray
     history: np.ndarray
 
     def take(self, at: np.ndarray) -> Grams:
@@ -53,21 +56,35 @@ class Grams(NamedTuple):
             yield at, keys
 
     def seen_at_least(self, min_count: int, tree: ContextTree) -> Grams:
-        """A whole shard's grams, as far as their contexts occur ``min_count`` times."""
-        lengths = np.zeros_like(self.lengths)
-        for at, keys in self.levels(tree):
+        """A whole shard's distinct grams, as far as their contexts occur ``min_count`` times."""
+        lengths, longest = np.zeros_like(self.lengths), tree.keys[self.nodes]
+        at = np.arange(len(self.nodes))
+        for level in range(self.lengths.max(initial=0)):
+            at = at[self.lengths[at] > level]
+            keys = arrays.scramble(longest[at] ^ self.history[self.starts[at] + level])
             context_nos, _ = pd.factorize(keys)
-            lengths[at] += np.bincount(context_nos)[context_nos] >= min_count
-        return self.shortened(lengths)
+            is_common = np.bincount(context_nos, self.counts[at])[context_nos] >= min_count
+            at = at[is_common]
+            lengths[at], longest[at] = level + 1, keys[is_common]
+        kept = np.flatnonzero(lengths)
+        gram_nos, distinct = pd.factorize(longest[kept] ^ self.words[kept])
+        examples = np.empty(len(distinct), np.int64)
+        examples[gram_nos] = kept
+        counts = _summed(gram_nos, self.counts[kept])
+        return self._replace(lengths=lengths).take(examples)._replace(counts=counts)
+
+
+def _summed(group_nos: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(group_nos, counts).astype(np.int64)
 
 
 class Level:
     """The next-word counts of the contexts of one level, from all their occurrences."""
 
-    def __init__(self, keys: np.ndarray, words: np.ndarray):
+    def __init__(self, keys: np.ndarray, words: np.ndarray, counts: np.ndarray):
         self.context_nos, self._contexts = pd.factorize(keys)
         self.pair_nos, self._pairs = pd.factorize(keys ^ words)
-        self.totals, self.counts = np.bincount(self.context_nos), np.bincount(self.pair_nos)
+        self.totals, self.counts = _summed(self.context_nos, counts), _summed(self.pair_nos, counts)
         context_of_pair = np.empty_like(self.counts)
         context_of_pair[self.pair_nos] = self.context_nos
         self.distinct = np.bincount(context_of_pair)
@@ -86,7 +103,8 @@ def longest_matches(stored: Grams, asked: Grams, tree: ContextTree) -> tuple[np.
     """How many levels of each asked gram are stored, and a row of ``Level.look_up`` for each."""
     lengths, by_level = np.zeros_like(asked.lengths), []
     for (own, own_keys), (at, keys) in zip(stored.levels(tree), asked.levels(tree)):
-        known, found = Level(own_keys, stored.words[own]).look_up(keys, asked.words[at])
+        level = Level(own_keys, stored.words[own], stored.counts[own])
+        known, found = level.look_up(keys, asked.words[at])
         lengths[at[known]] += 1
         by_level.append((at[known], found))
     offsets = arrays.offsets_of(lengths)
@@ -100,17 +118,34 @@ def longest_matches(stored: Grams, asked: Grams, tree: ContextTree) -> tuple[np.
 class GramLayout:
     """How grams are sharded and written. Their shards are numbered after those of the words.
 
-    A word travels as its place in ``coded_words``, or else as its whole hash.
+    A word travels as its place in ``coded_words``, or else as its whole hash. ``screen`` is a
+    Bloom filter of the retained contexts of the first level, with one row of bytes per shard. Its
+    size is bounded, so with ever more shards it spares fewer questions, and at last none.
     """
 
     tree: ContextTree
     max_depth: int
     coded_words: np.ndarray
+    screen: np.ndarray | None = None
+
+    @property
+    def n_shards(self) -> int:
+        """How many shards the grams have."""
+        return _SHARDS_PER_WORD_SHARD * self.tree.n_shards
+
+    @property
+    def screen_bytes(self) -> int:
+        """The size of one shard's part of the screen."""
+        return min(_SCREEN_BYTES_PER_SHARD, _MAX_SCREEN_BYTES // self.n_shards)
 
     @cached_property
     def _codes(self) -> pd.Index:
         return pd.Index(self.coded_words)
 
+    @cached_property
+    def _words_by_code(self) -> np.ndarray:
+        return np.append(END, self.coded_words)
+
     def of_block(self, block: Block, nodes: np.ndarray) -> Grams:
         """Every token's gram, given its deepest node. It has no level if that is of full depth."""
         places = np.arange(len(nodes)) + self.max_depth * (arrays.run_numbers(block.sizes) + 1)
@@ -118,23 +153,37 @@ class GramLayout:
         history = np.repeat(END, len(nodes) + self.max_depth * len(block.sizes))
         history[places] = block.tokens
         depths = self.tree.depths[nodes]
-        return Grams(nodes, block.tokens, self.max_depth - depths, places + depths + 1, history)
+        lengths, starts = self.max_depth - depths, places + depths + 1
+        return Grams(nodes, block.tokens, lengths, starts, np.ones(len(nodes), np.int8), history)
+
+    def _screen_bits(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * np.uint64(8 * self.screen_bytes) >> 32).view(np.int64)
+
+    def screen_of(self, grams: Grams) -> bytes:
+        """A shard's part of the screen."""
+        bits = np.zeros(8 * self.screen_bytes, bool)
+        if len(bits) and (first := next(grams.levels(self.tree), None)):
+            bits[self._screen_bits(first[1])] = True
+        return np.packbits(bits, bitorder="little").tobytes()
 
     def route(self, grams: Grams) -> tuple[pa.RecordBatch, np.ndarray]:
         """One ``GRAMS`` row per shard, in the grams' order, and each gram's shard counted from 1.
 
-        A gram without a level is not sent, and has the number 0.
+        A gram without a level, or one that the screen rules out, is not sent and has the number 0.
         """
-        n_shards = _SHARDS_PER_WORD_SHARD * self.tree.n_shards
         numbers = np.zeros(len(grams.nodes), np.int64)
         if first := next(grams.levels(self.tree), None):
             at, keys = first
-            numbers[at] = keys % n_shards + 1
+            shards, passes = (keys % self.n_shards).view(np.int64), 1
+            if self.screen is not None:
+                bits = self._screen_bits(keys)
+                passes = self.screen[shards, bits >> 3] >> (bits & 7) & 1
+            numbers[at] = (shards + 1) * passes
         order = sending_order(numbers)
         return self.pack(numbers[order] + self.tree.n_shards - 1, grams.take(order)), numbers
 
     def pack(self, shards: np.ndarray, grams: Grams, *cuts: np.ndarray) -> pa.RecordBatch:
-        """Grams as one ``GRAMS`` row per run of shard and ``cuts``."""
+        """One ``GRAMS`` row per run of shard and ``cuts``; ``counts`` is null if all are one."""
         rows, offsets = arrays.run_offsets(shards, *cuts), arrays.offsets_of(grams.lengths + 1)
         places = np.repeat(grams.starts - 1 - offsets[:-1], grams.lengths + 1)
         places += np.arange(len(places))
@@ -148,19 +197,25 @@ class GramLayout:
             "words": arrays.binary_array(tokens[uncoded], np.searchsorted(uncoded, offsets[rows])),
             "contexts": arrays.pack_integers(contexts, rows),
             "codes": arrays.pack_integers(codes, offsets[rows]),
+            "counts": pa.nulls(len(rows) - 1, pa.binary()),
         }
+        if grams.counts.max(initial=1) > 1:
+            packed["counts"] = arrays.pack_integers(grams.counts, rows)
         return pa.record_batch(packed)
 
     def unpack(self, rows: pa.Table) -> Grams:
         """The grams that were given to :meth:`pack`."""
-        contexts, _ = arrays.unpack_integers(rows["contexts"].combine_chunks())
+        contexts, offsets = arrays.unpack_integers(rows["contexts"].combine_chunks())
         nodes, further = np.divmod(contexts, self.max_depth)
         codes, _ = arrays.unpack_integers(rows["codes"].combine_chunks())
-        tokens = np.append(END, self.coded_words)[codes]
+        tokens = self._words_by_code[codes]
         uncoded, _ = arrays.bytes_of(rows["words"].combine_chunks())
         tokens[codes == 0] = uncoded.copy().view(np.uint64)
         firsts = arrays.offsets_of(further + 2)[:-1]
-        return Grams(nodes, tokens[firsts], further + 1, firsts + 1, tokens)
+        counts, written = np.ones_like(nodes), rows["counts"].combine_chunks()
+        is_written = np.repeat(np.asarray(written.is_valid()), np.diff(offsets))
+        counts[is_written] = arrays.unpack_integers(written.drop_null())[0]
+        return Grams(nodes, tokens[firsts], further + 1, firsts + 1, counts, tokens)
 
 
 def sending_order(numbers: np.ndarray) -> np.ndarray:

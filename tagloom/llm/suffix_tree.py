@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagloom.llm import arrays
@@ -114,7 +114,7 @@ class States:
 class SuffixTree:
     """A learnt model: the broadcast states with their next-word counts, and the other contexts.
 
-    ``grams`` holds every occurrence of the retained contexts that are not broadcast.
+    ``grams`` counts the next words of the retained contexts that are not broadcast.
     """
 
     states: States
@@ -212,16 +212,18 @@ def _common_in_block(
     settings: TreeSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        shorter = np.zeros_like(block.tokens)
+        shorter, at = np.zeros_like(block.tokens), np.arange(len(block.tokens))
         for depth, keys in enumerate((shorter, *block.context_keys(settings.max_depth))):
-            key_nos, distinct = pd.factorize(keys)
-            counts, parents = np.bincount(key_nos), np.empty_like(distinct)
-            parents[key_nos] = shorter
-            common = np.flatnonzero(counts >= len(keys) * settings.broadcast_share / 2)
-            key, parent = distinct[common].view(np.int64), parents[common].view(np.int64)
-            found = [key, parent, np.full_like(common, depth), counts[common]]
+            key_nos, distinct = pd.factorize(keys[at])
+            counts, examples = np.bincount(key_nos), np.empty(len(distinct), np.int64)
+            examples[key_nos] = at
+            is_common = counts >= len(keys) * settings.broadcast_share / 2
+            common = examples[is_common]
+            key, parent = keys[common].view(np.int64), shorter[common].view(np.int64)
+            found = [key, parent, np.full_like(common, depth), counts[is_common]]
             yield pa.record_batch(found, ["key", "parent", "depth", "n"])
-            shorter = keys
+            # Only a common context has common extensions.
+            shorter, at = keys, at[is_common[key_nos]]
 
 
 def _frequent_contexts(texts: DataFrame, settings: TreeSettings) -> ContextTree:
@@ -263,13 +265,13 @@ def _next_word_counts(texts: DataFrame, tree: Broadcast) -> DataFrame:
         return pa.table(packed.append_column("counts", arrays.pack_integers(shard.counts, offsets)))
 
     counted = texts.mapInArrow(partial(_count_pairs, tree), _COUNTS)
-    return materialize(by_shard(counted).applyInArrow(merge, _COUNTS), "next-word-counts")
+    merged = by_shard(counted, tree.value).applyInArrow(merge, _COUNTS)
+    return materialize(merged, "next-word-counts")
 
 
-def by_shard(rows: DataFrame) -> GroupedData:
-    """Rows grouped by shard, with the shards dealt to the tasks in turn."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(n_tasks, "shard").groupBy("shard")
+def by_shard(rows: DataFrame, tree: ContextTree) -> GroupedData:
+    """Rows grouped by shard. A task gets one shard of words, or a few of grams."""
+    return rows.repartitionById(tree.n_shards, "shard").groupBy("shard")
 
 
 def _sums_by_node(counts: DataFrame, tree: Broadcast, measure, n_measures: int) -> np.ndarray:
@@ -282,8 +284,8 @@ def _sums_by_node(counts: DataFrame, tree: Broadcast, measure, n_measures: int)
         return pa.table([nodes, *sums[:, nodes]], ["node", *names])
 
     schema = ", ".join(["node long", *(f"{name} double" for name in names)])
-    found = by_shard(counts).applyInArrow(of_shard, schema).groupBy("node").sum(*names).toArrow()
-    nodes, *columns = (column.to_numpy() for column in found)
+    found = by_shard(counts, tree.value).applyInArrow(of_shard, schema).groupBy("node").sum(*names)
+    nodes, *columns = (column.to_numpy() for column in found.toArrow())
     sums = np.zeros((n_measures, len(tree.value)))
     sums[:, nodes] = columns
     return sums
@@ -324,8 +326,8 @@ def _common_words(counts: DataFrame, shared: Broadcast) -> np.ndarray:
         top = np.argsort(-n, kind="stable")[: math.ceil(_CODED_WORDS / states.tree.n_shards)]
         return pa.table({"word": shard.words[top].view(np.int64), "n": n[top]})
 
-    found = by_shard(counts).applyInArrow(of_shard, "word long, n long").toArrow()
-    found = found.sort_by([("n", "descending"), ("word", "ascending")])
+    found = by_shard(counts, shared.value.tree).applyInArrow(of_shard, "word long, n long")
+    found = found.orderBy(F.desc("n"), "word").limit(_CODED_WORDS).toArrow()
     return pd.unique(found["word"].to_numpy()).view(np.uint64)
 
 
@@ -336,11 +338,11 @@ def _divergent(states: States, grams: Grams, probability: np.ndarray) -> Grams:
     """
     settings, tested = states.settings, []
     for length, (at, keys) in enumerate(grams.levels(states.tree), 1):
-        level, in_parent = Level(keys, grams.words[at]), probability[at]
+        level, in_parent = Level(keys, grams.words[at], grams.counts[at]), probability[at]
         nos, counts = level.context_nos, level.counts[level.pair_nos]
         in_own = settings.smooth(level.totals[nos], level.distinct[nos], counts, in_parent, 1)
-        passes = np.bincount(nos, np.log(in_own / in_parent)) >= settings.min_divergence
-        tested.append((length, at, nos, passes))
+        divergences = np.bincount(nos, grams.counts[at] * np.log(in_own / in_parent))
+        tested.append((length, at, nos, divergences >= settings.min_divergence))
         probability[at] = in_own
 
     lengths = np.zeros_like(grams.lengths)
@@ -357,7 +359,8 @@ def _retained_grams(
     """Test every context beyond the broadcast tree, and store the grams of those retained.
 
     A shard of grams has all that the test needs, except what the broadcast nodes predict for its
-    words. It asks the shards of the words for that.
+    words. It stores its candidates, and asks the shards of the words for that. The first row of
+    each shard of the result also has the shard's part of the ``screen``.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,14 +368,19 @@ def _retained_grams(
             grams = layout.value.of_block(block, shared.value.tree.longest_suffixes(block))
             yield layout.value.route(grams)[0]
 
-    def candidates(rows: pa.Table) -> Grams:
-        states = shared.value
-        return layout.value.unpack(rows).seen_at_least(states.settings.min_count, states.tree)
+    def in_rows(grams: Grams, shard: int) -> pa.Table:
+        parts = np.arange(len(grams.nodes)) // _PAIRS_PER_ROW
+        return pa.table(layout.value.pack(np.full(len(parts), shard), grams, parts))
 
     def ask(rows: pa.Table) -> pa.Table:
-        grams = candidates(rows)
-        asked = shared.value.tree.route(grams.words, grams.nodes).rows
-        return pa.table(asked.append_column("sender", pa.repeat(rows["shard"][0], len(asked))))
+        """The questions, and the candidates in the order of their answers."""
+        states, shard = shared.value, rows["shard"][0]
+        grams = layout.value.unpack(rows).seen_at_least(states.settings.min_count, states.tree)
+        asked, _, pair_nos = states.tree.route(grams.words, grams.nodes)
+        asked = pa.table(asked.append_column("sender", pa.repeat(shard, len(asked))))
+        kept = in_rows(grams.take(np.argsort(pair_nos)), shard.as_py())
+        kept = kept.append_column("sender", pa.array(np.arange(len(kept), dtype=np.int32)))
+        return pa.concat_tables([kept, asked], promote_options="default")
 
     def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
         states, asked = shared.value, as_batch(asked)
@@ -384,23 +392,36 @@ def _retained_grams(
         return pa.table({"shard": asked["sender"], "sender": asked["shard"], "found": found})
 
     def retain(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        states, grams = shared.value, candidates(rows)
+        grams = layout.value.unpack(rows.sort_by("sender"))
         found, _ = arrays.bytes_of(answers.sort_by("sender")["found"].combine_chunks())
-        pair_nos = states.tree.route(grams.words, grams.nodes).pair_nos
-        grams = _divergent(states, grams, found.copy().view("<f8")[pair_nos])
-        # Side by side, the grams of a context compress well.
-        grams = grams.take(np.lexsort((grams.history[grams.starts], grams.nodes)))
-        numbers = np.full(len(grams.nodes), rows["shard"][0].as_py())
-        parts = np.arange(len(numbers)) // _PAIRS_PER_ROW
-        return pa.table(layout.value.pack(numbers, grams, parts))
-
-    sent = texts.mapInArrow(send, GRAMS)
-    questions = by_shard(sent).applyInArrow(ask, f"{PAIRS}, sender int")
+        pair_nos = arrays.run_numbers(np.diff(arrays.run_offsets(grams.words, grams.nodes)))
+        grams = _divergent(shared.value, grams, found.copy().view("<f8")[pair_nos])
+        kept = in_rows(grams, rows["shard"][0].as_py())
+        screens = [layout.value.screen_of(grams), *[None] * len(kept)][: len(kept)]
+        return kept.append_column("screen", pa.array(screens, pa.binary()))
+
+    tree = shared.value.tree
+    sent = by_shard(texts.mapInArrow(send, GRAMS), tree).applyInArrow(ask, f"{GRAMS}, sender int")
+    sent = materialize(sent, "candidates")
+    questions = by_shard(sent.where("codes IS NULL").drop("codes", "counts"), tree)
     schema = "shard int, sender int, found binary"
-    answers = by_shard(counts).cogroup(by_shard(questions)).applyInArrow(answer, schema)
+    answers = by_shard(by_shard(counts, tree).cogroup(questions).applyInArrow(answer, schema), tree)
     # Fresh column ids, as these rows are on both sides.
-    again = by_shard(sent.toDF(*sent.columns))
-    return materialize(again.cogroup(by_shard(answers)).applyInArrow(retain, GRAMS), "grams")
+    candidates = by_shard(sent.where("codes IS NOT NULL").toDF(*sent.columns), tree)
+    retained = candidates.cogroup(answers).applyInArrow(retain, f"{GRAMS}, screen binary")
+    grams = materialize(retained, "grams")
+    discard(sent)
+    return grams
+
+
+def _with_screen(layout: GramLayout, grams: DataFrame) -> GramLayout:
+    if not layout.screen_bytes:
+        return layout
+    parts = grams.select("shard", "screen").dropna().toArrow()
+    content, _ = arrays.bytes_of(parts["screen"].combine_chunks())
+    screen = np.zeros((layout.n_shards, layout.screen_bytes), np.uint8)
+    screen[parts["shard"].to_numpy() - layout.tree.n_shards] = content.reshape(-1, screen.shape[1])
+    return replace(layout, screen=screen)
 
 
 def _extended_nodes(grams: DataFrame, layout: Broadcast) -> np.ndarray:
@@ -440,7 +461,8 @@ def _fit(texts: DataFrame, settings: TreeSettings) -> SuffixTree:
         retained[tree.parents[retained]] = True
     for shared in (shared_tree, shared_states, shared_layout):
         shared.destroy()
-    return SuffixTree(replace(states, retained=retained), counts, layout, grams)
+    layout = _with_screen(layout, grams)
+    return SuffixTree(replace(states, retained=retained), counts, layout, grams.drop("screen"))
 
 
 def fit_suffix_tree(

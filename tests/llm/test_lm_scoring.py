@@ -3,14 +3,17 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
-from tagloom.llm import lm_scoring, queries
+from tagloom.llm import lm_scoring, queries, waves
+from tagloom.llm.contexts import blocks
 from tagloom.llm.lm_scoring import score_documents
 from tagloom.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.corpus import CLASHING, ODD_ROWS, carries_other_columns, documents, prose
-from tests.support import records
+from tests.support import assert_rows, records, tuples
 
 SETTINGS = TreeSettings(broadcast_share=4e-4)
 
@@ -134,6 +137,22 @@ def test_scores_of_odd_and_unseen_texts(spark, corpus, trees, monkeypatch, token
         assert row["score"] == pytest.approx(score, 1e-6)
 
 
+def test_the_screen_spares_questions_and_neither_it_nor_waves_change_a_score(
+    spark, corpus, trees, monkeypatch
+):
+    model, docs = trees[0], documents(spark, corpus)
+    unscreened = replace(model, layout=replace(model.layout, screen=None))
+    (block,) = blocks([pa.record_batch({"text": [prose(999, 300).encode()]})])
+    grams = model.layout.of_block(block, model.states.tree.longest_suffixes(block))
+    few, many = (sum(one.layout.route(grams)[1] > 0) for one in (model, unscreened))
+    assert few < many / 4
+
+    expected = tuples(score_documents(docs, model, ["doc_id", "text"]))
+    monkeypatch.setattr(waves, "_MIN_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(waves, "_MAX_WAVES", 2)
+    assert_rows(score_documents(docs, unscreened, ["doc_id", "text"]), expected)
+
+
 def test_contexts_help_on_held_out_documents(spark, medium_dir):
     rows = records(queries.language_model_scores(spark, medium_dir))
     held_out = [row for row in rows if row["held_out"]]
