@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.columns import unused_name, utf8
+from tagloom.llm.columns import as_json, unused_name, utf8
 from tagloom.llm.fitting import minimize
+from tagloom.llm.joins import salted_lookup
 from tagloom.llm.random_indexing import POOLED_SIZE, WordVectors, map_pooled, word_vectors
-from tagloom.runtime.scratch import discard, materialize, shuffles_released
+from tagloom.runtime.scratch import short_lived_tables, shuffles_released
 
 MAX_EXAMPLES = 20_000
 
@@ -133,13 +134,11 @@ def fit_quality_model(
     marks = marks.join(texts, "id", "left_semi").withColumn("draw", F.xxhash64("id", F.lit(seed)))
     sample = texts.join(F.broadcast(marks.orderBy("draw").limit(max_examples)), "id")
     sample = sample.select(F.struct("draw", "label").alias("key"), utf8("text").alias("text"))
-    pooled = map_pooled(sample, vectors, lambda features: features, "x array<double>")
-    examples = pooled.select("key.*", F.col("x").cast("array<float>"))
-    examples = examples.groupBy("draw", "label").agg(F.min("x").alias("x")).dropna()
-    with shuffles_released(docs.sparkSession):
-        stored = materialize(examples, "examples")
-    examples = stored.toArrow().sort_by("draw")
-    discard(stored)
+    with short_lived_tables(docs.sparkSession):
+        pooled = map_pooled(sample, vectors, lambda features: features, "x array<double>")
+        examples = pooled.select("key.*", F.col("x").cast("array<float>"))
+        examples = examples.groupBy("draw", "label").agg(F.min("x").alias("x")).dropna()
+        examples = examples.toArrow().sort_by("draw")
 
     features = examples["x"].combine_chunks().flatten().to_numpy().reshape(-1, POOLED_SIZE)
     network = fit_network(features.astype(np.float64), examples["label"].to_numpy(), seed)
@@ -152,13 +151,13 @@ def score_quality(
     """Add ``name``, the probability of label 1 given the whole text alone.
 
     A text without words, null included, scores 0. Repeated texts score alike. The scores are
-    computed at once and stored, and are joined to ``docs`` by the SHA-256 of the text.
+    computed at once and stored, and meet ``docs`` in a salted join on the text's SHA-256.
     """
-    key, score = unused_name(docs, "digest"), unused_name(docs, "probability")
+    key, score, row = (unused_name(docs, own) for own in ("digest", "probability", "row"))
     digest = F.unhex(F.sha2(utf8(text_col), 256))
     texts = docs.select(digest.alias("key"), utf8(text_col).alias("text"))
     scores = map_pooled(texts, model.vectors, partial(_probability, model.network), "score double")
-    with shuffles_released(docs.sparkSession):
-        scores = materialize(scores.groupBy("key").agg(F.min("score")).toDF(key, score), "scores")
-    scored = docs.withColumn(key, digest).join(scores, key, "left")
-    return scored.withColumn(name, F.col(score)).drop(*{key, score} - {name})
+    scores = scores.groupBy("key").agg(F.min("score")).toDF(key, score)
+    keyed = docs.withColumns({key: digest, row: F.xxhash64(as_json(docs.drop(text_col)))})
+    scored = salted_lookup(keyed, scores, key, spread_by=row)
+    return scored.withColumn(name, F.col(score)).drop(*{key, score, row} - {name})

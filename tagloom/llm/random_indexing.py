@@ -30,6 +30,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, utf8
+from tagloom.llm.waves import in_waves, text_bytes
+from tagloom.models.execution import share
 from tagloom.runtime.parallel import core_count
 from tagloom.runtime.scratch import materialize
 
@@ -201,8 +203,9 @@ def _common_vectors(sums: DataFrame, n_shards: int) -> CommonVectors:
         vectors = arrays.binary_array(vectors.ravel(), np.arange(len(vectors) + 1) * DIMENSIONS)
         return pa.table({"word": words[chosen].view(np.int64), "n": counts[chosen], "v": vectors})
 
-    found = sums.groupBy("shard").applyInArrow(of_shard, "word long, n long, v binary").toArrow()
-    found = found.sort_by([("n", "descending"), ("word", "ascending")])
+    found = sums.groupBy("shard").applyInArrow(of_shard, "word long, n long, v binary")
+    shapes_first = ~F.col("word").between(0, _N_SHAPES - 1), F.desc("n"), "word"
+    found = found.orderBy(*shapes_first).limit(_N_SHAPES + _BROADCAST_WORDS).toArrow()
     words = found["word"].to_numpy().view(np.uint64)
     vectors = np.frombuffer(b"".join(found["v"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     is_shape, of_shapes = words < _N_SHAPES, np.zeros((_N_SHAPES, DIMENSIONS), np.float32)
@@ -210,15 +213,10 @@ def _common_vectors(sums: DataFrame, n_shards: int) -> CommonVectors:
     return CommonVectors(words[~is_shape], np.vstack((of_shapes, vectors[~is_shape])))
 
 
-def _shards_for(texts: DataFrame) -> int:
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    return math.ceil(n_bytes / _TEXT_BYTES_PER_SHARD)
-
-
 def word_vectors(docs: DataFrame, text_col: str = "text", seed: int = 0) -> WordVectors:
     """The vector of every word and shape, from all texts."""
     texts = docs.select(utf8(text_col).alias("text"))
-    n_shards = max(core_count(docs.sparkSession), _shards_for(texts))
+    n_shards = max(core_count(docs.sparkSession), text_bytes(texts) // _TEXT_BYTES_PER_SHARD + 1)
     sums = on_all_cores(texts).mapInArrow(partial(_sum_contexts, seed, n_shards), SUMS)
     sums = materialize(sums.groupBy("shard").applyInArrow(_merge, SUMS), "word-vectors")
     return WordVectors(sums, n_shards, _common_vectors(sums, n_shards))
@@ -305,16 +303,12 @@ def _pools(common: CommonVectors, block: pa.Table, answers: pa.Table) -> Iterato
     return (pool(table, of_text) for of_text in np.split(rows, offsets[1:-1]))
 
 
-def map_pooled(
-    texts: DataFrame, vectors: WordVectors, compute: Callable[..., object], field: str
+def _map_wave(
+    vectors: WordVectors, compute: Callable[..., object], field: str, texts: DataFrame, n_bytes: int
 ) -> DataFrame:
-    """For each row of ``key`` and binary ``text``, the key and ``compute`` of the text's pool.
-
-    ``field`` gives the result's name and type. A word that ``vectors`` lacks has only its shape.
-    """
     # For a corpus larger than the model's own, copies of the shards share the questions.
-    n_copies = math.ceil(_shards_for(texts) / vectors.n_shards)
-    common = texts.sparkSession.sparkContext.broadcast(vectors.common)
+    n_copies = math.ceil(n_bytes / _TEXT_BYTES_PER_SHARD / vectors.n_shards)
+    common = share(texts.sparkSession, vectors.common)
     results = StructType([texts.schema["key"], *StructType.fromDDL(field)]).toNullable()
     arrow_results = to_arrow_schema(results)
 
@@ -335,3 +329,13 @@ def map_pooled(
     answers = shards.cogroup(sent.groupBy("address")).applyInArrow(_answer, _ANSWERS)
     again = sent.toDF(*sent.columns).groupBy("address")
     return again.cogroup(answers.groupBy("address")).applyInArrow(finish, results)
+
+
+def map_pooled(
+    texts: DataFrame, vectors: WordVectors, compute: Callable[..., object], field: str
+) -> DataFrame:
+    """For each row of ``key`` and binary ``text``, the key and ``compute`` of its pool, stored.
+
+    ``field`` gives the result's name and type. A word that ``vectors`` lacks has only its shape.
+    """
+    return in_waves(texts, partial(_map_wave, vectors, compute, field))

@@ -1,12 +1,14 @@
 """Word vectors are exact sums, and the classifier is right and calibrated on held-out rows."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pytest
+import xxhash
 
-from tagloom.llm import quality, queries, random_indexing
+from tagloom.llm import quality, queries, random_indexing, waves
 from tagloom.llm.arrays import word_hashes
 from tagloom.llm.columns import utf8
 from tests.llm.corpus import ODD_ROWS, carries_other_columns, documents, prose
@@ -112,6 +114,53 @@ def test_odd_rows_and_labels_give_the_same_model_for_any_partitioning(spark):
     assert scores[None] == scores[""] == 0 and all(0 <= score <= 1 for score in scores.values())
 
 
+def _plain_keys(word):
+    """A word's hash, and its shape: the kinds of its first and last byte, and its length."""
+    kinds = [rb"[a-z\x80-\xff]", b"[A-Z]", b"[0-9]", b"[.]", b"[,;:]", b"[!?]", b"[\"'()-]"]
+    first, last = (
+        sum(no for no, kind in enumerate(kinds, 1) if re.match(kind, byte))
+        for byte in (word[:1], word[-1:])
+    )
+    return xxhash.xxh3_64_intdigest(word), (8 * first + last) * 12 + min(len(word), 12) - 1
+
+
+def _plain_scores(texts, network):
+    keys = {text: list(map(_plain_keys, (text or "").encode().split())) for text in texts}
+    neighbours = Counter(
+        pair
+        for text in texts
+        for one, other in zip(keys[text], keys[text][1:])
+        for pair in (*zip(one, other), *zip(other, one))
+    )
+    sums = defaultdict(lambda: np.zeros(random_indexing.DIMENSIONS))
+    for (own, other), count in neighbours.items():
+        (places,) = random_indexing.index_places(np.array([other], np.uint64), 0)
+        np.add.at(sums[own], places, (count, -count, count, -count))
+    hidden, output = network.weights[:-25].reshape(-1, 24), network.weights[-25:]
+    for text in filter(keys.get, keys):
+        halves = np.array([[sums[key] for key in both] for both in keys[text]])
+        halves /= np.maximum(np.linalg.norm(halves, axis=2, keepdims=True), 1)
+        words = halves.reshape(len(halves), -1)
+        change = np.sqrt((np.diff(words, axis=0) ** 2).sum(axis=0) / len(words))
+        pooled = np.hstack((words.mean(axis=0), words.std(axis=0), change, np.log(len(words))))
+        units = np.tanh(np.append((pooled - network.centre) / network.scale, 1) @ hidden)
+        yield text, 1 / (1 + np.exp(-np.append(units, 1) @ output / network.temperature))
+
+
+def test_scores_in_waves_equal_those_of_a_plain_version(spark, monkeypatch):
+    rows = [*((100 + n, prose(n, 5 + n)) for n in range(40)), *ODD_ROWS]
+    labels = table(spark, LABELS, [(100 + n, int(n % 4 > 0 and n > 15)) for n in range(40)])
+    model = quality.fit_quality_model(documents(spark, rows), labels)
+    expected = dict(_plain_scores([text for _, text in rows], model.network))
+    assert np.ptp(list(expected.values())) > 0.1
+    monkeypatch.setattr(waves, "_MIN_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(waves, "_MAX_WAVES", 3)
+    found = records(quality.score_quality(documents(spark, rows).select("text"), model))
+    assert Counter(row["text"] for row in found) == Counter(text for _, text in rows)
+    for row in found:
+        assert row["score"] == pytest.approx(expected.get(row["text"], 0), abs=1e-3), row["text"]
+
+
 def test_empty_tables_give_an_undecided_model(spark):
     model = quality.fit_quality_model(documents(spark, []), table(spark, LABELS, []))
     assert quality.score_quality(documents(spark, [(1, "some words")]), model).first().score == 0.5
