@@ -26,7 +26,7 @@ _ROW_GROUP_BYTES = 16 << 20
 
 _choosing_root = threading.Lock()
 _paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
-_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[tuple[list[str], ...]] = ContextVar("short_lived", default=())
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -53,12 +53,12 @@ def materialize(
 ) -> DataFrame:
     """Compute ``df`` once and return a scan of the stored result.
 
-    A ``lasting`` table outlives the enclosing :func:`short_lived_tables`.
+    A ``lasting`` table outlives the innermost :func:`short_lived_tables`.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, label)
-    if not lasting and (made := _short_lived.get()) is not None:
-        made.append(path)
+    if blocks := _short_lived.get()[lasting:]:
+        blocks[0].append(path)
     writer = df.write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = spark.read.schema(df.schema).parquet(path)
@@ -98,7 +98,7 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that :func:`materialize` made inside it."""
     made: list[str] = []
-    token = _short_lived.set(made)
+    token = _short_lived.set((made, *_short_lived.get()))
     try:
         yield
     finally:

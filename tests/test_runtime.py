@@ -38,3 +38,11 @@ def test_only_tables_made_inside_the_block_are_removed(spark):
 def test_only_small_inputs_are_shuffled_to_fill_the_cores(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == core_count(spark)
     assert "Exchange" not in physical_plan(spread(spark.range(10**13)))
+
+
+def test_a_lasting_table_is_left_to_the_next_block_outside(spark):
+    with short_lived_tables(spark):
+        with short_lived_tables(spark):
+            lasting = _first_file(materialize(spark.range(3), "lasting", lasting=True))
+        assert os.path.exists(lasting)
+    assert not os.path.exists(lasting)
