@@ -46,11 +46,12 @@ class BlobLedger:
         folders = (marker.removesuffix(_MARKER) for marker in markers)
         return self.spark.read.schema(ENTRIES).parquet(*folders)
 
-    def record(self, entries: DataFrame) -> None:
-        """Add the ``ENTRIES`` of one scan, all or none."""
+    def record(self, entries: DataFrame) -> int:
+        """Add the ``ENTRIES`` of one scan, all or none, and return their number."""
         folder = f"{self.path}/scan-{uuid.uuid4().hex}"
         entries.write.parquet(folder)
         files.publish_bytes(self.spark, f"{folder}/{_MARKER}", b"")
+        return self.spark.read.schema(ENTRIES).parquet(folder).count()
 
     def with_unseen(self, blobs: DataFrame, versions: Sequence[int]) -> DataFrame:
         """Add ``rule_versions`` to distinct blobs: the ``versions`` that have not read them."""

@@ -84,7 +84,8 @@ def scan_history(
 
     A null text is the empty blob, which has no secrets. Texts of any length are scanned whole.
     Other columns, null or not, are carried along whatever their names. Repeated rows each get a
-    row, and an empty history gives none.
+    row, and an empty history gives none. ``history`` is read twice; a blob that is gone the second
+    time is an error, so that it is never reported as clean.
     """
     by_version = {rule.version: rule for rule in rules}
     if len(by_version) < len(rules):
@@ -104,7 +105,8 @@ def scan_history(
         if 2 * n_due < n_blobs:
             texts = _screened(texts, due)
         with shuffles_released(spark):
-            ledger.record(_new_entries(texts, due, by_version))
+            if ledger.record(_new_entries(texts, due, by_version)) < n_due:
+                raise RuntimeError("the history changed during the scan, which has to be repeated")
     discard(blobs)
 
     found = salted_lookup(versions, _secrets_by_blob(ledger, by_version), "blob_id", spread_by)
