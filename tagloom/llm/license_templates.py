@@ -106,15 +106,26 @@ _WORDINGS = {
     "BSD-2-Clause": (_BSD.format(""),),
     "BSD-3-Clause": (_BSD.format(_BSD_THIRD_CLAUSE),),
     "ISC": (_ISC,),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        "Mozilla Public License Version 1.1",
+    ),
     "MPL-2.0": (_MPL_HEADER, "Mozilla Public License Version 2.0"),
+    "GPL-1.0": _gnu("General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008",),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }

@@ -3,7 +3,9 @@
 A file's passages are its whole text, its leading comment, its paragraphs and its sentences. Each
 is compared with the licence templates by the cosine of sparse TF-IDF vectors. A term weighs the
 square root of its count times its inverse frequency among the templates; terms that no template
-has weigh the most. A file without a match of its own inherits from the nearest licence file above.
+has weigh the most. Near relatives among licences differ in a word or two, so a passage matches only
+templates with its own version and qualifiers. A file without a match of its own inherits from the
+nearest licence file above.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tagloom.functions.arrays import constant_array
 from tagloom.llm.columns import on_all_cores, unnest
@@ -23,6 +25,7 @@ from tagloom.llm.joins import salted_lookup
 from tagloom.llm.license_templates import RESERVED, TEMPLATES
 from tagloom.runtime.scratch import materialize
 
+UNKNOWN = "unknown"
 MIN_SIMILARITY = 0.75
 MAX_TEMPLATE_CHARS = 16 << 20
 
@@ -36,9 +39,27 @@ _LEADING_COMMENT = (
 _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 )
+# What tells a licence from its near relatives, as patterns over a passage's space-joined terms.
+_VERSIONS = (r"(?:^| )(?:version|v) ([0-9.]+)", r"([0-9]+\.[0-9]+)")
+_QUALIFIERS = (
+    r"\b(?:lesser|library general|lgpl)\b",
+    r"\b(?:affero|agpl)\b",
+    r"\b(?:non ?commercial|nc)\b",
+    r"\b(?:no ?deriv[a-z]+|nd)\b",
+    r"\b(?:share ?alike|sa)\b",
+)
 _POSTINGS = "term string, idf double, postings array<struct<template: int, weight: double>>"
 
 
+def _variant(terms: Column) -> Column:
+    """A passage's first ``version``, empty if it has none, and which ``qualifiers`` it has."""
+    text = F.array_join(terms, " ")
+    named, bare = (F.regexp_extract(text, pattern, 1) for pattern in _VERSIONS)
+    version = F.regexp_replace(F.when(named != "", named).otherwise(bare), r"\.0$", "")
+    qualifiers = sum(text.rlike(one).cast("int") * (1 << no) for no, one in enumerate(_QUALIFIERS))
+    return F.struct(version.alias("version"), qualifiers.alias("qualifiers"))
+
+
 class _TemplateIndex:
     """The templates' unit vectors, as an inverted index by term."""
 
@@ -47,7 +68,8 @@ class _TemplateIndex:
         if sum(len(text) for _, text in texts) > MAX_TEMPLATE_CHARS:
             raise ValueError(f"templates are limited to {MAX_TEMPLATE_CHARS} characters")
         self.licenses = [name for name, _ in texts]
-        counts = [Counter(re.findall(_TERM, text.lower())) for _, text in texts]
+        self.terms = [re.findall(_TERM, text.lower()) for _, text in texts]
+        counts = list(map(Counter, self.terms))
         holders = Counter(term for terms in counts for term in terms)
         self.unseen_idf = 1 + math.log(1 + len(texts))
         self.idf = {term: self.unseen_idf - math.log(1 + n) for term, n in holders.items()}
@@ -93,6 +115,12 @@ class _TemplateIndex:
         listed = constant_array(rows, StructType.fromDDL(_POSTINGS))
         return spark.range(1, numPartitions=1).select(F.inline(listed))
 
+    def variants(self, spark: SparkSession) -> DataFrame:
+        """One row per ``template``, with the variant that a passage must have to match it."""
+        listed = F.posexplode(constant_array(self.terms, ArrayType(StringType())))
+        templates = spark.range(1, numPartitions=1).select(listed.alias("template", "terms"))
+        return templates.select("template", _variant(F.col("terms")).alias("wanted"))
+
 
 def _passages(texts: DataFrame) -> DataFrame:
     """The ``terms`` of every passage of each ``text``, with the ``text_hash``."""
@@ -120,9 +148,9 @@ def _passages(texts: DataFrame) -> DataFrame:
 def _best_matches(texts: DataFrame, index: _TemplateIndex, min_similarity: float) -> DataFrame:
     """``match`` for each ``text_hash`` that has one. Smaller matches are better ones."""
     candidates = _passages(texts).where(index.could_match(F.col("terms"), min_similarity))
-    terms = candidates.distinct().select(
-        "text_hash", F.xxhash64("terms").alias("passage"), F.explode("terms").alias("term")
-    )
+    passage = _variant(F.col("terms")).withField("hash", F.xxhash64("terms"))
+    terms = candidates.distinct().withColumn("passage", passage)
+    terms = terms.select("text_hash", "passage", F.explode("terms").alias("term"))
     terms = terms.groupBy("text_hash", "passage", "term").count()
     terms = terms.join(F.broadcast(index.table(texts.sparkSession)), "term", "left")
     weight = F.sqrt("count") * F.coalesce("idf", F.lit(index.unseen_idf))
@@ -136,19 +164,27 @@ def _best_matches(texts: DataFrame, index: _TemplateIndex, min_similarity: float
         .groupBy("text_hash", "passage", "template")
         .agg(F.round(F.sum(F.col("weight") / F.col("norm")), 9).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
+        .join(F.broadcast(index.variants(texts.sparkSession)), "template")
+        .where("wanted.qualifiers = passage.qualifiers AND wanted.version IN (passage.version, '')")
     )
     name = constant_array(index.licenses, StringType())[F.col("template")]
     match = F.struct(
-        (name == RESERVED).alias("grants_nothing"),
+        (name == RESERVED).cast("int").alias("standing"),
         (-F.col("similarity")).alias("distance"),
         name.alias("license"),
     )
     return cosines.groupBy("text_hash").agg(F.min(match).alias("match"))
 
 
+def _or_unknown(match: Column) -> Column:
+    """The match, or for a licence file without one, one that stands after all others."""
+    unknown = F.expr(f"(2 AS standing, double(NULL) AS distance, '{UNKNOWN}' AS license)")
+    return F.coalesce(match, F.when(F.col("path").rlike(_LICENSE_FILE), unknown))
+
+
 def _inheritance(files: DataFrame) -> DataFrame:
     """For each ``folder`` under a licence file, the ``inherited`` match of the nearest one."""
-    declared = files.where(F.col("path").rlike(_LICENSE_FILE) & F.isnotnull("match"))
+    declared = files.where(F.col("path").rlike(_LICENSE_FILE))
     declared = declared.groupBy(F.col("folder").alias("ancestor"))
     declared = declared.agg(F.min(F.struct("match", "path")).alias("declared"))
     depths = F.explode(F.sequence(F.lit(0), F.array_size("folder"))).alias("depth")
@@ -171,13 +207,14 @@ def scan_licenses(
 
     ``license`` and ``similarity`` are those of the best match of at least ``min_similarity``.
     ``origin`` is ``own``, ``inherited`` or ``none``, and ``declared_in`` the path of the file that
-    matched. Licence files are named LICENSE, LICENCE, UNLICENSE, COPYING or COPYRIGHT, and one
-    that matches no template is passed over. A bare "all rights reserved" yields to any grant in
-    the same file. Ties go to the first licence by name, then to the first path.
+    matched. Licence files are named LICENSE, LICENCE, UNLICENSE, COPYING or COPYRIGHT. One that
+    matches no template is ``unknown``, without a similarity, and so is all that inherits from it.
+    Within a file or a folder, a bare "all rights reserved" yields to any grant, and ``unknown`` to
+    both. Ties go to the first licence by name, then to the first path.
 
     Paths are separated by slashes, and empty parts are ignored. A null or empty text has no match
     but inherits. A file with a null path neither inherits nor passes on. Repeated rows each get a
-    result, and copies of a text are matched once.
+    result, and copies of a text are matched once. An empty table gives no rows.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
@@ -192,7 +229,8 @@ def scan_licenses(
     texts = on_all_cores(rows.select("text_hash", "text"))
     matches = _best_matches(texts, _TemplateIndex(templates), min_similarity)
     listed = materialize(rows.drop("text"), "files")
-    matched = materialize(salted_lookup(listed, matches, "text_hash", "path"), "matched-files")
+    matched = salted_lookup(listed, matches, "text_hash", "path")
+    matched = materialize(matched.withColumn("match", _or_unknown(F.col("match"))), "matched-files")
     resolved = salted_lookup(matched, _inheritance(matched), "folder", spread_by="path")
 
     is_own = F.isnotnull("match")
