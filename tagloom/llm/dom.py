@@ -1,12 +1,17 @@
-"""A page as a tree of block elements whose leaves are its blocks of visible text."""
+"""A page as a tree of elements whose leaves are its runs of visible text.
+
+Every block element is a node. So is an inline or custom element that has a name, since an advert
+or a notice may be one; it parts the runs of a block of text, but does not end that block.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 TEXT = "#text"
 
@@ -52,13 +57,30 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class Node:
-    """An element or a text block. ``parent`` is a place in the page's node list; -1 at the root."""
+    """An element or a run of text. ``parent`` is a place in the page's node list; -1 at the root.
+
+    A run has the number of its ``block``, and any space ``before`` and ``after`` its ``text``.
+    ``is_inline`` marks an element without blocks in it, and a run that shares its block.
+    """
 
     parent: int
     tag: str
     names: str = ""
     text: str = ""
     link_chars: int = 0
+    block: int = -1
+    before: str = ""
+    after: str = ""
+    is_inline: bool = False
+
+
+def text_of(runs: Iterable[Node]) -> str:
+    """Some of a page's runs, in order, with one block to a line."""
+    blocks = (
+        "".join(run.before + run.text + run.after for run in block)
+        for _, block in groupby(runs, lambda run: run.block)
+    )
+    return "\n".join(block.replace("  ", " ").strip(" ") for block in blocks)
 
 
 def _is_hidden(attributes: Mapping[str, str]) -> bool:
@@ -68,34 +90,61 @@ def _is_hidden(attributes: Mapping[str, str]) -> bool:
 class _TreeBuilder:
     def __init__(self):
         self.nodes = [Node(-1, "html")]
-        self._open, self._n_open = [0], Counter()
+        self._open, self._open_blocks, self._n_open = [0], [0], Counter()
+        self._n_blocks, self._last_run = 0, None
         self._pieces, self._link_chars, self._in_link = [], 0, False
         # The element being skipped: its tag, the open blocks around it and its own nesting.
         self._skipped, self._skip_floor, self._skip_depth = "", 0, 0
 
+    def _end_run(self) -> None:
+        if not self._pieces:
+            return
+        raw, last = "".join(self._pieces), self._last_run
+        before, after = " " * raw[:1].isspace(), " " * raw[-1:].isspace()
+        if last and before:
+            last.after = before
+        if text := " ".join(raw.split()):
+            run = Node(self._open[-1], TEXT, "", text, min(self._link_chars, len(text)))
+            run.block, run.after = self._n_blocks, after
+            if last:
+                run.before, run.is_inline, last.is_inline = last.after, True, True
+            self.nodes.append(run)
+            self._last_run = run
+        self._pieces, self._link_chars = [], 0
+
     def end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                linked = min(self._link_chars, len(text))
-                self.nodes.append(Node(self._open[-1], TEXT, "", text, linked))
-            self._pieces, self._link_chars = [], 0
+        self._end_run()
+        self._n_blocks, self._last_run = self._n_blocks + 1, None
 
     def _close_innermost(self) -> str:
         tag = self.nodes[self._open.pop()].tag
+        if tag in _BLOCKS:
+            self._open_blocks.pop()
         self._n_open[tag] -= 1
         if len(self._open) < self._skip_floor:
             self._skipped, self._skip_floor = "", 0
         return tag
 
+    def _close(self, tag: str) -> None:
+        while self._n_open[tag] and self._close_innermost() != tag:
+            pass
+
+    def _open_element(self, tag: str, attributes: Mapping[str, str]) -> None:
+        names = " ".join([attributes[name] for name in _NAMING if name in attributes])
+        self.nodes.append(Node(self._open[-1], tag, names, is_inline=tag not in _BLOCKS))
+        self._open.append(len(self.nodes) - 1)
+        self._n_open[tag] += 1
+
     def _open_block(self, tag: str, attributes: Mapping[str, str]) -> None:
         self.end_block()
         if not self._skipped or self._skipped in _BLOCKS:
-            while self.nodes[self._open[-1]].tag in _ENDED_BY.get(tag, ("p",)):
+            while self.nodes[self._open_blocks[-1]].tag in _ENDED_BY.get(tag, ("p",)):
                 self._close_innermost()
-        names = " ".join([attributes[name] for name in _NAMING if name in attributes])
-        self.nodes.append(Node(self._open[-1], tag, names))
-        self._open.append(len(self.nodes) - 1)
-        self._n_open[tag] += 1
+        around = self.nodes[self._open[-1]]
+        while around.is_inline:
+            around.is_inline, around = False, self.nodes[around.parent]
+        self._open_element(tag, attributes)
+        self._open_blocks.append(self._open[-1])
 
     def start(self, tag: str, attributes: Mapping[str, str]) -> None:
         if tag in _VOID or tag in ("html", "body"):
@@ -111,12 +160,16 @@ class _TreeBuilder:
             self._skip_depth += 1
         elif not self._skipped and (tag in _NOT_TEXT or _is_hidden(attributes)):
             self._skipped, self._skip_floor, self._skip_depth = tag, len(self._open), 1
+        elif not self._skipped and tag not in _BLOCKS:
+            # Inside an element of its own kind, it needs a node for its end tag to match.
+            if self._n_open[tag] or "-" in tag or not attributes.keys().isdisjoint(_NAMING):
+                self._end_run()
+                self._open_element(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
-            while self._n_open[tag] and self._close_innermost() != tag:
-                pass
+            self._close(tag)
             return
         if tag == "a":
             self._in_link = False
@@ -124,6 +177,9 @@ class _TreeBuilder:
             self._skip_depth -= 1
             if not self._skip_depth:
                 self._skipped, self._skip_floor = "", 0
+        elif not self._skipped and self._n_open[tag]:
+            self._end_run()
+            self._close(tag)
 
     def add_text(self, raw: str) -> None:
         if raw and not self._skipped:

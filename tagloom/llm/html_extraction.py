@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.arrays import offsets_of, portions, run_numbers, scramble
 from tagloom.llm.columns import by_batch, by_value, on_all_cores, utf8
-from tagloom.llm.dom import TEXT, Node, parse_page
+from tagloom.llm.dom import TEXT, Node, parse_page, text_of
 from tagloom.llm.tree_model import Forest, TreeModel
 
 MAX_TRAINING_PAGES = 2_000
@@ -36,14 +37,17 @@ _PORTION_BYTES = 2 << 20
 _STEM_CHARS = 6
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LANDMARKS = ("article", "main")
-# An edge leads to a text block, to an element that normally holds one, or to a container.
+# An edge leads to a text block, to an element that normally holds one, to a container, to a run
+# that is only part of a block, or to an inline element.
 _EDGE_KINDS = {TEXT: 0} | dict.fromkeys("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote".split(), 1)
-_CONTAINER = 2
+_CONTAINER, _PART_OF_BLOCK, _INLINE, _N_EDGE_KINDS = range(2, 6)
 _OUTLINE = ("parent", "depth", "edge_kind", "chars", "link_chars", "is_title", "is_landmark")
 
 
 @lru_cache(maxsize=1 << 14)
 def _markup_features(tag: str, names: str) -> tuple[int, ...]:
+    if "-" in tag:
+        tag, names = "custom", f"{tag} {names}"
     stems = {part[:_STEM_CHARS].lower().removesuffix("s") for part in _NAME_PART.findall(names)}
     words = (f"<{tag}>", *sorted(stems))
     return tuple(zlib.crc32(word.encode()) % _N_FEATURES for word in words)
@@ -55,6 +59,8 @@ def _describe(nodes: Sequence[Node]) -> tuple[list[tuple], list[tuple]]:
     for node in nodes:
         depth = outline[node.parent][1] + 1 if outline else 0
         kind = _EDGE_KINDS.get(node.tag, _CONTAINER)
+        if node.is_inline:
+            kind = _PART_OF_BLOCK if node.text else _INLINE
         roles = int(node.tag == "h1"), int(node.tag in _LANDMARKS)
         outline.append((node.parent, depth, kind, len(node.text), node.link_chars, *roles))
     return outline, [_markup_features(node.tag, node.names) for node in nodes]
@@ -106,15 +112,34 @@ def _forest(pages: Sequence[tuple[Sequence, Sequence]]) -> Forest:
     return Forest(parent, tree.depth, tree.edge_kind, owners, np.append(named, layout))
 
 
+def _spelling(runs: Sequence[tuple[int, str]], line: str) -> list[int]:
+    """The places of those runs of a block that make up the line; none if they cannot."""
+    used = []
+    for no, text in runs:
+        if line.startswith(text):
+            used, line = [*used, no], line[len(text) :]
+    return [] if line else used
+
+
+def _content_runs(nodes: Sequence[Node], main_text: str) -> Iterator[int]:
+    """Align the page's blocks with the main text's lines, which may leave some runs out."""
+    runs = [(no, node.text.replace(" ", "")) for no, node in enumerate(nodes) if node.text]
+    blocks = [list(block) for _, block in groupby(runs, lambda run: nodes[run[0]].block)]
+    lines = ["".join(line.split()) for line in main_text.split("\n")]
+    whole = ["".join(text for _, text in block) for block in blocks]
+    matcher = SequenceMatcher(None, whole, lines, autojunk=False)
+    for _, first, stop, line_no, line_stop in matcher.get_opcodes():
+        for block in blocks[first:stop]:
+            if line_no < line_stop and (used := _spelling(block, lines[line_no])):
+                yield from used
+                line_no += 1
+
+
 def _states(nodes: Sequence[Node], main_text: str) -> list[int]:
-    """The nodes' true states, found by aligning the page's blocks with the main text's lines."""
-    blocks = [no for no, node in enumerate(nodes) if node.text]
-    lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    matcher = SequenceMatcher(None, [nodes[no].text for no in blocks], lines, autojunk=False)
+    """The nodes' true states."""
     has_content = [False] * len(nodes)
-    for first, _, size in matcher.get_matching_blocks():
-        for no in blocks[first : first + size]:
-            has_content[no] = True
+    for no in _content_runs(nodes, main_text):
+        has_content[no] = True
     has_other = [bool(node.text) and not kept for node, kept in zip(nodes, has_content)]
     for no in reversed(range(1, len(nodes))):
         has_content[nodes[no].parent] |= has_content[no]
@@ -151,7 +176,7 @@ def _extract(model: Broadcast, threshold: float, htmls: pa.Array) -> pa.StructAr
         marginals = model.value.marginals(_forest([_describe(nodes) for nodes in pages]))
         is_content = iter((marginals.nodes[CONTENT] >= threshold).tolist())
         found = [
-            "\n".join([node.text for node, kept in zip(nodes, is_content) if kept and node.text])
+            text_of([node for node, kept in zip(nodes, is_content) if kept and node.text])
             for nodes in pages
         ]
         texts.append(pa.array(found, pa.string()))
@@ -179,7 +204,8 @@ def fit_content_model(
     forest = _forest([(page["outline"], page["markup"]) for page in examples])
     states = np.array([state for page in examples for state in page["states"]], np.int64)
     n_states = len(STATES)
-    blank = TreeModel(np.zeros((n_states, _N_FEATURES)), np.zeros((n_states, n_states, 3)))
+    on_edges = np.zeros((n_states, n_states, _N_EDGE_KINDS))
+    blank = TreeModel(np.zeros((n_states, _N_FEATURES)), on_edges)
     return blank.fitted(forest, states, _WEIGHT_DECAY)
 
 
@@ -190,11 +216,13 @@ def extract_main_text(
     name: str = "text",
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Add ``name``: the text blocks whose content marginal reaches ``threshold``, one to a line.
+    """Add ``name``: the text whose content marginal reaches ``threshold``, one block to a line.
 
     Pages are not shuffled. Any markup is accepted, however broken, deep or long. A null or empty
     page gives an empty text, and repeated pages each get a row.
     """
+    if model.edge_weights.shape[-1] != _N_EDGE_KINDS:
+        raise ValueError("the content model knows no inline elements and must be trained again")
     shared = pages.sparkSession.sparkContext.broadcast(model)
     found = by_batch(partial(_extract, shared, threshold), "text string", utf8(html_col))
     return on_all_cores(pages).withColumn(name, found["text"])
