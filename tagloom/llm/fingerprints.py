@@ -15,17 +15,49 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.arrays import scramble
+from tagloom.llm.arrays import run_offsets, scramble
 from tagloom.llm.columns import by_value, utf8
-from tagloom.runtime.session import ship_package
 
 _SLOT_BYTES = 2
+_BLOCK_KMERS = 1 << 19
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _HIGH_HALF = ~_LOW_HALF
 # 2**64 divided by the golden ratio, the usual multiplier for Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class _Occurrences:
+    """Numbers the k-mers of a text's consecutive blocks. It keeps 8 bytes per distinct k-mer."""
+
+    def __init__(self):
+        # Sorted words whose high half is a k-mer's and whose low half is its count so far.
+        self._counted = np.empty(0, np.uint64)
+
+    def _earlier(self, kmers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each of these distinct, rising k-mers has occurred before this block."""
+        at, earlier = np.searchsorted(self._counted, kmers), np.zeros_like(kmers)
+        known = np.flatnonzero(at < len(self._counted))
+        known = known[self._counted[at[known]] & _HIGH_HALF == kmers[known]]
+        earlier[known] = self._counted[at[known]] & _LOW_HALF
+        self._counted[at[known]] += counts[known]
+        self._counted = np.insert(self._counted, at[earlier == 0], (kmers | counts)[earlier == 0])
+        return earlier
+
+    def numbered(self, kmers: np.ndarray, first: int, is_alone: bool) -> np.ndarray:
+        """Words whose high half hashes (k-mer, occurrence) and whose low half is its position."""
+        places = np.arange(len(kmers), dtype=np.uint64)
+        by_kmer = np.sort(kmers & _HIGH_HALF | places + np.uint64(first))
+        kmer = by_kmer & _HIGH_HALF
+        run_start = places.copy()
+        run_start[1:] *= kmer[1:] != kmer[:-1]
+        occurrence = places - np.maximum.accumulate(run_start)
+        if not is_alone:
+            runs = run_offsets(kmer)
+            earlier = self._earlier(kmer[runs[:-1]], np.diff(runs).astype(np.uint64))
+            occurrence += np.repeat(earlier, np.diff(runs))
+        return scramble(kmer | occurrence) & _HIGH_HALF | by_kmer & _LOW_HALF
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """The shape of a signature: ``n_slots`` tuples of ``tuple_size`` k-mers of ``k`` characters."""
@@ -48,15 +80,10 @@ class OrderMinHash:
             hashes += points[shift : shift + len(hashes)]
         return scramble(hashes)
 
-    def _numbered(self, kmers: np.ndarray) -> np.ndarray:
-        """Sorted words whose high half hashes (k-mer, occurrence) and low half is its position."""
-        places = np.arange(len(kmers), dtype=np.uint64)
-        by_kmer = np.sort(kmers & _HIGH_HALF | places)
-        kmer = by_kmer & _HIGH_HALF
-        run_start = places.copy()
-        run_start[1:] *= kmer[1:] != kmer[:-1]
-        occurrence = places - np.maximum.accumulate(run_start)
-        return np.sort(scramble(kmer | occurrence) & _HIGH_HALF | by_kmer & _LOW_HALF)
+    def _homes(self, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each sorted numbered k-mer, and where each slot's own ones start."""
+        home = (numbered >> 32) * np.uint64(self.n_slots) >> 32
+        return home, np.searchsorted(home, np.arange(self.n_slots + 1, dtype=np.uint64))
 
     def select(self, kmers: np.ndarray) -> np.ndarray:
         """For each slot, the rising positions of its minimal numbered k-mers.
@@ -64,13 +91,11 @@ class OrderMinHash:
         The hash range is divided among the slots. A slot's order starts with the k-mers of its own
         part, so one sort serves all slots, and goes on with the rest under a hash of its own.
         """
-        numbered = self._numbered(kmers)
+        numbered = np.sort(_Occurrences().numbered(kmers, 0, is_alone=True))
         size = min(self.tuple_size, len(numbered))
-        slots = np.arange(self.n_slots + 1, dtype=np.uint64)
-        home = (numbered >> 32) * np.uint64(self.n_slots) >> 32
-        firsts = np.searchsorted(home, slots)
+        home, firsts = self._homes(numbered)
         chosen = firsts[:-1, None] + np.arange(size)
-        short = slots[:-1][np.diff(firsts) < size]
+        short = np.flatnonzero(np.diff(firsts) < size).astype(np.uint64)
         if len(short):
             ranks = scramble(numbered & _HIGH_HALF | short[:, None]) * (home != short[:, None])
             for column in range(size):
@@ -78,12 +103,30 @@ class OrderMinHash:
                 ranks[np.arange(len(short)), least] = np.iinfo(np.uint64).max
         return np.sort(numbered[chosen] & _LOW_HALF, axis=1)
 
+    def _select_by_blocks(self, text: str) -> np.ndarray | None:
+        """As :meth:`select`, keeping only each slot's leaders; None if a slot lacks its own."""
+        occurrences, leaders = _Occurrences(), np.empty(0, np.uint64)
+        for first in range(0, len(text) - self.k + 1, _BLOCK_KMERS):
+            kmers = self.kmers(text[first : first + _BLOCK_KMERS + self.k - 1])
+            numbered = np.sort(np.append(leaders, occurrences.numbered(kmers, first, False)))
+            _, firsts = self._homes(numbered)
+            chosen = firsts[:-1, None] + np.arange(self.tuple_size)
+            leaders = numbered[chosen[chosen < firsts[1:, None]]]
+        if len(leaders) < self.n_slots * self.tuple_size:
+            return None
+        return np.sort((leaders & _LOW_HALF).reshape(self.n_slots, -1), axis=1)
+
+    def _selected_kmers(self, text: str) -> np.ndarray:
+        if len(text) > _BLOCK_KMERS and (places := self._select_by_blocks(text)) is not None:
+            return np.block([[self.kmers(text[n : n + self.k]) for n in row] for row in places])
+        kmers = self.kmers(text)
+        return kmers[self.select(kmers)]
+
     def signature(self, text: str) -> bytes:
         """Two bytes per slot: the hash of its k-mers in text order."""
-        kmers = self.kmers(text)
         tuples = np.arange(self.n_slots, dtype=np.uint64)
-        for positions in self.select(kmers).T:
-            tuples = scramble(tuples + kmers[positions])
+        for kmers in self._selected_kmers(text).T:
+            tuples = scramble(tuples + kmers)
         return tuples.astype(f">u{_SLOT_BYTES}").tobytes()
 
 
@@ -96,9 +139,9 @@ def with_fingerprint(
     """Add the binary column ``name``, the Order MinHash of the whole text, without a shuffle.
 
     Equal texts have equal fingerprints, and a null text has that of the empty one. Every row gets
-    one, repeated rows too.
+    one, repeated rows too, and an empty table stays empty. A long text is read in blocks, which
+    takes about 16 bytes per distinct k-mer.
     """
-    ship_package(docs.sparkSession)
 
     def sign(text: bytes) -> tuple[bytes]:
         return (sketch.signature(text.decode(errors="replace")),)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
@@ -20,15 +22,31 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _SEED = 42
+_PIECE_BYTES = 1 << 18
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def _word_runs(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The words in runs of bounded size, which overlap so that each shingle is in exactly one."""
+    words, start, is_whole = [], 0, True
+    while start < len(text):
+        stop = _WORD_END.search(text, start + _PIECE_BYTES).start()
+        words, start = words + text[start:stop].lower().split(), stop
+        if len(words) >= shingle_words:
+            yield words
+            words, is_whole = words[len(words) - shingle_words + 1 :], False
+    if is_whole:
+        yield words
 
 
 def _simhash(shingle_words: int, text: bytes) -> tuple[int]:
-    words = text.lower().split()
-    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
-    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
-    bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return (np.packbits(majority).view(np.int64)[0],)
+    votes = np.zeros(64, np.int64)
+    for words in _word_runs(text, shingle_words):
+        shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
+        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
+        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
+        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+    return (np.packbits(votes > 0).view(np.int64)[0],)
 
 
 def with_simhash(
@@ -39,6 +57,7 @@ def with_simhash(
     A-Z is lower-cased and words are split at ASCII white space. Every run of ``shingle_words``
     words, or the whole of a shorter text, is joined by spaces and hashed with XXH64 (seed 42). A
     bit is set if over half of the hashes have it, so a tie gives 0, as does a text without words.
+    A text of any length is read whole, in pieces of bounded memory.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -62,7 +81,7 @@ def near_duplicate_groups(
 
     Null and empty texts have the fingerprint 0 and are linked like any other. Null ids come last,
     so ``component_id`` is null only in a group without any id. Rows that share an id are linked
-    only by their texts. Other columns are ignored.
+    only by their texts. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     hashed = with_simhash(texts, "text", shingle_words).select("key.*", "simhash")

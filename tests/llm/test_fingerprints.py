@@ -1,12 +1,15 @@
 """Order MinHash selects what its definition says, and tells edits, repeats and moves apart."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tagloom.llm import fingerprints
 from tagloom.llm.arrays import scramble
 from tagloom.llm.fingerprints import OrderMinHash, likeness, with_fingerprint
 from tests.llm.corpus import ODD_ROWS, carries_other_columns, documents, prose
@@ -30,6 +33,25 @@ def test_slots_hold_their_minimal_numbered_kmers_in_text_order(text, k, tuple_si
         assert chosen == sorted(sorted(range(len(order)), key=order.__getitem__)[:tuple_size])
 
 
+@given(st.text("ab é🙂", min_size=20, max_size=120), st.integers(1, 9), st.integers(1, 30))
+def test_reading_in_blocks_changes_no_signature(text, k, block_kmers):
+    sketch = OrderMinHash(k, n_slots=3)
+    expected = sketch.signature(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fingerprints, "_BLOCK_KMERS", block_kmers)
+        assert sketch.signature(text) == expected
+
+
+def test_a_long_text_takes_the_memory_of_a_block_and_its_distinct_kmers(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_BLOCK_KMERS", 10_000)
+    text = prose(0, 2000) * 200
+    tracemalloc.start()
+    OrderMinHash().signature(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
+
+
 def test_likeness_falls_with_edits_repeats_and_moves(spark):
     draws = random.Random(0)
     text = "".join(draws.choices("abcdefghij ", k=6000))

@@ -1,18 +1,21 @@
 """Fingerprints, the Gray-order index and the groups agree with comparing all pairs."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tagloom.llm import gray_index
+from tagloom.llm import gray_index, queries, simhash
 from tagloom.llm.components import connected_components
 from tagloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, carries_other_columns, documents, prose
-from tests.support import records, table, tuples
+from tests.support import records, stored, table, tuples
 
 
 def _simhash(text):
@@ -42,6 +45,23 @@ def _clustered_codes(seed, count):
     return np.unique(np.array(codes, np.uint64).view(np.int64))
 
 
+@given(st.text("aB é\n\x1c", max_size=40), st.integers(1, 9))
+def test_reading_in_pieces_changes_no_fingerprint(text, piece_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash, "_PIECE_BYTES", piece_bytes)
+        assert simhash._simhash(3, text.encode()) == (_simhash(text),)
+
+
+def test_a_long_text_takes_the_memory_of_a_piece(monkeypatch):
+    monkeypatch.setattr(simhash, "_PIECE_BYTES", 2000)
+    text = prose(0, 50_000).encode()
+    tracemalloc.start()
+    simhash._simhash(3, text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text) / 2
+
+
 def test_codes_of_consecutive_gray_rank_differ_in_one_bit(spark):
     codes = spark.range(64).selectExpr("shiftleft(id, 58) AS code")
     ordered = np.array(codes.orderBy(gray_index.gray_rank(F.col("code"))).toArrow()["code"])
@@ -106,3 +126,13 @@ def test_a_much_repeated_row_is_thinned_before_the_text_is_shuffled(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
     assert sorted(row["doc_id"] for row in records(kept)) == list(range(1, 20))
+
+
+def test_the_query_gives_plain_fingerprints_and_their_components(spark, small_dir):
+    codes = {row["doc_id"]: _simhash(row["text"]) for row in stored(small_dir, "documents")}
+    groups, firsts = _smallest_reachable(np.unique(list(codes.values())), 2), {}
+    expected = [
+        (doc_id, f"{code % 2**64:016x}", firsts.setdefault(groups[code], doc_id))
+        for doc_id, code in sorted(codes.items())
+    ]
+    assert tuples(queries.simhash_groups(spark, small_dir)) == expected
