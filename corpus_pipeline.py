@@ -20,6 +20,8 @@ from tagloom.llm.quality import score_quality
 from tagloom.llm.simhash import drop_near_duplicates
 from tagloom.runtime.scratch import discard, materialize, short_lived_tables
 
+MIN_REMNANT_CHARS = 32
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
 
@@ -52,8 +54,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that an earlier document has. A document that loses all stays, empty."""
-    return _recounted(line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs)))
+    """Drop the lines that an earlier document has, and the stubs that this leaves of copies.
+
+    A stub has lost over half of its characters and has fewer than ``MIN_REMNANT_CHARS`` left. A
+    text that loses nothing always stays, however short, and so do repeated rows.
+    """
+    before = unused_name(docs, "chars_before")
+    measured = docs.withColumn(before, F.coalesce(F.length("text"), F.lit(0)))
+    kept = line_dedup.apply_bitmaps(measured, line_dedup.keep_bitmaps(docs))
+    left = F.coalesce(F.length("text"), F.lit(0))
+    is_stub = (left < MIN_REMNANT_CHARS) & (left < F.col(before) / 2)
+    return _recounted(kept.where(~is_stub).drop(before))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,12 +73,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of the others."""
+    """Drop contaminated documents, and cut benchmark passages out of the others.
+
+    Null and empty texts stay, and repeated rows are treated alike.
+    """
     return _recounted(decontaminate(docs, queries.read(spark, sf_dir, "benchmark")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end token alone, and repeated rows are each packed.
+    """
     pieces = queries.checksummed_pieces(docs)
     packed = pack_pieces(pieces, identity=pieces.drop("token_ids").columns)
     return packed.select(*packed.drop("token_ids").columns, "token_ids")
