@@ -44,6 +44,7 @@ _BROADCAST_WORDS = 1 << 17
 _BLOCK_BYTES = 8 << 20
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _WORDS_PER_ROW = 1 << 12
+_MAX_DIRECT_SHARDS = 1024
 _SIGNS = (1, -1, 1, -1)
 _NEIGHBOURS = 1
 _WORDS_PER_STEP = 1 << 14
@@ -162,8 +163,10 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _sum_contexts(
-    seed: int, n_shards: int, batches: Iterator[pa.RecordBatch]
+    seed: int, n_shards: int, n_salts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each block's sums by shard. Tasks of different salts have different sets of shards."""
+    first_shard = TaskContext.get().partitionId() % n_salts * n_shards
     for _, tokens in _blocks(batches):
         shape_nos, shapes = pd.factorize(tokens.shapes)
         words = np.append(tokens.words, shapes.astype(np.uint64))
@@ -181,15 +184,23 @@ def _sum_contexts(
                     cells, indexed = own * DIMENSIONS, places.take(other, axis=0)
                     for entry, sign in enumerate(_SIGNS):
                         np.add.at(sums, cells + indexed[:, entry], sign)
-        yield _pack_sums(words % n_shards, words, counts, sums.reshape(-1, DIMENSIONS))
+        shards = first_shard + words % n_shards
+        yield _pack_sums(shards, words, counts, sums.reshape(-1, DIMENSIONS))
 
 
-def _merge(rows: pa.Table) -> pa.Table:
-    word_nos, words = pd.factorize(_words(rows)[0])
-    places = np.repeat(word_nos, _integers(rows, "sizes"))
-    sums = _add_entries(places, _integers(rows, "entries"), len(words))
-    counts = np.bincount(word_nos, _integers(rows, "counts")).astype(np.int64)
-    return pa.table(_pack_sums(np.full(len(words), rows["shard"][0].as_py()), words, counts, sums))
+def _merged(sums: DataFrame, n_shards: int) -> DataFrame:
+    """One sum per word of each shard, dealt to ``n_shards`` new shards."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        word_nos, words = pd.factorize(_words(rows)[0])
+        order = np.argsort(words % n_shards, kind="stable")
+        word_nos, words = np.argsort(order)[word_nos], words[order]
+        places = np.repeat(word_nos, _integers(rows, "sizes"))
+        totals = _add_entries(places, _integers(rows, "entries"), len(words))
+        counts = np.bincount(word_nos, _integers(rows, "counts")).astype(np.int64)
+        return pa.table(_pack_sums(words % n_shards, words, counts, totals))
+
+    return sums.groupBy("shard").applyInArrow(merge, SUMS)
 
 
 def _common_vectors(sums: DataFrame, n_shards: int) -> CommonVectors:
@@ -214,11 +225,18 @@ def _common_vectors(sums: DataFrame, n_shards: int) -> CommonVectors:
 
 
 def word_vectors(docs: DataFrame, text_col: str = "text", seed: int = 0) -> WordVectors:
-    """The vector of every word and shape, from all texts."""
+    """The vector of every word and shape, from all texts.
+
+    With very many shards, a block would have only a word or two for each, and a common word's shard
+    would hear from every block. The sums are then first merged in fewer, salted shards.
+    """
     texts = docs.select(utf8(text_col).alias("text"))
     n_shards = max(core_count(docs.sparkSession), text_bytes(texts) // _TEXT_BYTES_PER_SHARD + 1)
-    sums = on_all_cores(texts).mapInArrow(partial(_sum_contexts, seed, n_shards), SUMS)
-    sums = materialize(sums.groupBy("shard").applyInArrow(_merge, SUMS), "word-vectors")
+    n_salts = math.isqrt(n_shards) if n_shards > _MAX_DIRECT_SHARDS else 1
+    of_blocks = partial(_sum_contexts, seed, n_shards // n_salts, n_salts)
+    n_shards -= n_shards % n_salts
+    sums = _merged(on_all_cores(texts).mapInArrow(of_blocks, SUMS), n_shards)
+    sums = materialize(_merged(sums, n_shards) if n_salts > 1 else sums, "word-vectors")
     return WordVectors(sums, n_shards, _common_vectors(sums, n_shards))
 
 

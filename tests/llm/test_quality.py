@@ -28,8 +28,12 @@ def pools(spark, vectors, texts):
     return np.array([row.x for row in sorted(found.collect())])
 
 
-@pytest.mark.parametrize("n_broadcast", [0, 40, 1 << 17])
-def test_word_vectors_sum_the_index_vectors_of_all_neighbours(spark, monkeypatch, n_broadcast):
+@pytest.mark.parametrize(("n_broadcast", "max_direct"), [(0, 1), (40, 1024), (1 << 17, 1024)])
+def test_word_vectors_sum_the_index_vectors_of_all_neighbours(
+    spark, monkeypatch, n_broadcast, max_direct
+):
+    monkeypatch.setattr(random_indexing, "_MAX_DIRECT_SHARDS", max_direct)
+    monkeypatch.setattr(random_indexing, "_TEXT_BYTES_PER_SHARD", 400)
     monkeypatch.setattr(random_indexing, "_BROADCAST_WORDS", n_broadcast)
     texts = [prose(n, 40) for n in range(20)] + ["alone"]
     vectors = random_indexing.word_vectors(documents(spark, list(enumerate([*texts, None]))))
