@@ -177,7 +177,8 @@ def decontaminate(
     """``docs`` without what :func:`find_contamination` finds, in the same columns.
 
     Contaminated documents go whole, and the others lose their hit spans. Texts without hits, null
-    ones included, stay as they are.
+    ones included, stay as they are. ``window`` is the length limit: no shorter match is cut, unless
+    it is a whole item.
     """
     name = unused_name(docs, "findings")
     scanned = _with_findings(docs, name, items, text_col, window, max_item_bytes)

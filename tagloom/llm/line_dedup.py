@@ -83,7 +83,8 @@ def keep_bitmaps(
     ``keep_bitmap``, run-length coded as the (start, length) of each run of kept lines.
 
     Ids are integers, and a null id counts as the largest. Rows with the same id are one owner of
-    lines; each distinct text of theirs gets a bitmap. Other columns are ignored.
+    lines; each distinct text of theirs gets a bitmap. Other columns are ignored, and an empty table
+    gives no rows.
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key["id"].cast("long"), key["text_hash"], utf8(text_col))

@@ -117,7 +117,7 @@ def count_section_tokens(
 
     Sections may overlap, leave gaps and come in any order. One that is empty, reversed, beyond the
     text or has a null bound gets no token; a null section or list is none. A null text has no
-    tokens. Repeated documents each get a row.
+    tokens. Repeated documents each get a row, and an empty table stays empty.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")

@@ -1,9 +1,15 @@
-"""The ready-made queries agree with their SQL."""
+"""The ready-made queries agree with their SQL, or with plain versions."""
 
+import os
+import zlib
+from collections import Counter
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tagloom.llm import queries, queries_sql
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, records, run_sql, stored
 
 
 @pytest.mark.parametrize(
@@ -29,3 +35,31 @@ def test_base_secrets_agree_with_their_sql_and_are_among_the_spans(spark, medium
     base = "regexp_extract_all(spans, '(assign|access|hex):[0-9]+:[0-9]+', 0)"
     assert found.where(f"sha2(array_join({base}, ','), 256) != base_sha256").isEmpty()
     assert not found.where("n_assign > 0").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def token_ids(small_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return {
+        row["doc_id"]: tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
+        for row in stored(small_dir, "documents")
+    }
+
+
+def test_token_counts_are_those_of_whole_documents(spark, small_dir, token_ids):
+    found = queries.sentence_token_counts(spark, small_dir).select("doc_id", "n_tokens")
+    assert_rows(found, [(doc_id, len(ids)) for doc_id, ids in token_ids.items()])
+
+
+def test_packed_pieces_hold_every_token_once_and_leave_no_gap(spark, small_dir, token_ids):
+    rows, used, filled = records(queries.packed_pieces(spark, small_dir)), Counter(), Counter()
+    for row in sorted(rows, key=lambda row: row["piece"]):
+        ids = [*token_ids[row["doc_id"]], 2][row["start"] :][: row["length"]]
+        assert row["start"] == used[row["doc_id"]]
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+        used[row["doc_id"]] += row["length"]
+    assert used == {doc_id: len(ids) + 1 for doc_id, ids in token_ids.items()}
+    for row in sorted(rows, key=lambda row: row["offset"]):
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += row["length"]
+    assert max(filled.values()) <= 1024
