@@ -55,6 +55,7 @@ JOBS = {
     "tag-text-files": tagging.tag_text_files,
     "evaluate-models": evaluation.evaluate_models,
     "compare-tags": tagging.compare_tags,
+    "rank-next-words": language_model.rank_next_words,
     "sample-text": language_model.sample_text,
 }
 

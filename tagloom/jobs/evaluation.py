@@ -14,11 +14,11 @@ from tagloom.jobs.language_corpus import placed_corpus
 from tagloom.jobs.language_model import measure_lanes
 from tagloom.models import scoring, store
 from tagloom.models.carry import with_entry_states
-from tagloom.models.execution import short_lived_broadcasts
 from tagloom.models.model import WEIGHT, Model, ModelError
 from tagloom.operators import lanes
 from tagloom.operators.sentences import TRAIN_FRACTION
 from tagloom.runtime import files
+from tagloom.runtime.broadcasts import short_lived_broadcasts
 from tagloom.runtime.parallel import spread
 from tagloom.sources import treebank
 from tagloom.sources.outputs import OutputFolder

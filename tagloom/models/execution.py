@@ -8,15 +8,12 @@ embedding and output rows of just the words it uses. Tasks cannot tell the diffe
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,38 +23,14 @@ from tagloom.functions.text import UNK
 from tagloom.models.arrow import as_matrix
 from tagloom.models.model import EMBEDDING, ROW_KEY, Model
 from tagloom.models.word_tree import TREE
+from tagloom.runtime.broadcasts import share
 from tagloom.runtime.scratch import materialize
-from tagloom.runtime.session import ship_package
 
 Task = Callable[[Model, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 SHARD = "shard"
 _TOKENS_PER_BLOCK = 100_000
 
-_short_lived: ContextVar[list[Broadcast] | None] = ContextVar("broadcasts", default=None)
-
-
-def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast ``value``, until the end of the enclosing :func:`short_lived_broadcasts`."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(value)
-    if (made := _short_lived.get()) is not None:
-        made.append(shared)
-    return shared
-
-
-@contextmanager
-def short_lived_broadcasts() -> Iterator[None]:
-    """On leaving the block, destroy what was shared inside it. Store its results first."""
-    made: list[Broadcast] = []
-    token = _short_lived.set(made)
-    try:
-        yield
-    finally:
-        _short_lived.reset(token)
-        for shared in made:
-            shared.destroy()
-
 
 def with_words(layers: Model, rows: pa.Table) -> Model:
     """The layers with some stored word rows. Those of the embedding come with ``entry_text``."""

@@ -219,6 +219,15 @@ def evaluate(
     )
 
 
+def _leading_classes(model: Model, features: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    if model.shape.word_tree:
+        return tree_search.leading_words(model, features, count)
+    slices = softmax.in_slices(len(features), model.weights)
+    scores = (softmax.class_scores(model.weights, features[some]) for some in slices)
+    found = (softmax.leading_classes(softmax.normalised(some), count) for some in scores)
+    return tuple(map(np.vstack, zip(*found)))
+
+
 def _rank_next(
     keep: list[str], count: int, model: Model, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -226,8 +235,7 @@ def _rank_next(
         prompts = as_sequences(model, chunk)
         for _, read in lstm.read_in_blocks(model.weights, prompts, block_tokens(model)):
             last_h = read.exit_state[:, -1, 0]
-        log_probs = softmax.normalised(model.output.class_scores(model.weights, last_h))
-        best, of_best = softmax.leading_classes(log_probs, count)
+        best, of_best = _leading_classes(model, last_h, count)
         words = as_lists(model.classes.take(best.ravel()), np.full(len(best), best.shape[1]))
         ranked = {"words": words, "log_probs": as_rows(of_best)}
         yield pa.record_batch({name: chunk[name] for name in keep} | ranked)
@@ -251,9 +259,11 @@ def predict_next_words(
 ) -> DataFrame:
     """``(keep, rank_no, word, probability)`` for the likeliest words after each ``tokens``.
 
-    Earlier words win ties. Beyond the broadcast budget, a word tree is searched best first and a
-    flat softmax is ranked shard by shard, with the same rows.
+    Earlier words win ties. A word tree is searched best first, in memory or page by page, and a
+    flat softmax beyond the broadcast budget is ranked shard by shard.
     """
+    if count < 1:
+        raise ValueError("at least one word has to be asked for")
     inputs, scorer = model_inputs(prompts, model, keep), model.without_moments().astype(np.float64)
     if model.word_tables is None or model.is_tagger:
         added = StructType.fromDDL("words array<string>, log_probs array<double>")

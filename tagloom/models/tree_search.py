@@ -62,19 +62,33 @@ class _Frontiers(NamedTuple):
         return _Frontiers(*map(np.concatenate, zip(others, *children)))
 
 
-def _search_on(count: int, rows: RowsAtHand, searches: pa.RecordBatch) -> pa.RecordBatch:
-    n, features = len(searches), as_matrix(searches["x"], len(searches["x"][0]))
-    reached = (searches[name].flatten().to_numpy() for name in ("nodes", "log_probs"))
-    frontiers = _Frontiers(np.repeat(np.arange(n), lengths_of(searches["nodes"])), *reached)
+def _searched(
+    frontiers: _Frontiers, rows: RowsAtHand, features: np.ndarray, count: int
+) -> _Frontiers:
+    """The frontiers once none of their leading nodes is at hand."""
     while True:
         frontiers = frontiers.pruned(rows.tree, count)
         places = frontiers.leading(rows.tree)
-        owners, nodes, _ = frontiers.only(places)
-        is_found, odds = rows.to_right(nodes, features[owners])
+        is_found, odds = rows.to_right(frontiers.nodes[places], features[frontiers.owners[places]])
         if not is_found.any():
-            break
+            return frontiers
         frontiers = frontiers.opened(places[is_found], odds[is_found])
 
+
+def leading_words(model: Model, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of features, the likeliest words of a whole model, and their log-probabilities."""
+    n = len(features)
+    at_roots = _Frontiers(np.arange(n), np.ones(n, np.int64), np.zeros(n))
+    _, leaves, log_probs = _searched(at_roots, RowsAtHand(model), features, count)
+    return model.output.word_ids(leaves).reshape(n, -1), log_probs.reshape(n, -1)
+
+
+def _search_on(count: int, rows: RowsAtHand, searches: pa.RecordBatch) -> pa.RecordBatch:
+    n, features = len(searches), as_matrix(searches["x"], len(searches["x"][0]))
+    reached = (searches[name].flatten().to_numpy() for name in ("nodes", "log_probs"))
+    frontiers = _Frontiers(np.repeat(np.arange(n), lengths_of(searches["nodes"])), *reached)
+    frontiers = _searched(frontiers, rows, features, count)
+    owners, nodes, _ = frontiers.only(frontiers.leading(rows.tree))
     sizes, n_wanted = np.bincount(frontiers.owners, minlength=n), np.bincount(owners, minlength=n)
     progress = {
         "nodes": as_lists(frontiers.nodes, sizes),

@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tagloom.jobs.language_model import grow_language_model
+from tagloom.jobs.language_model import grow_language_model, rank_next_words
 from tagloom.models import scoring, sharded_softmax, store, word_pages
 from tagloom.models.generation import generate_text
 from tagloom.models.gradients import corpus_gradient
 from tagloom.models.model import BROADCAST_SETTING, Model, ModelError, Shape
 from tagloom.models.settings import LANGUAGE_MODEL
 from tagloom.models.widening import widened
+from tagloom.operators.tokens import line_examples
 from tagloom.plans import inputs, training
 from tests import brute_force
 from tests.brute_force import PlainModel
@@ -83,18 +84,36 @@ def test_sharded_softmax_gives_the_losses_and_gradient_of_the_whole(spark, as_ta
         scoring.score(examples, sharded, [], ["log_probs"])
 
 
+def _ranked_by_sorting(prompts, model, key, count):
+    words = model.classes.to_pylist()
+    return [
+        (*owner, rank_no, words[n], math.exp(log_probs[-1][n]))
+        for *owner, log_probs in tuples(scoring.score(prompts, model, key, ["log_probs"]))
+        for rank_no, n in enumerate(np.argsort(-np.array(log_probs[-1]), kind="stable")[:count], 1)
+    ]
+
+
 @pytest.mark.parametrize("word_tree", [False, True])
 @pytest.mark.parametrize(("spread", "count"), [(1.0, 5), (0.0, 200)], ids=["peaked", "all ties"])
 def test_next_words_are_ranked_alike_from_tables(spark, as_tables, word_tree, spread, count):
     whole = _random_model(300, word_tree, spread)
-    prompts = _examples(spark, range(9)).drop("labels")
-    expected = tuples(scoring.predict_next_words(prompts, whole, ["no"], count))
-    assert_rows(scoring.predict_next_words(prompts, as_tables(whole), ["no"], count), expected)
+    prompts = _examples(spark, range(1, 9)).drop("labels").dropna()
+    expected = _ranked_by_sorting(prompts, whole, ["no"], count)
+    for model in (whole, as_tables(whole)):
+        assert_rows(scoring.predict_next_words(prompts, model, ["no"], count), expected)
+
+
+def test_the_ranking_job_serves_every_line_with_a_saved_model(spark, text_dir, tmp_path):
+    model, source = _random_model(9, True), f"{text_dir}/corpus_lines.parquet"
+    store.save_model(spark, model, f"{tmp_path}/model")
+    found = rank_next_words(spark, source, store.StoredModel(f"{tmp_path}/model"), tmp_path, 20)
+    prompts = line_examples(spark.read.parquet(source))
+    assert_rows(found, _ranked_by_sorting(prompts, model, ["file_name", "line_id"], 20))
 
 
 def test_best_first_search_reads_a_small_part_of_a_large_tree(spark, as_tables, passes):
     whole, prompt = _random_model(100_000, True, 2.0), _examples(spark, [4]).drop("labels").limit(1)
-    expected = tuples(scoring.predict_next_words(prompt, whole, ["no"]))
+    expected = _ranked_by_sorting(prompt, whole, ["no"], 5)
     assert_rows(scoring.predict_next_words(prompt, as_tables(whole), ["no"]), expected)
     n_pages = 100_000 >> word_pages._PAGE_LEVELS - 1
     assert len(passes) < 8 and sum(len(items.first().wanted) for items in passes) < n_pages / 10
