@@ -1,13 +1,28 @@
 """Results are the same when shuffle output is lost and tasks have to run again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tagloom.llm.queries import language_model_scores
+from tagloom.llm import queries
+from tagloom.llm.hard_negatives import mine_hard_negatives
 from tests.support import assert_rows, losing_shuffle_output, tuples
 
 
-@pytest.mark.parametrize("query", [corpus_pipeline.run, language_model_scores])
+def hard_negatives(spark, data_dir):
+    return mine_hard_negatives(queries.read(spark, data_dir, "embeddings"), F.col("vec_id") < 9)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corpus_pipeline.run,
+        queries.language_model_scores,
+        queries.document_secrets,
+        queries.benchmark_search_results,
+        hard_negatives,
+    ],
+)
 def test_lost_shuffle_output_changes_no_result(spark, small_dir, query):
     undisturbed = tuples(query(spark, small_dir))
     with losing_shuffle_output(spark) as lost:
