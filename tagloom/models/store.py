@@ -62,9 +62,11 @@ def stage_tables(tables: ModelTables, folder: str) -> str:
     spark = tables.tensors.sparkSession
     earlier = files.matching(spark, f"{folder}/{_VERSIONS}")
     version = f"{folder}/v{int(earlier[-1][-6:]) + 1 if earlier else 1:06d}"
+    # Trained values hardly repeat, so building a dictionary of them is wasted work.
+    plain = tables.tensors.write.option("parquet.enable.dictionary#vals.list.element", False)
     together(
         spark,
-        partial(tables.tensors.write.parquet, f"{version}/tensors"),
+        partial(plain.parquet, f"{version}/tensors"),
         partial(tables.lists.write.parquet, f"{version}/lists"),
     )
     return version
@@ -160,6 +162,7 @@ def to_tables(spark: SparkSession, model: Model) -> ModelTables:
     tensors = spark.createDataFrame(pa.concat_tables(matrices))
     in_memory = {"word": pa.array([], pa.string())} | model.lists
     lists = spark.createDataFrame(pa.concat_tables(_list_rows(*item) for item in in_memory.items()))
+    lists = lists.coalesce(1)
     if model.word_tables is not None:
         tensors = tensors.unionByName(_word_rows(model, dict(tensors.dtypes)["vals"]))
         lists = lists.unionByName(model.word_tables.words.withColumn("list_name", F.lit("word")))
