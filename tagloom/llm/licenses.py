@@ -4,8 +4,8 @@ A file's passages are its whole text, its leading comment, its paragraphs and it
 is compared with the licence templates by the cosine of sparse TF-IDF vectors. A term weighs the
 square root of its count times its inverse frequency among the templates; terms that no template
 has weigh the most. Near relatives among licences differ in a word or two, so a passage matches only
-templates with its own version and qualifiers. A file without a match of its own inherits from the
-nearest licence file above.
+templates with its own version and qualifiers, and must speak of a licence if they do. A file
+without a match of its own inherits from the nearest licence file above.
 """
 
 from __future__ import annotations
@@ -52,12 +52,13 @@ _POSTINGS = "term string, idf double, postings array<struct<template: int, weigh
 
 
 def _variant(terms: Column) -> Column:
-    """A passage's first ``version``, empty if it has none, and which ``qualifiers`` it has."""
+    """A passage's first ``version`` or '', its ``qualifiers``, and if it ``says_license``."""
     text = F.array_join(terms, " ")
     named, bare = (F.regexp_extract(text, pattern, 1) for pattern in _VERSIONS)
     version = F.regexp_replace(F.when(named != "", named).otherwise(bare), r"\.0$", "")
     qualifiers = sum(text.rlike(one).cast("int") * (1 << no) for no, one in enumerate(_QUALIFIERS))
-    return F.struct(version.alias("version"), qualifiers.alias("qualifiers"))
+    says_license = text.rlike("licen[cs]").alias("says_license")
+    return F.struct(version.alias("version"), qualifiers.alias("qualifiers"), says_license)
 
 
 class _TemplateIndex:
@@ -166,6 +167,7 @@ def _best_matches(texts: DataFrame, index: _TemplateIndex, min_similarity: float
         .where(F.col("similarity") >= min_similarity)
         .join(F.broadcast(index.variants(texts.sparkSession)), "template")
         .where("wanted.qualifiers = passage.qualifiers AND wanted.version IN (passage.version, '')")
+        .where("passage.says_license OR NOT wanted.says_license")
     )
     name = constant_array(index.licenses, StringType())[F.col("template")]
     match = F.struct(
