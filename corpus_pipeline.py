@@ -22,23 +22,27 @@ from tagloom.runtime.scratch import discard, materialize, short_lived_tables
 
 MIN_REMNANT_CHARS = 32
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+# The same executors serve all stages. So by default their Python workers get little text at a time,
+# and a stage's shuffle files go when its result is written, not at some later garbage collection.
+_SESSION_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """The same Python workers serve all stages, so they get little text at a time by default."""
-    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+def _prepare_session(spark: SparkSession) -> None:
+    for setting, default in _SESSION_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, default))
 
 
 @contextmanager
-def _batch_size_restored(spark: SparkSession) -> Iterator[None]:
-    was_unset = spark.conf.get(_BATCH_SETTING, None) is None
+def _session_restored(spark: SparkSession) -> Iterator[None]:
+    unset = [setting for setting in _SESSION_DEFAULTS if spark.conf.get(setting, None) is None]
     try:
         yield
     finally:
-        if was_unset:
-            spark.conf.unset(_BATCH_SETTING)
+        for setting in unset:
+            spark.conf.unset(setting)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and blank ones among them."""
-    _use_small_batches(spark)
+    _prepare_session(spark)
     score = unused_name(docs, "score")
     scored = score_quality(docs, queries.quality_model(docs, sf_dir), name=score)
     return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
@@ -105,7 +109,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     The session's settings are left as they were found.
     """
     docs, earlier = queries.read(spark, sf_dir, "documents"), None
-    with _batch_size_restored(spark):
+    with _session_restored(spark):
         for name, stage in STAGES:
             with short_lived_tables(spark):
                 docs = materialize(stage(spark, docs, sf_dir), name, lasting=True)
