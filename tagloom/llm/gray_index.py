@@ -6,23 +6,27 @@ and their ``pattern``. Masks only grow on the way down, so differences between t
 accumulate, and once they exceed the limit no pair below them needs a look.
 
 The index is one tree in two parts. Its upper levels are tables, descended by joins down to pairs
-of pages. A page is a fixed number of consecutive fingerprints, however densely they cluster, and
-the levels inside a pair of pages are built and descended by one task.
+of pages. A page is a fixed number of consecutive fingerprints, however densely they cluster. The
+later page of a pair is its *host*, and the earlier one sends it only *visitors*: the fingerprints
+that the host's top nodes cannot rule out. One task then descends the host's levels with the
+visitors from all its partners, a page's worth at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.llm.columns import by_value
 from tagloom.llm.components import EDGES, DisjointSets
 from tagloom.operators.ordering import with_ordinal
-from tagloom.runtime.parallel import core_count
 from tagloom.runtime.scratch import materialize
 from tagloom.runtime.session import ship_package
 
@@ -30,6 +34,8 @@ PAGE_SIZE = 1 << 15
 
 _FAN_OUT = 16
 _PAIRS_PER_STEP = 1 << 14
+_OUTLINE_DEPTH = 5
+_HOSTS_PER_ROW = 4096
 
 Level = tuple[np.ndarray, np.ndarray]
 
@@ -82,12 +88,50 @@ def close_pairs(
             pending.append((depth + 1, *children))
 
 
-def _link_pages(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(codes: list[int]) -> tuple[np.ndarray, ...]:
+    """The masks and patterns of a page's top nodes."""
+    height = (len(codes) - 1).bit_length()
+    level = _page_levels(np.array(codes, np.int64), height)[min(_OUTLINE_DEPTH, height)]
+    return tuple(part.view(np.int64) for part in level)
+
+
+def _within_reach(codes: np.ndarray, host: pa.StructScalar, max_distance: int) -> np.ndarray:
+    is_near = np.zeros(len(codes), bool)
+    for mask, pattern in zip(host["masks"].as_py(), host["patterns"].as_py()):
+        is_near |= np.bitwise_count(((codes ^ pattern) & mask).view(np.uint64)) <= max_distance
+    return codes[is_near]
+
+
+def _send(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for pages in zip(*batch.columns):
-            left, right = (page.values.to_numpy() for page in pages)
-            sets = DisjointSets(np.union1d(left, right))
-            for pairs in close_pairs(left, right, max_distance):
+        for no, page, hosts in zip(batch["a"].to_pylist(), batch["codes"], batch["hosts"]):
+            for host in hosts:
+                if len(sent := _within_reach(page.values.to_numpy(), host, max_distance)):
+                    yield pa.record_batch({"a": [no], "b": [host["b"].as_py()], "codes": [sent]})
+
+
+def _in_pages(runs: Iterable[np.ndarray], page_size: int) -> Iterator[np.ndarray]:
+    waiting = np.empty(0, np.int64)
+    for run in runs:
+        waiting = np.append(waiting, run)
+        if len(waiting) >= page_size:
+            full, waiting = np.split(waiting, [page_size])
+            yield full
+    if len(waiting):
+        yield waiting
+
+
+def _link_visitors(
+    max_distance: int, page_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Stream rows that are sorted by host, with each host's own codes first."""
+    rows = (row for batch in batches for row in zip(batch["b"].to_pylist(), batch["codes"]))
+    for _, of_host in groupby(rows, itemgetter(0)):
+        runs = (codes.values.to_numpy() for _, codes in of_host)
+        own = next(runs)
+        for others in chain([own], _in_pages(runs, page_size)):
+            sets = DisjointSets(np.union1d(others, own))
+            for pairs in close_pairs(others, own, max_distance):
                 sets.unite(*pairs)
             yield sets.stars()
 
@@ -130,18 +174,31 @@ def build_pages(codes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return materialize(_factored(leaves, page_size, in_order.alias("codes")), "gray-pages")
 
 
+def visitors(pages: DataFrame, n_pages: int, max_distance: int) -> DataFrame:
+    """``(a, b, codes)``: the codes of page ``a`` that may be close to one of its host ``b``.
+
+    Every page is its own host too, with all its codes.
+    """
+    outline = by_value(_outline, "masks array<long>, patterns array<long>", F.col("codes"))
+    outlines = pages.select(F.col("no").alias("b"), outline.alias("top")).select("b", "top.*")
+    part = F.floor(F.row_number().over(Window.partitionBy("a").orderBy("b")) / _HOSTS_PER_ROW)
+    hosts = page_pairs(pages, n_pages, max_distance).join(outlines, "b").withColumn("part", part)
+    listed = F.collect_list(F.struct(*outlines.columns)).alias("hosts")
+    senders = hosts.groupBy("a", "part").agg(listed).join(pages.selectExpr("no a", "codes"), "a")
+    return senders.mapInArrow(partial(_send, max_distance), "a long, b long, codes array<long>")
+
+
 def spanning_links(codes: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Edges that connect the same 64-bit ``codes`` as all pairs within ``max_distance`` bits do.
 
-    Every close pair is found, but a pair of pages returns at most one edge per code, so a dense
-    cluster does not come out as all its pairs.
+    Every close pair is found, but a host returns at most one edge per code for a page's worth of
+    visitors, so a dense cluster does not come out as all its pairs.
     """
     spark = codes.sparkSession
     ship_package(spark)
     pages = build_pages(codes, page_size)
     n_pages = pages.count()
-    work = page_pairs(pages, n_pages, max_distance)
-    for side in "ab":
-        work = work.join(pages.selectExpr(f"no AS {side}", f"codes AS codes_{side}"), side)
-    work = work.repartition(max(core_count(spark), n_pages), "a", "b").select("codes_a", "codes_b")
-    return work.mapInArrow(partial(_link_pages, max_distance), EDGES)
+    sent = visitors(pages, n_pages, max_distance)
+    sent = sent.repartitionById(max(1, n_pages), F.col("b").cast("int"))
+    by_host = sent.sortWithinPartitions("b", F.col("a") != F.col("b"), "a").select("b", "codes")
+    return by_host.mapInArrow(partial(_link_visitors, max_distance, page_size), EDGES)

@@ -87,6 +87,19 @@ def test_index_of_many_pages_prunes_and_loses_no_link(spark):
     assert {code: found.get(code, code) for code in codes.tolist()} == _smallest_reachable(codes, 2)
 
 
+def test_a_page_is_sent_only_the_codes_within_its_reach(spark):
+    spread = np.random.default_rng(2).integers(-(2**63), 2**63, 16_000)
+    codes = np.unique(np.append(spread, spread[:500] ^ (3 << 60)))
+    pages = gray_index.build_pages(table(spark, "code long", list(zip(codes.tolist()))), 256)
+    held = {no: np.array(page) for no, page in tuples(pages.select("no", "codes"))}
+    sent = {(a, b): some for a, b, some in tuples(gray_index.visitors(pages, len(held), 2))}
+    pairs = tuples(gray_index.page_pairs(pages, len(held), 2))
+    for a, b in pairs:
+        needed = held[a][(_distances(held[a], held[b]) <= 2).any(axis=1)]
+        assert set(needed.tolist()) <= set(sent.get((a, b), ()))
+    assert sum(map(len, sent.values())) < 0.6 * sum(len(held[a]) for a, _ in pairs)
+
+
 @pytest.fixture(scope="module")
 def rows_and_groups():
     copies = [(100 + n, f"{prose(7, 1500)} ending {n % 4}") for n in range(12)]
