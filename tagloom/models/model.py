@@ -30,7 +30,7 @@ _DEFAULT_TRAINED_WORD_BYTES = 32 << 20
 
 FLAT_COPIES = (
     f"copies of a flat softmax must fit {BROADCAST_SETTING}: raise it, give the model a word tree,"
-    " or grow a smaller model by exact updates"
+    " or train a single copy (shards=1) without dropout"
 )
 
 

@@ -26,6 +26,7 @@ from tagloom.functions.scores import log_sum_exp
 from tagloom.models import lstm, merging, softmax
 from tagloom.models.arrow import as_matrix, as_rows, as_sequences, block_tokens, in_chunks
 from tagloom.models.execution import SHARD, Task, run_with_model
+from tagloom.models.flat_draws import bids
 from tagloom.models.merging import WeightedRows
 from tagloom.models.model import OUT_BIAS, OUT_WEIGHT, WEIGHT, Model, broadcast_budget
 from tagloom.operators.ordering import with_offset
@@ -174,6 +175,33 @@ def likeliest_words(points: DataFrame, model: Model, count: int) -> DataFrame:
     return ranked.selectExpr("point_no", "best.word_id AS word_ids", log_probs)
 
 
+def _tile_bidders(head_words: int, count: int, tile: _Tile) -> pa.Table:
+    word_ids = tile.first_word + np.arange(len(tile.weights[OUT_WEIGHT]))
+    uniforms, normalisers, words, highest = tile.points["uniform"].to_numpy(), [], [], []
+    for some, scores in tile.scores():
+        normalisers.append(_log_sum_exp(scores))
+        offers = np.where(word_ids < head_words, -np.inf, bids(scores, word_ids, uniforms[some]))
+        best = np.argpartition(-offers, min(count, len(word_ids)) - 1)[:, :count]
+        words.append(np.where(word_ids < head_words, 0, word_ids)[best])
+        highest.append(np.take_along_axis(offers, best, axis=1))
+    found = {"bid": as_rows(np.vstack(highest)), "word_id": as_rows(np.vstack(words))}
+    known = {"point_no": tile.points["point_no"], "normaliser": np.concatenate(normalisers)}
+    return pa.table(known | found)
+
+
+def highest_bidders(points: DataFrame, model: Model, head_words: int, count: int) -> DataFrame:
+    """``(point_no, normaliser, best)`` for stored ``(point_no, x, uniform)``.
+
+    ``best`` lists the ``(bid, word_id)`` of the words after the first ``head_words`` that bid most,
+    highest first. If those are too few, it goes on with word 0 and a bid of minus infinity.
+    """
+    schema = "point_no long, normaliser double, bid array<double>, word_id array<long>"
+    offers = "sort_array(flatten(collect_list(arrays_zip(bid, word_id))), false)"
+    best = F.expr(f"slice({offers}, 1, {count}) AS best")
+    compute = partial(_tile_bidders, head_words, count)
+    return _merged(points.select("point_no", "x", "uniform"), model, compute, schema, best)
+
+
 def point_numbers(examples: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
     """The points of all tokens of some examples of a :class:`Reading`."""
     shifts = examples[FIRST_POINT].to_numpy() - (np.cumsum(lengths) - lengths)

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tagloom.jobs.language_model import grow_language_model, rank_next_words
-from tagloom.models import scoring, sharded_softmax, store, word_pages
+from tagloom.jobs.language_model import grow_language_model, rank_next_words, train_language_model
+from tagloom.models import scoring, sharded_sampling, sharded_softmax, store, word_pages
+from tagloom.models.flat_draws import draw_words
 from tagloom.models.generation import generate_text
 from tagloom.models.gradients import corpus_gradient
 from tagloom.models.model import BROADCAST_SETTING, Model, ModelError, Shape
@@ -132,6 +133,36 @@ def test_sampling_from_tables_draws_alike_in_far_fewer_passes_than_words(spark,
     assert len(passes) < 25
 
 
+@pytest.mark.parametrize("head_words", [1, 4, 9])
+def test_bidding_draws_every_word_with_its_probability(head_words):
+    random, n = np.random.default_rng(3), 200_000
+    scores = random.normal(700, 1.5, 9)
+    shares = np.exp(scores - 700) / np.exp(scores - 700).sum()
+    head, tail = np.hsplit(np.tile(scores, (n, 1)), [head_words])
+    drawn = draw_words(head, tail, np.arange(head_words, 9), random.random(n))
+    assert (abs(np.bincount(drawn.word_ids) - n * shares) < 4 * np.sqrt(n * shares)).all()
+    assert np.allclose(drawn.scores - drawn.normalisers, np.log(shares)[drawn.word_ids])
+
+
+def test_a_sharded_softmax_draws_alike_in_far_fewer_passes_than_words(
+    spark, as_tables, monkeypatch
+):
+    whole, requests = _random_model(1500, False, 0.7), _requests(spark, [1, 300, 40, 0])
+    requests, checks, checked = requests.union(requests.limit(1)), [], sharded_sampling._checked
+    monkeypatch.setattr(sharded_sampling, "_checked", lambda *of: checks.append(1) or checked(*of))
+    expected = tuples(generate_text(requests, whole, head_words=200))
+    assert sum(word != "<unk>" and int(word[1:]) >= 200 for *_, word, _ in expected) > 250
+    assert_rows(generate_text(requests, as_tables(whole), head_words=200), expected)
+    assert len(checks) < 10
+
+
+def test_a_sharded_softmax_samples_without_a_tail_or_without_requests(spark, as_tables):
+    whole, requests = _random_model(170, False), _requests(spark, [5])
+    expected, sharded = tuples(generate_text(requests, whole)), as_tables(whole)
+    assert_rows(generate_text(requests, sharded), expected)
+    assert_rows(generate_text(_requests(spark, [0, -3]), sharded), [])
+
+
 def test_words_are_drawn_from_a_tree_with_their_probabilities(spark):
     model, samples = _random_model(11, True), defaultdict(list)
     for sample_id, *draw in tuples(generate_text(_requests(spark, [600] * 30), model)):
@@ -149,6 +180,33 @@ def test_words_are_drawn_from_a_tree_with_their_probabilities(spark):
     assert (abs(counts - expected_counts) <= 5 * np.sqrt(expected_counts) + 5).all()
 
 
+def test_one_copy_trains_tests_and_samples_alike_from_tables(spark, configure, tmp_path):
+    for name, first in (("train", 0), ("test", 50)):
+        words = (f"w{n % 61 if n % 3 else 0}" for n in range(first, first + 125))
+        (tmp_path / f"{name}.txt").write_text(" ".join(words))
+    source = {name: f"{tmp_path}/{name}.txt" for name in ("train", "test")}
+    sizes = {"embedding_dim": 3, "hidden_dim": 2, "epochs": 1, "steps_per_merge": 2}
+    settings = replace(LANGUAGE_MODEL, word_tree=False, shards=1, learning_rate=0.05, **sizes)
+
+    def run(budget):
+        configure(BROADCAST_SETTING, budget)
+        folder = f"{tmp_path}/run-{budget}"
+        history = train_language_model(spark, source, folder, settings, 4, 10, 12, f"{folder}/log")
+        is_sharded = store.load_model(spark, f"{folder}/model", True).shape.sharded_output
+        log = spark.read.parquet(f"{folder}/log").drop("started_at", "ended_at")
+        results = history.drop("seconds"), log, spark.read.parquet(f"{folder}/draws")
+        configure(BROADCAST_SETTING, 1 << 20)
+        return is_sharded, results, store.load_model(spark, f"{folder}/model", with_moments=True)
+
+    (was_sharded, expected, whole), (is_sharded, found, sharded) = run(1 << 20), run(2000)
+    assert is_sharded and not was_sharded and sharded.step == whole.step == 3
+    for result, wanted in zip(found, expected):
+        assert_rows(result, tuples(wanted), 1e-4)
+    for slot, tensors in whole.slots.items():
+        for name, matrix in tensors.items():
+            assert np.allclose(sharded.slots[slot][name], matrix, atol=1e-4), (slot, name)
+
+
 @pytest.fixture(scope="module")
 def text_dir(odd_dir, tmp_path_factory):
     """Few enough lines to differentiate by brute force."""
