@@ -3,6 +3,9 @@
 A *blob* is a content, addressed by its SHA-256. The ledger only grows: every scan adds one folder,
 which counts once its marker is written. So a scan that was cut short is simply done again, and two
 that run at the same time only repeat some work. The ledger holds places, never any text.
+
+A *snapshot* is a folder that merges all earlier ones into one entry per blob. Its marker names
+them, and from then on they are not read. They stay in place for scans that are still reading them.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ FINDINGS = "findings array<struct<rule_version: long, start: long, stop: long>>"
 ENTRIES = f"blob_id binary, rule_versions array<long>, {FINDINGS}"
 
 _MARKER = "_RECORDED"
+_SCAN, _SNAPSHOT = "scan-", "snapshot-"
 
 
 def blob_id(text: Column | str) -> Column:
@@ -31,6 +36,13 @@ def blob_id(text: Column | str) -> Column:
     return F.unhex(F.sha2(utf8(text), 256))
 
 
+class Folders(NamedTuple):
+    """The names of a ledger's finished folders: those to read, and those that a snapshot holds."""
+
+    current: list[str]
+    superseded: list[str]
+
+
 @dataclass(frozen=True)
 class BlobLedger:
     """The ledger in the folder ``path``, which need not exist yet."""
@@ -38,29 +50,61 @@ class BlobLedger:
     spark: SparkSession
     path: str
 
-    def entries(self) -> DataFrame:
-        """The ``ENTRIES`` of all finished scans: one per blob and scan that had to read it."""
-        markers = files.matching(self.spark, f"{self.path}/scan-*/{_MARKER}")
-        if not markers:
+    def folders(self) -> Folders:
+        """What the ledger consists of at this moment."""
+        markers = files.matching(self.spark, f"{self.path}/*/{_MARKER}")
+        by_name, merged = {marker.split("/")[-2]: marker for marker in markers}, set()
+        for name, marker in by_name.items():
+            if name.startswith(_SNAPSHOT) and name not in merged:
+                merged.update(files.read_bytes(self.spark, marker).decode().split())
+        return Folders(sorted(by_name.keys() - merged), sorted(by_name.keys() & merged))
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return small_table(self.spark, [], ENTRIES)
-        folders = (marker.removesuffix(_MARKER) for marker in markers)
-        return self.spark.read.schema(ENTRIES).parquet(*folders)
+        return self.spark.read.schema(ENTRIES).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _add(self, kind: str, entries: DataFrame, merged: Sequence[str] = ()) -> str:
+        name = f"{kind}{uuid.uuid4().hex}"
+        entries.write.parquet(f"{self.path}/{name}")
+        files.publish_bytes(self.spark, f"{self.path}/{name}/{_MARKER}", "\n".join(merged).encode())
+        return name
+
+    def entries(self) -> DataFrame:
+        """The ``ENTRIES`` of all finished scans. A blob has at most one per current folder."""
+        return self._read(self.folders().current)
 
     def record(self, entries: DataFrame) -> int:
         """Add the ``ENTRIES`` of one scan, all or none, and return their number."""
-        folder = f"{self.path}/scan-{uuid.uuid4().hex}"
-        entries.write.parquet(folder)
-        files.publish_bytes(self.spark, f"{folder}/{_MARKER}", b"")
-        return self.spark.read.schema(ENTRIES).parquet(folder).count()
-
-    def with_unseen(self, blobs: DataFrame, versions: Sequence[int]) -> DataFrame:
-        """Add ``rule_versions`` to distinct blobs: the ``versions`` that have not read them."""
-        seen = self.entries().groupBy("blob_id")
-        seen = seen.agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
-        unseen = F.array_except(constant_array(list(versions), LongType()), or_empty("seen"))
-        return blobs.join(seen, "blob_id", "left").withColumn("rule_versions", unseen).drop("seen")
-
-    def findings(self, versions: Sequence[int]) -> DataFrame:
-        """``(blob_id, rule_version, start, stop)`` for what these versions found, at least once."""
-        found = self.entries().select("blob_id", F.inline("findings"))
-        return found.where(F.col("rule_version").isin(list(versions)))
+        return self._read([self._add(_SCAN, entries)]).count()
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Write a snapshot if more than ``max_folders`` are current. Nothing is removed."""
+        current, superseded = self.folders()
+        if len(current) > max_folders:
+            by_blob = self._read(current).groupBy("blob_id")
+            merged = by_blob.agg(_united("rule_versions"), _united("findings"))
+            self._add(_SNAPSHOT, merged, current + superseded)
+
+
+def _united(lists: str) -> Column:
+    # Sorting first keeps this fast for a blob with very many findings.
+    in_order = F.sort_array(F.flatten(F.collect_list(lists)))
+
+    def distinct(items: Column) -> Column:
+        return F.filter(items, lambda item, place: ~item.eqNullSafe(F.get(items, place - 1)))
+
+    return F.transform(F.array(in_order), distinct)[0].alias(lists)
+
+
+def with_unseen(blobs: DataFrame, entries: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """Add ``rule_versions`` to distinct blobs: the ``versions`` that have not read them."""
+    seen = entries.groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+    unseen = F.array_except(constant_array(list(versions), LongType()), or_empty("seen"))
+    return blobs.join(seen, "blob_id", "left").withColumn("rule_versions", unseen).drop("seen")
+
+
+def findings(entries: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """``(blob_id, rule_version, start, stop)`` for what these versions found, at least once."""
+    found = entries.select("blob_id", F.inline("findings"))
+    return found.where(F.col("rule_version").isin(list(versions)))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tagloom.functions.arrays import constant_array, or_empty
-from tagloom.llm.blob_ledger import FINDINGS, BlobLedger, blob_id
+from tagloom.llm.blob_ledger import FINDINGS, BlobLedger, blob_id, findings, with_unseen
 from tagloom.llm.columns import by_value, on_all_cores, unused_name, utf8
 from tagloom.llm.joins import salted_lookup
 from tagloom.llm.secret_rules import RULES, Rule
 from tagloom.runtime.scratch import discard, materialize, shuffles_released
 
+MAX_LEDGER_FOLDERS = 16
+
 # The screen is a Bloom filter of this many 64-bit words, with three bits of one word per blob.
 _SCREEN_WORDS = 1 << 20
 _SCREEN_BITS = " | ".join(f"shiftleft(1L, hash({seed}, blob_id))" for seed in range(3))
@@ -36,12 +38,18 @@ class Scan(NamedTuple):
     n_scanned_pairs: int
 
 
-def _screened(texts: DataFrame, due: DataFrame) -> DataFrame:
-    """The texts of all ``due`` blobs and of few others, found without moving any text."""
+def _screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of all ``wanted`` blobs and of few others, found without moving any row."""
     word_no = F.pmod(F.xxhash64("blob_id"), F.lit(_SCREEN_WORDS)).alias("word_no")
-    screen = due.groupBy(word_no).agg(F.expr(f"bit_or({_SCREEN_BITS}) AS word"))
-    met = texts.select("*", word_no).join(F.broadcast(screen), "word_no")
-    return met.where(f"(word | {_SCREEN_BITS}) = word").select(texts.columns)
+    screen = wanted.groupBy(word_no).agg(F.expr(f"bit_or({_SCREEN_BITS}) AS word"))
+    met = rows.select("*", word_no).join(F.broadcast(screen), "word_no")
+    return met.where(f"(word | {_SCREEN_BITS}) = word").select(rows.columns)
+
+
+def _entries_about(ledger: BlobLedger, versions: DataFrame) -> DataFrame:
+    """The entries that stored versions need. Of a much larger ledger, few others are shuffled."""
+    entries = ledger.entries()
+    return _screened(entries, versions) if entries.count() > 2 * versions.count() else entries
 
 
 def _scan_blob(rules: Mapping[int, Rule], text: bytes, versions: Sequence[int]) -> tuple[list]:
@@ -56,7 +64,7 @@ def _new_entries(texts: DataFrame, due: DataFrame, rules: Mapping[int, Rule]) ->
     return blobs.select("blob_id", "rule_versions", found["findings"].alias("findings"))
 
 
-def _secrets_by_blob(ledger: BlobLedger, rules: Mapping[int, Rule]) -> DataFrame:
+def _secrets_by_blob(entries: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
     versions = constant_array(list(rules), LongType())
     kinds = constant_array([rule.kind for rule in rules.values()], StringType())
     place = F.array_position(versions, F.col("rule_version")).cast("int").alias("place")
@@ -69,11 +77,15 @@ def _secrets_by_blob(ledger: BlobLedger, rules: Mapping[int, Rule]) -> DataFrame
             found["stop"].alias("stop"),
         ),
     )
-    return ledger.findings(list(rules)).groupBy("blob_id").agg(secrets.alias("secrets"))
+    return findings(entries, list(rules)).groupBy("blob_id").agg(secrets.alias("secrets"))
 
 
 def scan_history(
-    history: DataFrame, ledger_path: str, rules: Sequence[Rule] = RULES, text_col: str = "text"
+    history: DataFrame,
+    ledger_path: str,
+    rules: Sequence[Rule] = RULES,
+    text_col: str = "text",
+    max_ledger_folders: int = MAX_LEDGER_FOLDERS,
 ) -> Scan:
     """Bring the ledger up to date with ``history``, one row per version, and report on them all.
 
@@ -81,6 +93,8 @@ def scan_history(
     of its text. ``secrets`` lists ``(kind, start, stop)`` in code points, by start and then in the
     order of ``rules``; secrets of different kinds may overlap. Findings of other rule versions
     stay in the ledger but are not reported, and going back to such a version costs no scan.
+    ``history`` may be just the latest revisions. A ledger that has grown beyond
+    ``max_ledger_folders`` is compacted first, which changes no result.
 
     A null text is the empty blob, which has no secrets. Texts of any length are scanned whole.
     Other columns, null or not, are carried along whatever their names. Repeated rows each get a
@@ -95,7 +109,9 @@ def scan_history(
     added = {"blob_id": blob_id(text_col), spread_by: F.monotonically_increasing_id()}
     versions = materialize(history.withColumns(added).drop(text_col, "secrets"), "versions")
 
-    blobs = ledger.with_unseen(versions.select("blob_id").distinct(), list(by_version))
+    ledger.compact(max_ledger_folders)
+    distinct = versions.select("blob_id").distinct()
+    blobs = with_unseen(distinct, _entries_about(ledger, versions), list(by_version))
     blobs = materialize(blobs.withColumn("n_unseen", F.array_size("rule_versions")), "blobs")
     counted = blobs.selectExpr("count(*)", "count_if(n_unseen > 0)", "nvl(sum(n_unseen), 0)")
     n_blobs, n_due, n_pairs = counted.first()
@@ -109,6 +125,7 @@ def scan_history(
                 raise RuntimeError("the history changed during the scan, which has to be repeated")
     discard(blobs)
 
-    found = salted_lookup(versions, _secrets_by_blob(ledger, by_version), "blob_id", spread_by)
+    secrets = _secrets_by_blob(_entries_about(ledger, versions), by_version)
+    found = salted_lookup(versions, secrets, "blob_id", spread_by)
     found = found.withColumn("secrets", or_empty("secrets")).drop(spread_by)
     return Scan(found, n_blobs, n_due, n_pairs)
