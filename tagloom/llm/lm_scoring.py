@@ -184,7 +184,8 @@ def score_documents(
     ``n_tokens`` counts the words and the end, and ``n_known`` those that the model has seen.
     ``score`` is the text's log10 probability, to about seven digits, and ``base_score`` the same
     under the root alone. A null or empty text is one end token. Null ids and repeated rows are
-    scored like any other.
+    scored like any other. A very long text is scored whole by one task, whose memory grows in
+    proportion to it.
 
     The scores are computed at once and stored. For a corpus larger than the model's own, the shards
     are copied, so that a task's share of the questions stays bounded.

@@ -151,7 +151,8 @@ def score_quality(
     """Add ``name``, the probability of label 1 given the whole text alone.
 
     A text without words, null included, scores 0. Repeated texts score alike. The scores are
-    computed at once and stored, and meet ``docs`` in a salted join on the text's SHA-256.
+    computed at once and stored, and meet ``docs`` in a salted join on the text's SHA-256. A very long
+    text is scored whole by one task, whose memory grows in proportion to it.
     """
     key, score, row = (unused_name(docs, own) for own in ("digest", "probability", "row"))
     digest = F.unhex(F.sha2(utf8(text_col), 256))
