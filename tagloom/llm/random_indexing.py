@@ -48,6 +48,8 @@ _MAX_DIRECT_SHARDS = 1024
 _SIGNS = (1, -1, 1, -1)
 _NEIGHBOURS = 1
 _WORDS_PER_STEP = 1 << 14
+# Unpacked entries and their working arrays take about fifty times their packed size.
+_ENTRY_BYTES_PER_STEP = 1 << 18
 
 # The kinds of byte that shapes tell apart; all others are one more kind.
 _KINDS = (
@@ -132,10 +134,13 @@ def _pack_sums(
     shards: np.ndarray, words: np.ndarray, counts: np.ndarray, sums: np.ndarray
 ) -> pa.RecordBatch:
     """``SUMS`` rows. A sum is written as its non-zero entries: magnitude, sign and dimension."""
+    if cuts := list(range(_WORDS_PER_STEP, len(words), _WORDS_PER_STEP)):
+        steps = zip(*(np.split(column, cuts) for column in (shards, words, counts, sums)))
+        return pa.concat_batches([_pack_sums(*step) for step in steps])
     rows = arrays.run_offsets(shards, np.arange(len(words)) // _WORDS_PER_ROW)
     filled = sums != 0
     sizes, cells = filled.sum(axis=1), np.flatnonzero(filled)
-    values = sums.ravel()[cells]
+    values = sums.ravel()[cells].astype(np.int64)
     entries = ((np.abs(values) - 1) * 2 + (values < 0)) * DIMENSIONS + cells % DIMENSIONS
     packed = {
         "shard": shards[rows[:-1]].astype(np.int64),
@@ -147,19 +152,54 @@ def _pack_sums(
     return pa.record_batch(packed)
 
 
-def _add_entries(places: np.ndarray, entries: np.ndarray, n_sums: int) -> np.ndarray:
-    """The sums that result from adding each entry to the one at its place."""
-    codes, dimensions = np.divmod(entries, DIMENSIONS)
+def _added_up(rows: pa.Table, places: np.ndarray, n_sums: int) -> np.ndarray:
+    """The sums that result from adding each of those in ``rows`` to the one at its place."""
     sums = np.zeros(n_sums * DIMENSIONS, np.int64)
-    np.add.at(sums, places * DIMENSIONS + dimensions, ((codes >> 1) + 1) * (1 - 2 * (codes & 1)))
+    for batch in rows.to_batches():
+        for portion in arrays.portions(batch["entries"], _ENTRY_BYTES_PER_STEP):
+            some = pa.table(batch[portion])
+            sizes = _integers(some, "sizes")
+            own, places = np.split(places, [len(sizes)])
+            codes, dimensions = np.divmod(_integers(some, "entries"), DIMENSIONS)
+            cells = np.repeat(own * DIMENSIONS, sizes) + dimensions
+            np.add.at(sums, cells, ((codes >> 1) + 1) * (1 - 2 * (codes & 1)))
     return sums.reshape(n_sums, DIMENSIONS)
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    sizes = _integers(rows, "sizes")
-    sums = _add_entries(arrays.run_numbers(sizes), _integers(rows, "entries"), len(sizes))
-    sums = sums.astype(np.float32)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    n_sums = len(_integers(rows, "sizes"))
+    sums = _added_up(rows, np.arange(n_sums), n_sums).astype(np.float32)
+    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    return sums
+
+
+def _block_sums(tokens: Tokens, seed: int, n_shards: int, first_shard: int) -> pa.RecordBatch:
+    shape_nos, shapes = pd.factorize(tokens.shapes)
+    words = np.append(tokens.words, shapes.astype(np.uint64))
+    order = np.argsort(words % n_shards)
+    words, new_nos = words[order], np.argsort(order)
+    largest = 2 * _NEIGHBOURS * len(_SIGNS) * len(tokens.word_nos)
+    sums = np.zeros(len(words) * DIMENSIONS, np.min_scalar_type(-largest - 1))
+    places, signs = index_places(words, seed), np.array(_SIGNS, sums.dtype)
+    counts, text_nos = np.zeros(len(words), np.int64), arrays.run_numbers(tokens.sizes)
+    for of_words in (new_nos, new_nos[len(tokens.words) + shape_nos]):
+        nos = of_words[tokens.word_nos]
+        counts += np.bincount(nos, minlength=len(words))
+        for own, other in _neighbours(nos, text_nos):
+            cells, indexed = own * DIMENSIONS, places.take(other, axis=0)
+            for entry, sign in enumerate(signs):
+                np.add.at(sums, cells + indexed[:, entry], sign)
+    return _pack_sums(first_shard + words % n_shards, words, counts, sums.reshape(-1, DIMENSIONS))
+
+
+def _neighbours(nos: np.ndarray, text_nos: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every token with each of its neighbours in the same text, a bounded number at a time."""
+    for distance in range(1, _NEIGHBOURS + 1):
+        for first in range(0, len(nos), _WORDS_PER_STEP):
+            span = slice(first, first + _WORDS_PER_STEP + distance)
+            in_one_text = text_nos[span][:-distance] == text_nos[span][distance:]
+            earlier, later = nos[span][:-distance][in_one_text], nos[span][distance:][in_one_text]
+            yield from ((earlier, later), (later, earlier))
 
 
 def _sum_contexts(
@@ -168,39 +208,21 @@ def _sum_contexts(
     """Each block's sums by shard. Tasks of different salts have different sets of shards."""
     first_shard = TaskContext.get().partitionId() % n_salts * n_shards
     for _, tokens in _blocks(batches):
-        shape_nos, shapes = pd.factorize(tokens.shapes)
-        words = np.append(tokens.words, shapes.astype(np.uint64))
-        order = np.argsort(words % n_shards)
-        words, new_nos = words[order], np.argsort(order)
-        places, sums = index_places(words, seed), np.zeros(len(words) * DIMENSIONS, np.int64)
-        counts, text_nos = np.zeros(len(words), np.int64), arrays.run_numbers(tokens.sizes)
-        for of_words in (new_nos, new_nos[len(tokens.words) + shape_nos]):
-            nos = of_words[tokens.word_nos]
-            counts += np.bincount(nos, minlength=len(words))
-            for distance in range(1, _NEIGHBOURS + 1):
-                in_one_text = text_nos[:-distance] == text_nos[distance:]
-                earlier, later = nos[:-distance][in_one_text], nos[distance:][in_one_text]
-                for own, other in ((earlier, later), (later, earlier)):
-                    cells, indexed = own * DIMENSIONS, places.take(other, axis=0)
-                    for entry, sign in enumerate(_SIGNS):
-                        np.add.at(sums, cells + indexed[:, entry], sign)
-        shards = first_shard + words % n_shards
-        yield _pack_sums(shards, words, counts, sums.reshape(-1, DIMENSIONS))
+        yield _block_sums(tokens, seed, n_shards, first_shard)
 
 
-def _merged(sums: DataFrame, n_shards: int) -> DataFrame:
-    """One sum per word of each shard, dealt to ``n_shards`` new shards."""
+def _merge_shard(rows: pa.Table, n_shards: int) -> pa.Table:
+    word_nos, words = pd.factorize(_words(rows)[0])
+    order = np.argsort(words % n_shards, kind="stable")
+    word_nos, words = np.argsort(order)[word_nos], words[order]
+    totals = _added_up(rows, word_nos, len(words))
+    counts = np.bincount(word_nos, _integers(rows, "counts")).astype(np.int64)
+    return pa.table(_pack_sums(words % n_shards, words, counts, totals))
 
-    def merge(rows: pa.Table) -> pa.Table:
-        word_nos, words = pd.factorize(_words(rows)[0])
-        order = np.argsort(words % n_shards, kind="stable")
-        word_nos, words = np.argsort(order)[word_nos], words[order]
-        places = np.repeat(word_nos, _integers(rows, "sizes"))
-        totals = _add_entries(places, _integers(rows, "entries"), len(words))
-        counts = np.bincount(word_nos, _integers(rows, "counts")).astype(np.int64)
-        return pa.table(_pack_sums(words % n_shards, words, counts, totals))
 
-    return sums.groupBy("shard").applyInArrow(merge, SUMS)
+def _merged(sums: DataFrame, n_shards: int) -> DataFrame:
+    """One sum per word of each shard, dealt to ``n_shards`` new shards."""
+    return sums.groupBy("shard").applyInArrow(lambda rows: _merge_shard(rows, n_shards), SUMS)
 
 
 def _common_vectors(sums: DataFrame, n_shards: int) -> CommonVectors:
@@ -300,13 +322,15 @@ def _answer(sums: pa.Table, sent: pa.Table) -> pa.Table:
     words, rows = _words(questions)
     at = pd.Index(_words(sums)[0]).get_indexer(words)
     sizes = np.append(_integers(sums, "sizes"), 0)
-    starts, sizes = arrays.offsets_of(sizes)[at], sizes[at]
-    entries = _integers(sums, "entries")[np.repeat(starts, sizes) + arrays.places_in_runs(sizes)]
+    # The entries are copied as they are packed. Each ends with its only byte below 128.
+    packed, _ = arrays.bytes_of(sums["entries"].combine_chunks())
+    bounds = np.flatnonzero(np.append(True, packed < 128))[arrays.offsets_of(sizes)]
+    entries, offsets = arrays.bytes_of(arrays.binary_array(packed, bounds).take(at % len(sizes)))
     answers = {
         "address": questions["sender"],
         "shard": questions["address"],
-        "sizes": arrays.pack_integers(sizes, rows),
-        "entries": arrays.pack_integers(entries, arrays.offsets_of(sizes)[rows]),
+        "sizes": arrays.pack_integers(sizes[at], rows),
+        "entries": arrays.binary_array(entries, offsets[rows]),
     }
     return pa.table(answers)
 

@@ -1,10 +1,12 @@
 """Word vectors are exact sums, and the classifier is right and calibrated on held-out rows."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -63,6 +65,20 @@ def test_words_with_similar_hashes_keep_their_own_vectors(spark):
     assert not np.allclose(*pools(spark, vectors, [one, other]), atol=0.01)
 
 
+def test_merging_many_blocks_takes_little_more_memory_than_their_packed_rows():
+    words = np.random.default_rng(0).integers(2000, size=60_000)
+    block = random_indexing._block_sums(
+        random_indexing.tokenize([" ".join(map(str, words)).encode()]), 0, 1, 0
+    )
+    rows = pa.Table.from_batches([block] * 128)
+    tracemalloc.start()
+    merged = random_indexing._merge_shard(rows, 1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * rows.nbytes
+    assert np.allclose(*map(random_indexing._unit_vectors, (merged, pa.table(block))))
+
+
 def test_pooling_reads_a_long_text_to_its_end():
     tokens = random_indexing.tokenize([(prose(0, 20_000) + " SPAM!!" * 20_000).encode()])
     rows = np.column_stack((tokens.word_nos, len(tokens.words) + tokens.shapes[tokens.word_nos]))
