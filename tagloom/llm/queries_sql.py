@@ -68,7 +68,7 @@ _ASSIGNMENT = f"""({_SECRET_NAMES})["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)"""
 
 def _matches(place: int, kind: str, pattern: str, group: int, min_chars: int) -> str:
     return f"""
-    SELECT doc_id, {place} AS place, '{kind}' AS kind, stop - length(secret) AS start, stop
+    SELECT doc_id, {place} AS place, '{kind}' AS kind, stop - length(whole) AS start, stop
     FROM (
         SELECT *, sum(length(gap || whole)) OVER (PARTITION BY doc_id ORDER BY match_no) AS stop
         FROM (

@@ -138,7 +138,7 @@ def test_a_second_secret_scan_reads_nothing_and_reports_the_same(spark, stored,
         (effort,) = command("scan-secrets", source=history, ledger=tmp_path / "ledger")
         assert (effort["n_blobs"], effort["n_scanned_blobs"]) == (2, n_scanned)
         found = records(spark.read.parquet(f"{tmp_path}/scan-secrets/secrets"))
-        secret = {"kind": "assign", "start": 9, "stop": 16}
+        secret = {"kind": "assign", "start": 0, "stop": 16}
         assert {row["path"]: row["secret"] for row in found} == {"a": secret, "b": secret}
 
 
