@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+_VALUES_AT_ONCE = 1 << 16
+_SHORT_BYTES = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
@@ -21,6 +25,42 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Short spans are hashed together, eight bytes a time."""
+    padded = np.append(content, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
+
+    def mixed(hashes: np.ndarray, places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return scramble(hashes ^ eights[places] & _LOW_BYTES.take(n_left, mode="clip"))
+
+    hashes = mixed(scramble(lengths.astype(np.uint64)), starts, lengths)
+    at = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        hashes[at] = mixed(hashes[at], starts[at] + done, lengths[at] - done)
+        at = at[lengths[at] > done + 8]
+    spans = map(slice, starts[at].tolist(), (starts[at] + lengths[at]).tolist())
+    hashes[at] = word_hashes([content[span] for span in spans])
+    return hashes
+
+
+def rising_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. Sorting values is much faster than places."""
+    n_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + n_bits > 63:
+        return np.argsort(keys, kind="stable")
+    placed = keys.astype(np.int64, copy=False) << n_bits | np.arange(len(keys))
+    placed.sort()
+    return placed & (1 << n_bits) - 1
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of non-negative integers, rising, and each key's place among them."""
+    order, ranks = rising_order(keys), np.empty(len(keys), np.int64)
+    offsets = run_offsets(rising := keys[order])
+    ranks[order] = run_numbers(np.diff(offsets))
+    return rising[offsets[:-1]], ranks
+
+
 def offsets_of(sizes: Sequence[int]) -> np.ndarray:
     """Where consecutive runs of these sizes start, and where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)
@@ -88,13 +128,17 @@ def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 def unpack_integers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that were given to :func:`pack_integers`."""
     content, offsets = bytes_of(packed)
-    ends = np.flatnonzero(content < 128)
-    widths = np.diff(ends, prepend=-1)
-    values = content[ends].astype(np.int64)
-    for back in range(1, widths.max(initial=0)):
-        longer = np.flatnonzero(widths > back)
-        values[longer] = values[longer] << 7 | content[ends[longer] - back] & 127
-    return values, np.searchsorted(ends, offsets)
+    values = np.flatnonzero(content < 128)
+    offsets, before = np.searchsorted(values, offsets), -1
+    # Step by step, the place of each value's last byte gives way to the value.
+    for first in range(0, len(values), _VALUES_AT_ONCE):
+        ends = values[first : first + _VALUES_AT_ONCE]
+        widths, found = np.diff(ends, prepend=before), content[ends].astype(np.int64)
+        for back in range(1, widths.max()):
+            longer = np.flatnonzero(widths > back)
+            found[longer] = found[longer] << 7 | content[ends[longer] - back] & 127
+        before, ends[:] = ends[-1], found
+    return values, offsets
 
 
 def to_gaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ documents, keeps its distinct (word, context) pairs, and sends each shard of the
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -18,13 +19,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from tagloom.llm import arrays
+from tagloom.runtime.scratch import unless_set
 
 END = arrays.word_hashes([b""])
 PAIRS = "shard int, words binary, contexts binary"
 
 _BLOCK_BYTES = 4 << 20
+# A batch ends with the row that takes it over this size, so room is left for that row.
+_BATCH_BYTES = 2 * _BLOCK_BYTES - (256 << 10)
 
 
 class Block(NamedTuple):
@@ -45,19 +50,27 @@ class Block(NamedTuple):
             yield keys
 
 
+def _tokenized(rows: pa.RecordBatch) -> Block:
+    # A closing space keeps a text's last word apart from the first of the next.
+    closed = pc.binary_join_element_wise(rows["text"].cast(pa.binary()), b"", b" ")
+    content, offsets = arrays.bytes_of(pc.ascii_lower(closed.view(pa.string())))
+    in_word = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    ends = np.searchsorted(starts, offsets[1:])
+    tokens = np.insert(arrays.span_hashes(content, starts, stops - starts), ends, END)
+    return Block(rows.drop_columns("text"), np.diff(ends, prepend=0) + 1, tokens)
+
+
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Tokenize the binary column ``text``, a bounded number of whole documents at a time."""
     for batch in batches:
         for portion in arrays.portions(batch["text"], _BLOCK_BYTES):
-            rows = batch[portion]
-            # After a closing space, the last word is the empty one that stands for the end.
-            closed = pc.binary_join_element_wise(rows["text"].cast(pa.binary()), b"", b" ")
-            lowered = pc.ascii_lower(pc.ascii_ltrim_whitespace(closed.view(pa.string())))
-            words = pc.ascii_split_whitespace(lowered)
-            coded = words.flatten().view(pa.binary()).dictionary_encode()
-            hashes = arrays.word_hashes(coded.dictionary.to_numpy(zero_copy_only=False))
-            sizes = np.diff(words.offsets).astype(np.int64)
-            yield Block(rows.drop_columns("text"), sizes, hashes[coded.indices.to_numpy()])
+            yield _tokenized(batch[portion])
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark send about two blocks at a time. It holds a batch several times, off its heap."""
+    return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 @dataclass(frozen=True)
@@ -113,7 +126,7 @@ class ContextTree:
         n_salts = 1 + (4 * self.n_shards * self.shares[as_node] * (as_node > 0)).astype(np.int64)
         homes = (vocabulary % self.n_shards).astype(np.int64)
 
-        distinct, pair_nos = np.unique(word_nos * len(self) + nodes, return_inverse=True)
+        distinct, pair_nos = arrays.ranked(word_nos * len(self) + nodes)
         word_nos, nodes = np.divmod(distinct, len(self))
         shards = (homes[word_nos] + self._branches[nodes] % n_salts[word_nos]) % self.n_shards
         order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")

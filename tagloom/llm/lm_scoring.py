@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, unnest, utf8
-from tagloom.llm.contexts import Block, blocks, unpack_pairs
+from tagloom.llm.contexts import Block, blocks, small_batches, unpack_pairs
 from tagloom.llm.rare_contexts import GRAMS, GramLayout, longest_matches, sending_order
 from tagloom.llm.suffix_tree import TOKENS_PER_SHARD, Shard, States, SuffixTree, as_batch, by_shard
 from tagloom.llm.waves import in_waves
@@ -46,27 +46,33 @@ def _contents(
     return pa.ListArray.from_arrays((np.arange(n_rows + 1) > row) * len(documents), documents)
 
 
+def _questions(
+    states: States, layout: GramLayout, n_copies: int, block_no: int, block: Block
+) -> pa.RecordBatch:
+    nodes = states.tree.longest_suffixes(block)
+    rows, _, pair_nos = states.tree.route(block.tokens, states.longest_retained[nodes])
+    rising = arrays.rising_order(arrays.run_numbers(block.sizes) * len(nodes) + pair_nos)
+    grams = layout.of_block(block, nodes)
+    # Only a retained node has retained extensions.
+    grams = grams._replace(lengths=grams.lengths * states.retained[nodes]).take(rising)
+    gram_rows, gram_shards = layout.route(grams)
+    del grams, nodes
+    for name in ("codes", "counts"):
+        rows = rows.append_column(name, pa.nulls(len(rows), pa.binary()))
+    rows = pa.concat_batches([rows, gram_rows])
+
+    copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows))).tolist()
+    rows = rows.set_column(0, "shard", pa.array(rows["shard"].to_numpy() * n_copies + copy))
+    rows = rows.append_column("block", pa.repeat(block_no, len(rows)))
+    contents = _contents(block, pair_nos[rising], gram_shards, len(rows), carrier)
+    return rows.append_column("contents", contents)
+
+
 def _ask(
     shared: Broadcast, layout: Broadcast, n_copies: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    states, tree, task = shared.value, shared.value.tree, TaskContext.get().partitionId()
-    for block_no, block in enumerate(blocks(batches), task << 32):
-        nodes = tree.longest_suffixes(block)
-        rows, _, pair_nos = tree.route(block.tokens, states.longest_retained[nodes])
-        rising = np.argsort(arrays.run_numbers(block.sizes) << 32 | pair_nos, kind="stable")
-        grams = layout.value.of_block(block, nodes)
-        # Only a retained node has retained extensions.
-        grams = grams._replace(lengths=grams.lengths * states.retained[nodes]).take(rising)
-        gram_rows, gram_shards = layout.value.route(grams)
-        for name in ("codes", "counts"):
-            rows = rows.append_column(name, pa.nulls(len(rows), pa.binary()))
-        rows = pa.concat_batches([rows, gram_rows])
-
-        copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows))).tolist()
-        rows = rows.set_column(0, "shard", pa.array(rows["shard"].to_numpy() * n_copies + copy))
-        rows = rows.append_column("block", pa.repeat(block_no, len(rows)))
-        contents = _contents(block, pair_nos[rising], gram_shards, len(rows), carrier)
-        yield rows.append_column("contents", contents)
+    for block_no, block in enumerate(blocks(batches), TaskContext.get().partitionId() << 32):
+        yield _questions(shared.value, layout.value, n_copies, block_no, block)
 
 
 def _reply(questions: pa.RecordBatch, **answers: pa.Array) -> pa.RecordBatch:
@@ -191,4 +197,5 @@ def score_documents(
     are copied, so that a task's share of the questions stays bounded.
     """
     texts = docs.select(F.struct(*keep).alias("kept"), utf8(text_col).alias("text"))
-    return unnest(in_waves(texts, partial(_score_wave, model)), "kept", F.col("scores"))
+    with small_batches(docs.sparkSession):
+        return unnest(in_waves(texts, partial(_score_wave, model)), "kept", F.col("scores"))

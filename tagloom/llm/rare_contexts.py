@@ -26,6 +26,7 @@ GRAMS = f"{PAIRS}, codes binary, counts binary"
 _SHARDS_PER_WORD_SHARD = 3
 _SCREEN_BYTES_PER_SHARD = 32 << 10
 _MAX_SCREEN_BYTES = 64 << 20
+_GRAMS_AT_ONCE = 1 << 15
 
 
 class Grams(NamedTuple):
@@ -38,7 +39,7 @@ class Grams(NamedTuple):
     counts: np.ndarray
     history: np.ndarray
 
-    def take(self, at: np.ndarray) -> Grams:
+    def take(self, at: np.ndarray | slice) -> Grams:
         """The grams at these places."""
         return Grams(*(column[at] for column in self[:-1]), self.history)
 
@@ -166,11 +167,7 @@ class GramLayout:
             bits[self._screen_bits(first[1])] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def route(self, grams: Grams) -> tuple[pa.RecordBatch, np.ndarray]:
-        """One ``GRAMS`` row per shard, in the grams' order, and each gram's shard counted from 1.
-
-        A gram without a level, or one that the screen rules out, is not sent and has the number 0.
-        """
+    def _shard_numbers(self, grams: Grams) -> np.ndarray:
         numbers = np.zeros(len(grams.nodes), np.int64)
         if first := next(grams.levels(self.tree), None):
             at, keys = first
@@ -179,11 +176,34 @@ class GramLayout:
                 bits = self._screen_bits(keys)
                 passes = self.screen[shards, bits >> 3] >> (bits & 7) & 1
             numbers[at] = (shards + 1) * passes
+        return numbers
+
+    def route(self, grams: Grams) -> tuple[pa.RecordBatch, np.ndarray]:
+        """One ``GRAMS`` row per shard, in the grams' order, and each gram's shard counted from 1.
+
+        A gram without a level, or one that the screen rules out, is not sent and has the number 0.
+        """
+        numbers = np.empty(len(grams.nodes), np.int32)
+        for first in range(0, len(numbers), _GRAMS_AT_ONCE):
+            some = slice(first, first + _GRAMS_AT_ONCE)
+            numbers[some] = self._shard_numbers(grams.take(some))
         order = sending_order(numbers)
-        return self.pack(numbers[order] + self.tree.n_shards - 1, grams.take(order)), numbers
+        return self.pack(numbers[order] + self.tree.n_shards - 1, grams, order), numbers
+
+    def pack(
+        self, shards: np.ndarray, grams: Grams, order: np.ndarray, *cuts: np.ndarray
+    ) -> pa.RecordBatch:
+        """The grams at the places ``order``, as one ``GRAMS`` row per run of shard and ``cuts``.
 
-    def pack(self, shards: np.ndarray, grams: Grams, *cuts: np.ndarray) -> pa.RecordBatch:
-        """One ``GRAMS`` row per run of shard and ``cuts``; ``counts`` is null if all are one."""
+        ``counts`` may be null if all are one. Packing takes many times the memory of its result,
+        so only a few rows are made at once.
+        """
+        rows = arrays.run_offsets(shards, *cuts)
+        edges = rows[arrays.run_offsets(rows[:-1] // _GRAMS_AT_ONCE)[1:-1]]
+        steps = zip(*(np.split(column, edges) for column in (order, shards, *cuts)))
+        return pa.concat_batches([self._rows(grams.take(at), *keys) for at, *keys in steps])
+
+    def _rows(self, grams: Grams, shards: np.ndarray, *cuts: np.ndarray) -> pa.RecordBatch:
         rows, offsets = arrays.run_offsets(shards, *cuts), arrays.offsets_of(grams.lengths + 1)
         places = np.repeat(grams.starts - 1 - offsets[:-1], grams.lengths + 1)
         places += np.arange(len(places))
@@ -203,14 +223,18 @@ class GramLayout:
             packed["counts"] = arrays.pack_integers(grams.counts, rows)
         return pa.record_batch(packed)
 
-    def unpack(self, rows: pa.Table) -> Grams:
-        """The grams that were given to :meth:`pack`."""
-        contexts, offsets = arrays.unpack_integers(rows["contexts"].combine_chunks())
-        nodes, further = np.divmod(contexts, self.max_depth)
+    def _tokens(self, rows: pa.Table) -> np.ndarray:
         codes, _ = arrays.unpack_integers(rows["codes"].combine_chunks())
         tokens = self._words_by_code[codes]
         uncoded, _ = arrays.bytes_of(rows["words"].combine_chunks())
         tokens[codes == 0] = uncoded.copy().view(np.uint64)
+        return tokens
+
+    def unpack(self, rows: pa.Table) -> Grams:
+        """The grams that were given to :meth:`pack`."""
+        tokens = self._tokens(rows)
+        contexts, offsets = arrays.unpack_integers(rows["contexts"].combine_chunks())
+        nodes, further = np.divmod(contexts, self.max_depth)
         firsts = arrays.offsets_of(further + 2)[:-1]
         counts, written = np.ones_like(nodes), rows["counts"].combine_chunks()
         is_written = np.repeat(np.asarray(written.is_valid()), np.diff(offsets))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, utf8
-from tagloom.llm.contexts import PAIRS, ContextTree, blocks, pack_pairs, unpack_pairs
+from tagloom.llm.contexts import PAIRS, ContextTree, blocks, pack_pairs, small_batches, unpack_pairs
 from tagloom.llm.rare_contexts import GRAMS, GramLayout, Grams, Level
 from tagloom.runtime.parallel import core_count
 from tagloom.runtime.scratch import discard, materialize, shuffles_released
@@ -129,7 +129,7 @@ class SuffixTree:
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    order = arrays.rising_order(keys)
     firsts = arrays.run_offsets(keys[order])[:-1]
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
@@ -146,7 +146,7 @@ class Shard:
         batch = as_batch(rows)
         pairs = unpack_pairs(batch)
         self._tree = tree
-        self.words, word_nos = np.unique(pairs.words, return_inverse=True)
+        word_nos, self.words = pd.factorize(pairs.words, sort=True)
         keys = np.repeat(word_nos, np.diff(pairs.runs)) * len(tree) + pairs.nodes
         self.keys, self.counts = _add_up(keys, arrays.unpack_integers(batch["counts"])[0])
 
@@ -368,9 +368,9 @@ def _retained_grams(
             grams = layout.value.of_block(block, shared.value.tree.longest_suffixes(block))
             yield layout.value.route(grams)[0]
 
-    def in_rows(grams: Grams, shard: int) -> pa.Table:
-        parts = np.arange(len(grams.nodes)) // _PAIRS_PER_ROW
-        return pa.table(layout.value.pack(np.full(len(parts), shard), grams, parts))
+    def in_rows(grams: Grams, order: np.ndarray, shard: int) -> pa.Table:
+        parts = np.arange(len(order)) // _PAIRS_PER_ROW
+        return pa.table(layout.value.pack(np.full(len(parts), shard), grams, order, parts))
 
     def ask(rows: pa.Table) -> pa.Table:
         """The questions, and the candidates in the order of their answers."""
@@ -378,7 +378,7 @@ def _retained_grams(
         grams = layout.value.unpack(rows).seen_at_least(states.settings.min_count, states.tree)
         asked, _, pair_nos = states.tree.route(grams.words, grams.nodes)
         asked = pa.table(asked.append_column("sender", pa.repeat(shard, len(asked))))
-        kept = in_rows(grams.take(np.argsort(pair_nos)), shard.as_py())
+        kept = in_rows(grams, arrays.rising_order(pair_nos), shard.as_py())
         kept = kept.append_column("sender", pa.array(np.arange(len(kept), dtype=np.int32)))
         return pa.concat_tables([kept, asked], promote_options="default")
 
@@ -396,7 +396,7 @@ def _retained_grams(
         found, _ = arrays.bytes_of(answers.sort_by("sender")["found"].combine_chunks())
         pair_nos = arrays.run_numbers(np.diff(arrays.run_offsets(grams.words, grams.nodes)))
         grams = _divergent(shared.value, grams, found.copy().view("<f8")[pair_nos])
-        kept = in_rows(grams, rows["shard"][0].as_py())
+        kept = in_rows(grams, np.arange(len(grams.nodes)), rows["shard"][0].as_py())
         screens = [layout.value.screen_of(grams), *[None] * len(kept)][: len(kept)]
         return kept.append_column("screen", pa.array(screens, pa.binary()))
 
@@ -474,5 +474,5 @@ def fit_suffix_tree(
     A null or empty text is one end token, and repeated rows count each time. Without documents,
     the model is a root that gives every word the probability 1.
     """
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
         return _fit(on_all_cores(docs.select(utf8(text_col).alias("text"))), settings)

@@ -2,15 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tagloom.llm import lm_scoring, queries, waves
-from tagloom.llm.contexts import blocks
+from tagloom.llm import arrays, lm_scoring, queries, waves
+from tagloom.llm.contexts import Block, ContextTree, blocks
 from tagloom.llm.lm_scoring import score_documents
+from tagloom.llm.rare_contexts import GramLayout, sending_order
 from tagloom.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.llm.corpus import CLASHING, ODD_ROWS, carries_other_columns, documents, prose
 from tests.support import assert_rows, records, tuples
@@ -166,3 +169,40 @@ def test_empty_tables(spark, trees):
     blank = fit_suffix_tree(documents(spark, []))
     row = score_documents(documents(spark, [(1, "a b")]), blank).first()
     assert (blank.n_tokens, row.n_tokens, row.n_known, row.score) == (0, 3, 0, 0)
+
+
+def test_grams_are_packed_in_little_memory_and_come_back_whole():
+    tokens = np.random.default_rng(0).integers(1, 50_000, 400_000).astype(np.uint64)
+    root = np.zeros(1, np.int64)
+    tree = ContextTree(root.view(np.uint64), root, root, root, n_shards=8)
+    layout = GramLayout(tree, 3, np.arange(1, 40_000, dtype=np.uint64))
+    grams = layout.of_block(Block(None, np.full(400, 1000), tokens), root.repeat(len(tokens)))
+    tracemalloc.start()
+    try:
+        rows, numbers = layout.route(grams)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * sum(column.nbytes for column in grams)
+    assert len(rows) == layout.n_shards
+    sent, found = grams.take(sending_order(numbers)), layout.unpack(pa.table(rows))
+    assert len(found.words) == len(tokens) and np.array_equal(found.words, sent.words)
+    for back in range(3):
+        assert np.array_equal(found.history[found.starts + back], sent.history[sent.starts + back])
+
+
+def test_words_that_differ_in_any_byte_or_in_length_are_different_tokens():
+    words = [b"\0" * length for length in range(1, 42)]
+    words += [word[:at] + b"a" + word[at + 1 :] for word in words for at in range(len(word))]
+    texts = [b" ".join(words), b"", b"\r\v" + b"\t\n".join(words).upper()]
+    (block,) = blocks([pa.record_batch({"text": texts})])
+    first, empty, again = np.split(block.tokens, np.cumsum(block.sizes)[:-1])
+    assert len(set(first)) == len(first) == len(words) + 1
+    assert np.array_equal(first, again) and empty.tolist() == [first[-1]]
+
+
+@pytest.mark.parametrize("scale", [1, 1 << 57])
+def test_keys_of_any_size_are_ordered_and_ranked_as_numpy_does(scale):
+    keys = np.random.default_rng(0).integers(50, size=1000) * scale
+    assert np.array_equal(arrays.rising_order(keys), np.argsort(keys, kind="stable"))
+    assert all(map(np.array_equal, arrays.ranked(keys), np.unique(keys, return_inverse=True)))
