@@ -2,8 +2,10 @@
 
 import math
 import threading
+import uuid
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
@@ -53,6 +55,22 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stage_total(spark, metric):
+    """Yields a holder whose ``value`` is then a task metric's sum over the block's stages."""
+    context, tag, total = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield total
+    finally:
+        context.removeJobTag(tag)
+    core = spark._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = map(core.statusStore().lastStageAttempt, {no for job in jobs for no in job.stageIds})
+    total.value = sum(getattr(stage, metric)() for stage in stages)
+
+
 @contextmanager
 def losing_shuffle_output(spark):
     """Take one task's output from each shuffle that the block finishes, as a lost executor would.
