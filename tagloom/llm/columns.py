@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tagloom.runtime.parallel import spread
+from tagloom.runtime.parallel import SMALLEST_SPLIT_BYTES, spread
 from tagloom.runtime.session import ship_package
 
-# Spark itself shares larger files among all cores.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def utf8(text: Column | str) -> Column:
     """A text's bytes; none for null."""
@@ -25,7 +22,7 @@ def utf8(text: Column | str) -> Column:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """The rows, dealt out if they are too few for a scan to keep every core busy."""
     ship_package(rows.sparkSession)
-    return spread(rows, _SMALLEST_SPLIT_BYTES)
+    return spread(rows, SMALLEST_SPLIT_BYTES)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

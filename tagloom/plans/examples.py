@@ -15,7 +15,7 @@ from tagloom.operators.sentences import labelled_sentences
 from tagloom.operators.tokens import lowercase_tokens
 from tagloom.plans import inputs
 from tagloom.plans.inputs import IS_TRAIN
-from tagloom.runtime.parallel import spread, together
+from tagloom.runtime.parallel import SMALLEST_SPLIT_BYTES, spread, together
 from tagloom.runtime.scratch import materialize, scratch_dir
 from tagloom.sources.tables import read_table, table_path
 
@@ -45,7 +45,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _document_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = spread(read_table(spark, data_dir, "documents").where("text IS NOT NULL"))
+    documents = read_table(spark, data_dir, "documents").where("text IS NOT NULL")
+    documents = spread(documents, SMALLEST_SPLIT_BYTES)
     cut = documents.withColumns({"split_name": F.lit("all"), "tokens": document_tokens("text")})
     placed = lanes.stored_places(cut, "doc_id")
     vocab, laned = together(

@@ -9,7 +9,7 @@ from tagloom.operators.encoding import with_word_ids
 from tagloom.operators.tokens import tokenize_lines
 from tagloom.operators.vocabulary import first_seen_vocab
 from tagloom.plans import examples
-from tests.support import records, stored, table, tuples
+from tests.support import records, stage_total, stored, table, tuples
 
 
 def test_windows_cross_line_ends_but_not_lanes(spark):
@@ -27,6 +27,28 @@ def test_windows_cross_line_ends_but_not_lanes(spark):
     assert lanes.assign_lanes(placed, n_lanes=14).isEmpty()
 
 
+def test_tokens_are_shuffled_in_bundles(spark):
+    tokens = spark.range(300_001).selectExpr("0 AS lane", "id AS step_no", "7L AS word_id")
+    with stage_total(spark, "shuffleWriteBytes") as shuffled:
+        pieces = records(lanes.shifted_pieces(tokens, ["lane"], "word_id", 30))
+    assert len(pieces) == 10_000 and all(piece["labels"] == [7] * 30 for piece in pieces)
+    assert 0 < shuffled.value < 300_000
+
+
+def test_pieces_do_not_depend_on_where_their_tokens_lie(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "_SECTION_TOKENS", 7)
+    words = ["a", None, "c", "d", "e", "f", "g", "h"]
+    rows = [(lane, step_no, word) for lane in (None, "x") for step_no, word in enumerate(words)]
+    expected = [
+        (lane, no, words[:-1][3 * no :][:3], words[1:][3 * no :][:3])
+        for lane in (None, "x")
+        for no in range(3)
+    ]
+    for placed in (rows, rows[::-1], rows[:2] + rows[10:] + rows[8:10] + rows[2:8]):
+        tokens = table(spark, "lane string, step_no long, word string", placed).coalesce(1)
+        assert tuples(lanes.shifted_pieces(tokens, ["lane"], "word", 3)) == expected
+
+
 def test_fractions_are_taken_in_double_arithmetic(spark):
     assert tuples(
         sentences.take_fraction(spark.range(100), ["id"], 0.29)
