@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
-_VALUES_AT_ONCE = 1 << 16
+# Arrays of this many values stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 14
 _SHORT_BYTES = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -18,11 +20,79 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _steps(n_values: int) -> Iterator[slice]:
+    return (slice(first, first + _VALUES_AT_ONCE) for first in range(0, n_values, _VALUES_AT_ONCE))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers: the output function of SplitMix64."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    hashes = values.copy()
+    for step in _steps(len(hashes)):
+        some = hashes[step]
+        some ^= some >> 30
+        some *= np.uint64(0xBF58476D1CE4E5B9)
+        some ^= some >> 27
+        some *= np.uint64(0x94D049BB133111EB)
+        some ^= some >> 31
+    return hashes
+
+
+def divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders. NumPy finds the first several times faster than the second."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
+
+
+class Places:
+    """Finds 64-bit integers among ``keys``. Of equal keys, always the same one is found.
+
+    Most keys have a slot to themselves, and whole arrays of slots are read much faster than a hash
+    table is probed. Only the keys that lost their slot to another are kept in one.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._n_bits = keys, len(keys).bit_length() + 1
+        slots, kind = self._slots(keys), np.min_scalar_type(len(keys))
+        self._owners = np.zeros(1 << self._n_bits, kind)
+        self._owners[slots[::-1]] = np.arange(len(keys), dtype=kind)[::-1]
+        self._own = self._owners.take(slots)
+        lost = np.flatnonzero(keys.take(self._own) != keys)
+        self._is_shared = np.zeros(len(self._owners), bool)
+        self._is_shared[slots[lost]] = True
+        nos, others = pd.factorize(keys[lost])
+        self._others, self._other_places = pd.Index(others), np.full(len(others) + 1, -1)
+        self._other_places[nos] = lost
+        self._own[lost] = self._other_places[nos]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots >>= 64 - self._n_bits
+        return slots.view(np.int64)
+
+    def of_own(self) -> np.ndarray:
+        """The place at which each of the keys is found."""
+        return self._own.astype(np.int64)
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each of these among the keys, or -1."""
+        places, is_open = np.full(len(wanted), -1), np.zeros(len(wanted), bool)
+        for step in _steps(len(wanted) if len(self._keys) else 0):
+            some, found = wanted[step], places[step]
+            found[:] = self._owners.take(slots := self._slots(some))
+            missed = np.flatnonzero(self._keys.take(found) != some)
+            found[missed], is_open[step][missed] = -1, self._is_shared.take(slots[missed])
+        if len(missed := np.flatnonzero(is_open)):
+            places[missed] = self._other_places[self._others.get_indexer(wanted[missed])]
+        return places
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each 64-bit key's place among the distinct ones, and those, rising."""
+    is_rising = (keys[1:] >= keys[:-1]).all()
+    rising = keys if is_rising else np.sort(keys)
+    offsets = run_offsets(rising)
+    distinct = rising[offsets[:-1]]
+    return run_numbers(np.diff(offsets)) if is_rising else Places(distinct).of(keys), distinct
 
 
 def span_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -55,10 +125,12 @@ def rising_order(keys: np.ndarray) -> np.ndarray:
 
 def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ones of non-negative integers, rising, and each key's place among them."""
-    order, ranks = rising_order(keys), np.empty(len(keys), np.int64)
-    offsets = run_offsets(rising := keys[order])
-    ranks[order] = run_numbers(np.diff(offsets))
-    return rising[offsets[:-1]], ranks
+    order, is_first = rising_order(keys), np.ones(len(keys), bool)
+    keys = keys[order]
+    is_first[1:] = keys[1:] != keys[:-1]
+    keys, ranks = keys[is_first], np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(is_first, dtype=np.min_scalar_type(len(order))) - 1
+    return keys, ranks
 
 
 def offsets_of(sizes: Sequence[int]) -> np.ndarray:
@@ -109,8 +181,34 @@ def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def _short_bytes(values: np.ndarray) -> np.ndarray:
+    """The bytes of integers under 2^28, all four possible ones of a value made at once."""
+    fours = values.astype(np.uint32)
+    fours = fours & 0x3FFF | (fours & 0xFFFC000) << 2
+    fours = fours & 0x7F007F | (fours & 0x3F803F80) << 1
+    needed = fours + 0x7F7F7F7F & 0x80808080
+    needed |= needed >> 8
+    needed |= needed >> 16
+    fours, kept = (part.astype("<u4") for part in (fours | needed >> 8, needed >> 7 | 1))
+    return fours.view(np.uint8).take(np.flatnonzero(kept.view(bool)))
+
+
+def _short_values(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`_short_bytes`, given where each value starts."""
+    padded = np.append(content, np.zeros(3, np.uint8))
+    fours = np.ndarray(len(content), "<u4", padded, strides=(1,)).take(starts)
+    last = ~fours & 0x80808080
+    fours &= last ^ last - 1
+    fours = fours & 0x7F007F | (fours & 0x7F007F00) >> 1
+    return fours & 0x3FFF | (fours & 0x3FFF0000) >> 2
+
+
 def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Runs of non-negative integers, written with seven bits to the byte (LEB128)."""
+    if len(values) and values.max() < 1 << 28:
+        packed = np.concatenate([_short_bytes(values[step]) for step in _steps(len(values))])
+        ends = np.flatnonzero(packed < 128)
+        return binary_array(packed, np.where(offsets > 0, ends[offsets - 1] + 1, 0))
     widths = np.ones(len(values), np.uint8)
     for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << shift
@@ -131,12 +229,16 @@ def unpack_integers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     values = np.flatnonzero(content < 128)
     offsets, before = np.searchsorted(values, offsets), -1
     # Step by step, the place of each value's last byte gives way to the value.
-    for first in range(0, len(values), _VALUES_AT_ONCE):
-        ends = values[first : first + _VALUES_AT_ONCE]
-        widths, found = np.diff(ends, prepend=before), content[ends].astype(np.int64)
-        for back in range(1, widths.max()):
-            longer = np.flatnonzero(widths > back)
-            found[longer] = found[longer] << 7 | content[ends[longer] - back] & 127
+    for step in _steps(len(values)):
+        ends = values[step]
+        widths = ends - np.append(before, ends[:-1])
+        if widths.max() <= 4:
+            found = _short_values(content[before + 1 : ends[-1] + 1], ends - widths - before)
+        else:
+            found = content[ends].astype(np.int64)
+            for back in range(1, widths.max()):
+                longer = np.flatnonzero(widths > back)
+                found[longer] = found[longer] << 7 | content[ends[longer] - back] & 127
         before, ends[:] = ends[-1], found
     return values, offsets
 

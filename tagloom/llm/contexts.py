@@ -16,7 +16,6 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -29,7 +28,7 @@ PAIRS = "shard int, words binary, contexts binary"
 
 _BLOCK_BYTES = 4 << 20
 # A batch ends with the row that takes it over this size, so room is left for that row.
-_BATCH_BYTES = 2 * _BLOCK_BYTES - (256 << 10)
+_BATCH_BYTES = _BLOCK_BYTES // 8 - (32 << 10)
 
 
 class Block(NamedTuple):
@@ -39,15 +38,13 @@ class Block(NamedTuple):
     sizes: np.ndarray
     tokens: np.ndarray
 
-    def context_keys(self, max_depth: int) -> Iterator[np.ndarray]:
-        """For each depth from 1, the key of that many tokens before every token."""
-        starts = arrays.offsets_of(self.sizes)[:-1]
-        keys, earlier = np.zeros_like(self.tokens), self.tokens
+    def earlier_tokens(self, max_depth: int) -> Iterator[np.ndarray]:
+        """For each depth from 1, the token that many places before every token."""
+        starts, earlier = arrays.offsets_of(self.sizes)[:-1], self.tokens
         for _ in range(max_depth):
             earlier = np.roll(earlier, 1)
             earlier[starts] = END
-            keys = arrays.scramble(keys ^ earlier)
-            yield keys
+            yield earlier
 
 
 def _tokenized(rows: pa.RecordBatch) -> Block:
@@ -61,15 +58,33 @@ def _tokenized(rows: pa.RecordBatch) -> Block:
     return Block(rows.drop_columns("text"), np.diff(ends, prepend=0) + 1, tokens)
 
 
+def _joined(parts: list[Block]) -> Block:
+    """The parts as one block. The list is emptied, so that they are not held beside it."""
+    rows, sizes, tokens = zip(*parts)
+    parts.clear()
+    return Block(pa.concat_batches(rows), np.concatenate(sizes), np.concatenate(tokens))
+
+
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """Tokenize the binary column ``text``, a bounded number of whole documents at a time."""
+    """Tokenize the binary column ``text``, a bounded number of whole documents at a time.
+
+    Small batches are tokenized as they come and then joined, as a full block repeats more pairs.
+    """
+    parts, n_bytes = [], 0
     for batch in batches:
         for portion in arrays.portions(batch["text"], _BLOCK_BYTES):
-            yield _tokenized(batch[portion])
+            rows = batch[portion]
+            if parts and n_bytes + rows.nbytes > _BLOCK_BYTES:
+                yield _joined(parts)
+                n_bytes = 0
+            parts.append(_tokenized(rows))
+            n_bytes += rows.nbytes
+    if parts:
+        yield _joined(parts)
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark send about two blocks at a time. It holds a batch several times, off its heap."""
+    """Have Spark send a part of a block at a time. It holds a batch several times, off its heap."""
     return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
@@ -91,8 +106,8 @@ class ContextTree:
         return len(self.keys)
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    def _index(self) -> arrays.Places:
+        return arrays.Places(self.keys)
 
     @cached_property
     def _branches(self) -> np.ndarray:
@@ -100,19 +115,21 @@ class ContextTree:
         branches = np.arange(len(self))
         for _ in range(self.depths.max()):
             branches = np.where(self.depths[branches] > 1, self.parents[branches], branches)
-        return branches
+        return branches.astype(np.int32)
 
     def nodes_of_words(self, words: np.ndarray) -> np.ndarray:
         """The node whose context is that one word, or -1."""
-        return self._index.get_indexer(arrays.scramble(words))
+        return self._index.of(arrays.scramble(words))
 
     def longest_suffixes(self, block: Block) -> np.ndarray:
         """For every token, the deepest node that is a suffix of its history."""
         nodes, at = np.zeros(len(block.tokens), np.int64), np.arange(len(block.tokens))
-        for keys in block.context_keys(self.depths.max()):
-            found = self._index.get_indexer(keys[at])
-            at = at[found >= 0]
-            nodes[at] = found[found >= 0]
+        keys = self.keys[0]
+        for earlier in block.earlier_tokens(self.depths.max()):
+            found = self._index.of(keys := arrays.scramble(keys ^ earlier[at]))
+            known = np.flatnonzero(found >= 0)
+            at, keys = at[known], keys[known]
+            nodes[at] = found[known]
         return nodes
 
     def route(self, words: np.ndarray, nodes: np.ndarray) -> Routed:
@@ -121,19 +138,23 @@ class ContextTree:
         A word has one shard, or more if it is frequent. It is then salted by the branch of the
         context, so that a pair still lies with the pairs of all shorter contexts but the root.
         """
-        word_nos, vocabulary = pd.factorize(words, sort=True)
+        word_nos, vocabulary = arrays.numbered(words)
         as_node = self.nodes_of_words(vocabulary)
-        n_salts = 1 + (4 * self.n_shards * self.shares[as_node] * (as_node > 0)).astype(np.int64)
-        homes = (vocabulary % self.n_shards).astype(np.int64)
+        n_salts = 1 + (4 * self.n_shards * self.shares[as_node] * (as_node > 0)).astype(np.int32)
+        homes = (vocabulary % self.n_shards).astype(np.int32)
 
         distinct, pair_nos = arrays.ranked(word_nos * len(self) + nodes)
-        word_nos, nodes = np.divmod(distinct, len(self))
-        shards = (homes[word_nos] + self._branches[nodes] % n_salts[word_nos]) % self.n_shards
-        order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
+        word_nos, nodes = arrays.divided(distinct, len(self))
+        shards = homes[word_nos] + self._branches[nodes] % n_salts[word_nos]
+        shards = arrays.divided(shards, self.n_shards)[1].astype(np.min_scalar_type(self.n_shards))
+        order = np.argsort(shards, kind="stable")
         new_nos = np.empty_like(order)
         new_nos[order] = np.arange(len(order))
-        rows, offsets = pack_pairs(shards[order], vocabulary[word_nos[order]], nodes[order])
-        return Routed(rows, offsets, new_nos[pair_nos])
+        pair_nos = new_nos[pair_nos]
+        del distinct, new_nos
+        shards, words, nodes = shards[order], vocabulary[word_nos[order]], nodes[order]
+        del order, word_nos
+        return Routed(*pack_pairs(shards, words, nodes), pair_nos)
 
 
 class Routed(NamedTuple):

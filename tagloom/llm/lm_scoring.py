@@ -22,8 +22,15 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from tagloom.llm import arrays
 from tagloom.llm.columns import on_all_cores, unnest, utf8
 from tagloom.llm.contexts import Block, blocks, small_batches, unpack_pairs
-from tagloom.llm.rare_contexts import GRAMS, GramLayout, longest_matches, sending_order
-from tagloom.llm.suffix_tree import TOKENS_PER_SHARD, Shard, States, SuffixTree, as_batch, by_shard
+from tagloom.llm.rare_contexts import (
+    GRAMS,
+    GramLayout,
+    Level,
+    counted_levels,
+    longest_matches,
+    sending_order,
+)
+from tagloom.llm.suffix_tree import TOKENS_PER_SHARD, Shard, States, SuffixTree, by_shard, in_steps
 from tagloom.llm.waves import in_waves
 from tagloom.runtime.broadcasts import share
 
@@ -52,11 +59,13 @@ def _questions(
     nodes = states.tree.longest_suffixes(block)
     rows, _, pair_nos = states.tree.route(block.tokens, states.longest_retained[nodes])
     rising = arrays.rising_order(arrays.run_numbers(block.sizes) * len(nodes) + pair_nos)
-    grams = layout.of_block(block, nodes)
+    pair_nos = pair_nos[rising]
+    grams = layout.of_block(block, nodes, rising)
+    del nodes, rising
     # Only a retained node has retained extensions.
-    grams = grams._replace(lengths=grams.lengths * states.retained[nodes]).take(rising)
+    grams.lengths[~states.retained[grams.nodes]] = 0
     gram_rows, gram_shards = layout.route(grams)
-    del grams, nodes
+    del grams
     for name in ("codes", "counts"):
         rows = rows.append_column(name, pa.nulls(len(rows), pa.binary()))
     rows = pa.concat_batches([rows, gram_rows])
@@ -64,7 +73,7 @@ def _questions(
     copy, carrier = np.random.default_rng(block_no).integers((n_copies, len(rows))).tolist()
     rows = rows.set_column(0, "shard", pa.array(rows["shard"].to_numpy() * n_copies + copy))
     rows = rows.append_column("block", pa.repeat(block_no, len(rows)))
-    contents = _contents(block, pair_nos[rising], gram_shards, len(rows), carrier)
+    contents = _contents(block, pair_nos, gram_shards, len(rows), carrier)
     return rows.append_column("contents", contents)
 
 
@@ -97,10 +106,11 @@ def _answer(states: States, shard: Shard, questions: pa.RecordBatch) -> pa.Recor
     )
 
 
-def _answer_grams(layout: GramLayout, stored: pa.Table, questions: pa.Table) -> pa.RecordBatch:
+def _answer_grams(
+    layout: GramLayout, stored: list[Level], questions: pa.RecordBatch
+) -> pa.RecordBatch:
     """For each gram its number of retained levels, and the counts that smoothing needs of each."""
-    grams, questions = layout.unpack(questions), as_batch(questions)
-    n_levels, matches = longest_matches(layout.unpack(stored), grams, layout.tree)
+    n_levels, matches = longest_matches(stored, layout.unpack(pa.table(questions)), layout.tree)
     _, offsets = arrays.unpack_integers(questions["contexts"])
     return _reply(
         questions,
@@ -109,6 +119,15 @@ def _answer_grams(layout: GramLayout, stored: pa.Table, questions: pa.Table) ->
     )
 
 
+def _answer_shard(
+    states: States, layout: GramLayout, shard_no: int, stored: pa.Table, questions: pa.Table
+) -> pa.Table:
+    if shard_no < states.tree.n_shards:
+        return in_steps(partial(_answer, states, Shard(stored, states.tree)), questions)
+    levels = counted_levels(layout.unpack(stored), layout.tree)
+    return in_steps(partial(_answer_grams, layout, levels), questions)
+
+
 def _gains_over_nodes(states: States, answers: pa.RecordBatch, in_node: np.ndarray) -> np.ndarray:
     """For each gram, how much its longest retained context adds to the log10 probability."""
     n_levels, _ = arrays.unpack_integers(answers["n_levels"].drop_null())
@@ -159,10 +178,8 @@ def _score_wave(model: SuffixTree, texts: DataFrame, n_bytes: int) -> DataFrame:
     contents = ArrayType(document.add("gram_shards", BinaryType()))
 
     def answer(key: tuple, stored: pa.Table, questions: pa.Table) -> pa.Table:
-        states = shared.value
-        if key[0].as_py() >= states.tree.n_shards * n_copies:
-            return pa.table(_answer_grams(layout.value, stored, questions))
-        return pa.table(_answer(states, Shard(stored, states.tree), as_batch(questions)))
+        shard_no = key[0].as_py() // n_copies
+        return _answer_shard(shared.value, layout.value, shard_no, stored, questions)
 
     def add_up(answers: pa.Table) -> pa.Table:
         return _add_up(shared.value, answers)

@@ -51,7 +51,7 @@ class Grams(NamedTuple):
         """For each level, the places of the grams that reach it and the keys of their contexts."""
         at, keys = np.arange(len(self.nodes)), tree.keys[self.nodes]
         for level in range(self.lengths.max(initial=0)):
-            goes_on = self.lengths[at] > level
+            goes_on = np.flatnonzero(self.lengths[at] > level)
             at = at[goes_on]
             keys = arrays.scramble(keys[goes_on] ^ self.history[self.starts[at] + level])
             yield at, keys
@@ -63,10 +63,11 @@ class Grams(NamedTuple):
         for level in range(self.lengths.max(initial=0)):
             at = at[self.lengths[at] > level]
             keys = arrays.scramble(longest[at] ^ self.history[self.starts[at] + level])
-            context_nos, _ = pd.factorize(keys)
-            is_common = np.bincount(context_nos, self.counts[at])[context_nos] >= min_count
-            at = at[is_common]
-            lengths[at], longest[at] = level + 1, keys[is_common]
+            context_nos = arrays.Places(keys).of_own()
+            is_common = np.bincount(context_nos, self.counts[at]) >= min_count
+            common = np.flatnonzero(is_common[context_nos])
+            at = at[common]
+            lengths[at], longest[at] = level + 1, keys[common]
         kept = np.flatnonzero(lengths)
         gram_nos, distinct = pd.factorize(longest[kept] ^ self.words[kept])
         examples = np.empty(len(distinct), np.int64)
@@ -80,31 +81,36 @@ def _summed(group_nos: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Level:
-    """The next-word counts of the contexts of one level, from all their occurrences."""
+    """The next-word counts of the contexts of one level, from all their occurrences.
+
+    A context or a pair is numbered by the place of one of its occurrences.
+    """
 
     def __init__(self, keys: np.ndarray, words: np.ndarray, counts: np.ndarray):
-        self.context_nos, self._contexts = pd.factorize(keys)
-        self.pair_nos, self._pairs = pd.factorize(keys ^ words)
+        self._contexts, self._pairs = arrays.Places(keys), arrays.Places(keys ^ words)
+        self.context_nos, self.pair_nos = self._contexts.of_own(), self._pairs.of_own()
         self.totals, self.counts = _summed(self.context_nos, counts), _summed(self.pair_nos, counts)
-        context_of_pair = np.empty_like(self.counts)
-        context_of_pair[self.pair_nos] = self.context_nos
-        self.distinct = np.bincount(context_of_pair)
+        self.distinct = np.bincount(self.context_nos[np.flatnonzero(self.counts > 0)])
 
     def look_up(self, keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the known contexts, and for each its total, distinct words and count."""
-        context_nos = pd.Index(self._contexts).get_indexer(keys)
+        context_nos = self._contexts.of(keys)
         known = np.flatnonzero(context_nos >= 0)
-        pair_nos = pd.Index(self._pairs).get_indexer(keys[known] ^ words[known])
-        context_nos, counts = context_nos[known], np.append(self.counts, 0)[pair_nos]
+        context_nos, pair_nos = context_nos[known], self._pairs.of(keys[known] ^ words[known])
+        counts = self.counts[pair_nos] * (pair_nos >= 0)
         found = self.totals[context_nos], self.distinct[context_nos], counts
         return known, np.column_stack(found)
 
 
-def longest_matches(stored: Grams, asked: Grams, tree: ContextTree) -> tuple[np.ndarray, ...]:
+def counted_levels(grams: Grams, tree: ContextTree) -> list[Level]:
+    """Every level of a whole shard's grams."""
+    return [Level(keys, grams.words[at], grams.counts[at]) for at, keys in grams.levels(tree)]
+
+
+def longest_matches(stored: list[Level], asked: Grams, tree: ContextTree) -> tuple[np.ndarray, ...]:
     """How many levels of each asked gram are stored, and a row of ``Level.look_up`` for each."""
     lengths, by_level = np.zeros_like(asked.lengths), []
-    for (own, own_keys), (at, keys) in zip(stored.levels(tree), asked.levels(tree)):
-        level = Level(own_keys, stored.words[own], stored.counts[own])
+    for level, (at, keys) in zip(stored, asked.levels(tree)):
         known, found = level.look_up(keys, asked.words[at])
         lengths[at[known]] += 1
         by_level.append((at[known], found))
@@ -140,22 +146,26 @@ class GramLayout:
         return min(_SCREEN_BYTES_PER_SHARD, _MAX_SCREEN_BYTES // self.n_shards)
 
     @cached_property
-    def _codes(self) -> pd.Index:
-        return pd.Index(self.coded_words)
+    def _codes(self) -> arrays.Places:
+        return arrays.Places(self.coded_words)
 
     @cached_property
     def _words_by_code(self) -> np.ndarray:
         return np.append(END, self.coded_words)
 
-    def of_block(self, block: Block, nodes: np.ndarray) -> Grams:
-        """Every token's gram, given its deepest node. It has no level if that is of full depth."""
+    def of_block(
+        self, block: Block, nodes: np.ndarray, order: np.ndarray | slice = slice(None)
+    ) -> Grams:
+        """Each token's gram in ``order``, given its deepest node. At full depth it has no level."""
         places = np.arange(len(nodes)) + self.max_depth * (arrays.run_numbers(block.sizes) + 1)
         places = places[-1] - places
         history = np.repeat(END, len(nodes) + self.max_depth * len(block.sizes))
         history[places] = block.tokens
-        depths = self.tree.depths[nodes]
-        lengths, starts = self.max_depth - depths, places + depths + 1
-        return Grams(nodes, block.tokens, lengths, starts, np.ones(len(nodes), np.int8), history)
+        nodes, places = nodes[order], places[order]
+        lengths = self.max_depth - self.tree.depths[nodes]
+        places += self.max_depth + 1 - lengths
+        counts = np.ones(len(nodes), np.int8)
+        return Grams(nodes, block.tokens[order], lengths, places, counts, history)
 
     def _screen_bits(self, keys: np.ndarray) -> np.ndarray:
         return ((keys >> 32) * np.uint64(8 * self.screen_bytes) >> 32).view(np.int64)
@@ -171,7 +181,7 @@ class GramLayout:
         numbers = np.zeros(len(grams.nodes), np.int64)
         if first := next(grams.levels(self.tree), None):
             at, keys = first
-            shards, passes = (keys % self.n_shards).view(np.int64), 1
+            shards, passes = arrays.divided(keys, self.n_shards)[1].view(np.int64), 1
             if self.screen is not None:
                 bits = self._screen_bits(keys)
                 passes = self.screen[shards, bits >> 3] >> (bits & 7) & 1
@@ -209,7 +219,7 @@ class GramLayout:
         places += np.arange(len(places))
         tokens = grams.history[places]
         tokens[offsets[:-1]] = grams.words
-        codes = self._codes.get_indexer(tokens) + 1
+        codes = self._codes.of(tokens) + 1
         uncoded = np.flatnonzero(codes == 0)
         contexts = grams.nodes * self.max_depth + grams.lengths - 1
         packed = {
@@ -234,7 +244,7 @@ class GramLayout:
         """The grams that were given to :meth:`pack`."""
         tokens = self._tokens(rows)
         contexts, offsets = arrays.unpack_integers(rows["contexts"].combine_chunks())
-        nodes, further = np.divmod(contexts, self.max_depth)
+        nodes, further = arrays.divided(contexts, self.max_depth)
         firsts = arrays.offsets_of(further + 2)[:-1]
         counts, written = np.ones_like(nodes), rows["counts"].combine_chunks()
         is_written = np.repeat(np.asarray(written.is_valid()), np.diff(offsets))

@@ -15,13 +15,14 @@ strength, to its parent's distribution. So each distribution sums to one and has
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ _COUNTS = f"{PAIRS}, counts binary"
 _MAX_NODES = 1 << 23
 _PAIRS_PER_ROW = 1 << 14
 _CODED_WORDS = 1 << 19
+_ASKED_BYTES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,8 @@ class SuffixTree:
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if (keys[1:] > keys[:-1]).all():
+        return keys, counts
     order = arrays.rising_order(keys)
     firsts = arrays.run_offsets(keys[order])[:-1]
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
@@ -139,6 +143,14 @@ def as_batch(rows: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in rows], rows.schema)
 
 
+def in_steps(answer: Callable[[pa.RecordBatch], pa.RecordBatch], questions: pa.Table) -> pa.Table:
+    """Answer packed rows a few at a time. Unpacked, they take many times the memory."""
+    before = arrays.offsets_of(pc.binary_length(questions["contexts"]).to_numpy())[:-1]
+    cuts = arrays.run_offsets(before // _ASKED_BYTES_AT_ONCE)[1:-1].tolist()
+    steps = map(slice, [0, *cuts], [*cuts, len(questions)])
+    return pa.table(pa.concat_batches([answer(as_batch(questions[step])) for step in steps]))
+
+
 class Shard:
     """The summed counts of some rows of one shard, by (word, node)."""
 
@@ -146,14 +158,14 @@ class Shard:
         batch = as_batch(rows)
         pairs = unpack_pairs(batch)
         self._tree = tree
-        word_nos, self.words = pd.factorize(pairs.words, sort=True)
+        word_nos, self.words = arrays.numbered(pairs.words)
         keys = np.repeat(word_nos, np.diff(pairs.runs)) * len(tree) + pairs.nodes
         self.keys, self.counts = _add_up(keys, arrays.unpack_integers(batch["counts"])[0])
 
     @property
     def nodes(self) -> np.ndarray:
         """The node of each count."""
-        return self.keys % len(self._tree)
+        return arrays.divided(self.keys, len(self._tree))[1]
 
     @property
     def word_nos(self) -> np.ndarray:
@@ -163,23 +175,24 @@ class Shard:
     def credit_ancestors(self) -> None:
         """Count each token under all suffixes of its context as well."""
         keys, counts = [self.keys], [self.counts]
-        while (nodes := keys[-1] % len(self._tree)).any():
-            keys.append((keys[-1] - nodes + self._tree.parents[nodes])[nodes > 0])
-            counts.append(counts[-1][nodes > 0])
+        while (nodes := arrays.divided(keys[-1], len(self._tree))[1]).any():
+            deeper = np.flatnonzero(nodes > 0)
+            keys.append((keys[-1] - nodes + self._tree.parents[nodes])[deeper])
+            counts.append(counts[-1][deeper])
         self.keys, self.counts = _add_up(np.concatenate(keys), np.concatenate(counts))
 
     @cached_property
-    def _lookups(self) -> tuple[pd.Index, pd.Index, np.ndarray]:
-        return pd.Index(self.words), pd.Index(self.keys), np.append(self.counts, 0)
+    def _lookups(self) -> tuple[arrays.Places, arrays.Places, np.ndarray]:
+        return arrays.Places(self.words), arrays.Places(self.keys), np.append(self.counts, 0)
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Each word's place in ``words``, or -1."""
-        return self._lookups[0].get_indexer(words)
+        return self._lookups[0].of(words)
 
     def count(self, word_nos: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """How often each word followed each node."""
         _, keys, counts = self._lookups
-        return counts[keys.get_indexer(word_nos * len(self._tree) + nodes)]
+        return counts[keys.of(word_nos * len(self._tree) + nodes)]
 
     def word_counts(self, words: np.ndarray, states: States) -> np.ndarray:
         """How often each word occurred in all.
@@ -212,18 +225,19 @@ def _common_in_block(
     settings: TreeSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        shorter, at = np.zeros_like(block.tokens), np.arange(len(block.tokens))
-        for depth, keys in enumerate((shorter, *block.context_keys(settings.max_depth))):
-            key_nos, distinct = pd.factorize(keys[at])
-            counts, examples = np.bincount(key_nos), np.empty(len(distinct), np.int64)
-            examples[key_nos] = at
-            is_common = counts >= len(keys) * settings.broadcast_share / 2
-            common = examples[is_common]
+        n_tokens, names = len(block.tokens), ["key", "parent", "depth", "n"]
+        yield pa.record_batch([[0], [0], [0], [n_tokens]], names)
+        shorter, at = np.zeros_like(block.tokens), np.arange(n_tokens)
+        for depth, earlier in enumerate(block.earlier_tokens(settings.max_depth), 1):
+            keys = arrays.scramble(shorter ^ earlier[at])
+            counts = np.bincount(examples := arrays.Places(keys).of_own())
+            is_common = counts >= n_tokens * settings.broadcast_share / 2
+            common = np.flatnonzero(is_common)
             key, parent = keys[common].view(np.int64), shorter[common].view(np.int64)
-            found = [key, parent, np.full_like(common, depth), counts[is_common]]
-            yield pa.record_batch(found, ["key", "parent", "depth", "n"])
+            yield pa.record_batch([key, parent, np.full_like(common, depth), counts[common]], names)
             # Only a common context has common extensions.
-            shorter, at = keys, at[is_common[key_nos]]
+            goes_on = np.flatnonzero(is_common[examples])
+            shorter, at = keys[goes_on], at[goes_on]
 
 
 def _frequent_contexts(texts: DataFrame, settings: TreeSettings) -> ContextTree:
@@ -382,14 +396,16 @@ def _retained_grams(
         kept = kept.append_column("sender", pa.array(np.arange(len(kept), dtype=np.int32)))
         return pa.concat_tables([kept, asked], promote_options="default")
 
-    def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        states, asked = shared.value, as_batch(asked)
-        shard, (words, runs, nodes, offsets) = Shard(rows, states.tree), unpack_pairs(asked)
+    def predict(shard: Shard, asked: pa.RecordBatch) -> pa.RecordBatch:
+        states, (words, runs, nodes, offsets) = shared.value, unpack_pairs(asked)
         run_nos = arrays.run_numbers(np.diff(runs))
         at_root = states.root_probability(shard.word_counts(words, states), 1)[run_nos]
         found = shard.probabilities(states, shard.find(words)[run_nos], nodes, at_root, 1)
         found = arrays.binary_array(found.astype("<f8"), offsets)
-        return pa.table({"shard": asked["sender"], "sender": asked["shard"], "found": found})
+        return pa.record_batch({"shard": asked["sender"], "sender": asked["shard"], "found": found})
+
+    def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        return in_steps(partial(predict, Shard(rows, shared.value.tree)), asked)
 
     def retain(rows: pa.Table, answers: pa.Table) -> pa.Table:
         grams = layout.value.unpack(rows.sort_by("sender"))

@@ -5,9 +5,11 @@ import random
 import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tagloom.llm import arrays, lm_scoring, queries, waves
@@ -191,6 +193,37 @@ def test_grams_are_packed_in_little_memory_and_come_back_whole():
         assert np.array_equal(found.history[found.starts + back], sent.history[sent.starts + back])
 
 
+@pytest.mark.parametrize("of_grams", [False, True])
+def test_a_shard_unpacks_only_a_few_of_its_questions_at_a_time(corpus, trees, of_grams):
+    model, texts = trees[0], [(text or "").encode() for _, text in corpus]
+    (block,) = blocks([pa.record_batch({"kept": range(len(texts)), "text": texts})])
+    shard_no = of_grams * model.states.tree.n_shards
+    is_own = pc.field("shard") == shard_no
+    asked = pa.table(lm_scoring._questions(model.states, model.layout, 1, 0, block)).filter(is_own)
+    stored = (model.grams if of_grams else model.counts).toArrow().filter(is_own)
+    answer = partial(lm_scoring._answer_shard, model.states, model.layout, shard_no, stored)
+    expected, peaks = answer(asked), []
+    for n_bytes in (1 << 18, 1 << 21):
+        n_rows = n_bytes // len(asked["contexts"][0].as_py())
+        questions = pa.concat_tables([asked] * n_rows)
+        tracemalloc.start()
+        try:
+            found = answer(questions)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        assert found.equals(pa.concat_tables([expected] * n_rows))
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_small_batches_are_joined_into_the_block_of_one_large_batch(corpus):
+    texts = [(text or "").encode() for _, text in corpus]
+    batch = pa.record_batch({"kept": range(len(texts)), "text": texts})
+    (whole,) = blocks([batch])
+    (joined,) = blocks(batch.slice(first, 7) for first in range(0, len(batch) + 7, 7))
+    assert joined.rows == whole.rows and all(map(np.array_equal, joined[1:], whole[1:]))
+
+
 def test_words_that_differ_in_any_byte_or_in_length_are_different_tokens():
     words = [b"\0" * length for length in range(1, 42)]
     words += [word[:at] + b"a" + word[at + 1 :] for word in words for at in range(len(word))]
@@ -206,3 +239,25 @@ def test_keys_of_any_size_are_ordered_and_ranked_as_numpy_does(scale):
     keys = np.random.default_rng(0).integers(50, size=1000) * scale
     assert np.array_equal(arrays.rising_order(keys), np.argsort(keys, kind="stable"))
     assert all(map(np.array_equal, arrays.ranked(keys), np.unique(keys, return_inverse=True)))
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 256, 70_000])
+def test_every_key_is_found_at_one_place_and_no_other_at_any(n_keys):
+    wanted = arrays.scramble(np.arange(100_000, dtype=np.uint64))
+    keys = np.random.default_rng(0).choice(wanted, n_keys)
+    places = arrays.Places(keys)
+    found, is_key = places.of(wanted), np.isin(wanted, keys)
+    assert (found[~is_key] == -1).all() and np.array_equal(keys[found[is_key]], wanted[is_key])
+    assert np.array_equal(places.of_own(), places.of(keys))
+    for some in (keys, np.sort(keys)):
+        expected = np.unique(some, return_inverse=True)[::-1]
+        assert all(map(np.array_equal, arrays.numbered(some), expected))
+
+
+@pytest.mark.parametrize("n_bits", [7, 28, 29, 62])
+def test_packed_integers_take_a_byte_per_seven_bits_and_come_back(n_bits):
+    edges = [(1 << bits) - less for bits in range(n_bits + 1) for less in (1, 0)][:-1]
+    values, offsets = np.tile(edges, 2000), np.array([0, 0, 1, 1, 2000]) * len(edges)
+    packed = arrays.pack_integers(values, offsets)
+    assert len(packed[1].as_py()) == sum(max(1, math.ceil(n.bit_length() / 7)) for n in edges)
+    assert all(map(np.array_equal, arrays.unpack_integers(packed), (values, offsets)))
