@@ -7,7 +7,7 @@ from tagloom.models import merging, updates
 from tagloom.models.merging import WeightedRows
 from tagloom.models.settings import Settings
 from tagloom.runtime.session import ship_package
-from tests.support import physical_plan
+from tests.support import physical_plan, tuples
 
 
 def test_rows_are_averaged_over_their_senders_through_a_tree(spark):
@@ -30,6 +30,21 @@ def test_rows_are_averaged_over_their_senders_through_a_tree(spark):
     assert np.allclose(found.totals, totals[found.row_nos], atol=1e-4)
 
 
+def test_sparse_blocks_share_batches_and_groups_and_average_as_single_ones(spark):
+    random, width, blocks = np.random.default_rng(0), 4, []
+    for sender in range(70):
+        row_nos = np.sort(random.choice(40, size=20, replace=False)) * merging.rows_per_block(width)
+        rows = WeightedRows.of(random.random((20, width), np.float32), 1 + sender, row_nos)
+        blocks += merging.as_blocks(sender, "weight", f"tensor {sender % 3}", rows)
+    assert len(blocks) == 70
+
+    ship_package(spark)
+    sent = spark.createDataFrame(pa.Table.from_batches(blocks))
+    single, bundled = (merging.merge_blocks(sent, 70, sparse) for sparse in (False, True))
+    assert "FlatMapGroupsInArrow [bundle" in physical_plan(bundled)
+    assert tuples(bundled) == tuples(single)
+
+
 def test_a_partial_update_equals_the_full_one_where_it_reaches():
     random, reached = np.random.default_rng(0), np.array([1, 3])
     start = {slot: random.random((5, 2)) for slot in ("weight", "adam_m", "adam_v")}
